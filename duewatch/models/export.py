@@ -1,0 +1,50 @@
+"""From a saved Spark ML forest to the node table that the forest operator scores with."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from duewatch.settings import FEATURES
+from duewatch.sources.inputs import SCHEMAS
+from duewatch.sources.scratch import materialize
+
+# Spark numbers a tree's nodes with 32-bit integers, which leaves the upper half for the tree.
+NODES_PER_TREE = 2**32
+
+
+def forest_as_nodes(spark: SparkSession, model_path: str) -> DataFrame:
+    """One row per node, read from the Parquet files of the saved model; it gives the same scores."""
+    node, tree = F.col("nodeData"), F.col("treeID")
+    splits = node["leftChild"] >= 0
+    on_time, late = node["impurityStats"][0], node["impurityStats"][1]
+
+    def id_of(number: Column) -> Column:
+        return tree * NODES_PER_TREE + number
+
+    split = {
+        "split_feature": F.get(F.lit(list(FEATURES)), node["split"]["featureIndex"]),
+        "threshold": F.get(node["split"]["leftCategoriesOrThreshold"], 0),
+        "left_id": id_of(node["leftChild"]),
+        "right_id": id_of(node["rightChild"]),
+    }
+    nodes = spark.read.parquet(f"{model_path}/data").select(
+        id_of(node["id"]).alias("node_id"),
+        tree.alias("tree_no"),
+        *(F.when(splits, value).alias(name) for name, value in split.items()),
+        F.coalesce(F.try_divide(late, on_time + late), F.lit(0.0)).alias("late_share"),
+    )
+    return _with_depth(nodes).select(*SCHEMAS["forest_nodes"])
+
+
+def _with_depth(nodes: DataFrame) -> DataFrame:
+    """Number the levels by going down from the roots."""
+    placed = level = nodes.where(F.col("node_id") % NODES_PER_TREE == 0).withColumn(
+        "depth", F.lit(0)
+    )
+    while not level.isEmpty():
+        children = level.where(F.isnotnull("left_id")).select(
+            F.explode(F.array("left_id", "right_id")).alias("node_id"),
+            (F.col("depth") + 1).alias("depth"),
+        )
+        level = materialize(nodes.join(children, "node_id"))
+        placed = placed.unionByName(level)
+    return placed

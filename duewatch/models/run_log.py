@@ -38,7 +38,14 @@ def log_runs(warehouse: Warehouse, run_id: str, runs: Sequence[ModelRun]) -> Dat
     return warehouse.append(tables.MODEL_RUNS, entries).where(F.col("run_id") == run_id)
 
 
-def compare_runs(run_log: DataFrame) -> DataFrame:
-    """The latest run of each model, the best one first."""
+def compare_runs(run_log: DataFrame, baseline: str) -> DataFrame:
+    """The latest run of each model with its gain over the baseline's, the best one first."""
     latest = latest_per_key(run_log, ["run_name"], ["logged_at", "run_id"])
-    return latest.orderBy(F.desc_nulls_last("roc_auc"), "run_name")
+    baseline_area = latest.where(F.col("run_name") == baseline).select("roc_auc").scalar()
+    return latest.select(
+        "run_name",
+        "train_rows",
+        "roc_auc",
+        (F.col("roc_auc") - baseline_area).alias("gain_over_baseline"),
+        F.to_json("params").alias("params"),
+    ).orderBy(F.desc_nulls_last("roc_auc"), "run_name")

@@ -14,6 +14,9 @@ HOT_KEY_ROWS = "spark.duewatch.hotKeyRows"
 # Keys beyond the hottest take the ordinary path; each has under 1/MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 10_000
 
+# Salts fall on partitions by hash, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
+
 
 class RepeatedKeyError(ValueError):
     """A lookup holds a key twice, so joining it would multiply rows."""
@@ -25,11 +28,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, as the struct column _key; null is a key too."""
+    """The keys with too many rows for one task: a struct _key, null included, and its _rows."""
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "20000"))
     counts = rows.groupBy(*key).count().where(F.col("count") > threshold)
     hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return materialize(hottest.select(F.struct(*key).alias("_key")))
+    return materialize(hottest.select(F.struct(*key).alias("_key"), F.col("count").alias("_rows")))
 
 
 def split_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -95,13 +98,17 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on key and salt. Hot keys get salts in proportion to their rows, all others one."""
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(hot_keys(facts, key))
-    salts = F.when(F.col("_key").isNotNull(), partitions).otherwise(1)
+    hot = hot_keys(facts, key)
+    share = F.col("_rows") / hot.agg(F.sum("_rows")).scalar()
+    wanted = F.least("_rows", F.ceil(share * partitions * SALTS_PER_PARTITION)).cast("int")
+    hot = F.broadcast(hot.select("_key", wanted.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(hot, F.struct(*key) == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_key")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     # The partition id parts exact copies, and unlike rand() is the same when a task is retried.
     one_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)

@@ -68,7 +68,10 @@ def _facts(decisions: DataFrame) -> DataFrame:
     def phrase(value: Column, template: str, *more: Column, unknown: str = "") -> Column:
         return F.when(value.isNull(), unknown).otherwise(F.format_string(template, value, *more))
 
-    size = phrase(shipments, "%,d shipments (%.1f%% of all)", 100 * F.col("share"))
+    def counted(number: Column) -> Column:
+        return F.when(number == 1, "1 shipment").otherwise(phrase(number, "%,d shipments"))
+
+    size = phrase(counted(shipments), "%s (%.1f%% of all)", 100 * F.col("share"))
     mean = phrase(score, "mean score %.3f", unknown="no valid score")
     late = phrase(100 * rate, "%.1f%% of those delivered were late", unknown="no outcome yet")
     advice = phrase(action, 'recommended action "%s"')
@@ -76,7 +79,7 @@ def _facts(decisions: DataFrame) -> DataFrame:
         "summary": (shipments, [size, mean, late, advice]),
         "action": (shipments, [size, advice]),
         "score": (score, [mean]),
-        "pending": (pending, [phrase(pending, "%,d shipments have no known outcome")]),
+        "pending": (pending, [phrase(counted(pending), "%s without a known outcome")]),
         "delay_rate": (rate, [late]),
         "count": (shipments, [size]),
     }

@@ -89,6 +89,13 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return shipments
 
 
+def bronze_shipments(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The warehouse's Bronze table, or the exported shipments if it has none."""
+    if warehouse.exists(tables.SHIPMENTS):
+        return warehouse.read(tables.SHIPMENTS).select(*SHIPMENT_COLUMNS)
+    return inputs.read("shipments_raw")
+
+
 def bronze_ingestion(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

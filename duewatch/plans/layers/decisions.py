@@ -8,7 +8,8 @@ from duewatch.functions.values import any_of, is_missing
 from duewatch.operators.forest import Forest, Scorer, load_forest
 from duewatch.operators.skew import spread
 from duewatch.operators.totals import with_total
-from duewatch.plans.layers.gold import training_rows
+from duewatch.plans.layers.bronze import bronze_shipments
+from duewatch.plans.layers.gold import training_rows, training_table
 from duewatch.plans.layers.report import report_split
 from duewatch.plans.layers.silver import Lookups, enrich
 from duewatch.session import side_by_side
@@ -77,29 +78,40 @@ def lookups_and_forest(inputs: Inputs) -> tuple[Lookups, Forest]:
     return tuple(side_by_side(inputs.spark, loads))
 
 
+def decide_shipments(shipments: DataFrame, lookups: Lookups, model: Scorer) -> DataFrame:
+    """The decisions for shipments in Bronze form, in one pass without a table between."""
+    return decide(training_rows(enrich(spread(shipments), lookups)), model)
+
+
 def decisions_from_inputs(inputs: Inputs) -> DataFrame:
-    """The saved forest's decisions, computed straight from the input tables in one pass."""
-    lookups, forest = lookups_and_forest(inputs)
-    return decide(training_rows(enrich(spread(inputs.read("shipments_raw")), lookups)), forest)
+    """The saved forest's decisions on the exported shipments, for jobs that write nothing."""
+    return decide_shipments(inputs.read("shipments_raw"), *lookups_and_forest(inputs))
 
 
 def delivery_risk_decisions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write the Gold training table, score it with the saved forest and write the decisions."""
+    """Score the Gold training table with the saved forest, and write the decisions."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    lookups, forest = lookups_and_forest(inputs)
-    gold = training_rows(enrich(inputs.read("shipments_raw"), lookups))
-    warehouse.overwrite(tables.TRAINING_SET, gold)
+    _, forest = side_by_side(
+        spark,
+        [
+            lambda: training_table(warehouse, inputs),
+            lambda: load_forest(inputs.read("forest_nodes")),
+        ],
+    )
     return build_decisions(warehouse, forest)
 
 
 def decision_validation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write the saved forest's decisions, and check from the table how late each category was."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.overwrite(tables.DECISIONS, decisions_from_inputs(Inputs(spark, data_dir)))
+    """Check the written decisions: how many each category has, and how late they really were."""
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    warehouse.read_or_load(
+        tables.DECISIONS,
+        lambda: decide_shipments(bronze_shipments(warehouse, inputs), *lookups_and_forest(inputs)),
+    )
     return validate_decisions(warehouse)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.values import any_of, is_missing
+from duewatch.plans.layers.bronze import bronze_shipments
 from duewatch.plans.layers.report import report_split
-from duewatch.plans.layers.silver import Lookups, silver_from_inputs, write_features
+from duewatch.plans.layers.silver import Lookups, enrich, feature_table, silver_from_inputs
 from duewatch.settings import FEATURES, LABEL, LOOKUP_DEFAULTS
 from duewatch.sources import tables
 from duewatch.sources.inputs import Inputs
@@ -49,10 +50,21 @@ def build_gold(warehouse: Warehouse) -> DataFrame:
     return written
 
 
+def training_table(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The written training table. If it is absent, it is made from the nearest layer there is."""
+
+    def rows() -> DataFrame:
+        if warehouse.exists(tables.SHIPMENT_FEATURES):
+            return training_rows(warehouse.read(tables.SHIPMENT_FEATURES))
+        return training_rows(enrich(bronze_shipments(warehouse, inputs), Lookups.of(inputs)))
+
+    return warehouse.read_or_load(tables.TRAINING_SET, rows)
+
+
 def gold_ml_dataset(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write the Silver features, and from them the Gold training table."""
+    """Write the Gold training table from the Silver features."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    write_features(warehouse, inputs.read("shipments_raw"), Lookups.of(inputs))
+    feature_table(warehouse, bronze_shipments(warehouse, inputs), inputs)
     return build_gold(warehouse)

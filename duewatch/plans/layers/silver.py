@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.shipment import is_late, is_peak_season, is_weekend
 from duewatch.functions.values import month_start
 from duewatch.operators.skew import Lookup
+from duewatch.plans.layers.bronze import bronze_shipments
 from duewatch.plans.layers.report import report_split
 from duewatch.session import side_by_side
 from duewatch.sources import tables
@@ -82,11 +83,17 @@ def silver_from_inputs(inputs: Inputs) -> DataFrame:
     return enrich(inputs.read("shipments_raw"), Lookups.of(inputs))
 
 
-def write_features(warehouse: Warehouse, shipments: DataFrame, lookups: Lookups) -> DataFrame:
-    """Overwrite the feature table. It is split by order month, so one month can be rebuilt."""
+def feature_table_rows(shipments: DataFrame, lookups: Lookups) -> DataFrame:
+    """The rows of the feature table, which is split by order_month so a month can be rebuilt."""
     features = enrich(shipments.select(*SHIPMENT_COLUMNS), lookups)
-    by_month = features.withColumn("order_month", month_start("order_date"))
-    return warehouse.overwrite(tables.SHIPMENT_FEATURES, by_month).drop("order_month")
+    return features.withColumn("order_month", month_start("order_date"))
+
+
+def feature_table(warehouse: Warehouse, shipments: DataFrame, inputs: Inputs) -> DataFrame:
+    """The written feature table. If it is absent, it is made from the shipments."""
+    return warehouse.read_or_load(
+        tables.SHIPMENT_FEATURES, lambda: feature_table_rows(shipments, Lookups.of(inputs))
+    )
 
 
 def build_silver(warehouse: Warehouse, shipments: DataFrame, inputs: Inputs) -> DataFrame:
@@ -95,14 +102,14 @@ def build_silver(warehouse: Warehouse, shipments: DataFrame, inputs: Inputs) ->
     The lookups are checked first, so a faulty one leaves all earlier tables in place.
     """
     lookups = Lookups.checked(inputs.spark, inputs.read_verified).stored_in(warehouse)
-    written = write_features(warehouse, shipments, lookups)
+    written = warehouse.overwrite(tables.SHIPMENT_FEATURES, feature_table_rows(shipments, lookups))
     report_split("Silver features", written, "is_weekend")
-    return written
+    return written.drop("order_month")
 
 
 def silver_enrichment(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Write the Silver feature table: every shipment with its lookups and flags."""
-    inputs = Inputs(spark, data_dir)
-    return build_silver(warehouse or Warehouse.scratch(spark), inputs.read("shipments_raw"), inputs)
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    return build_silver(warehouse, bronze_shipments(warehouse, inputs), inputs)

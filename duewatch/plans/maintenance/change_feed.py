@@ -11,7 +11,7 @@ from duewatch.functions.values import is_missing
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.skew import Lookup
 from duewatch.plans.layers.gold import GOLD_COLUMNS, training_rows
-from duewatch.plans.layers.silver import Lookups, enrich, write_features
+from duewatch.plans.layers.silver import Lookups, enrich, feature_table_rows
 from duewatch.sources import tables
 from duewatch.sources.inputs import SHIPMENT_COLUMNS, UPDATE_ORDER, Inputs
 from duewatch.sources.scratch import materialize
@@ -106,9 +106,9 @@ def describe_months(silver: DataFrame) -> DataFrame:
 def bronze_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 2
 ) -> DataFrame:
-    """Load the exported shipments as Bronze, then merge the change feed into it batch by batch."""
+    """Merge the change feed into Bronze batch by batch: insert, replace and delete shipments."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    warehouse.overwrite(tables.SHIPMENTS, inputs.read("shipments_raw").distinct())
+    warehouse.read_or_load(tables.SHIPMENTS, inputs.read("shipments_raw").distinct)
     for batch in arrival_batches(inputs.read("shipment_updates"), batches):
         merge_updates(warehouse, batch)
     return warehouse.read(tables.SHIPMENTS).select(*SHIPMENT_COLUMNS, "last_update_id")
@@ -117,11 +117,11 @@ def bronze_upsert(
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write the Gold training table, bring it up to date with the feed and report what changed."""
+    """Bring the Gold training table up to date with the change feed, and report what changed."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     lookups = Lookups.of(inputs)
     gold = training_rows(enrich(inputs.read("shipments_raw"), lookups))
-    warehouse.overwrite(tables.TRAINING_SET, gold.distinct())
+    warehouse.read_or_load(tables.TRAINING_SET, gold.distinct)
     return refresh_gold(warehouse, inputs.read("shipment_updates"), lookups)
 
 
@@ -131,9 +131,9 @@ def silver_month_backfill(
     warehouse: Warehouse | None = None,
     month: date = BACKFILL_MONTH,
 ) -> DataFrame:
-    """Write Silver, rebuild one order month from corrected shipments and describe all months."""
+    """Rebuild one order month of Silver from corrected shipments, and describe all months."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     lookups, exported = Lookups.of(inputs), inputs.read("shipments_raw")
-    write_features(warehouse, exported, lookups)
+    warehouse.read_or_load(tables.SHIPMENT_FEATURES, lambda: feature_table_rows(exported, lookups))
     corrected = updated_shipments(exported.distinct(), inputs.read("shipment_updates"))
     return describe_months(backfill_month(warehouse, corrected, lookups, month))

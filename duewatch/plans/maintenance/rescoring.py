@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from duewatch.functions.shipment import is_open
 from duewatch.operators.forest import Scorer
 from duewatch.operators.latest import latest_per_key
-from duewatch.operators.skew import Lookup, spread
+from duewatch.operators.skew import Lookup
 from duewatch.plans.features.lookups import sound_reports
-from duewatch.plans.layers.decisions import DECISION_COLUMNS, decide, lookups_and_forest
+from duewatch.plans.layers.bronze import bronze_shipments
+from duewatch.plans.layers.decisions import (
+    DECISION_COLUMNS,
+    decide,
+    decide_shipments,
+    lookups_and_forest,
+)
 from duewatch.plans.layers.gold import training_rows
 from duewatch.plans.layers.silver import Lookups, enrich
 from duewatch.settings import SCORE
@@ -53,10 +59,9 @@ def rescore_open_shipments(
 def weather_refresh_rescoring(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write the decisions, rescore open shipments with the newest weather and report the moves."""
+    """Rescore open shipments with the newest weather, and report those that change category."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     lookups, forest = lookups_and_forest(inputs)
-    shipments, reports = inputs.read("shipments_raw"), inputs.read("weather_reports")
-    gold = training_rows(enrich(spread(shipments), lookups))
-    warehouse.overwrite(tables.DECISIONS, decide(gold, forest))
+    shipments, reports = bronze_shipments(warehouse, inputs), inputs.read("weather_reports")
+    warehouse.read_or_load(tables.DECISIONS, lambda: decide_shipments(shipments, lookups, forest))
     return rescore_open_shipments(warehouse, shipments, reports, lookups, forest)

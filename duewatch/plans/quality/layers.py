@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.shipment import is_late
 from duewatch.functions.values import is_missing, is_share
+from duewatch.operators.forest import load_forest
 from duewatch.operators.skew import spread
 from duewatch.operators.totals import aggregate_rows
-from duewatch.plans.layers.decisions import decide, lookups_and_forest
-from duewatch.plans.layers.gold import lacks_lookup_value, training_rows
-from duewatch.plans.layers.silver import Lookups, silver_from_inputs, write_features
+from duewatch.plans.layers.bronze import bronze_shipments
+from duewatch.plans.layers.decisions import decide
+from duewatch.plans.layers.gold import lacks_lookup_value, training_rows, training_table
+from duewatch.plans.layers.silver import feature_table, silver_from_inputs
 from duewatch.session import side_by_side
 from duewatch.settings import FEATURES, LABEL, SCORE
 from duewatch.sources import tables
@@ -95,25 +97,24 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return compared.withColumn("passed", F.col("observed") == F.col("expected"))
 
 
-def _write_layers(warehouse: Warehouse, shipments: DataFrame, lookups: Lookups) -> DataFrame:
-    """Write Bronze, and beside it Silver and then Gold; return the written Gold table."""
+def _complete_layers(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Write whichever of Bronze, Silver and Gold is absent, and return the Gold table."""
+    shipments = bronze_shipments(warehouse, inputs)
 
     def refine() -> DataFrame:
-        silver = write_features(warehouse, shipments, lookups)
-        return warehouse.overwrite(tables.TRAINING_SET, training_rows(silver))
+        feature_table(warehouse, shipments, inputs)
+        return training_table(warehouse, inputs)
 
-    gold, _ = side_by_side(
-        warehouse.spark, [refine, lambda: warehouse.overwrite(tables.SHIPMENTS, shipments)]
-    )
-    return gold
+    writes = [refine, lambda: warehouse.read_or_load(tables.SHIPMENTS, lambda: shipments)]
+    return side_by_side(warehouse.spark, writes)[0]
 
 
 def layer_distributions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write the three layers, and split each by its flag as a check of plausibility."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    _write_layers(warehouse, inputs.read("shipments_raw"), Lookups.of(inputs))
+    """Split each written layer by its telltale flag, as a check of plausibility."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _complete_layers(warehouse, Inputs(spark, data_dir))
     return flag_distributions(warehouse)
 
 
@@ -125,9 +126,10 @@ def gold_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write all layers up to the decisions, and report which checks between them pass."""
+    """Report which checks between the written layers and the decisions pass, and which fail."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    lookups, forest = lookups_and_forest(inputs)
-    gold = _write_layers(warehouse, inputs.read("shipments_raw"), lookups)
-    warehouse.overwrite(tables.DECISIONS, decide(spread(gold), forest))
+    gold = _complete_layers(warehouse, inputs)
+    warehouse.read_or_load(
+        tables.DECISIONS, lambda: decide(spread(gold), load_forest(inputs.read("forest_nodes")))
+    )
     return reconcile(warehouse)

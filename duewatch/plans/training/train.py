@@ -17,13 +17,14 @@ from duewatch.models.classifiers import (
     load_classifier,
 )
 from duewatch.models.examples import stable_examples
-from duewatch.models.run_log import ModelRun, log_runs
+from duewatch.models.export import forest_as_nodes
+from duewatch.models.run_log import ModelRun, compare_runs, log_runs
 from duewatch.plans.layers.decisions import DECISION_COLUMNS, is_scorable, with_decisions
-from duewatch.plans.layers.gold import GOLD_COLUMNS, gold_from_inputs
+from duewatch.plans.layers.gold import GOLD_COLUMNS, gold_from_inputs, training_table
 from duewatch.plans.training.split import standing_split
 from duewatch.session import side_by_side
 from duewatch.settings import FOREST, LABEL, SCORE, ForestSettings
-from duewatch.sources import tables
+from duewatch.sources import storage, tables
 from duewatch.sources.inputs import Inputs
 from duewatch.sources.scratch import materialize
 from duewatch.sources.warehouse import Warehouse
@@ -111,12 +112,36 @@ def model_training(
     warehouse: Warehouse | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Write the Gold training table, then train, compare, log and save both models."""
+    """Train both models on the Gold table, compare them on held-out shipments, log and save."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.overwrite(tables.TRAINING_SET, gold_from_inputs(Inputs(spark, data_dir)))
+    training_table(warehouse, Inputs(spark, data_dir))
     return train_models(warehouse, ModelFolder.of(warehouse, model_dir))
 
 
+def model_comparison(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Compare the latest logged run of every model with the baseline's; train if none is logged."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not warehouse.exists(tables.MODEL_RUNS):
+        model_training(spark, data_dir, warehouse)
+    return compare_runs(warehouse.read(tables.MODEL_RUNS), BASELINE_RUN)
+
+
+def forest_node_export(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Write the forest in service as a node table, which streams and explanations score with."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    path = ModelFolder.of(warehouse, model_dir).serving_forest
+    if not storage.exists(spark, path):
+        model_training(spark, data_dir, warehouse, model_dir)
+    return warehouse.overwrite(tables.FOREST_NODES, forest_as_nodes(spark, path))
+
+
 def open_shipment_scoring(
     spark: SparkSession,
     data_dir: str,

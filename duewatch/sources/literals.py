@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, schema: str, rows: Sequence[Sequence[object]]) -> DataFrame:
-    """The rows as a constant of the query plan, which needs no Python worker to be read."""
+    """The rows as a constant of the plan: read without a Python worker, written as one file."""
     declared = StructType.fromDDL(schema)
     named = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+    table = pa.Table.from_pylist(named, to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared).coalesce(1)

@@ -77,6 +77,7 @@ OPEN_DECISIONS = Table("gold", "open_shipment_decisions")
 REVIEW_LIST = Table("gold", "top_high_risk_decisions")
 MODEL_RUNS = Table("gold", "model_runs")
 FEATURE_IMPORTANCE = Table("gold", "feature_importance")
+FOREST_NODES = Table("gold", "forest_nodes")
 STREAMED_DECISIONS = Table("gold", "streamed_decisions", BATCH)
 RISK_DISTRIBUTION = Table("gold", "risk_distribution", merge_rule=MergeRule(("risk_category",)))
 ALERTS = Table(
@@ -86,3 +87,5 @@ DAILY_DELIVERIES = Table(
     "gold", "daily_deliveries", merge_rule=MergeRule(("carrier", "report_date"))
 )
 SCORE_OUTCOMES = Table("gold", "score_outcomes", BATCH)
+
+ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

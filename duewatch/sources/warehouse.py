@@ -7,6 +7,7 @@ A merge therefore costs as much as its changes, however large the table is.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from duewatch.sources import storage
 from duewatch.sources.merged_view import Relation, merged_rows_sql
 from duewatch.sources.scratch import shared_folder
-from duewatch.sources.tables import BATCH, Table
+from duewatch.sources.tables import ALL_TABLES, BATCH, Table
 
 # Tables are written side by side, and the catalog does not create a schema atomically.
 _SCHEMA_LOCK = Lock()
@@ -63,18 +64,32 @@ class Warehouse:
         markers = storage.matching(self.spark, f"{self.path(table)}/{BATCH}=*/_SUCCESS")
         return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table can be read."""
+        if table.partition_by == BATCH:
+            return bool(self.batches(table))
+        return self.is_loaded(table) or self._is_merged(table)
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with all merged changes."""
-        is_merged = table.merge_rule and self.batches(table.changes)
-        if not (is_merged or table.partition_by == BATCH or self.is_loaded(table)):
+        if not self.exists(table):
             raise IncompleteTableError(f"{self.name(table)} has not been written completely")
-        if not self._is_registered(table):
-            if is_merged:
-                self._publish_merged(table)
-            else:
-                self._register_files(table)
+        if self._is_merged(table):
+            self._publish_merged(table)
+        elif not self._is_registered(table):
+            self._register_files(table)
         return self.spark.table(self.name(table))
 
+    def read_or_load(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
+        """The table as it is, or written from ``rows()`` if it does not exist yet."""
+        return self.read(table) if self.exists(table) else self.overwrite(table, rows())
+
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL, with every table that exists available under its catalog name."""
+        for table in filter(self.exists, ALL_TABLES):
+            self.read(table)
+        return self.spark.sql(query)
+
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and return what was written."""
         self._unregister(table)
@@ -117,8 +132,7 @@ class Warehouse:
         if batch_no is None:
             batch_no = max(self.batches(table.changes), default=-1) + 1
         self.write_batch(table.changes, changes, batch_no)
-        if not self._is_view(table):
-            self._publish_merged(table)
+        self._publish_merged(table)
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         self._create_schema(table)
@@ -132,6 +146,8 @@ class Warehouse:
 
     def _publish_merged(self, table: Table) -> None:
         """Turn the table's name into a view of its last full load with the changes applied."""
+        if self._is_view(table):
+            return
 
         def relation(part: Table) -> Relation:
             return Relation(self.name(part), self.read(part).columns)
@@ -145,8 +161,6 @@ class Warehouse:
         """Enter written files in the catalog, of batches only the complete ones."""
         name, path = self.name(table), self.path(table)
         batches = self.batches(table) if table.partition_by == BATCH else None
-        if batches == []:
-            raise IncompleteTableError(f"{name} has no complete batch")
         if schema is None:
             sample = f"{path}/{BATCH}={batches[0]}" if batches else path
             schema = self.spark.read.load(sample, self.file_format).schema
@@ -171,6 +185,9 @@ class Warehouse:
         with _SCHEMA_LOCK:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(folder)}")
 
+    def _is_merged(self, table: Table) -> bool:
+        return table.merge_rule is not None and self.exists(table.changes)
+
     def _is_registered(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
