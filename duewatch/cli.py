@@ -1,4 +1,4 @@
-"""The command line: run any job by name, or SQL on a warehouse."""
+"""The command line: run any job by name, query a warehouse with SQL, or compact it."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.jobs import JOBS, Job
 from duewatch.plans.operations.actions import Tariff
 from duewatch.session import open_session
+from duewatch.sources.tables import ALL_TABLES
 from duewatch.sources.warehouse import Warehouse
 
 
@@ -55,6 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_warehouse_options(sql, required=True)
     _add_output_options(sql)
 
+    compact = commands.add_parser("compact", help="Fold the merged changes of every table.")
+    _add_warehouse_options(compact, required=True)
+
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=purpose, description=purpose)
@@ -76,10 +80,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("duewatch").setLevel(logging.INFO)
 
     spark = open_session()
-    if args.command == "sql":
-        result = _warehouse(spark, args).sql(args.query)
+    if args.command == "compact":
+        for table in ALL_TABLES:
+            _warehouse(spark, args).compact(table)
+    elif args.command == "sql":
+        _deliver(_warehouse(spark, args).sql(args.query), args)
     else:
-        result = _run(spark, JOBS[args.command], args)
+        _deliver(_run(spark, JOBS[args.command], args), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -13,12 +13,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.models.examples import with_vector
+from duewatch.models.examples import condense, with_vector
 from duewatch.operators.auc import exact_auc
 from duewatch.settings import FEATURES, FOREST, LABEL, SCORE, ForestSettings
 from duewatch.sources.literals import literal_rows
 
 BASELINE_PARAMS = {"family": "binomial", "regParam": 0.0, "maxIter": 200, "tol": 1e-7}
+CONDENSE_ABOVE_ROWS = "spark.duewatch.condenseAboveRows"
 
 
 class OneClassError(ValueError):
@@ -72,11 +73,16 @@ def fit_baseline(examples: DataFrame) -> Classifier:
 def fit_forest(examples: DataFrame, settings: ForestSettings = FOREST) -> Classifier:
     """Fit the random forest.
 
-    Caching each row's place in each tree spares walking it down from the root at every level,
-    which takes over a third off the time and gives the same trees.
+    Spark keeps about a kilobyte per row while it grows the trees, so very many examples are first
+    condensed into weighted cells. Trees then differ by their features alone: at that size, one
+    bootstrap sample is as good as identical to the next.
     """
-    _require_both_classes(examples)
+    counts = _require_both_classes(examples)
+    # Caching each row's place in each tree gives the same trees in a third less time.
     estimator = RandomForestClassifier(labelCol=LABEL, cacheNodeIds=True, **forest_params(settings))
+    if counts.rows > int(examples.sparkSession.conf.get(CONDENSE_ABOVE_ROWS, "200000000")):
+        examples = condense(examples)
+        estimator.setWeightCol("weight").setBootstrap(False)
     return Classifier(estimator.fit(with_vector(examples)))
 
 
@@ -106,10 +112,11 @@ def feature_importances(spark: SparkSession, forest: Classifier) -> DataFrame:
     )
 
 
-def _require_both_classes(examples: DataFrame) -> None:
+def _require_both_classes(examples: DataFrame) -> ClassCounts:
     counts = ClassCounts.of(examples)
     if not counts.has_both:
         raise OneClassError(
             f"training needs late and on-time shipments, but {counts.late} of the "
             f"{counts.rows} training rows are late"
         )
+    return counts

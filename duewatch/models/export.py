@@ -1,8 +1,10 @@
 """From a saved Spark ML forest to the node table that the forest operator scores with."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duewatch.operators.forest import Forest, load_forest
 from duewatch.settings import FEATURES
 from duewatch.sources.inputs import SCHEMAS
 from duewatch.sources.scratch import materialize
@@ -12,7 +14,7 @@ NODES_PER_TREE = 2**32
 
 
 def forest_as_nodes(spark: SparkSession, model_path: str) -> DataFrame:
-    """One row per node, read from the Parquet files of the saved model; it gives the same scores."""
+    """One row per node, read from the Parquet files of the saved model."""
     node, tree = F.col("nodeData"), F.col("treeID")
     splits = node["leftChild"] >= 0
     on_time, late = node["impurityStats"][0], node["impurityStats"][1]
@@ -20,6 +22,15 @@ def forest_as_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     def id_of(number: Column) -> Column:
         return tree * NODES_PER_TREE + number
 
+    def with_depth(one_tree: pa.Table) -> pa.Table:
+        """A node is numbered before its children, so one pass in that order finds all depths."""
+        one_tree, depths = one_tree.sort_by("node_id"), {}
+        nodes = one_tree.to_pydict()
+        for node_id, left, right in zip(nodes["node_id"], nodes["left_id"], nodes["right_id"]):
+            depths[left] = depths[right] = depths.setdefault(node_id, 0) + 1
+        depth = pa.array([depths[node_id] for node_id in nodes["node_id"]], pa.int32())
+        return one_tree.append_column("depth", depth)
+
     split = {
         "split_feature": F.get(F.lit(list(FEATURES)), node["split"]["featureIndex"]),
         "threshold": F.get(node["split"]["leftCategoriesOrThreshold"], 0),
@@ -32,19 +43,10 @@ def forest_as_nodes(spark: SparkSession, model_path: str) -> DataFrame:
         *(F.when(splits, value).alias(name) for name, value in split.items()),
         F.coalesce(F.try_divide(late, on_time + late), F.lit(0.0)).alias("late_share"),
     )
-    return _with_depth(nodes).select(*SCHEMAS["forest_nodes"])
+    placed = nodes.groupBy("tree_no").applyInArrow(with_depth, f"{nodes.schema.toDDL()}, depth int")
+    return placed.select(*SCHEMAS["forest_nodes"])
 
 
-def _with_depth(nodes: DataFrame) -> DataFrame:
-    """Number the levels by going down from the roots."""
-    placed = level = nodes.where(F.col("node_id") % NODES_PER_TREE == 0).withColumn(
-        "depth", F.lit(0)
-    )
-    while not level.isEmpty():
-        children = level.where(F.isnotnull("left_id")).select(
-            F.explode(F.array("left_id", "right_id")).alias("node_id"),
-            (F.col("depth") + 1).alias("depth"),
-        )
-        level = materialize(nodes.join(children, "node_id"))
-        placed = placed.unionByName(level)
-    return placed
+def load_saved_forest(spark: SparkSession, model_path: str) -> Forest:
+    """Load a saved forest for bulk scoring: the scores of its transform, several times faster."""
+    return load_forest(materialize(forest_as_nodes(spark, model_path)))

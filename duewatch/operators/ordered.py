@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duewatch.operators.skew import Lookup
 from duewatch.sources.scratch import materialize
 
 Scan = Callable[..., DataFrame]
@@ -71,9 +72,12 @@ def sliced_scan(
     from_others = (value.alias(name) for name, value in (missing_sums | missing_ends).items())
     summaries = sliced.groupBy(*labels).agg(F.struct(*from_others).alias("_others"))
     others = F.col("_others")
+    # By hash, some tasks would get several slices and others none.
+    one_slice_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    scanned = scan(one_slice_each, list(labels), order, sums, neighbours)
     return (
-        scan(sliced, list(labels), order, sums, neighbours)
-        .join(summaries, list(labels))
+        Lookup.derived(summaries, list(labels))
+        .attach_to(scanned)
         .withColumns({name: F.col(name) + others[name] for name in missing_sums})
         .withColumns({name: F.coalesce(name, others[name]) for name in missing_ends})
         .drop(*labels, "_others")

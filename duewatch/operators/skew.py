@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from duewatch.sources.scratch import materialize
 
@@ -17,6 +18,11 @@ MAX_HOT_KEYS = 10_000
 # Salts fall on partitions by hash, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 16
 
+# Spark does not cut files into splits smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 class RepeatedKeyError(ValueError):
     """A lookup holds a key twice, so joining it would multiply rows."""
@@ -44,13 +50,17 @@ def split_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame
     return rows.join(hot, same_key, "left_anti"), rows.join(hot, same_key, "left_semi")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few files for that, before costly row work.
+def spread(rows: DataFrame, *by: Column) -> DataFrame:
+    """Give every core a share of an input that has too few files for that, before costly row work.
 
-    A large input has enough splits and is returned as it is, without a shuffle.
+    A large input has enough splits and is returned as it is, without a shuffle. Its size is looked
+    at first, because asking for the partitions of a view would run the view's shuffles.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimated_bytes > cores * SMALLEST_SPLIT_BYTES or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, *by)
 
 
 @dataclass(frozen=True)
@@ -92,9 +102,10 @@ class Lookup:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """A generous estimate of what one flat row takes in a broadcast hash table."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    return sum(texts, F.lit(32 + 16 * len(rows.columns)).cast("bigint"))
+    """A generous estimate of what one row takes in a broadcast hash table."""
+    varying = (field.name for field in rows.schema if isinstance(field.dataType, _VARYING_TYPES))
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return sum(lengths, F.lit(32 + 16 * len(rows.columns)).cast("bigint"))
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -1,59 +1,44 @@
-"""Walks a batch of feature vectors down all trees of a forest at once, inside a task.
+"""Walks a batch of feature vectors down the trees of a forest, inside a task.
 
 A forest is a namespace of arrays with one entry per node: ``feature``, ``threshold`` and
 ``late_share``; ``children`` holds two entries per node, left and right. ``roots`` lists where the
 walks start and ``levels`` how many moves the longest takes. A node where a walk stops is its own
-child, so all walks can take the same number of steps.
+child, so all vectors can take the same number of steps together.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
 
-# Walks handled at a time; this many keep the working arrays in the processor's cache.
-WALKS_PER_BLOCK = 16_384
-
 
 def scores(forest: SimpleNamespace, vectors: np.ndarray) -> np.ndarray:
     """For each vector, the mean late share of the nodes where its walks stop."""
-    result = np.empty(len(vectors))
-    for block, nodes in _blocks(forest, vectors):
-        for _ in range(forest.levels):
-            nodes = _step(forest, vectors[block], nodes)
-        result[block] = forest.late_share.take(nodes).mean(axis=1)
-    return result
+    total = np.zeros(len(vectors))
+    for path in _paths(forest, vectors):
+        total += forest.late_share.take(path[-1])
+    return total / len(forest.roots)
 
 
 def contributions(forest: SimpleNamespace, vectors: np.ndarray) -> np.ndarray:
     """For each vector and feature, how far the splits on that feature moved the score."""
-    result = np.zeros(vectors.shape)
-    for block, nodes in _blocks(forest, vectors):
-        credits = result[block].reshape(-1)
+    credits, rows = np.zeros(vectors.shape), np.arange(len(vectors))
+    for path in _paths(forest, vectors):
+        for left, reached in pairwise(path):
+            change = forest.late_share.take(reached) - forest.late_share.take(left)
+            credits[rows, forest.feature.take(left)] += change
+    return credits / len(forest.roots)
+
+
+def _paths(forest: SimpleNamespace, vectors: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For each tree, the node on which every vector stands, level by level from the root."""
+    values, rows = vectors.T.ravel(), np.arange(len(vectors))
+    column_start = forest.feature * len(vectors)
+    for nodes in forest.roots:
+        path = [nodes]
         for _ in range(forest.levels):
-            reached = _step(forest, vectors[block], nodes)
-            change = forest.late_share.take(reached) - forest.late_share.take(nodes)
-            tested = _tested_cells(forest, vectors[block], nodes)
-            credits += np.bincount(tested.ravel(), change.ravel(), credits.size)
-            nodes = reached
-    return result / len(forest.roots)
-
-
-def _blocks(forest: SimpleNamespace, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Slices of the vectors, each with its starting nodes: a row per vector, a column per tree."""
-    size = max(1, WALKS_PER_BLOCK // len(forest.roots))
-    starts = np.tile(forest.roots, (size, 1))
-    for first in range(0, len(vectors), size):
-        yield slice(first, first + size), starts[: len(vectors) - first]
-
-
-def _tested_cells(forest: SimpleNamespace, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Where the value that each node tests lies in the flattened vectors."""
-    cells = forest.feature.take(nodes)
-    cells += np.arange(0, vectors.size, vectors.shape[1])[:, None]
-    return cells
-
-
-def _step(forest: SimpleNamespace, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    goes_right = vectors.take(_tested_cells(forest, vectors, nodes)) > forest.threshold.take(nodes)
-    return forest.children.take(nodes + nodes + goes_right)
+            goes_right = values.take(column_start.take(nodes) + rows) > forest.threshold.take(nodes)
+            nodes = forest.children.take(nodes + nodes + goes_right)
+            path.append(nodes)
+        yield path

@@ -3,5 +3,5 @@
 Each module has its logic as functions from DataFrames to DataFrames, and below them the jobs that
 apply it: ``job(spark, data_dir)`` reads the input tables in ``data_dir`` and returns the result.
 A job that works on written tables also takes a ``warehouse``, and uses a scratch one if it is
-given none. It reads the tables of earlier layers from there, and first builds those that are absent.
+given none. It reads earlier layers from there, and first builds those that are absent.
 """

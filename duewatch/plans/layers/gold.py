@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.values import any_of, is_missing
+from duewatch.operators.skew import spread
 from duewatch.plans.layers.bronze import bronze_shipments
 from duewatch.plans.layers.report import report_split
 from duewatch.plans.layers.silver import Lookups, enrich, feature_table, silver_from_inputs
@@ -56,7 +57,8 @@ def training_table(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     def rows() -> DataFrame:
         if warehouse.exists(tables.SHIPMENT_FEATURES):
             return training_rows(warehouse.read(tables.SHIPMENT_FEATURES))
-        return training_rows(enrich(bronze_shipments(warehouse, inputs), Lookups.of(inputs)))
+        shipments = spread(bronze_shipments(warehouse, inputs))
+        return training_rows(enrich(shipments, Lookups.of(inputs)))
 
     return warehouse.read_or_load(tables.TRAINING_SET, rows)
 

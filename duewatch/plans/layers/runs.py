@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.models.classifiers import load_classifier
+from duewatch.models.export import load_saved_forest
 from duewatch.operators.forest import Scorer, load_forest
 from duewatch.plans.layers.bronze import ingest_lines, load_shipments
 from duewatch.plans.layers.decisions import build_decisions, validate_decisions
@@ -68,7 +68,7 @@ def training_run_tasks(inputs: Inputs, warehouse: Warehouse, models: ModelFolder
         Task("bronze", tables.SHIPMENTS, load),
         *_feature_tasks(inputs, warehouse),
         Task("training", tables.FEATURE_IMPORTANCE, lambda: train_models(warehouse, models)),
-        _decision_task(warehouse, lambda: load_classifier(models.serving_forest)),
+        _decision_task(warehouse, lambda: load_saved_forest(inputs.spark, models.serving_forest)),
         Task("validation", tables.REVIEW_LIST, validate),
     ]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.shipment import is_late, is_peak_season, is_weekend
 from duewatch.functions.values import month_start
-from duewatch.operators.skew import Lookup
+from duewatch.operators.skew import Lookup, spread
 from duewatch.plans.layers.bronze import bronze_shipments
 from duewatch.plans.layers.report import report_split
 from duewatch.session import side_by_side
@@ -84,9 +84,14 @@ def silver_from_inputs(inputs: Inputs) -> DataFrame:
 
 
 def feature_table_rows(shipments: DataFrame, lookups: Lookups) -> DataFrame:
-    """The rows of the feature table, which is split by order_month so a month can be rebuilt."""
-    features = enrich(shipments.select(*SHIPMENT_COLUMNS), lookups)
-    return features.withColumn("order_month", month_start("order_date"))
+    """The rows of the feature table, which is split by order_month so a month can be rebuilt.
+
+    Shipments lie roughly in order of date, so each task writes mostly one month. That is far
+    cheaper than shuffling the widest table to gather the stragglers.
+    """
+    month = month_start("order_date")
+    features = enrich(spread(shipments.select(*SHIPMENT_COLUMNS), month), lookups)
+    return features.withColumn("order_month", month)
 
 
 def feature_table(warehouse: Warehouse, shipments: DataFrame, inputs: Inputs) -> DataFrame:

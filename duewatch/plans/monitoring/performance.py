@@ -96,7 +96,7 @@ def decile_gains(judged: DataFrame) -> DataFrame:
 def category_migration(
     score_log: DataFrame, shipments: DataFrame, old: str = "v1", new: str = "v2"
 ) -> DataFrame:
-    """How many shipments the two versions put in each pair of categories, and how late they were."""
+    """The shipments that the two versions put in each pair of categories, and their delay rate."""
 
     def latest_category(version: str) -> Column:
         order = F.when(F.col("model_version") == version, F.struct(*SCORE_ORDER))

@@ -12,17 +12,20 @@ class Relation(NamedTuple):
     columns: list[str]
 
 
+def winners_sql(rule: MergeRule, changes: str) -> str:
+    """The change that counts for each key, as the struct column won."""
+    pick = "min_by" if rule.keep_first else "max_by"
+    rank, key = ", ".join((*rule.sequence, BATCH)), ", ".join(rule.key)
+    return f"SELECT {pick}(struct(*), struct({rank})) AS won FROM {changes} GROUP BY {key}"
+
+
 def merged_rows_sql(rule: MergeRule, changes: Relation, loaded: Relation | None) -> str:
     """Each key's winning change, laid over the loaded rows if there are any.
 
     Only the changes are grouped. The loaded rows stream past them, and a column that one side
     lacks is null in that side's rows.
     """
-    key = ", ".join(rule.key)
-    pick = "min_by" if rule.keep_first else "max_by"
-    rank = ", ".join((*rule.sequence, BATCH))
-    grouped = f"SELECT {pick}(struct(*), struct({rank})) AS won FROM {changes.name} GROUP BY {key}"
-
+    grouped = winners_sql(rule, changes.name)
     if rule.in_place:
         # Joining on a field of the winner gives that side a shuffle of its own, without which
         # Spark could not split a hot key's partition.
@@ -45,6 +48,6 @@ def merged_rows_sql(rule: MergeRule, changes: Relation, loaded: Relation | None)
     if loaded:
         query += (
             f" UNION ALL SELECT {select(loaded, '')} FROM {loaded.name}"
-            f" LEFT ANTI JOIN {changes.name} USING ({key})"
+            f" LEFT ANTI JOIN {changes.name} USING ({', '.join(rule.key)})"
         )
     return query

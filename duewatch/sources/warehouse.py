@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duewatch.sources import storage
-from duewatch.sources.merged_view import Relation, merged_rows_sql
+from duewatch.sources.merged_view import Relation, merged_rows_sql, winners_sql
 from duewatch.sources.scratch import shared_folder
 from duewatch.sources.tables import ALL_TABLES, BATCH, Table
 
@@ -60,9 +60,10 @@ class Warehouse:
         return storage.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def batches(self, table: Table) -> list[int]:
-        """The numbers of the table's completely written batches."""
+        """The numbers of the complete batches in use; -n stands for all up to n, compacted."""
         markers = storage.matching(self.spark, f"{self.path(table)}/{BATCH}=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        numbers = sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return numbers[:1] + [number for number in numbers[1:] if number > -numbers[0]]
 
     def exists(self, table: Table) -> bool:
         """Whether the table can be read."""
@@ -134,11 +135,25 @@ class Warehouse:
         self.write_batch(table.changes, changes, batch_no)
         self._publish_merged(table)
 
+    def compact(self, table: Table) -> None:
+        """Fold a merged table's changes into one batch, so that reading it stays cheap.
+
+        The newest batch is left out, because a stream may still replay it. The folded batches are
+        no longer read, and their files are left to the storage's own retention rules.
+        """
+        folded = self.batches(table.changes)[:-1]
+        if len(folded) < 2:
+            return
+        self.read(table)
+        changes = self.name(table.changes)
+        older = f"(SELECT * FROM {changes} WHERE {BATCH} <= {folded[-1]})"
+        winners = self.spark.sql(winners_sql(table.merge_rule, older)).select("won.*").drop(BATCH)
+        self.write_batch(table.changes, winners, -folded[-1])
+        partitions = ", ".join(f"PARTITION ({BATCH} = {number})" for number in folded)
+        self.spark.sql(f"ALTER TABLE {changes} DROP IF EXISTS {partitions}")
+
     def _save(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         self._create_schema(table)
-        if table.partition_by:
-            # Without this every task writes a sliver of every partition. Spark splits large ones.
-            rows = rows.hint("rebalance", table.partition_by)
         rows.write.saveAsTable(
             self.name(table), self.file_format, mode, table.partition_by, path=self.path(table)
         )

@@ -16,7 +16,7 @@ from duewatch.sources.warehouse import Warehouse
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``apply``, and keeps its progress in the warehouse."""
+    """A writer that hands each micro-batch to ``apply`` and keeps its progress in the warehouse."""
     progress = f"{warehouse.root}/streams/{name}"
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
 
@@ -59,10 +59,10 @@ def state_before(
     if changes is None:
         return None
     rule = table.merge_rule
-    # As JSON text, a key with nulls in it still equals itself.
-    as_text = F.to_json(F.struct(*rule.key)).alias("_touched")
-    keys = Lookup.derived(touched.select(as_text).distinct(), ["_touched"])
-    wanted = keys.attach_to(changes.select("*", as_text), "inner")
+    # A hash is short and matches null keys too. A collision only adds a row that stays unchanged.
+    hashed = F.xxhash64(*rule.key).alias("_hash")
+    keys = Lookup.derived(touched.select(hashed).distinct(), ["_hash"])
+    wanted = keys.attach_to(changes.select("*", hashed), "inner")
     return latest_per_key(wanted, rule.key, (*rule.sequence, BATCH)).select(*touched.columns)
 
 

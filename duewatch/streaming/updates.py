@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from duewatch.functions.shipment import is_delete, is_late, late_label, reports_delivery
 from duewatch.operators.forest import Scorer
 from duewatch.operators.latest import latest_per_key
-from duewatch.operators.skew import spread
 from duewatch.plans.layers.decisions import lookups_and_forest, with_decisions
 from duewatch.plans.layers.gold import training_rows
 from duewatch.plans.layers.silver import Lookups, enrich
@@ -66,7 +65,7 @@ def decision_stream(
     def apply(batch: DataFrame, batch_no: int) -> None:
         features = training_rows(enrich(batch, lookups), keep=["update_id"])
         decided = earlier_rows(warehouse, STREAMED_DECISIONS, batch_no)
-        decisions = with_decisions(spread(first_arrivals(features, decided, "update_id")), model)
+        decisions = with_decisions(first_arrivals(features, decided, "update_id"), model)
         columns = ("update_id", "shipment_id", SCORE, "risk_category", "recommended_action")
         warehouse.write_batch(STREAMED_DECISIONS, decisions.select(*columns), batch_no)
 

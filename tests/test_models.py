@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duewatch.crosscheck import crosscheck_sql
 from duewatch.functions.splits import fold_of, in_training_set
 from duewatch.models.classifiers import (
+    CONDENSE_ABOVE_ROWS,
     Classifier,
     OneClassError,
     feature_importances,
@@ -18,6 +19,7 @@ from duewatch.models.classifiers import (
     fit_forest,
     load_classifier,
 )
+from duewatch.models.examples import condense
 from duewatch.operators.forest import load_forest
 from duewatch.plans.training import train
 from duewatch.plans.training.forecast import delivery_date_forecast
@@ -140,7 +142,29 @@ def test_the_exported_node_table_scores_like_the_trained_forest(spark, trained,
     for node, children in by_key(nodes.dropna(), "node_id", "left_id", "right_id").items():
         assert {depth[child] for child in children} == {depth[node] + 1}
     expected = as_table(original.score(test)).delay_risk_score
-    assert np.allclose(as_table(load_forest(nodes).score(test)).delay_risk_score, expected, 0, 1e-12)
+    exported = as_table(load_forest(nodes).score(test)).delay_risk_score
+    assert np.allclose(exported, expected, 0, 1e-12)
+
+
+def test_a_forest_grown_on_condensed_examples_is_as_good(spark, set_conf, trained):
+    warehouse, _ = trained
+    plain = load_classifier(train.ModelFolder.of(warehouse).serving_forest)
+    training, test = standing_split(warehouse.read(tables.TRAINING_SET))
+    set_conf(CONDENSE_ABOVE_ROWS, 0)
+    condensed = fit_forest(training)
+
+    scores = [as_table(model.score(test)).delay_risk_score for model in (plain, condensed)]
+    assert 0 < np.mean(abs(scores[0] - scores[1])) <= 0.04
+    assert condensed.roc_auc(test) >= plain.roc_auc(test) - 0.005
+    shares = [model.model.featureImportances.toArray() for model in (plain, condensed)]
+    assert np.allclose(*shares, 0, 0.05)
+
+
+def test_condensing_counts_every_example_and_stops_growing(planted):
+    cells = condense(planted.union(planted), levels=4)
+    assert cells.count() <= 4 * 4 * 2
+    weights = by_key(cells.groupBy("is_late").sum("weight"), "is_late", "sum(weight)")
+    assert weights == {label: 2 * planted.where(f"is_late = {label}").count() for label in (0, 1)}
 
 
 def test_the_regression_reaches_the_least_log_loss(spark, medium_dir, sides):
@@ -289,5 +313,6 @@ def test_every_scorable_open_shipment_gets_one_decision(spark, warehouse, odd_di
 def test_a_saved_model_that_scores_differently_is_refused(planted, tmp_path, monkeypatch):
     other = fit_forest(with_labels_flipped(planted, F.lit(True)), SMALL_FOREST)
     monkeypatch.setattr(train, "load_classifier", lambda path: other)
+    forest = fit_forest(planted, SMALL_FOREST)
     with pytest.raises(train.ModelMismatchError):
-        train.decide_with_saved_copy(planted, fit_forest(planted, SMALL_FOREST), f"{tmp_path}/model")
+        train.decide_with_saved_copy(planted, forest, f"{tmp_path}/model")

@@ -23,9 +23,8 @@ OPEN = {"actual_delivery_date": None, "delivery_status": "Booked"}
 
 
 def history(carrier: str, late: int, total: int) -> list[dict]:
-    return [
-        shipment(f"{carrier}{n}", carrier=carrier) | (LATE if n < late else {}) for n in range(total)
-    ]
+    outcomes = [LATE] * late + [{}] * (total - late)
+    return [shipment(f"{carrier}{n}", carrier=carrier) | end for n, end in enumerate(outcomes)]
 
 
 @pytest.fixture
@@ -84,7 +83,8 @@ def test_no_other_choice_of_shipments_is_cheaper(network):
 def test_the_plan_prices_every_risky_open_shipment_among_odd_rows(spark, odd_dir):
     shipments = expected_rows(odd_dir, "distinct_shipments").to_pylist()
     at_risk = expected_rows(odd_dir, "shipments_needing_action")["shipment_id"].to_pylist()
-    plan = by_key(reroute_cost_plan(spark, odd_dir), "shipment_id", "cost_if_kept", "expected_saving")
+    planned = reroute_cost_plan(spark, odd_dir)
+    plan = by_key(planned, "shipment_id", "cost_if_kept", "expected_saving")
     assert set(plan) == {row["shipment_id"] for row in shipments if row["is_open"]} & set(at_risk)
     assert all(0 <= saving <= kept < 1000 for kept, saving in plan.values())
 

@@ -168,7 +168,7 @@ def test_cheapest_paths_may_be_long_and_pass_cycles(spark):
         literal_rows(spark, "source int", [(0,), (4,), (12,), (99,)]),
     )
     expected = {pair: cost for pair, cost in all_cheapest_paths(edges).items() if pair[0] in (0, 4)}
-    assert {(row.source, row.target): row.cost for row in found.collect()} == pytest.approx(expected)
+    assert {row[:2]: row.cost for row in found.collect()} == pytest.approx(expected)
     assert expected[0, 12] == pytest.approx(2.4)
 
 

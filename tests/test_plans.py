@@ -71,6 +71,6 @@ def test_a_depots_list_is_cut_short_before_the_shuffle(spark, small_dir):
         ("skipped_shipments", 1, 1),
     ],
 )
-def test_each_table_is_scanned_once_and_joins_reuse_shuffles(spark, small_dir, name, scans, shuffles):
+def test_tables_are_scanned_once_and_joins_reuse_shuffles(spark, small_dir, name, scans, shuffles):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (scans, shuffles)

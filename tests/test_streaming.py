@@ -49,7 +49,7 @@ class DyingWarehouse(Warehouse):
 
 
 class Feed:
-    """Input tables of which the streamed ones arrive in three parts, in random order."""
+    """Input tables of which the streamed ones arrive in four parts, in random order."""
 
     def __init__(self, folder, odd_tables, name):
         self.job, self.name = JOBS[name], name
@@ -57,12 +57,12 @@ class Feed:
             table: random.Random(5).sample(odd_tables[table], len(odd_tables[table]))
             for table in STREAMED_TABLES[name]
         }
-        first_parts = {table: rows[0::3] for table, rows in self.rows.items()}
+        first_parts = {table: rows[0::4] for table, rows in self.rows.items()}
         self.folder = write_tables(folder, **odd_tables | first_parts)
 
     def land(self, part):
         for table, rows in self.rows.items():
-            land(self.folder, table, rows[part::3])
+            land(self.folder, table, rows[part::4])
 
     def run(self, warehouse):
         return self.job(warehouse.spark, self.folder, warehouse)
@@ -72,7 +72,9 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_survives_a_stop_after_each_write(warehouse, tmp_path, odd_tables, name):
+def test_a_stream_survives_compaction_and_a_stop_after_each_write(
+    warehouse, tmp_path, odd_tables, name
+):
     feed = Feed(tmp_path / "in", odd_tables, name)
     feed.check(feed.run(warehouse))
 
@@ -86,9 +88,13 @@ def test_a_stream_survives_a_stop_after_each_write(warehouse, tmp_path, odd_tabl
             assert Stopped.__name__ in str(error)
     assert writes > 1
 
-    feed.land(2)
     warehouse = reopened(warehouse)
-    feed.check(feed.run(warehouse))
+    for part in (2, 3):
+        for table in tables.ALL_TABLES:
+            warehouse.compact(table)
+        feed.land(part)
+        feed.check(feed.run(warehouse))
+
     written = data_files(warehouse.root)
     feed.check(feed.run(warehouse))
     assert data_files(warehouse.root) == written
