@@ -41,6 +41,7 @@ JOB_OPTIONS = {
     "year": {"type": int, "help": "year to replay"},
     "baseline_year": {"type": int, "help": "year to compare with"},
     "seed": {"type": int, "help": "seed of the random split"},
+    "split_seed": {"type": int, "help": "hold out a random draw and not the standing fifth"},
     "questions": {"nargs": "+", "help": "questions, each in quotes"},
     "tariff": {"type": tariff, "help": 'costs to change, such as {"late_fixed": 60}'},
 }

@@ -10,6 +10,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,7 @@ class Classifier:
     """A fitted Spark ML model, applied to rows with the eight feature columns."""
 
     model: LogisticRegressionModel | RandomForestClassificationModel
+    log_loss: float | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add delay_risk_score, the chance of being late."""
@@ -66,8 +68,11 @@ class Classifier:
 def fit_baseline(examples: DataFrame) -> Classifier:
     """Fit the logistic regression by maximum likelihood, with an intercept and no penalty."""
     _require_both_classes(examples)
-    estimator = LogisticRegression(labelCol=LABEL, **BASELINE_PARAMS)
-    return Classifier(estimator.fit(with_vector(examples)))
+    model = LogisticRegression(labelCol=LABEL, **BASELINE_PARAMS).fit(with_vector(examples))
+    # Without a penalty, the objective that the solver ends on is the mean log loss itself.
+    log_loss = model.summary.objectiveHistory[-1]
+    _drop_summary(examples.sparkSession, model)
+    return Classifier(model, log_loss)
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = FOREST) -> Classifier:
@@ -83,7 +88,9 @@ def fit_forest(examples: DataFrame, settings: ForestSettings = FOREST) -> Classi
     if counts.rows > int(examples.sparkSession.conf.get(CONDENSE_ABOVE_ROWS, "200000000")):
         examples = condense(examples)
         estimator.setWeightCol("weight").setBootstrap(False)
-    return Classifier(estimator.fit(with_vector(examples)))
+    model = estimator.fit(with_vector(examples))
+    _drop_summary(examples.sparkSession, model)
+    return Classifier(model)
 
 
 def forest_params(settings: ForestSettings) -> dict[str, object]:
@@ -112,6 +119,15 @@ def feature_importances(spark: SparkSession, forest: Classifier) -> DataFrame:
     )
 
 
+def _drop_summary(spark: SparkSession, model: JavaModel) -> None:
+    """Part a model from its training summary, which holds on to the session.
+
+    In Spark 4.1 a session that has ever used an Observation cannot be serialized, and scoring
+    with a model that still has its summary then fails.
+    """
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+
+
 def _require_both_classes(examples: DataFrame) -> ClassCounts:
     counts = ClassCounts.of(examples)
     if not counts.has_both:

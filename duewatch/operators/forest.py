@@ -157,7 +157,8 @@ class JoinedForest:
 
 
 def _as_arrays(nodes: pa.Table, levels: int) -> SimpleNamespace:
-    """The node table in the form that ``tree_walk`` takes."""
+    """The node table in the form that ``tree_walk`` takes, ordered so that sums always agree."""
+    nodes = nodes.sort_by("node_id")
     ids, splits = nodes["node_id"].combine_chunks(), nodes["feature"].is_valid().to_numpy()
 
     def child(side: str) -> np.ndarray:

@@ -57,6 +57,10 @@ def sliced_scan(
     # Range boundaries come from a sample; the checkpoint makes both uses see the same slices.
     labels = {"_group": F.struct(*group) if group else F.lit(0), "_slice": F.spark_partition_id()}
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumns(labels))
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return scan(sliced, list(labels), order, sums, neighbours).drop(*labels)
+
     across = Window.partitionBy("_group").orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -73,7 +77,7 @@ def sliced_scan(
     summaries = sliced.groupBy(*labels).agg(F.struct(*from_others).alias("_others"))
     others = F.col("_others")
     # By hash, some tasks would get several slices and others none.
-    one_slice_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    one_slice_each = sliced.repartitionById(slices, "_slice")
     scanned = scan(one_slice_each, list(labels), order, sums, neighbours)
     return (
         Lookup.derived(summaries, list(labels))

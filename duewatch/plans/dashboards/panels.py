@@ -10,8 +10,10 @@ from duewatch.functions.risk import severity
 from duewatch.functions.values import is_share
 from duewatch.operators.totals import with_total
 from duewatch.plans.dashboards.current import current_decisions, decisions_with_outcomes
+from duewatch.plans.layers.decisions import decisions_table
 from duewatch.settings import LABEL, SCORE
 from duewatch.sources.inputs import Inputs
+from duewatch.sources.warehouse import Warehouse
 
 
 def total_shipments(rows: DataFrame) -> DataFrame:
@@ -102,3 +104,11 @@ def shipments_needing_action(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the current risk situation per category, for executives."""
     return summarize_risk(decisions_with_outcomes(Inputs(spark, data_dir)))
+
+
+def forest_risk_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Sum up the risk situation by the forest's written decisions, not by logged scores."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return summarize_risk(decisions_table(warehouse, Inputs(spark, data_dir)))

@@ -83,9 +83,12 @@ def decide_shipments(shipments: DataFrame, lookups: Lookups, model: Scorer) -> D
     return decide(training_rows(enrich(spread(shipments), lookups)), model)
 
 
-def decisions_from_inputs(inputs: Inputs) -> DataFrame:
-    """The saved forest's decisions on the exported shipments, for jobs that write nothing."""
-    return decide_shipments(inputs.read("shipments_raw"), *lookups_and_forest(inputs))
+def decisions_table(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The written decisions. If they are absent, the saved forest makes them first."""
+    return warehouse.read_or_load(
+        tables.DECISIONS,
+        lambda: decide_shipments(bronze_shipments(warehouse, inputs), *lookups_and_forest(inputs)),
+    )
 
 
 def delivery_risk_decisions(
@@ -107,14 +110,12 @@ def decision_validation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Check the written decisions: how many each category has, and how late they really were."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    warehouse.read_or_load(
-        tables.DECISIONS,
-        lambda: decide_shipments(bronze_shipments(warehouse, inputs), *lookups_and_forest(inputs)),
-    )
+    warehouse = warehouse or Warehouse.scratch(spark)
+    decisions_table(warehouse, Inputs(spark, data_dir))
     return validate_decisions(warehouse)
 
 
 def top_high_risk_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the saved forest's 20 riskiest decisions for review."""
-    return review_list(decisions_from_inputs(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return review_list(decide_shipments(inputs.read("shipments_raw"), *lookups_and_forest(inputs)))

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.risk import risk_category
+from duewatch.functions.shipment import is_labelled
 from duewatch.functions.values import edges_reached, is_share, month_start
 from duewatch.operators.auc import binned_auc, exact_auc, ranked_outcomes, roc_auc
 from duewatch.operators.ordered import sliced_scan
 from duewatch.plans.dashboards.current import known_outcomes, latest_scores
-from duewatch.plans.layers.decisions import decisions_from_inputs
+from duewatch.plans.layers.decisions import decide_shipments, lookups_and_forest
 from duewatch.settings import LABEL, SCORE
 from duewatch.sources.inputs import SCORE_ORDER, Inputs
 
@@ -149,5 +150,7 @@ def risk_category_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the saved forest's area under the ROC curve, cheaply enough for every refresh."""
-    area = binned_auc(decisions_from_inputs(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    finished = inputs.read("shipments_raw").where(is_labelled())
+    area = binned_auc(decide_shipments(finished, *lookups_and_forest(inputs)))
     return area.withColumnsRenamed({"late": "late_rows", "on_time": "on_time_rows"})

@@ -9,7 +9,7 @@ from duewatch.functions.shipment import delay_days, delivered_before_order
 from duewatch.models.examples import with_vector
 from duewatch.plans.layers.gold import training_rows
 from duewatch.plans.layers.silver import silver_from_inputs
-from duewatch.plans.training.split import standing_split
+from duewatch.plans.training.split import split_examples
 from duewatch.settings import CONTINUOUS_FEATURES
 from duewatch.sources.inputs import Inputs
 
@@ -51,7 +51,7 @@ def delivery_date_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     plausible = silver_from_inputs(Inputs(spark, data_dir)).where(~delivered_before_order())
     gold = training_rows(plausible, ["expected_delivery_date", delay_days().alias("delay_days")])
     whole_days = F.floor(F.col("predicted_delay_days") + 0.5).cast("int")
-    return forecast_delays(*standing_split(gold)).select(
+    return forecast_delays(*split_examples(gold)).select(
         "shipment_id",
         "delay_days",
         "predicted_delay_days",

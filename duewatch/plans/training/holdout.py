@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.models.classifiers import feature_importances, fit_baseline, fit_forest
 from duewatch.plans.layers.decisions import decide
 from duewatch.plans.layers.gold import gold_from_inputs
-from duewatch.plans.training.split import standing_split
+from duewatch.plans.training.split import split_examples
 from duewatch.settings import FEATURES, LABEL, SCORE
 from duewatch.sources.inputs import Inputs
 from duewatch.sources.literals import literal_rows
@@ -13,36 +13,35 @@ from duewatch.sources.literals import literal_rows
 
 def baseline_terms(train: DataFrame) -> DataFrame:
     """The regression's intercept and coefficients, in log odds per unit of each feature."""
-    model = fit_baseline(train).model
-    terms = {"intercept": model.intercept} | dict(zip(FEATURES, model.coefficients.toArray()))
-    # Without a penalty, the objective that the solver ends on is the mean log loss itself.
-    log_loss, train_rows = model.summary.objectiveHistory[-1], train.count()
+    fitted, train_rows = fit_baseline(train), train.count()
+    values = (fitted.model.intercept, *fitted.model.coefficients.toArray())
+    terms = zip(("intercept", *FEATURES), values)
     return literal_rows(
         train.sparkSession,
         "term string, coefficient double, log_loss double, train_rows bigint",
-        [(term, coefficient, log_loss, train_rows) for term, coefficient in terms.items()],
+        [(term, coefficient, fitted.log_loss, train_rows) for term, coefficient in terms],
     )
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each feature changes the odds of a late delivery in the baseline regression."""
-    train, _ = standing_split(gold_from_inputs(Inputs(spark, data_dir)))
+    train, _ = split_examples(gold_from_inputs(Inputs(spark, data_dir)))
     return baseline_terms(train)
 
 
 def logistic_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out shipments with the baseline regression, the forest's yardstick."""
-    train, test = standing_split(gold_from_inputs(Inputs(spark, data_dir)))
+    train, test = split_examples(gold_from_inputs(Inputs(spark, data_dir)))
     return fit_baseline(train).score(test).select("shipment_id", SCORE, LABEL)
 
 
 def forest_holdout_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide only on shipments that the forest never saw, so its hit rates are not flattered."""
-    train, test = standing_split(gold_from_inputs(Inputs(spark, data_dir)))
+    train, test = split_examples(gold_from_inputs(Inputs(spark, data_dir)))
     return decide(test, fit_forest(train))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much the trained forest relies on them."""
-    train, _ = standing_split(gold_from_inputs(Inputs(spark, data_dir)))
+    train, _ = split_examples(gold_from_inputs(Inputs(spark, data_dir)))
     return feature_importances(spark, fit_forest(train))

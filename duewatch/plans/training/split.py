@@ -10,9 +10,13 @@ from duewatch.settings import LABEL, SEED
 from duewatch.sources.inputs import Inputs
 
 
-def standing_split(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training examples and the held-out ones, ready to be read many times."""
-    examples = stable_examples(gold.withColumn("_trains", in_training_set()))
+def split_examples(gold: DataFrame, seed: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The training examples and the held-out ones, ready to be read many times.
+
+    Without a seed this is the standing split, and with one a random draw.
+    """
+    trains = in_training_set() if seed is None else drawn_for_training(seed)
+    examples = stable_examples(gold.withColumn("_trains", trains))
     return examples.where("_trains").drop("_trains"), examples.where("NOT _trains").drop("_trains")
 
 

@@ -21,7 +21,7 @@ from duewatch.models.export import forest_as_nodes
 from duewatch.models.run_log import ModelRun, compare_runs, log_runs
 from duewatch.plans.layers.decisions import DECISION_COLUMNS, is_scorable, with_decisions
 from duewatch.plans.layers.gold import GOLD_COLUMNS, gold_from_inputs, training_table
-from duewatch.plans.training.split import standing_split
+from duewatch.plans.training.split import split_examples
 from duewatch.session import side_by_side
 from duewatch.settings import FOREST, LABEL, SCORE, ForestSettings
 from duewatch.sources import storage, tables
@@ -60,20 +60,24 @@ class ModelFolder:
 
 
 def train_models(
-    warehouse: Warehouse, models: ModelFolder, settings: ForestSettings = FOREST
+    warehouse: Warehouse,
+    models: ModelFolder,
+    settings: ForestSettings = FOREST,
+    split_seed: int | None = None,
 ) -> DataFrame:
     """Fit both models to the Gold table, judge them on held-out shipments, save and log them.
 
     The forest goes into service, and its importances become the feature_importance table.
     """
     spark, run_id = warehouse.spark, uuid4().hex
-    train, test = standing_split(warehouse.read(tables.TRAINING_SET))
+    train, test = split_examples(warehouse.read(tables.TRAINING_SET), split_seed)
     sizes = side_by_side(spark, [train.count, test.count])
 
     def judge_and_save(name: str, fitted: Classifier, params: dict[str, object]) -> ModelRun:
         path = models.of_run(run_id, name)
         area, _ = side_by_side(spark, [lambda: fitted.roc_auc(test), lambda: fitted.save(path)])
-        return ModelRun(name, *sizes, area, params, path)
+        split = "standing" if split_seed is None else f"random, seed {split_seed}"
+        return ModelRun(name, *sizes, area, params | {"split": split}, path)
 
     baseline_run, forest = side_by_side(
         spark,
@@ -111,11 +115,12 @@ def model_training(
     data_dir: str,
     warehouse: Warehouse | None = None,
     model_dir: str | None = None,
+    split_seed: int | None = None,
 ) -> DataFrame:
     """Train both models on the Gold table, compare them on held-out shipments, log and save."""
     warehouse = warehouse or Warehouse.scratch(spark)
     training_table(warehouse, Inputs(spark, data_dir))
-    return train_models(warehouse, ModelFolder.of(warehouse, model_dir))
+    return train_models(warehouse, ModelFolder.of(warehouse, model_dir), split_seed=split_seed)
 
 
 def model_comparison(

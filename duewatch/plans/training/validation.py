@@ -29,7 +29,7 @@ from duewatch.sources.warehouse import Warehouse
 CANDIDATE_DEPTHS = (4, 8, 10)
 
 # Each running fit caches its own sampled copy of the examples, so this bounds the memory used.
-FITS_AT_ONCE = 2
+FITS_AT_ONCE = 3
 
 
 def tune_depth(

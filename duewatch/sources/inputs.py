@@ -88,9 +88,12 @@ SCHEMAS = {
 # A micro-batch takes this much input per core, so a backlog is worked off in bounded steps.
 STREAM_BYTES_PER_CORE = 128 * 2**20
 
+# By default a stream silently skips a file that is dated a week before the newest one it has seen.
+STREAM_FILE_AGE = "36500d"
 
-class SchemaMismatchError(ValueError):
-    """An input table lacks a declared column or stores it under another type."""
+
+class MissingColumnError(ValueError):
+    """An input table lacks a declared column."""
 
 
 @dataclass(frozen=True)
@@ -105,15 +108,10 @@ class Inputs:
         return self.spark.read.schema(schema_of(table)).parquet(self._path(table))
 
     def read_verified(self, table: str) -> DataFrame:
-        """The table, after checking its stored schema: a lost column would read as all null."""
-        stored = dict(self.spark.read.parquet(self._path(table)).dtypes)
-        faults = [
-            f"{name} should be {kind} but is {stored.get(name, 'absent')}"
-            for name, kind in SCHEMAS[table].items()
-            if stored.get(name) != kind
-        ]
-        if faults:
-            raise SchemaMismatchError(f"{table}: {'; '.join(faults)}")
+        """The table, after checking that no column is lost, which would read as all null."""
+        stored = self.spark.read.parquet(self._path(table)).columns
+        if absent := [name for name in SCHEMAS[table] if name not in stored]:
+            raise MissingColumnError(f"{table} lacks the columns {', '.join(absent)}")
         return self.read(table)
 
     def stream(self, table: str) -> DataFrame:
@@ -124,6 +122,7 @@ class Inputs:
         return (
             self.spark.readStream.schema(schema_of(table))
             .option("maxBytesPerTrigger", batch_bytes)
+            .option("maxFileAge", STREAM_FILE_AGE)
             .parquet(f"{path[:-1]}[{path[-1]}]")
         )
 

@@ -13,16 +13,23 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duewatch.sources import storage
 from duewatch.sources.merged_view import Relation, merged_rows_sql, winners_sql
-from duewatch.sources.scratch import shared_folder
+from duewatch.sources.scratch import materialize, shared_folder
 from duewatch.sources.tables import ALL_TABLES, BATCH, Table
 
 # Tables are written side by side, and the catalog does not create a schema atomically.
 _SCHEMA_LOCK = Lock()
 
+# What completeness rests on, whatever the session's own defaults are.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
 
 class IncompleteTableError(LookupError):
     """A table was never written, or its last write did not finish."""
@@ -106,20 +113,26 @@ class Warehouse:
         return self._save(table, rows, "append")
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> DataFrame:
-        """Replace one partition, also by no rows at all, and leave the others' files alone."""
-        columns = [name for name in self.read(table).columns if name != table.partition_by]
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name(table)} PARTITION ({table.partition_by} = {{value}}) "
-            "SELECT /*+ REBALANCE */ * FROM {rows}",
-            value=str(value),
-            rows=rows.select(*columns),
-        )
+        """Replace one partition, also by no rows at all, and leave the others' files alone.
+
+        The new files are staged and then swapped in, so a failed job leaves the old ones in place.
+        """
+        name, column, columns = self.name(table), table.partition_by, self.read(table).columns
+        partition = f"PARTITION ({column} = {_quoted(str(value))})"
+        rows = materialize(rows.withColumn(column, F.lit(value)).select(*columns))
+        if rows.isEmpty():
+            emptying = f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{rows}}"
+            self.spark.sql(emptying, rows=rows.drop(column))
+        else:
+            staged = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+            staged.save(self.path(table), self.file_format, "overwrite")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
         return self.read(table)
 
     def write_batch(self, table: Table, rows: DataFrame, batch_no: int) -> None:
         """Add rows as a numbered partition. Writing a number again replaces its rows."""
         folder = f"{self.path(table)}/{BATCH}={batch_no}"
-        rows.write.save(folder, format=self.file_format, mode="overwrite")
+        rows.write.options(**_WRITE_OPTIONS).save(folder, self.file_format, "overwrite")
         if self._is_registered(table):
             self._add_batches(table, [batch_no])
         else:
@@ -154,7 +167,7 @@ class Warehouse:
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         self._create_schema(table)
-        rows.write.saveAsTable(
+        rows.write.options(**_WRITE_OPTIONS).saveAsTable(
             self.name(table), self.file_format, mode, table.partition_by, path=self.path(table)
         )
         return self.read(table)

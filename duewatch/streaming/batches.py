@@ -1,12 +1,13 @@
 """What all streams share: running micro-batches, and remembering earlier ones in tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duewatch.operators.latest import latest_per_key
+from duewatch.functions.values import all_of
+from duewatch.operators.latest import earliest_per_key, latest_per_key
 from duewatch.operators.skew import Lookup
 from duewatch.sources.scratch import materialize
 from duewatch.sources.tables import BATCH, Table
@@ -37,33 +38,47 @@ def earlier_rows(warehouse: Warehouse, table: Table, batch_no: int) -> DataFrame
     return warehouse.read(table).where(F.col(BATCH) < batch_no)
 
 
-def first_arrivals(rows: DataFrame, seen: DataFrame | None, serial: str) -> DataFrame:
-    """The rows whose serial number is new, each once, stored for repeated use.
+def within_range_of(earlier: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The earlier rows that could match the batch, going by its least and greatest values.
 
-    Serial numbers mostly rise with arrival, so restricting what was seen to this batch's range
-    lets the scan skip most old files by their statistics.
+    Ids and times mostly rise with arrival, so the scan skips most old files by their statistics
+    and a batch does not pay for all history.
     """
+    # The bounds travel as text, because Python would give a timestamp the local time zone.
+    bounds = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)
+    ranges, kinds = batch.agg(*bounds).first(), dict(batch.dtypes)
+    return earlier.where(
+        all_of(
+            F.col(name).between(*(F.lit(end).cast(kinds[name]) for end in ends)) | F.isnull(name)
+            for name, ends in zip(columns, ranges)
+        )
+    )
+
+
+def first_arrivals(rows: DataFrame, seen: DataFrame | None, serial: str) -> DataFrame:
+    """The rows whose serial number is new, each once, stored for repeated use."""
     rows = materialize(rows.distinct())
     if seen is None:
         return rows
-    ((low, high),) = rows.agg(F.min(serial), F.max(serial)).collect()
-    nearby = seen.select(serial).where(F.col(serial).between(F.lit(low), F.lit(high)))
+    nearby = within_range_of(seen.select(serial), rows, [serial])
     return materialize(rows.join(nearby, serial, "left_anti").select(*rows.columns))
 
 
 def state_before(
     warehouse: Warehouse, table: Table, batch_no: int, touched: DataFrame
-) -> DataFrame | None:
+) -> DataFrame:
     """The rows that a merged table held before this batch, for the keys in ``touched``."""
     changes = earlier_rows(warehouse, table.changes, batch_no)
     if changes is None:
-        return None
+        return touched.limit(0)
     rule = table.merge_rule
+    nearby = within_range_of(changes, touched, rule.key)
     # A hash is short and matches null keys too. A collision only adds a row that stays unchanged.
     hashed = F.xxhash64(*rule.key).alias("_hash")
     keys = Lookup.derived(touched.select(hashed).distinct(), ["_hash"])
-    wanted = keys.attach_to(changes.select("*", hashed), "inner")
-    return latest_per_key(wanted, rule.key, (*rule.sequence, BATCH)).select(*touched.columns)
+    wanted = keys.attach_to(nearby.select("*", hashed), "inner")
+    pick = earliest_per_key if rule.keep_first else latest_per_key
+    return materialize(pick(wanted, rule.key, (*rule.sequence, BATCH)).select(*touched.columns))
 
 
 def add_to_totals(
@@ -75,8 +90,9 @@ def add_to_totals(
 ) -> None:
     """Merge a batch's figures per key into running totals: by sum, or as ``combine`` says."""
     key = table.merge_rule.key
-    before = state_before(warehouse, table, batch_no, increments)
-    if before is not None:
+    if earlier_rows(warehouse, table.changes, batch_no) is not None:
+        increments = materialize(increments)
+        before = state_before(warehouse, table, batch_no, increments)
         values = (name for name in increments.columns if name not in key)
         totals = (combine.get(name, F.sum)(name).alias(name) for name in values)
         increments = increments.unionByName(before).groupBy(*key).agg(*totals)

@@ -24,7 +24,6 @@ def risk_distribution_stream(warehouse: Warehouse, scores: DataFrame) -> DataStr
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         before = state_before(warehouse, CURRENT_RISK, batch_no, batch)
-        before = batch.limit(0) if before is None else materialize(before)
         after = materialize(latest_per_key(batch.union(before), ["shipment_id"], SCORE_ORDER))
         moves = after.withColumn("move", F.lit(1)).unionByName(before.withColumn("move", F.lit(-1)))
         net = moves.groupBy(*RISK_TALLY.merge_rule.key).agg(F.sum("move").alias("shipments"))

@@ -1,8 +1,6 @@
 """Small tools for looking at results, plans and written files."""
 
-from contextlib import redirect_stdout
 from dataclasses import replace
-from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -24,9 +22,8 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    describe = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return describe(rows._jdf.queryExecution(), "formatted")
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:

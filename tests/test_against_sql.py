@@ -1,9 +1,13 @@
 """Every job with an exact result returns what its plain SQL statement returns."""
 
+import re
+from functools import partial
+
 import pytest
 
 from duewatch.crosscheck import crosscheck_names
 from duewatch.jobs import JOBS
+from duewatch.session import side_by_side
 from tests.compare import assert_same_rows, expected_rows
 from tests.helpers import plan_of
 
@@ -37,20 +41,22 @@ JOBS_THAT_HANDLE_TIMES = (
 )
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def check(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
     assert_same_rows(result, expected_rows(data_dir, name))
-    assert "CartesianProduct" not in plan_of(result)
-    assert "NestedLoop" not in plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoop", plan_of(result))
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, name):
+    folders = (small_dir, odd_dir, empty_dir)
+    side_by_side(spark, (partial(check, spark, name, folder) for folder in folders))
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", JOBS_WITH_A_PATH_FOR_LARGE_DATA)
 def test_the_path_for_large_data_gives_the_same_rows(spark, odd_dir, name):
-    assert_same_rows(JOBS[name](spark, odd_dir), expected_rows(odd_dir, name))
+    check(spark, name, odd_dir)
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_HANDLE_TIMES)
@@ -58,4 +64,4 @@ def test_session_settings_do_not_change_a_result(spark, set_conf, odd_dir, name)
     set_conf("spark.sql.session.timeZone", "Pacific/Auckland")
     set_conf("spark.sql.ansi.enabled", False)
     set_conf("spark.sql.adaptive.enabled", False)
-    assert_same_rows(JOBS[name](spark, odd_dir), expected_rows(odd_dir, name))
+    check(spark, name, odd_dir)

@@ -8,7 +8,7 @@ import pytest
 
 from duewatch.plans.layers.bronze import accepted_shipments, bronze_ingestion, parse_lines
 from duewatch.sources import tables
-from duewatch.sources.inputs import SHIPMENT_COLUMNS, SchemaMismatchError
+from duewatch.sources.inputs import SHIPMENT_COLUMNS, MissingColumnError
 from tests.compare import assert_same_rows, expected_rows
 from tests.helpers import by_key
 from tests.made_up import as_text, frame, line, shipment, write_tables
@@ -83,6 +83,6 @@ def test_a_second_ingestion_leaves_the_same_tables(spark, warehouse, odd_dir):
 
 
 def test_an_input_without_a_declared_column_is_refused(spark, warehouse, tmp_path):
-    pq.write_table(pa.table({"line_id": ["1"]}), tmp_path / "shipment_lines.parquet")
-    with pytest.raises(SchemaMismatchError, match="line_id should be bigint.*raw_line .* absent"):
+    pq.write_table(pa.table({"line_id": [1]}), tmp_path / "shipment_lines.parquet")
+    with pytest.raises(MissingColumnError, match="file_name, received_at, raw_line"):
         bronze_ingestion(spark, str(tmp_path), warehouse)

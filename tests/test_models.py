@@ -6,6 +6,7 @@ from math import floor
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from duewatch.crosscheck import crosscheck_sql
@@ -29,7 +30,7 @@ from duewatch.plans.training.holdout import (
     logistic_baseline_scores,
     logistic_coefficients,
 )
-from duewatch.plans.training.split import random_train_test_split, standing_split
+from duewatch.plans.training.split import random_train_test_split, split_examples
 from duewatch.plans.training.validation import backtest, score_out_of_fold, tune_depth
 from duewatch.settings import FEATURES, ForestSettings
 from duewatch.sources import tables
@@ -105,7 +106,7 @@ def test_training_judges_both_models_on_the_held_out_shipments(trained, sides):
 def test_the_saved_models_are_the_ones_that_were_judged(trained):
     warehouse, _ = trained
     logged = by_key(warehouse.read(tables.MODEL_RUNS), "run_name", "model_path", "roc_auc")
-    _, test = standing_split(warehouse.read(tables.TRAINING_SET))
+    _, test = split_examples(warehouse.read(tables.TRAINING_SET))
     baseline_path, baseline_area = logged[train.BASELINE_RUN]
     forest_path, forest_area = logged[train.FOREST_RUN]
 
@@ -135,7 +136,7 @@ def test_the_exported_node_table_scores_like_the_trained_forest(spark, trained,
     warehouse, _ = trained
     nodes = train.forest_node_export(spark, empty_dir, warehouse)
     original = load_classifier(train.ModelFolder.of(warehouse).serving_forest)
-    _, test = standing_split(warehouse.read(tables.TRAINING_SET))
+    _, test = split_examples(warehouse.read(tables.TRAINING_SET))
 
     assert nodes.count() == original.model.totalNumNodes
     depth = by_key(nodes, "node_id", "depth")
@@ -149,7 +150,7 @@ def test_the_exported_node_table_scores_like_the_trained_forest(spark, trained,
 def test_a_forest_grown_on_condensed_examples_is_as_good(spark, set_conf, trained):
     warehouse, _ = trained
     plain = load_classifier(train.ModelFolder.of(warehouse).serving_forest)
-    training, test = standing_split(warehouse.read(tables.TRAINING_SET))
+    training, test = split_examples(warehouse.read(tables.TRAINING_SET))
     set_conf(CONDENSE_ABOVE_ROWS, 0)
     condensed = fit_forest(training)
 
@@ -229,7 +230,7 @@ def test_a_random_split_is_fair_repeatable_and_new_for_each_seed(
 
 
 def test_both_models_find_a_planted_signal(spark, planted):
-    training, test = standing_split(planted)
+    training, test = split_examples(planted)
     forest = fit_forest(training, SMALL_FOREST)
     assert fit_baseline(training).roc_auc(test) > 0.9
     assert forest.roc_auc(test) > 0.9
@@ -238,6 +239,12 @@ def test_both_models_find_a_planted_signal(spark, planted):
     assert shares["weather_severity_score"] == (0.0, 8)
 
 
+def test_models_can_score_in_a_session_that_has_observed_a_query(planted):
+    planted.observe(Observation(), F.count("*")).collect()
+    for fitted in (fit_baseline(planted), fit_forest(planted, SMALL_FOREST)):
+        assert len(fitted.score(planted).collect()) == planted.count()
+
+
 @pytest.mark.parametrize("fit", [fit_baseline, fit_forest])
 @pytest.mark.parametrize("kept", ["is_late = 0", "is_late = 1", "false"])
 def test_training_on_one_class_fails_clearly(planted, fit, kept):
@@ -247,7 +254,7 @@ def test_training_on_one_class_fails_clearly(planted, fit, kept):
 
 def test_held_out_labels_do_not_influence_the_forest(planted):
     def scores(gold):
-        training, test = standing_split(gold)
+        training, test = split_examples(gold)
         return as_table(fit_forest(training, SMALL_FOREST).score(test)).delay_risk_score
 
     assert scores(planted).equals(scores(with_labels_flipped(planted, ~in_training_set())))

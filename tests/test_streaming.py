@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of arrival, the batches and the stops."""
 
+import os
 import random
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -169,6 +170,14 @@ def test_a_pair_is_made_whichever_half_comes_first(spark, warehouse, tmp_path):
     assert found == [(1, 11), (1, 12), (2, 21), (2, 22)]
 
 
+def test_a_file_is_read_however_old_its_date(spark, warehouse, tmp_path):
+    land(tmp_path, "score_log", [score(1, "a", 0.9)])
+    stream_high_risk_alerts(spark, str(tmp_path), warehouse)
+    land(tmp_path, "score_log", [score(2, "b", 0.9)])
+    os.utime(tmp_path / "score_log.parquet" / "001.parquet", (0, 0))
+    assert stream_high_risk_alerts(spark, str(tmp_path), warehouse).count() == 2
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     land(tmp_path, "score_log", [score(1, "a", 0.9)])
     query = alert_stream(warehouse, inputs.Inputs(spark, str(tmp_path)).stream("score_log")).start()
