@@ -4,10 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-import os
 from collections.abc import Sequence
 from datetime import date
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +16,6 @@ from duewatch.sources.tables import ALL_TABLES
 from duewatch.sources.warehouse import Warehouse
 
 
-def location(text: str) -> str:
-    """A URL as it is, and a local path made absolute, because the catalog has no working folder."""
-    return text.rstrip("/") if urlparse(text).scheme else os.path.abspath(text)
-
-
 def tariff(text: str) -> Tariff:
     """The default tariff with the fields of a JSON object changed."""
     return Tariff(**json.loads(text))
@@ -30,7 +23,7 @@ def tariff(text: str) -> Tariff:
 
 # How each parameter that a job may have is given on the command line.
 JOB_OPTIONS = {
-    "model_dir": {"type": location, "help": "folder of the saved models"},
+    "model_dir": {"help": "folder of the saved models"},
     "run_id": {"help": "name of the run; give that of a broken run to resume it"},
     "stop_after": {"help": "task after which the rehearsal stops"},
     "batches": {"type": int, "help": "number of batches to merge the feed in"},
@@ -63,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("--data", required=True, type=location, help="folder of input tables")
+        command.add_argument("--data", required=True, help="folder of input tables")
         parameters = inspect.signature(job).parameters
         if "warehouse" in parameters:
             _add_warehouse_options(command, required=False)
@@ -109,9 +102,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _add_warehouse_options(command: argparse.ArgumentParser, required: bool) -> None:
-    command.add_argument(
-        "--warehouse", required=required, type=location, help="folder of the written tables"
-    )
+    command.add_argument("--warehouse", required=required, help="folder of the written tables")
     command.add_argument(
         "--schema-prefix", default=Warehouse.schema_prefix, help="start of the schemas' names"
     )
@@ -121,5 +112,5 @@ def _add_warehouse_options(command: argparse.ArgumentParser, required: bool) ->
 
 
 def _add_output_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", type=location, help="new folder for the result, as Parquet")
+    command.add_argument("--output", help="new folder for the result, as Parquet")
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")

@@ -1,4 +1,6 @@
-"""From a saved Spark ML forest to the node table that the forest operator scores with."""
+"""Where saved models lie, and how a saved Spark ML forest becomes a node table."""
+
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +10,33 @@ from duewatch.operators.forest import Forest, load_forest
 from duewatch.settings import FEATURES
 from duewatch.sources.inputs import SCHEMAS
 from duewatch.sources.scratch import materialize
+from duewatch.sources.warehouse import Warehouse
 
 # Spark numbers a tree's nodes with 32-bit integers, which leaves the upper half for the tree.
 NODES_PER_TREE = 2**32
 
 
+@dataclass(frozen=True)
+class ModelFolder:
+    """Where models are kept: every run's own, and the forest that is in service."""
+
+    root: str
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, model_dir: str | None = None) -> "ModelFolder":
+        """The given folder, or else the one beside the warehouse's tables."""
+        return cls(model_dir or f"{warehouse.root}/models")
+
+    @property
+    def serving_forest(self) -> str:
+        """The path from which decision jobs load the forest."""
+        return f"{self.root}/serving_forest"
+
+    def of_run(self, run_id: str, run_name: str) -> str:
+        """The path at which one run's model stays."""
+        return f"{self.root}/runs/{run_id}/{run_name}"
+
+
 def forest_as_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """One row per node, read from the Parquet files of the saved model."""
     node, tree = F.col("nodeData"), F.col("treeID")

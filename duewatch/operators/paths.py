@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.operators.skew import Lookup, spread
+from duewatch.operators.skew import Lookup, shuffle_partitions
 from duewatch.sources.scratch import materialize
 
 
@@ -18,12 +18,14 @@ def cheapest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         edges.select(F.col("source").alias("via"), "target", F.col("cost").alias("step")), ["via"]
     )
     offers = edges.join(sources, "source", "left_semi").select("source", "target", "cost")
-    best = offers.limit(0)
+    best, tasks = offers.limit(0), shuffle_partitions(edges.sparkSession)
     while True:
         best = materialize(_keep_cheapest(best, offers))
         if best.where("improved").isEmpty():
             return best.drop("improved")
-        frontier = spread(best).where("improved").withColumnRenamed("target", "via")
+        # With a source's paths in one task, its many offers are reduced before the shuffle.
+        improved = best.where("improved").repartition(tasks, "source")
+        frontier = improved.withColumnRenamed("target", "via")
         offers = onward.attach_to(frontier, "inner").select(
             "source", "target", (F.col("cost") + F.col("step")).alias("cost")
         )

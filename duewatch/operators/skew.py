@@ -33,6 +33,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task: a struct _key, null included, and its _rows."""
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "20000"))
@@ -110,8 +115,7 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on key and salt. Hot keys get salts in proportion to their rows, all others one."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(facts, key)
+    hot, partitions = hot_keys(facts, key), shuffle_partitions(facts.sparkSession)
     share = F.col("_rows") / hot.agg(F.sum("_rows")).scalar()
     wanted = F.least("_rows", F.ceil(share * partitions * SALTS_PER_PARTITION)).cast("int")
     hot = F.broadcast(hot.select("_key", wanted.alias("_salts")))

@@ -39,6 +39,22 @@ def decisions_with_outcomes(inputs: Inputs) -> DataFrame:
     return current_decisions(inputs.read("score_log")).join(outcomes, "shipment_id", "left")
 
 
+def logged_decisions(
+    inputs: Inputs, warehouse: Warehouse | None, needs_outcomes: bool = True
+) -> DataFrame:
+    """What a panel reads: the warehouse's written table, which spares each panel its shuffles.
+
+    Without a warehouse the rows are computed from the inputs and nothing is written.
+    """
+    if warehouse:
+        return warehouse.read_or_load(
+            tables.LOGGED_DECISIONS, lambda: decisions_with_outcomes(inputs)
+        )
+    if needs_outcomes:
+        return decisions_with_outcomes(inputs)
+    return current_decisions(inputs.read("score_log"))
+
+
 def decisions_from_logged_scores(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from duewatch.functions.risk import severity
 from duewatch.functions.values import is_share
 from duewatch.operators.totals import with_total
-from duewatch.plans.dashboards.current import current_decisions, decisions_with_outcomes
+from duewatch.plans.dashboards.current import logged_decisions
 from duewatch.plans.layers.decisions import decisions_table
 from duewatch.settings import LABEL, SCORE
 from duewatch.sources.inputs import Inputs
 from duewatch.sources.warehouse import Warehouse
 
 
-def total_shipments(rows: DataFrame) -> DataFrame:
-    """The number of different shipments."""
-    return rows.agg(F.count_distinct("shipment_id").alias("total_shipments"))
+def total_shipments(decisions: DataFrame) -> DataFrame:
+    """The number of decisions."""
+    return decisions.agg(F.count("*").alias("total_shipments"))
 
 
 def risk_distribution(decisions: DataFrame) -> DataFrame:
@@ -71,39 +71,57 @@ def summarize_risk(decisions: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_total_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_total_shipments(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count the shipments that have a decision."""
-    return total_shipments(Inputs(spark, data_dir).read("score_log"))
+    decisions = logged_decisions(Inputs(spark, data_dir), warehouse, needs_outcomes=False)
+    return total_shipments(decisions)
 
 
-def dashboard_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_risk_distribution(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count the shipments in each risk category."""
-    return risk_distribution(current_decisions(Inputs(spark, data_dir).read("score_log")))
+    decisions = logged_decisions(Inputs(spark, data_dir), warehouse, needs_outcomes=False)
+    return risk_distribution(decisions)
 
 
-def dashboard_delay_rate_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_delay_rate_by_risk(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show how often the shipments of each risk category really arrived late."""
-    return delay_rate_by_risk(decisions_with_outcomes(Inputs(spark, data_dir)))
+    return delay_rate_by_risk(logged_decisions(Inputs(spark, data_dir), warehouse))
 
 
-def dashboard_risky_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_risky_shipments(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List the 15 riskiest shipments and what to do about them."""
-    return riskiest_shipments(current_decisions(Inputs(spark, data_dir).read("score_log")))
+    decisions = logged_decisions(Inputs(spark, data_dir), warehouse, needs_outcomes=False)
+    return riskiest_shipments(decisions)
 
 
-def highest_delay_rate_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_delay_rate_category(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Name the risk category with the highest actual delay rate."""
-    return most_delayed_category(decisions_with_outcomes(Inputs(spark, data_dir)))
+    return most_delayed_category(logged_decisions(Inputs(spark, data_dir), warehouse))
 
 
-def shipments_needing_action(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipments_needing_action(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List every Medium- and High-risk shipment with its recommended action."""
-    return needing_action(current_decisions(Inputs(spark, data_dir).read("score_log")))
+    decisions = logged_decisions(Inputs(spark, data_dir), warehouse, needs_outcomes=False)
+    return needing_action(decisions)
 
 
-def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Sum up the current risk situation per category, for executives."""
-    return summarize_risk(decisions_with_outcomes(Inputs(spark, data_dir)))
+    return summarize_risk(logged_decisions(Inputs(spark, data_dir), warehouse))
 
 
 def forest_risk_summary(

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.risk import recommended_action, severity
 from duewatch.operators.skew import Lookup
-from duewatch.plans.dashboards.current import decisions_with_outcomes
+from duewatch.plans.dashboards.current import logged_decisions
 from duewatch.plans.dashboards.panels import riskiest_shipments, summarize_risk
 from duewatch.settings import SCORE
 from duewatch.sources.inputs import Inputs
 from duewatch.sources.literals import literal_rows
 from duewatch.sources.scratch import materialize
+from duewatch.sources.warehouse import Warehouse
 
 STANDING_QUESTIONS = (
     "How many shipments are in each risk category?",
@@ -47,9 +48,11 @@ NO_ANSWER = (
 
 
 def answer_questions(questions: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Add topic and answer to rows of a unique question_no and a question."""
-    decisions = materialize(decisions)
-    named = _about_named_shipments(questions, decisions)
+    """Add topic and answer to rows of a unique question_no and a question.
+
+    The decisions are scanned three times, so they should be a written or stored table.
+    """
+    named = materialize(_about_named_shipments(questions, decisions))
     general = questions.join(named, "question_no", "left_anti")
     sentences = _matching_facts(general, _facts(decisions)).unionByName(named)
     in_order = F.sort_array(F.collect_list(F.struct("weight", "sentence")), asc=False)
@@ -106,7 +109,7 @@ def _facts(decisions: DataFrame) -> DataFrame:
 
 def _matching_facts(questions: DataFrame, facts: DataFrame) -> DataFrame:
     """The facts on each question's topic, narrowed to the categories or the extreme it asks for."""
-    words = F.split(F.lower("question"), r"\P{L}+")
+    words = F.col("words")
 
     def mentions(cues: Sequence[str]) -> Column:
         return F.arrays_overlap(words, F.lit(cues))
@@ -119,8 +122,9 @@ def _matching_facts(questions: DataFrame, facts: DataFrame) -> DataFrame:
         .when(mentions(WORDS_FOR_LEAST), value == F.min(value).over(question))
         .otherwise(True)
     )
+    read = questions.withColumn("words", F.split(F.lower("question"), r"\P{L}+"))
     return (
-        questions.withColumn("topic", topic)
+        materialize(read.withColumn("topic", topic))
         .join(facts, "topic")
         .withColumn("is_meant", is_named | ~F.bool_or(is_named).over(question))
         .where("is_meant")
@@ -151,8 +155,12 @@ def _about_named_shipments(questions: DataFrame, decisions: DataFrame) -> DataFr
 
 
 def free_text_questions(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = STANDING_QUESTIONS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    questions: Sequence[str] = STANDING_QUESTIONS,
 ) -> DataFrame:
     """Answer plain-language questions about the current decisions in prose."""
     asked = literal_rows(spark, "question_no int, question string", list(enumerate(questions, 1)))
-    return answer_questions(asked, decisions_with_outcomes(Inputs(spark, data_dir)))
+    decisions = logged_decisions(Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark))
+    return answer_questions(asked, decisions)

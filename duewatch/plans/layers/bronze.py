@@ -89,10 +89,18 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return shipments
 
 
+def bronze_table(warehouse: Warehouse) -> tables.Table:
+    """The table that feeds Silver: the loaded one, unless the warehouse has only a streamed one."""
+    streamed = tables.STREAMED_SHIPMENTS
+    only_streamed = not warehouse.exists(tables.SHIPMENTS) and warehouse.exists(streamed)
+    return streamed if only_streamed else tables.SHIPMENTS
+
+
 def bronze_shipments(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """The warehouse's Bronze table, or the exported shipments if it has none."""
-    if warehouse.exists(tables.SHIPMENTS):
-        return warehouse.read(tables.SHIPMENTS).select(*SHIPMENT_COLUMNS)
+    """The warehouse's Bronze shipments, or the exported ones if it has none."""
+    table = bronze_table(warehouse)
+    if warehouse.exists(table):
+        return warehouse.read(table).select(*SHIPMENT_COLUMNS)
     return inputs.read("shipments_raw")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.risk import decision_columns
 from duewatch.functions.values import any_of, is_missing
+from duewatch.models.saved import ModelFolder, load_saved_forest
 from duewatch.operators.forest import Forest, Scorer, load_forest
 from duewatch.operators.skew import spread
 from duewatch.operators.totals import with_total
@@ -92,17 +93,23 @@ def decisions_table(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
 
 
 def delivery_risk_decisions(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score the Gold training table with the saved forest, and write the decisions."""
+    """Score the Gold training table with the saved forest, and write the decisions.
+
+    The forest is the input table forest_nodes, or the one that training left in ``model_dir``.
+    """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    _, forest = side_by_side(
-        spark,
-        [
-            lambda: training_table(warehouse, inputs),
-            lambda: load_forest(inputs.read("forest_nodes")),
-        ],
-    )
+
+    def saved_forest() -> Forest:
+        if model_dir:
+            return load_saved_forest(spark, ModelFolder(model_dir).serving_forest)
+        return load_forest(inputs.read("forest_nodes"))
+
+    _, forest = side_by_side(spark, [lambda: training_table(warehouse, inputs), saved_forest])
     return build_decisions(warehouse, forest)
 
 

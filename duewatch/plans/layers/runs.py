@@ -8,13 +8,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.models.export import load_saved_forest
+from duewatch.models.saved import ModelFolder, load_saved_forest
 from duewatch.operators.forest import Scorer, load_forest
 from duewatch.plans.layers.bronze import ingest_lines, load_shipments
 from duewatch.plans.layers.decisions import build_decisions, validate_decisions
 from duewatch.plans.layers.gold import build_gold
 from duewatch.plans.layers.silver import build_silver
-from duewatch.plans.training.train import ModelFolder, train_models
+from duewatch.plans.training.train import train_models
 from duewatch.sources import storage, tables
 from duewatch.sources.inputs import Inputs
 from duewatch.sources.warehouse import Warehouse

@@ -10,7 +10,7 @@ from duewatch.functions.values import is_missing, is_share
 from duewatch.operators.forest import load_forest
 from duewatch.operators.skew import spread
 from duewatch.operators.totals import aggregate_rows
-from duewatch.plans.layers.bronze import bronze_shipments
+from duewatch.plans.layers.bronze import bronze_shipments, bronze_table
 from duewatch.plans.layers.decisions import decide
 from duewatch.plans.layers.gold import lacks_lookup_value, training_rows, training_table
 from duewatch.plans.layers.silver import feature_table, silver_from_inputs
@@ -43,7 +43,7 @@ def flag_distributions(warehouse: Warehouse) -> DataFrame:
         )
 
     return (
-        flags(tables.SHIPMENTS, "is_late", is_late())
+        flags(bronze_table(warehouse), "is_late", is_late())
         .union(flags(tables.SHIPMENT_FEATURES, "is_weekend", F.col("is_weekend")))
         .union(flags(tables.TRAINING_SET, LABEL, F.col(LABEL)))
         .groupBy("layer", "flag", "flag_value")
@@ -70,7 +70,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     """Compare the written tables, each scanned once. A failed check is a row, not an error."""
     rows = F.count("*")
     figures = {
-        tables.SHIPMENTS: {"bronze_rows": rows, "bronze_late_rows": F.count_if(is_late())},
+        bronze_table(warehouse): {"bronze_rows": rows, "bronze_late_rows": F.count_if(is_late())},
         tables.SHIPMENT_FEATURES: {"silver_rows": rows},
         tables.TRAINING_SET: {
             "gold_rows": rows,
@@ -99,13 +99,13 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 
 def _complete_layers(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """Write whichever of Bronze, Silver and Gold is absent, and return the Gold table."""
-    shipments = bronze_shipments(warehouse, inputs)
+    bronze, shipments = bronze_table(warehouse), bronze_shipments(warehouse, inputs)
 
     def refine() -> DataFrame:
         feature_table(warehouse, shipments, inputs)
         return training_table(warehouse, inputs)
 
-    writes = [refine, lambda: warehouse.read_or_load(tables.SHIPMENTS, lambda: shipments)]
+    writes = [refine, lambda: warehouse.read_or_load(bronze, lambda: shipments)]
     return side_by_side(warehouse.spark, writes)[0]
 
 

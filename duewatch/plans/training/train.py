@@ -1,6 +1,5 @@
 """Training the models that go into service, and saving them where the decision jobs look."""
 
-from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,8 @@ from duewatch.models.classifiers import (
     load_classifier,
 )
 from duewatch.models.examples import stable_examples
-from duewatch.models.export import forest_as_nodes
 from duewatch.models.run_log import ModelRun, compare_runs, log_runs
+from duewatch.models.saved import ModelFolder, forest_as_nodes
 from duewatch.plans.layers.decisions import DECISION_COLUMNS, is_scorable, with_decisions
 from duewatch.plans.layers.gold import GOLD_COLUMNS, gold_from_inputs, training_table
 from duewatch.plans.training.split import split_examples
@@ -38,27 +37,6 @@ class ModelMismatchError(RuntimeError):
     """The model loaded from the serving path is not the one that was just saved there."""
 
 
-@dataclass(frozen=True)
-class ModelFolder:
-    """Where models are kept: every run's own, and the forest that is in service."""
-
-    root: str
-
-    @classmethod
-    def of(cls, warehouse: Warehouse, model_dir: str | None = None) -> "ModelFolder":
-        """The given folder, or else the one beside the warehouse's tables."""
-        return cls(model_dir or f"{warehouse.root}/models")
-
-    @property
-    def serving_forest(self) -> str:
-        """The path from which decision jobs load the forest."""
-        return f"{self.root}/serving_forest"
-
-    def of_run(self, run_id: str, run_name: str) -> str:
-        """The path at which one run's model stays."""
-        return f"{self.root}/runs/{run_id}/{run_name}"
-
-
 def train_models(
     warehouse: Warehouse,
     models: ModelFolder,

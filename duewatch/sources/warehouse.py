@@ -8,8 +8,7 @@ A merge therefore costs as much as its changes, however large the table is.
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
-from threading import Lock
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duewatch.sources import storage
+from duewatch.sources.catalog import Entry, claim_schema
 from duewatch.sources.merged_view import Relation, merged_rows_sql, winners_sql
 from duewatch.sources.scratch import materialize, shared_folder
 from duewatch.sources.tables import ALL_TABLES, BATCH, Table
 
-# Tables are written side by side, and the catalog does not create a schema atomically.
-_SCHEMA_LOCK = Lock()
-
 # What completeness rests on, whatever the session's own defaults are.
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -35,18 +32,23 @@ class IncompleteTableError(LookupError):
     """A table was never written, or its last write did not finish."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     """Tables lie in ``<root>/<layer>/<name>`` and are named ``<schema_prefix>_<layer>.<name>``.
 
-    Give each root its own prefix, and each table one writer at a time. The files are the truth:
-    a session whose catalog does not know a table registers it on first use.
+    Each root needs its own prefix, and each table takes one writer at a time. The files are the
+    truth: a session whose catalog does not know a table registers it on first use.
     """
 
     spark: SparkSession
     root: str
     schema_prefix: str = "logistics"
     file_format: str = "parquet"
+    _claimed_layers: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        # The catalog has no working folder, so it would misplace a relative root.
+        self.root = storage.qualified(self.spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -62,10 +64,6 @@ class Warehouse:
         """The table's folder."""
         return f"{self.root}/{table.layer}/{table.folder or table.name}"
 
-    def is_loaded(self, table: Table) -> bool:
-        """Whether the table's last overwrite or append ran to its end."""
-        return storage.exists(self.spark, f"{self.path(table)}/_SUCCESS")
-
     def batches(self, table: Table) -> list[int]:
         """The numbers of the complete batches in use; -n stands for all up to n, compacted."""
         markers = storage.matching(self.spark, f"{self.path(table)}/{BATCH}=*/_SUCCESS")
@@ -76,16 +74,13 @@ class Warehouse:
         """Whether the table can be read."""
         if table.partition_by == BATCH:
             return bool(self.batches(table))
-        return self.is_loaded(table) or self._is_merged(table)
+        return self._is_loaded(table) or self._is_merged(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with all merged changes."""
         if not self.exists(table):
             raise IncompleteTableError(f"{self.name(table)} has not been written completely")
-        if self._is_merged(table):
-            self._publish_merged(table)
-        elif not self._is_registered(table):
-            self._register_files(table)
+        self._register(table)
         return self.spark.table(self.name(table))
 
     def read_or_load(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
@@ -95,21 +90,19 @@ class Warehouse:
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL, with every table that exists available under its catalog name."""
         for table in filter(self.exists, ALL_TABLES):
-            self.read(table)
+            self._register(table)
         return self.spark.sql(query)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and return what was written."""
-        self._unregister(table)
-        if table.merge_rule:
-            self._unregister(table.loaded)
-            self._unregister(table.changes)
+        for part in (table, table.loaded, table.changes) if table.merge_rule else (table,):
+            self._entry(part).forget()
         return self._save(table, rows, "overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if need be, and return the whole table."""
-        if self.is_loaded(table):
-            self.read(table)
+        if self.exists(table):
+            self._register(table)
         return self._save(table, rows, "append")
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> DataFrame:
@@ -117,36 +110,37 @@ class Warehouse:
 
         The new files are staged and then swapped in, so a failed job leaves the old ones in place.
         """
-        name, column, columns = self.name(table), table.partition_by, self.read(table).columns
-        partition = f"PARTITION ({column} = {_quoted(str(value))})"
-        rows = materialize(rows.withColumn(column, F.lit(value)).select(*columns))
+        entry, column = self._entry(table), table.partition_by
+        rows = materialize(rows.select(*self.read(table).drop(column).columns))
         if rows.isEmpty():
-            emptying = f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{rows}}"
-            self.spark.sql(emptying, rows=rows.drop(column))
+            target = f"{entry.name} {entry.partition(value)}"
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
         else:
-            staged = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-            staged.save(self.path(table), self.file_format, "overwrite")
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+            writer = rows.withColumn(column, F.lit(value)).write.partitionBy(column)
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.save(self.path(table), self.file_format, "overwrite")
+            entry.add_partitions([value])
         return self.read(table)
 
     def write_batch(self, table: Table, rows: DataFrame, batch_no: int) -> None:
         """Add rows as a numbered partition. Writing a number again replaces its rows."""
         folder = f"{self.path(table)}/{BATCH}={batch_no}"
         rows.write.options(**_WRITE_OPTIONS).save(folder, self.file_format, "overwrite")
-        if self._is_registered(table):
-            self._add_batches(table, [batch_no])
+        if self._entry(table).exists():
+            self._entry(table).add_partitions([batch_no])
         else:
             self._register_files(table, rows.schema)
 
     def merge(self, table: Table, changes: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace rows by the table's merge rule; is_deleted, if present, removes them.
 
-        A stream passes its batch number, so that a replayed batch replaces itself.
+        All merges into a table must have the same columns. A stream passes its batch number, so
+        that a replayed batch replaces itself.
         """
         if batch_no is None:
             batch_no = max(self.batches(table.changes), default=-1) + 1
         self.write_batch(table.changes, changes, batch_no)
-        self._publish_merged(table)
+        self._register(table)
 
     def compact(self, table: Table) -> None:
         """Fold a merged table's changes into one batch, so that reading it stays cheap.
@@ -157,77 +151,53 @@ class Warehouse:
         folded = self.batches(table.changes)[:-1]
         if len(folded) < 2:
             return
-        self.read(table)
-        changes = self.name(table.changes)
-        older = f"(SELECT * FROM {changes} WHERE {BATCH} <= {folded[-1]})"
+        self._register(table)
+        older = f"(SELECT * FROM {self.name(table.changes)} WHERE {BATCH} <= {folded[-1]})"
         winners = self.spark.sql(winners_sql(table.merge_rule, older)).select("won.*").drop(BATCH)
         self.write_batch(table.changes, winners, -folded[-1])
-        partitions = ", ".join(f"PARTITION ({BATCH} = {number})" for number in folded)
-        self.spark.sql(f"ALTER TABLE {changes} DROP IF EXISTS {partitions}")
+        self._entry(table.changes).hide_partitions(folded)
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
-        self._create_schema(table)
-        rows.write.options(**_WRITE_OPTIONS).saveAsTable(
-            self.name(table), self.file_format, mode, table.partition_by, path=self.path(table)
-        )
+        writer = rows.write.options(**_WRITE_OPTIONS, path=self.path(table))
+        writer.saveAsTable(self._entry(table).name, self.file_format, mode, table.partition_by)
         return self.read(table)
 
-    def _publish_merged(self, table: Table) -> None:
-        """Turn the table's name into a view of its last full load with the changes applied."""
-        if self._is_view(table):
-            return
+    def _is_loaded(self, table: Table) -> bool:
+        return storage.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
-        def relation(part: Table) -> Relation:
-            return Relation(self.name(part), self.read(part).columns)
+    def _is_merged(self, table: Table) -> bool:
+        return table.merge_rule is not None and self.exists(table.changes)
 
-        loaded = relation(table.loaded) if self.is_loaded(table) else None
-        query = merged_rows_sql(table.merge_rule, relation(table.changes), loaded)
-        self._unregister(table)
-        self.spark.sql(f"CREATE VIEW {self.name(table)} AS {query}")
+    def _entry(self, table: Table) -> Entry:
+        layer = table.layer
+        if layer not in self._claimed_layers:
+            claim_schema(self.spark, f"{self.schema_prefix}_{layer}", f"{self.root}/{layer}")
+            self._claimed_layers.add(layer)
+        return Entry(self.spark, self.name(table), table.partition_by)
+
+    def _register(self, table: Table) -> None:
+        """Make the catalog show the table: as its files, or after a merge as a view."""
+        entry = self._entry(table)
+        if self._is_merged(table) and not entry.is_view():
+            loaded = self._relation(table.loaded) if self._is_loaded(table) else None
+            changes = self._relation(table.changes)
+            entry.become_view(merged_rows_sql(table.merge_rule, changes, loaded))
+        elif not entry.exists():
+            self._register_files(table)
 
     def _register_files(self, table: Table, schema: StructType | None = None) -> None:
         """Enter written files in the catalog, of batches only the complete ones."""
-        name, path = self.name(table), self.path(table)
+        entry, path = self._entry(table), self.path(table)
         batches = self.batches(table) if table.partition_by == BATCH else None
         if schema is None:
-            sample = f"{path}/{BATCH}={batches[0]}" if batches else path
-            schema = self.spark.read.load(sample, self.file_format).schema
+            complete = f"{path}/{BATCH}={batches[0]}" if batches else path
+            schema = self.spark.read.load(complete, self.file_format).schema
         columns = schema.toNullable().toDDL() + (f", {BATCH} BIGINT" if batches else "")
-        layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        self._create_schema(table)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING {self.file_format} {layout} "
-            f"LOCATION {_quoted(path)}"
-        )
+        entry.become_table(columns, self.file_format, path)
         if batches:
-            self._add_batches(table, batches)
+            entry.add_partitions(batches)
         elif table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-
-    def _add_batches(self, table: Table, batches: list[int]) -> None:
-        partitions = " ".join(f"PARTITION ({BATCH} = {number})" for number in batches)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partitions}")
-
-    def _create_schema(self, table: Table) -> None:
-        schema, folder = f"{self.schema_prefix}_{table.layer}", f"{self.root}/{table.layer}"
-        with _SCHEMA_LOCK:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(folder)}")
-
-    def _is_merged(self, table: Table) -> bool:
-        return table.merge_rule is not None and self.exists(table.changes)
-
-    def _is_registered(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
-
-    def _is_view(self, table: Table) -> bool:
-        catalog = self.spark.catalog
-        return self._is_registered(table) and catalog.getTable(self.name(table)).tableType == "VIEW"
-
-    def _unregister(self, table: Table) -> None:
-        """Forget the catalog entry. The tables are external, so their files stay."""
-        if self._is_registered(table):
-            self.spark.sql(f"DROP {'VIEW' if self._is_view(table) else 'TABLE'} {self.name(table)}")
-
+            self.spark.catalog.recoverPartitions(entry.name)
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _relation(self, table: Table) -> Relation:
+        return Relation(self.name(table), self.read(table).columns)

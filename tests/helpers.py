@@ -31,7 +31,11 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return replace(warehouse, schema_prefix=f"test_{uuid4().hex[:12]}")
 
 
-def data_files(folder: str) -> dict[str, int]:
+def on_disk(location: str) -> Path:
+    """A location of a test's warehouse as a local path."""
+    return Path(location.removeprefix("file:"))
+
+
+def data_files(location: str) -> dict[str, int]:
     """The data files under a folder, with the time at which each was written."""
-    files = Path(folder).rglob("part-*")
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+    return {str(path): path.stat().st_mtime_ns for path in on_disk(location).rglob("part-*")}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch.functions.risk import decision_columns
+from duewatch.jobs import JOBS
 from duewatch.models.examples import usable_rows, with_vector
 from duewatch.operators.skew import RepeatedKeyError
 from duewatch.plans.dashboards.panels import most_delayed_category, riskiest_shipments
@@ -152,6 +153,12 @@ def test_gold_is_built_from_the_written_silver_table(spark, warehouse, odd_dir,
     assert_same_rows(gold, expected_rows(odd_dir, "gold_ml_dataset"))
 
 
+def test_panels_read_the_written_decisions_and_no_input(spark, warehouse, odd_dir, tmp_path):
+    JOBS["decisions_from_logged_scores"](spark, odd_dir, warehouse)
+    for name in ("dashboard_total_shipments", "dashboard_risky_shipments", "risk_summary"):
+        assert_same_rows(JOBS[name](spark, str(tmp_path), warehouse), expected_rows(odd_dir, name))
+
+
 def test_validation_also_writes_the_review_list(spark, warehouse, odd_dir):
     decision_validation(spark, odd_dir, warehouse)
     expected = expected_rows(odd_dir, "top_high_risk_shipments")

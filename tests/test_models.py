@@ -21,6 +21,7 @@ from duewatch.models.classifiers import (
     load_classifier,
 )
 from duewatch.models.examples import condense
+from duewatch.models.saved import ModelFolder
 from duewatch.operators.forest import load_forest
 from duewatch.plans.training import train
 from duewatch.plans.training.forecast import delivery_date_forecast
@@ -113,7 +114,7 @@ def test_the_saved_models_are_the_ones_that_were_judged(trained):
     for model, area in (
         (Classifier(LogisticRegressionModel.load(baseline_path)), baseline_area),
         (load_classifier(forest_path), forest_area),
-        (load_classifier(train.ModelFolder.of(warehouse).serving_forest), forest_area),
+        (load_classifier(ModelFolder.of(warehouse).serving_forest), forest_area),
     ):
         scored = as_table(model.score(test))
         assert pairwise_auc(scored.delay_risk_score, scored.is_late) == pytest.approx(area)
@@ -135,7 +136,7 @@ def test_training_leaves_importances_and_a_comparison(spark, trained, empty_dir)
 def test_the_exported_node_table_scores_like_the_trained_forest(spark, trained, empty_dir):
     warehouse, _ = trained
     nodes = train.forest_node_export(spark, empty_dir, warehouse)
-    original = load_classifier(train.ModelFolder.of(warehouse).serving_forest)
+    original = load_classifier(ModelFolder.of(warehouse).serving_forest)
     _, test = split_examples(warehouse.read(tables.TRAINING_SET))
 
     assert nodes.count() == original.model.totalNumNodes
@@ -149,7 +150,7 @@ def test_the_exported_node_table_scores_like_the_trained_forest(spark, trained,
 
 def test_a_forest_grown_on_condensed_examples_is_as_good(spark, set_conf, trained):
     warehouse, _ = trained
-    plain = load_classifier(train.ModelFolder.of(warehouse).serving_forest)
+    plain = load_classifier(ModelFolder.of(warehouse).serving_forest)
     training, test = split_examples(warehouse.read(tables.TRAINING_SET))
     set_conf(CONDENSE_ABOVE_ROWS, 0)
     condensed = fit_forest(training)

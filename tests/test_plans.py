@@ -44,6 +44,12 @@ def test_a_line_is_split_only_once(inputs):
     assert steps(plan, "Exchange") == 0
 
 
+def test_counting_shipments_reads_nothing_but_their_ids(spark, small_dir):
+    plan = plan_of(JOBS["dashboard_total_shipments"](spark, small_dir))
+    assert "ReadSchema: struct<shipment_id:string>" in plan
+    assert steps(plan, "Sort") == 0
+
+
 def test_a_cutoff_reaches_the_file_scan(inputs):
     plan = plan_of(carrier_lookup(inputs.read("shipments_raw"), HISTORY_CUTOFF))
     assert "LessThan(actual_delivery_date,2024-07-01)" in plan

@@ -40,7 +40,7 @@ def answers(spark, tmp_path_factory):
         score_log=[score(n, key, value) for n, (key, value) in enumerate(scores.items())],
         shipments_raw=[shipment("S1"), shipment("S2") | LATE, shipment("S4") | LATE],
     )
-    answered = free_text_questions(spark, data_dir, [*ANSWERS, *STANDING_QUESTIONS])
+    answered = free_text_questions(spark, data_dir, questions=[*ANSWERS, *STANDING_QUESTIONS])
     return by_key(answered, "question", "answer")
 
 

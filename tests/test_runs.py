@@ -1,11 +1,11 @@
 """Whole runs: their order, their failures and their restarts."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
 from duewatch.operators.skew import RepeatedKeyError
+from duewatch.plans.layers.decisions import delivery_risk_decisions
 from duewatch.plans.layers.runs import (
     Task,
     end_to_end_run,
@@ -16,7 +16,7 @@ from duewatch.plans.layers.runs import (
 from duewatch.sources import tables
 from duewatch.sources.inputs import Inputs
 from tests.compare import assert_same_rows, expected_rows
-from tests.helpers import Stopped, data_files, reopened
+from tests.helpers import Stopped, data_files, on_disk, reopened
 from tests.made_up import write_tables
 
 TASKS = ["bronze", "silver", "gold", "decisions"]
@@ -43,7 +43,7 @@ def test_a_task_that_is_stopped_halfway_is_done_again(spark, warehouse, odd_dir)
 
     def half_of_gold():
         # A made-up torn file, as a killed writer could leave.
-        folder = Path(warehouse.path(tables.TRAINING_SET))
+        folder = on_disk(warehouse.path(tables.TRAINING_SET))
         folder.mkdir(parents=True)
         (folder / "part-0.parquet").write_bytes(b"PAR1")
         raise Stopped
@@ -89,4 +89,4 @@ def test_a_second_whole_run_replaces_the_tables_and_adds_to_the_log(
     assert_same_rows(warehouse.read(tables.TRAINING_SET), expected_rows(odd_dir, "gold_ml_dataset"))
     assert warehouse.read(tables.MODEL_RUNS).count() == 4
     assert warehouse.exists(tables.REVIEW_LIST)
-    assert (tmp_path / "models" / "serving_forest").is_dir()
+    assert_same_rows(delivery_risk_decisions(spark, odd_dir, model_dir=model_dir), first)

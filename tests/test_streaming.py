@@ -34,7 +34,7 @@ STREAMED_TABLES = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass
 class DyingWarehouse(Warehouse):
     """Fails right after a given number of writes, before the stream can record its progress."""
 
@@ -81,7 +81,7 @@ def test_a_stream_survives_compaction_and_a_stop_after_each_write(
 
     feed.land(1)
     for writes in count(1):
-        dying = DyingWarehouse(**vars(reopened(warehouse)), writes_allowed=writes)
+        dying = reopened(DyingWarehouse(warehouse.spark, warehouse.root, writes_allowed=writes))
         try:
             feed.check(feed.run(dying))
             break
@@ -123,6 +123,8 @@ def test_streamed_lines_end_in_bronze_or_in_the_quarantine(warehouse, backlog):
     rejected = warehouse.read(tables.STREAMED_QUARANTINE).drop(tables.BATCH)
     assert_same_rows(accepted, expected_rows(folder, "bronze_ingestion"))
     assert_same_rows(rejected, expected_rows(folder, "bronze_rejected_lines"))
+    silver = JOBS["silver_enrichment"](warehouse.spark, folder, warehouse)
+    assert_same_rows(silver.select("shipment_id"), accepted.select("shipment_id"))
 
 
 def test_each_stale_report_is_set_aside_once(warehouse, backlog):
