@@ -165,11 +165,18 @@ def _as_arrays(nodes: pa.Table, levels: int) -> SimpleNamespace:
         position = pc.index_in(nodes[side], ids).fill_null(-1).to_numpy()
         return np.where(splits & (position >= 0), position, np.arange(len(nodes)))
 
+    feature = nodes["feature"].fill_null(0).to_numpy().astype(np.intp)
+    threshold, depth = nodes["threshold"].fill_null(0.0).to_numpy(), nodes["depth"].to_numpy()
+    tests, test, on_top = {}, np.zeros(len(nodes), np.intp), depth < tree_walk.TOP_LEVELS
+    comparisons = zip(feature[on_top].tolist(), threshold[on_top].tolist())
+    test[on_top] = [tests.setdefault(comparison, len(tests)) for comparison in comparisons]
     return SimpleNamespace(
-        roots=np.flatnonzero(nodes["depth"].to_numpy() == 0),
+        roots=np.flatnonzero(depth == 0),
         levels=levels,
-        feature=nodes["feature"].fill_null(0).to_numpy().astype(np.intp),
-        threshold=nodes["threshold"].fill_null(0.0).to_numpy(),
+        feature=feature,
+        threshold=threshold,
+        tests=list(tests),
+        test=test,
         late_share=nodes["late_share"].to_numpy(),
-        children=np.column_stack([child("left_id"), child("right_id")]).ravel(),
+        children=np.column_stack([child("left_id"), child("right_id")]),
     )

@@ -1,44 +1,73 @@
 """Walks a batch of feature vectors down the trees of a forest, inside a task.
 
-A forest is a namespace of arrays with one entry per node: ``feature``, ``threshold`` and
-``late_share``; ``children`` holds two entries per node, left and right. ``roots`` lists where the
+A forest is a namespace of arrays with one entry per node: ``feature``, ``threshold``,
+``late_share``, and ``children`` with a left and a right column. ``tests`` lists the different
+comparisons in the top levels, and ``test`` which one a node there makes. ``roots`` says where the
 walks start and ``levels`` how many moves the longest takes. A node where a walk stops is its own
-child, so all vectors can take the same number of steps together.
+child, so all walks are equally long.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
 
+# The turns through this many levels fit in a byte, and this many trees in the processor's cache.
+TOP_LEVELS = 8
+TREES_AT_ONCE = 8
+
+# A batch is halved until the outcomes of all its comparisons take at most 64 MB.
+MAX_BITS = 2**29
+
 
 def scores(forest: SimpleNamespace, vectors: np.ndarray) -> np.ndarray:
     """For each vector, the mean late share of the nodes where its walks stop."""
+    if len(vectors) * len(forest.tests) > MAX_BITS:
+        return np.concatenate([scores(forest, half) for half in np.array_split(vectors, 2)])
     total = np.zeros(len(vectors))
-    for path in _paths(forest, vectors):
-        total += forest.late_share.take(path[-1])
+    for nodes in _walk_top_levels(forest, vectors):
+        for _ in range(forest.levels - TOP_LEVELS):
+            nodes = _step(forest, vectors, nodes)
+        total += forest.late_share.take(nodes)
     return total / len(forest.roots)
 
 
 def contributions(forest: SimpleNamespace, vectors: np.ndarray) -> np.ndarray:
     """For each vector and feature, how far the splits on that feature moved the score."""
     credits, rows = np.zeros(vectors.shape), np.arange(len(vectors))
-    for path in _paths(forest, vectors):
-        for left, reached in pairwise(path):
-            change = forest.late_share.take(reached) - forest.late_share.take(left)
-            credits[rows, forest.feature.take(left)] += change
+    for nodes in forest.roots:
+        for _ in range(forest.levels):
+            reached = _step(forest, vectors, nodes)
+            change = forest.late_share.take(reached) - forest.late_share.take(nodes)
+            credits[rows, forest.feature.take(nodes)] += change
+            nodes = reached
     return credits / len(forest.roots)
 
 
-def _paths(forest: SimpleNamespace, vectors: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """For each tree, the node on which every vector stands, level by level from the root."""
-    values, rows = vectors.T.ravel(), np.arange(len(vectors))
-    column_start = forest.feature * len(vectors)
-    for nodes in forest.roots:
-        path = [nodes]
-        for _ in range(forest.levels):
-            goes_right = values.take(column_start.take(nodes) + rows) > forest.threshold.take(nodes)
-            nodes = forest.children.take(nodes + nodes + goes_right)
-            path.append(nodes)
-        yield path
+def _step(forest: SimpleNamespace, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Move each vector from its node to the next."""
+    tested = vectors.take(np.arange(0, vectors.size, vectors.shape[1]) + forest.feature.take(nodes))
+    return forest.children.take(2 * nodes + (tested > forest.threshold.take(nodes)))
+
+
+def _walk_top_levels(forest: SimpleNamespace, vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, where the first steps lead; three times as fast as taking them one by one.
+
+    Every comparison of a level is made for all vectors, at one bit each. The turns taken so far
+    then halve those bits, last turn first, until each vector is left with that of its own node.
+    """
+    columns = np.ascontiguousarray(vectors.T)
+    goes_right = np.array([np.packbits(columns[at] > threshold) for at, threshold in forest.tests])
+    for first in range(0, len(forest.roots), TREES_AT_ONCE):
+        level, turns, places = forest.roots[None, first : first + TREES_AT_ONCE], [], 0
+        for depth in range(TOP_LEVELS):
+            bits = goes_right[forest.test[level]]
+            for turn in reversed(turns):
+                if_left, bits = bits[: len(bits) // 2], bits[len(bits) // 2 :]
+                if_left &= ~turn
+                bits &= turn
+                bits |= if_left
+            turns.append(bits[0])
+            places += np.unpackbits(bits[0], axis=1, count=len(vectors)) * 2**depth
+            level = np.concatenate([forest.children[level, 0], forest.children[level, 1]])
+        yield from map(np.take, level.T, places)

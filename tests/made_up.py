@@ -152,7 +152,7 @@ class OddTables:
                 ("Steady", NAN, -1.0),
                 ("Slow", 1.2, None),
             ),
-            "forest_nodes": self._forest(),
+            "forest_nodes": self.forest(),
         }
 
     def _mostly(self, usual: Sequence, odd: Sequence):
@@ -234,24 +234,24 @@ class OddTables:
     def _traffic(self) -> float | None:
         return self.random.choice([0.2, 0.25, 0.3, 0.6, 0.9, 1.0, 1.0, None, NAN, -1.0, 1.5])
 
-    def _forest(self) -> list[dict]:
-        """Five trees, in which some splits are incomplete or point nowhere."""
+    def forest(self, trees: int = 5, max_depth: int = 3) -> list[dict]:
+        """Trees in which some splits are incomplete or point nowhere."""
         thresholds = dict(zip(FEATURES, (500, 10.0, 0.5, 0.3, 0.2, 0.5, 0, 0)))
-        nodes = []
+        nodes, nowhere = [], [None, 1001]
 
         def grow(tree: int, depth: int, share: float) -> int:
             node = {"node_id": 1000 - 3 * len(nodes), "tree_no": tree, "depth": depth}
             nodes.append(node)
             node["late_share"] = share
-            if depth < 3:
+            if depth < max_depth:
                 feature = self.random.choice([*FEATURES, *["weather_severity_score"] * 4])
                 shift = self.random.uniform(0.5, 0.9) * min(share, 1 - share)
                 node["split_feature"] = self._mostly([feature], [None, "colour"])
                 node["threshold"] = self._mostly([thresholds[feature]], [None, NAN])
-                node["left_id"] = self._mostly([grow(tree, depth + 1, share - shift)], [None, -5])
-                node["right_id"] = self._mostly([grow(tree, depth + 1, share + shift)], [None, -5])
+                node["left_id"] = self._mostly([grow(tree, depth + 1, share - shift)], nowhere)
+                node["right_id"] = self._mostly([grow(tree, depth + 1, share + shift)], nowhere)
             return node["node_id"]
 
-        for tree in range(5):
+        for tree in range(trees):
             grow(tree, 0, self.random.uniform(0.5, 0.65))
         return self.random.sample(nodes, len(nodes))

@@ -22,7 +22,7 @@ from duewatch.sources.literals import literal_rows
 from tests.brute_force import all_cheapest_paths, pairwise_auc, walk_forest
 from tests.compare import assert_same_rows, expected_rows
 from tests.helpers import by_key, plan_of
-from tests.made_up import frame
+from tests.made_up import OddTables, frame
 
 a_few_examples = settings(
     max_examples=8,
@@ -202,6 +202,13 @@ def test_a_forest_of_any_size_walks_its_damaged_trees(
         assert forest.base_score + sum(row.contributions) == pytest.approx(score, abs=1e-12)
 
 
+@pytest.mark.parametrize("depth", [0, 8, 11])
+def test_trees_of_any_depth_are_walked_to_their_leaves(spark, scorable, depth):
+    nodes = OddTables(seed=depth).forest(trees=9, max_depth=depth)
+    for row in load_forest(frame(spark, "forest_nodes", nodes)).score(scorable).collect():
+        assert row.delay_risk_score == pytest.approx(walk_forest(nodes, row.asDict())[0], abs=1e-12)
+
+
 def test_equal_features_get_the_very_same_score_in_batches_of_any_size(spark, set_conf, small_dir):
     forest = load_forest(spark.read.parquet(f"{small_dir}/forest_nodes.parquet"))
     gold = spark.createDataFrame(expected_rows(small_dir, "usable_rows"))
