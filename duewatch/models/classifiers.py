@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.models.examples import condense, with_vector
+from duewatch.models.saved import load_saved_forest
 from duewatch.operators.auc import exact_auc
+from duewatch.operators.forest import Scorer
 from duewatch.settings import FEATURES, FOREST, LABEL, SCORE, ForestSettings
+from duewatch.sources import storage
 from duewatch.sources.literals import literal_rows
+from duewatch.sources.scratch import shared_folder
 
 BASELINE_PARAMS = {"family": "binomial", "regParam": 0.0, "maxIter": 200, "tol": 1e-7}
 CONDENSE_ABOVE_ROWS = "spark.duewatch.condenseAboveRows"
@@ -46,13 +50,20 @@ class ClassCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted Spark ML model, applied to rows with the eight feature columns."""
+    """A fitted Spark ML model, applied to rows with the eight feature columns.
+
+    ``log_loss`` is the regression's on its training rows. ``in_bulk`` is a faster form of a forest
+    that gives the same scores.
+    """
 
     model: LogisticRegressionModel | RandomForestClassificationModel
     log_loss: float | None = None
+    in_bulk: Scorer | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add delay_risk_score, the chance of being late."""
+        if self.in_bulk:
+            return self.in_bulk.score(rows)
         scored = self.model.transform(with_vector(rows))
         return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(SCORE))
 
@@ -80,17 +91,22 @@ def fit_forest(examples: DataFrame, settings: ForestSettings = FOREST) -> Classi
 
     Spark keeps about a kilobyte per row while it grows the trees, so very many examples are first
     condensed into weighted cells. Trees then differ by their features alone: at that size, one
-    bootstrap sample is as good as identical to the next.
+    bootstrap sample is as good as identical to the next. Such a forest has many rows to score too,
+    so it is also loaded as a node table.
     """
-    counts = _require_both_classes(examples)
+    spark, counts = examples.sparkSession, _require_both_classes(examples)
+    very_many = counts.rows > int(spark.conf.get(CONDENSE_ABOVE_ROWS, "200000000"))
     # Caching each row's place in each tree gives the same trees in a third less time.
     estimator = RandomForestClassifier(labelCol=LABEL, cacheNodeIds=True, **forest_params(settings))
-    if counts.rows > int(examples.sparkSession.conf.get(CONDENSE_ABOVE_ROWS, "200000000")):
-        examples = condense(examples)
+    if very_many:
         estimator.setWeightCol("weight").setBootstrap(False)
-    model = estimator.fit(with_vector(examples))
-    _drop_summary(examples.sparkSession, model)
-    return Classifier(model)
+    model = estimator.fit(with_vector(condense(examples) if very_many else examples))
+    _drop_summary(spark, model)
+    if not very_many:
+        return Classifier(model)
+    path = f"{storage.new_temporary_folder(spark, shared_folder(spark))}/forest"
+    model.save(path)
+    return Classifier(model, in_bulk=load_saved_forest(spark, path))
 
 
 def forest_params(settings: ForestSettings) -> dict[str, object]:

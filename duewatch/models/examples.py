@@ -1,7 +1,5 @@
 """The rows that models learn from, and their feature vectors."""
 
-from itertools import pairwise
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +32,8 @@ def condense(examples: DataFrame, levels: int = 31) -> DataFrame:
     """
     shares = [(level + 0.5) / levels for level in range(levels)]
     quantiles = examples.approxQuantile(list(CONTINUOUS_FEATURES), shares, 0.001)
-
-    def nearest(name: str, points: list[float]) -> Column:
-        passed = (F.col(name) > (below + above) / 2 for below, above in pairwise(points))
-        return F.get(F.lit(points), sum((edge.cast("int") for edge in passed), F.lit(0)))
-
     moved = {
-        name: nearest(name, sorted(set(points)))
+        name: _nearest(F.col(name), sorted(set(points)))
         for name, points in zip(CONTINUOUS_FEATURES, quantiles)
     }
     cells = examples.withColumns(moved).groupBy(*FEATURES, LABEL).agg(F.count("*").alias("weight"))
@@ -53,6 +46,15 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return assembler.transform(rows)
 
 
+def _nearest(value: Column, points: list[float]) -> Column:
+    """The closest of the ascending points, by binary search."""
+    if len(points) == 1:
+        return F.lit(points[0])
+    lower, upper = points[: len(points) // 2], points[len(points) // 2 :]
+    is_lower = value <= (lower[-1] + upper[0]) / 2
+    return F.when(is_lower, _nearest(value, lower)).otherwise(_nearest(value, upper))
+
+
 def _stored_in_order(rows: DataFrame, *order: str) -> DataFrame:
     stored = materialize(rows.sortWithinPartitions(*order))
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -77,7 +77,10 @@ def quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Overwrite the Bronze table and the quarantine from landed lines; return the shipments."""
+    """Overwrite the Bronze table and the quarantine from landed lines; return the shipments.
+
+    Each table scans the lines for itself, which costs less than caching an input of any size.
+    """
     parsed = parse_lines(lines)
     shipments, _ = side_by_side(
         warehouse.spark,

@@ -32,10 +32,10 @@ class Tariff:
 TARIFF = Tariff()
 
 
-def open_decisions(shipments: DataFrame, score_log: DataFrame, *columns: str) -> DataFrame:
+def open_decisions(shipments: DataFrame, scores: DataFrame, *columns: str) -> DataFrame:
     """The current decision of every open shipment that has one, with the given columns."""
-    under_way = shipments.where(is_open()).select("shipment_id", *columns).distinct()
-    return under_way.join(current_decisions(score_log), "shipment_id")
+    under_way = shipments.where(is_open()).select("shipment_id", *columns)
+    return under_way.dropDuplicates(["shipment_id"]).join(current_decisions(scores), "shipment_id")
 
 
 def depot_worklists(shipments: DataFrame, score_log: DataFrame, length: int = 10) -> DataFrame:
@@ -110,11 +110,11 @@ def cheapest_plan(shipments: DataFrame, score_log: DataFrame, tariff: Tariff = T
         shipments, score_log, "carrier", *LANE, "distance_km", "shipment_weight_kg"
     ).where(F.col("risk_category") != "Low")
     options = records.attach_to(with_best_other_carrier(at_risk, records.rows))
+    ((overall,),) = records.rows.agg(F.sum("late") / F.sum("shipments")).collect()
 
     def cautious_rate(late: Column, total: Column) -> Column:
         """A few shipments prove little, so ten at the overall rate are added to every record."""
-        overall = records.rows.agg(F.sum("late") / F.sum("shipments")).scalar()
-        return (F.zeroifnull(late) + 10 * overall) / (F.zeroifnull(total) + 10)
+        return (F.zeroifnull(late) + 10 * (overall or 0.0)) / (F.zeroifnull(total) + 10)
 
     def or_usual(name: str, usual: float) -> Column:
         return F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).otherwise(usual)

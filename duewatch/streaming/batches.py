@@ -1,6 +1,7 @@
 """What all streams share: running micro-batches, and remembering earlier ones in tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch at hand while it is used several times; a lost part is read again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Work off everything that has arrived, in as many micro-batches as it takes, and stop."""
     query = writer.trigger(availableNow=True).start()
@@ -31,9 +41,14 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def has_earlier_batches(warehouse: Warehouse, table: Table, batch_no: int) -> bool:
+    """Whether a batch before this one wrote to the table."""
+    return any(number < batch_no for number in warehouse.batches(table))
+
+
 def earlier_rows(warehouse: Warehouse, table: Table, batch_no: int) -> DataFrame | None:
     """What the batches before this one wrote, or None if there were none."""
-    if not any(number < batch_no for number in warehouse.batches(table)):
+    if not has_earlier_batches(warehouse, table, batch_no):
         return None
     return warehouse.read(table).where(F.col(BATCH) < batch_no)
 
@@ -55,13 +70,23 @@ def within_range_of(earlier: DataFrame, batch: DataFrame, columns: Sequence[str]
     )
 
 
-def first_arrivals(rows: DataFrame, seen: DataFrame | None, serial: str) -> DataFrame:
-    """The rows whose serial number is new, each once, stored for repeated use."""
-    rows = materialize(rows.distinct())
+def first_arrivals(
+    warehouse: Warehouse, table: Table, rows: DataFrame, batch_no: int, serial: str
+) -> DataFrame:
+    """The rows whose serial number no earlier batch wrote to the table, each once."""
+    seen = earlier_rows(warehouse, table, batch_no)
     if seen is None:
-        return rows
+        return rows.distinct()
     nearby = within_range_of(seen.select(serial), rows, [serial])
-    return materialize(rows.join(nearby, serial, "left_anti").select(*rows.columns))
+    return rows.distinct().join(nearby, serial, "left_anti").select(*rows.columns)
+
+
+def record_arrivals(
+    warehouse: Warehouse, table: Table, rows: DataFrame, batch_no: int, serial: str
+) -> DataFrame:
+    """Append the first arrivals to the table, and return them as written."""
+    warehouse.write_batch(table, first_arrivals(warehouse, table, rows, batch_no, serial), batch_no)
+    return warehouse.read(table).where(F.col(BATCH) == batch_no).drop(BATCH)
 
 
 def state_before(
@@ -90,7 +115,7 @@ def add_to_totals(
 ) -> None:
     """Merge a batch's figures per key into running totals: by sum, or as ``combine`` says."""
     key = table.merge_rule.key
-    if earlier_rows(warehouse, table.changes, batch_no) is not None:
+    if has_earlier_batches(warehouse, table.changes, batch_no):
         increments = materialize(increments)
         before = state_before(warehouse, table, batch_no, increments)
         values = (name for name in increments.columns if name not in key)

@@ -15,7 +15,7 @@ from duewatch.session import side_by_side
 from duewatch.sources.inputs import Inputs
 from duewatch.sources.tables import FILE_LEDGER, STREAMED_QUARANTINE, STREAMED_SHIPMENTS
 from duewatch.sources.warehouse import Warehouse
-from duewatch.streaming.batches import add_to_totals, catch_up, for_each_batch
+from duewatch.streaming.batches import add_to_totals, cached, catch_up, for_each_batch
 
 
 def ingestion_stream(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
@@ -36,7 +36,8 @@ def ingestion_stream(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter
                 warehouse, FILE_LEDGER, per_file, batch_no, last_received_at=F.max
             ),
         ]
-        side_by_side(warehouse.spark, writes)
+        with cached(parsed):
+            side_by_side(warehouse.spark, writes)
 
     return for_each_batch(parse_lines(lines), warehouse, "ingestion", apply)
 

@@ -10,9 +10,9 @@ from duewatch.operators.skew import Lookup
 from duewatch.session import side_by_side
 from duewatch.settings import LABEL, SCORE
 from duewatch.sources.inputs import Inputs
-from duewatch.sources.tables import BATCH, SCORE_OUTCOMES, SEEN_DELIVERIES, SEEN_SCORES
+from duewatch.sources.tables import BATCH, SCORE_OUTCOMES, SEEN_DELIVERIES, SEEN_SCORES, Table
 from duewatch.sources.warehouse import Warehouse
-from duewatch.streaming.batches import catch_up, earlier_rows, first_arrivals, for_each_batch
+from duewatch.streaming.batches import catch_up, earlier_rows, for_each_batch, record_arrivals
 
 HORIZON_DAYS = 14
 PAIR_COLUMNS = ("score_id", "update_id", "shipment_id", "model_version", SCORE, LABEL)
@@ -33,26 +33,24 @@ def outcome_stream(
     )
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        old_scores = earlier_rows(warehouse, SEEN_SCORES, batch_no)
-        old_deliveries = earlier_rows(warehouse, SEEN_DELIVERIES, batch_no)
-
-        def arrivals(side: DataFrame, seen: DataFrame | None, serial: str) -> DataFrame:
+        def record(table: Table, side: DataFrame, serial: str) -> DataFrame:
             rows = batch.where(F.isnotnull(serial)).select(*side.columns)
-            return first_arrivals(rows, seen, serial)
-
-        new_scores = arrivals(scores, old_scores, "score_id")
-        new_deliveries = arrivals(deliveries, old_deliveries, "update_id")
-        all_scores = new_scores if old_scores is None else new_scores.union(old_scores.drop(BATCH))
+            return record_arrivals(warehouse, table, rows, batch_no, serial)
+
+        new_scores, new_deliveries = side_by_side(
+            warehouse.spark,
+            [
+                lambda: record(SEEN_SCORES, scores, "score_id"),
+                lambda: record(SEEN_DELIVERIES, deliveries, "update_id"),
+            ],
+        )
+        all_scores = warehouse.read(SEEN_SCORES)
         pairs = _within(new_deliveries, "updated_at", all_scores, "scored_at", -horizon_days)
+        old_deliveries = earlier_rows(warehouse, SEEN_DELIVERIES, batch_no)
         if old_deliveries is not None:
             late = _within(new_scores, "scored_at", old_deliveries, "updated_at", horizon_days)
             pairs = pairs.union(late)
-        writes = [
-            lambda: warehouse.write_batch(SEEN_SCORES, new_scores, batch_no),
-            lambda: warehouse.write_batch(SEEN_DELIVERIES, new_deliveries, batch_no),
-            lambda: warehouse.write_batch(SCORE_OUTCOMES, pairs.hint("rebalance"), batch_no),
-        ]
-        side_by_side(warehouse.spark, writes)
+        warehouse.write_batch(SCORE_OUTCOMES, pairs.hint("rebalance"), batch_no)
 
     both = scores.unionByName(deliveries, allowMissingColumns=True)
     return for_each_batch(both, warehouse, "score_outcomes", apply)

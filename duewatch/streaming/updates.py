@@ -26,9 +26,9 @@ from duewatch.sources.warehouse import Warehouse
 from duewatch.streaming.batches import (
     add_to_totals,
     catch_up,
-    earlier_rows,
     first_arrivals,
     for_each_batch,
+    record_arrivals,
 )
 
 STALE_AFTER_HOURS = 72
@@ -63,9 +63,8 @@ def decision_stream(
     """Append one decision for every update of an undelivered shipment, however often it comes."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        features = training_rows(enrich(batch, lookups), keep=["update_id"])
-        decided = earlier_rows(warehouse, STREAMED_DECISIONS, batch_no)
-        decisions = with_decisions(first_arrivals(features, decided, "update_id"), model)
+        new = first_arrivals(warehouse, STREAMED_DECISIONS, batch, batch_no, "update_id")
+        decisions = with_decisions(training_rows(enrich(new, lookups), keep=["update_id"]), model)
         columns = ("update_id", "shipment_id", SCORE, "risk_category", "recommended_action")
         warehouse.write_batch(STREAMED_DECISIONS, decisions.select(*columns), batch_no)
 
@@ -83,16 +82,16 @@ def daily_deliveries_stream(
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        new = first_arrivals(batch, earlier_rows(warehouse, SEEN_REPORTS, batch_no), "update_id")
+        new = record_arrivals(warehouse, SEEN_REPORTS, batch, batch_no, "update_id")
         stale, day = F.col("is_stale"), F.col("updated_at").cast("date").alias("report_date")
         counts = new.groupBy("carrier", day).agg(
             F.count_if(~stale).alias("reports"),
             F.count_if(~stale & F.col("is_late")).alias("late_reports"),
             F.count_if(stale).alias("stale_reports"),
         )
+        set_aside = new.where(stale).drop("is_stale").hint("rebalance")
         writes = [
-            lambda: warehouse.write_batch(SEEN_REPORTS, new.select("update_id"), batch_no),
-            lambda: warehouse.write_batch(STALE_REPORTS, new.where(stale).drop(stale), batch_no),
+            lambda: warehouse.write_batch(STALE_REPORTS, set_aside, batch_no),
             lambda: add_to_totals(warehouse, DAILY_DELIVERIES, counts, batch_no),
         ]
         side_by_side(warehouse.spark, writes)
