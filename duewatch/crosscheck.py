@@ -2,6 +2,9 @@
 
 Each statement is a ``.sql`` file beside its job and has the job's name. They are written to be
 obviously right and not to be fast. ``$name`` in one stands for the rows of another.
+
+They test for NaN with ``isnan`` and never by comparing: Parquet statistics leave NaN out, and
+DuckDB drops a comparison that the statistics seem to settle.
 """
 
 from functools import cache

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.operators.skew import Lookup, shuffle_partitions
+from duewatch.operators.skew import Lookup
 from duewatch.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def cheapest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         edges.select(F.col("source").alias("via"), "target", F.col("cost").alias("step")), ["via"]
     )
     offers = edges.join(sources, "source", "left_semi").select("source", "target", "cost")
-    best, tasks = offers.limit(0), shuffle_partitions(edges.sparkSession)
+    best, tasks = offers.limit(0), edges.sparkSession.sparkContext.defaultParallelism
     while True:
         best = materialize(_keep_cheapest(best, offers))
         if best.where("improved").isEmpty():

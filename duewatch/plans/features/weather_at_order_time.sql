@@ -4,5 +4,6 @@ FROM $distinct_shipments
 LEFT JOIN (
     SELECT * FROM weather_reports
     WHERE observed_at IS NOT NULL AND weather_severity_score BETWEEN 0 AND 1
+        AND NOT isnan(weather_severity_score)
 ) ON city = origin_city AND received_at < order_date::TIMESTAMP
 QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY observed_at DESC, report_id DESC) = 1

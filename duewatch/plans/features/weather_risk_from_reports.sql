@@ -1,6 +1,7 @@
 WITH sound AS (
     SELECT DISTINCT * FROM weather_reports
     WHERE city IS NOT NULL AND weather_severity_score BETWEEN 0 AND 1
+        AND NOT isnan(weather_severity_score)
 ), commonest AS (
     SELECT city, known AS dominant_weather_type
     FROM sound

@@ -1,6 +1,7 @@
 -- The rows of the enclosing statement's "scored", with their category and action.
 SELECT *,
     CASE
+        WHEN isnan(delay_risk_score) THEN 'High'
         WHEN delay_risk_score < 0.3 THEN 'Low'
         WHEN delay_risk_score < 0.7 THEN 'Medium'
         ELSE 'High'

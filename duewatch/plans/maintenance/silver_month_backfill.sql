@@ -7,6 +7,6 @@ WITH backfilled AS (
 )
 SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS row_count,
     count(*) FILTER (is_late) AS late_rows, count(*) - count(is_late) AS unlabelled_rows,
-    count(*) - count(nullif(avg_traffic_index, 'NaN')) AS no_traffic_rows
+    count(*) - count(if(isnan(avg_traffic_index), NULL, avg_traffic_index)) AS no_traffic_rows
 FROM (WITH shipments_raw AS (FROM backfilled) SELECT * FROM $silver_enrichment)
 GROUP BY order_month

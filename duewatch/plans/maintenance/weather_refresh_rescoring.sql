@@ -2,6 +2,7 @@ WITH newest AS (
     SELECT city, weather_severity_score, weather_type AS dominant_weather_type
     FROM weather_reports
     WHERE observed_at IS NOT NULL AND weather_severity_score BETWEEN 0 AND 1
+        AND NOT isnan(weather_severity_score)
     QUALIFY row_number() OVER (PARTITION BY city ORDER BY observed_at DESC, report_id DESC) = 1
 ), under_way AS (
     SELECT * EXCLUDE (is_late, delay, is_open)

@@ -7,10 +7,10 @@ WITH cells AS (
     ) ON COLUMNS(* EXCLUDE (shipment_id, order_year)) INTO NAME feature VALUE x
 ), shares AS (
     SELECT feature, order_year,
-        count(*) FILTER (order_year = 2023) OVER up_to_x
-            / nullif(count(*) FILTER (order_year = 2023) OVER whole, 0) AS baseline_share,
-        count(*) FILTER (order_year = 2024) OVER up_to_x
-            / nullif(count(*) FILTER (order_year = 2024) OVER whole, 0) AS current_share
+        sum(if(order_year = 2023, 1, 0)) OVER up_to_x
+            / nullif(sum(if(order_year = 2023, 1, 0)) OVER whole, 0) AS baseline_share,
+        sum(if(order_year = 2024, 1, 0)) OVER up_to_x
+            / nullif(sum(if(order_year = 2024, 1, 0)) OVER whole, 0) AS current_share
     FROM cells
     WHERE isfinite(x)
     WINDOW whole AS (PARTITION BY feature), up_to_x AS (PARTITION BY feature ORDER BY x)

@@ -8,4 +8,4 @@ FROM (
     ) = 1
 )
 JOIN $distinct_shipments USING (shipment_id)
-WHERE delay_risk_score BETWEEN 0 AND 1 AND is_late IS NOT NULL
+WHERE delay_risk_score BETWEEN 0 AND 1 AND NOT isnan(delay_risk_score) AND is_late IS NOT NULL

@@ -2,7 +2,7 @@ WITH binned AS (
     SELECT model_version, date_trunc('month', scored_at)::DATE AS scored_month,
         len([tenth FOR tenth IN range(1, 10) IF tenth / 10 <= delay_risk_score]) AS bin
     FROM (SELECT DISTINCT * FROM score_log)
-    WHERE delay_risk_score BETWEEN 0 AND 1
+    WHERE delay_risk_score BETWEEN 0 AND 1 AND NOT isnan(delay_risk_score)
 ), tried AS (
     SELECT *, unnest(range(10)) AS bin_no FROM binned
 ), baseline AS (

@@ -2,6 +2,7 @@ WITH RECURSIVE legs AS (
     SELECT origin_city, destination_city, avg_traffic_index AS direct_traffic
     FROM traffic_risk
     WHERE origin_city <> destination_city AND avg_traffic_index BETWEEN 0.2 AND 1
+        AND NOT isnan(avg_traffic_index)
 ), best (origin_city, destination_city, least_traffic)
 USING KEY (origin_city, destination_city) AS (
     SELECT * FROM legs

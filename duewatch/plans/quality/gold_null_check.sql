@@ -4,10 +4,10 @@ silver AS (
         historical_delay_rate, avg_delay_days, is_weekend, is_peak_season, is_late
     FROM $silver_enrichment
 ), before_defaults AS (
-    UNPIVOT (SELECT count(*) - count(nullif(COLUMNS(*)::DOUBLE, 'NaN')) FROM silver)
+    UNPIVOT (SELECT count(*) - count(if(NOT isnan(COLUMNS(*)::DOUBLE), 1, NULL)) FROM silver)
     ON COLUMNS(*) INTO NAME column_name VALUE silver_missing
 ), after_defaults AS (
-    UNPIVOT (SELECT count(*) - count(nullif(COLUMNS(*)::DOUBLE, 'NaN')) FROM gold)
+    UNPIVOT (SELECT count(*) - count(if(NOT isnan(COLUMNS(*)::DOUBLE), 1, NULL)) FROM gold)
     ON COLUMNS(*) INTO NAME column_name VALUE gold_missing
 )
 SELECT *, (SELECT count(*) FROM shipments_raw) AS total_rows

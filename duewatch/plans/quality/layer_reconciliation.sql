@@ -19,7 +19,8 @@ checks (check_name, observed, expected) AS (
     UNION ALL
     SELECT 'decision_ids', count(DISTINCT shipment_id), count(*) FROM decisions
     UNION ALL
-    SELECT 'decision_scores', count(*) FILTER (delay_risk_score BETWEEN 0 AND 1), count(*)
+    SELECT 'decision_scores', count(*) FILTER (delay_risk_score BETWEEN 0 AND 1
+        AND NOT isnan(delay_risk_score)), count(*)
     FROM decisions
 )
 SELECT *, observed = expected AS passed FROM checks

@@ -51,7 +51,7 @@ def tune_depth(
         forest = fit_forest(examples.where(~left_out), candidates[depth])
         return forest.roc_auc(examples.where(left_out))
 
-    trials = [(depth, fold) for depth in candidates for fold in range(folds)]
+    trials = [(depth, fold) for depth in reversed(candidates) for fold in range(folds)]
     fits = (partial(area_on, *trial) for trial in trials)
     areas = dict(zip(trials, side_by_side(warehouse.spark, fits, FITS_AT_ONCE)))
 

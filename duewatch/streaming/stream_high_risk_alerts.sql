@@ -1,5 +1,6 @@
 WITH scored AS (
-    SELECT * REPLACE (nullif(delay_risk_score, 'NaN') AS delay_risk_score) FROM score_log
+    SELECT * REPLACE (if(isnan(delay_risk_score), NULL, delay_risk_score) AS delay_risk_score)
+    FROM score_log
 )
 SELECT shipment_id, score_id, scored_at, model_version, delay_risk_score, recommended_action
 FROM $risk_bands

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from duewatch.crosscheck import crosscheck_sql
@@ -16,7 +15,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.from_arrow(pq.read_table(Path(data_dir) / f"{table}.parquet")).create(table)
+            path = Path(data_dir) / f"{table}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 

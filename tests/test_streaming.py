@@ -21,7 +21,7 @@ from duewatch.streaming.scores import (
 )
 from tests.compare import assert_same_rows, expected_rows, run_sql
 from tests.helpers import Stopped, by_key, data_files, reopened
-from tests.made_up import NOON, land, score, update, write_tables
+from tests.made_up import NAN, NOON, land, score, update, write_tables
 
 STREAMED_TABLES = {
     "stream_bronze_ingestion": ["shipment_lines"],
@@ -154,6 +154,7 @@ def test_an_earlier_high_score_corrects_the_alert(spark, warehouse, tmp_path):
 
     assert alerts_after(score(1, "a", 0.7, hour=5), score(2, "b", 0.69)) == {"a": 1}
     assert alerts_after(score(3, "a", None, hour=4), score(4, "a", 0.1, hour=9)) == {"a": 3}
+    assert alerts_after(score(5, "b", NAN), score(6, "c", 0.1)) == {"a": 3, "b": 5}
 
 
 def test_a_pair_is_made_whichever_half_comes_first(spark, warehouse, tmp_path):
