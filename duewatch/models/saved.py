@@ -32,6 +32,11 @@ class ModelFolder:
         """The path from which decision jobs load the forest."""
         return f"{self.root}/serving_forest"
 
+    @property
+    def open_shipments_forest(self) -> str:
+        """The path of the forest that learned from all outcomes, and so was judged on none."""
+        return f"{self.root}/open_shipments_forest"
+
     def of_run(self, run_id: str, run_name: str) -> str:
         """The path at which one run's model stays."""
         return f"{self.root}/runs/{run_id}/{run_name}"

@@ -50,12 +50,12 @@ def train_models(
     spark, run_id = warehouse.spark, uuid4().hex
     train, test = split_examples(warehouse.read(tables.TRAINING_SET), split_seed)
     sizes = side_by_side(spark, [train.count, test.count])
+    split = "standing" if split_seed is None else f"random, seed {split_seed}"
 
     def judge_and_save(name: str, fitted: Classifier, params: dict[str, object]) -> ModelRun:
         path = models.of_run(run_id, name)
-        area, _ = side_by_side(spark, [lambda: fitted.roc_auc(test), lambda: fitted.save(path)])
-        split = "standing" if split_seed is None else f"random, seed {split_seed}"
-        return ModelRun(name, *sizes, area, params | {"split": split}, path)
+        fitted.save(path)
+        return ModelRun(name, *sizes, fitted.roc_auc(test), params | {"split": split}, path)
 
     baseline_run, forest = side_by_side(
         spark,
@@ -136,6 +136,6 @@ def open_shipment_scoring(
     gold = gold_from_inputs(Inputs(spark, data_dir), keep=[is_open().alias("is_open")])
     forest = fit_forest(stable_examples(gold.select(*GOLD_COLUMNS)))
     under_way = gold.where(F.col("is_open") & is_scorable()).distinct()
-    path = ModelFolder.of(warehouse, model_dir).serving_forest
+    path = ModelFolder.of(warehouse, model_dir).open_shipments_forest
     decided = decide_with_saved_copy(under_way, forest, path)
     return warehouse.overwrite(tables.OPEN_DECISIONS, decided.select(*DECISION_COLUMNS).drop(LABEL))

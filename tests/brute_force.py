@@ -14,10 +14,14 @@ def pairwise_auc(scores, labels) -> float | None:
     return float(np.mean([np.mean((value > on_time) + (value == on_time) / 2) for value in late]))
 
 
-def walk_forest(nodes: list[dict], row: dict) -> tuple[float, list[float]]:
-    """One row's score, and each feature's contribution to it."""
+def walk_forest(nodes: list[dict], rows: list) -> list[tuple[float, list[float]]]:
+    """For each row its score, and each feature's contribution to it."""
     by_id = {node["node_id"]: node for node in nodes}
     roots = [node for node in nodes if node["depth"] == 0]
+    return [_walk_trees(by_id, roots, row) for row in rows]
+
+
+def _walk_trees(by_id: dict[int, dict], roots: list[dict], row) -> tuple[float, list[float]]:
     total, credits = 0.0, dict.fromkeys(FEATURES, 0.0)
     for node in roots:
         while True:

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from duewatch.cli import JOB_OPTIONS, build_parser, main
 from duewatch.jobs import JOBS
+from duewatch.sources.tables import SHIPMENTS
 from tests.compare import assert_same_rows, expected_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -32,6 +33,15 @@ def test_a_result_is_saved_but_never_over_an_existing_folder(odd_dir, tmp_path):
     assert_same_rows(pq.read_table(tmp_path / "result"), expected_rows(odd_dir, "risk_summary"))
 
 
+def test_compaction_folds_the_merges_of_a_job(warehouse, odd_dir):
+    where = ["--warehouse", warehouse.root, "--schema-prefix", warehouse.schema_prefix]
+    main(["bronze_upsert", "--data", odd_dir, "--batches", "4", *where])
+    main(["compact", *where])
+    assert warehouse.batches(SHIPMENTS.changes) == [-2, 3]
+    merged = warehouse.read(SHIPMENTS).drop("last_updated_at")
+    assert_same_rows(merged, expected_rows(odd_dir, "bronze_upsert"))
+
+
 def test_sql_reads_what_a_job_with_options_wrote(warehouse, odd_dir, capsys):
     where = ["--warehouse", warehouse.root, "--schema-prefix", warehouse.schema_prefix]
     table = f"{warehouse.schema_prefix}_silver.computed_carrier_reliability"

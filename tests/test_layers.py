@@ -16,7 +16,7 @@ from duewatch.plans.layers.decisions import (
     is_scorable,
     review_list,
 )
-from duewatch.plans.layers.gold import gold_ml_dataset, training_rows
+from duewatch.plans.layers.gold import TableCheckError, gold_ml_dataset, training_rows
 from duewatch.plans.layers.silver import Lookups, enrich, silver_enrichment
 from duewatch.plans.quality.layers import layer_reconciliation
 from duewatch.settings import LOOKUP_DEFAULTS
@@ -153,6 +153,12 @@ def test_gold_is_built_from_the_written_silver_table(spark, warehouse, odd_dir,
     assert_same_rows(gold, expected_rows(odd_dir, "gold_ml_dataset"))
 
 
+def test_a_gold_table_without_its_defaults_fails_its_check(spark, warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr("duewatch.plans.layers.gold.training_rows", lambda silver: silver)
+    with pytest.raises(TableCheckError):
+        gold_ml_dataset(spark, odd_dir, warehouse)
+
+
 def test_panels_read_the_written_decisions_and_no_input(spark, warehouse, odd_dir, tmp_path):
     JOBS["decisions_from_logged_scores"](spark, odd_dir, warehouse)
     for name in ("dashboard_total_shipments", "dashboard_risky_shipments", "risk_summary"):

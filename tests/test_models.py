@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from duewatch.crosscheck import crosscheck_sql
-from duewatch.functions.splits import fold_of, in_training_set
+from duewatch.functions.splits import drawn_for_training, fold_of, in_training_set
 from duewatch.models.classifiers import (
     CONDENSE_ABOVE_ROWS,
     Classifier,
@@ -38,7 +38,7 @@ from duewatch.sources import tables
 from duewatch.sources.warehouse import Warehouse
 from tests.brute_force import log_loss, logistic_chances, most_likely_terms, pairwise_auc
 from tests.compare import run_sql
-from tests.helpers import by_key
+from tests.helpers import by_key, on_disk
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=3, features_per_split="all")
 
@@ -230,6 +230,25 @@ def test_a_random_split_is_fair_repeatable_and_new_for_each_seed(
     assert as_table(random_train_test_split(spark, medium_dir)).equals(drawn)
 
 
+def test_training_can_hold_out_a_random_draw_and_logs_that(warehouse, planted):
+    warehouse.overwrite(tables.TRAINING_SET, planted)
+    train.train_models(warehouse, ModelFolder.of(warehouse), SMALL_FOREST, split_seed=7)
+    drawn = planted.where(drawn_for_training(7)).count()
+    assert drawn != planted.where(in_training_set()).count()
+    logged = warehouse.read(tables.MODEL_RUNS).collect()
+    assert [(run.train_rows, run.params["split"]) for run in logged] == [
+        (drawn, "random, seed 7")
+    ] * 2
+
+
+def test_training_on_one_class_saves_and_logs_nothing(warehouse, planted):
+    warehouse.overwrite(tables.TRAINING_SET, planted.where("is_late = 0"))
+    with pytest.raises(OneClassError):
+        train.train_models(warehouse, ModelFolder.of(warehouse))
+    assert not warehouse.exists(tables.MODEL_RUNS)
+    assert not on_disk(ModelFolder.of(warehouse).root).exists()
+
+
 def test_both_models_find_a_planted_signal(spark, planted):
     training, test = split_examples(planted)
     forest = fit_forest(training, SMALL_FOREST)
@@ -316,6 +335,7 @@ def test_every_scorable_open_shipment_gets_one_decision(spark, warehouse, odd_di
         WHERE is_open"""
     assert list(decided.index) == sorted(run_sql(odd_dir, sql)["shipment_id"].to_pylist())
     assert decided.delay_risk_score.between(0, 1).all()
+    assert not on_disk(ModelFolder.of(warehouse).serving_forest).exists()
 
 
 def test_a_saved_model_that_scores_differently_is_refused(planted, tmp_path, monkeypatch):

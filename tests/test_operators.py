@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from duewatch.operators import tree_walk
 from duewatch.operators.as_of import attach_known_before
 from duewatch.operators.auc import binned_auc, exact_auc
 from duewatch.operators.effects import NotConvergedError, ridge_effects
@@ -195,8 +196,7 @@ def test_a_forest_of_any_size_walks_its_damaged_trees(
 
     rows = forest.explain(forest.score(scorable)).collect()
     assert len(rows) == scorable.count()
-    for row in rows:
-        score, contributions = walk_forest(odd_tables["forest_nodes"], row.asDict())
+    for row, (score, contributions) in zip(rows, walk_forest(odd_tables["forest_nodes"], rows)):
         assert row.delay_risk_score == pytest.approx(score, abs=1e-12)
         assert row.contributions == pytest.approx(contributions, abs=1e-12)
         assert forest.base_score + sum(row.contributions) == pytest.approx(score, abs=1e-12)
@@ -205,8 +205,18 @@ def test_a_forest_of_any_size_walks_its_damaged_trees(
 @pytest.mark.parametrize("depth", [0, 8, 11])
 def test_trees_of_any_depth_are_walked_to_their_leaves(spark, scorable, depth):
     nodes = OddTables(seed=depth).forest(trees=9, max_depth=depth)
-    for row in load_forest(frame(spark, "forest_nodes", nodes)).score(scorable).collect():
-        assert row.delay_risk_score == pytest.approx(walk_forest(nodes, row.asDict())[0], abs=1e-12)
+    rows = load_forest(frame(spark, "forest_nodes", nodes)).score(scorable).collect()
+    expected = [score for score, _ in walk_forest(nodes, rows)]
+    assert [row.delay_risk_score for row in rows] == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_batch_that_needs_too_much_memory_is_scored_in_parts(
+    spark, monkeypatch, odd_tables, scorable
+):
+    forest = load_forest(frame(spark, "forest_nodes", odd_tables["forest_nodes"]))
+    at_once = forest.score(scorable).toArrow()
+    monkeypatch.setattr(tree_walk, "MAX_BITS", 200)
+    assert_same_rows(forest.score(scorable), at_once)
 
 
 def test_equal_features_get_the_very_same_score_in_batches_of_any_size(spark, set_conf, small_dir):
