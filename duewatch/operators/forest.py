@@ -62,7 +62,7 @@ def load_forest(nodes: DataFrame) -> Forest:
     ((size, levels, base),) = nodes.agg(F.count("*"), F.max("depth"), F.avg(root_share)).collect()
     if base is None or size * BYTES_PER_NODE > broadcast_limit(spark):
         return JoinedForest(nodes, levels or 0, base)
-    return BroadcastForest(spark.sparkContext.broadcast(_as_arrays(nodes.toArrow(), levels)), base)
+    return BroadcastForest(spark.sparkContext.broadcast(_as_arrays(nodes.toArrow())), base)
 
 
 def feature_array() -> Column:
@@ -156,7 +156,7 @@ class JoinedForest:
         return walks
 
 
-def _as_arrays(nodes: pa.Table, levels: int) -> SimpleNamespace:
+def _as_arrays(nodes: pa.Table) -> SimpleNamespace:
     """The node table in the form that ``tree_walk`` takes, ordered so that sums always agree."""
     nodes = nodes.sort_by("node_id")
     ids, splits = nodes["node_id"].combine_chunks(), nodes["feature"].is_valid().to_numpy()
@@ -172,7 +172,7 @@ def _as_arrays(nodes: pa.Table, levels: int) -> SimpleNamespace:
     test[on_top] = [tests.setdefault(comparison, len(tests)) for comparison in comparisons]
     return SimpleNamespace(
         roots=np.flatnonzero(depth == 0),
-        levels=levels,
+        levels=len(np.unique(depth)) - 1,
         feature=feature,
         threshold=threshold,
         tests=list(tests),

@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = open_session(
         "local[*]",
         {
+            "spark.driver.host": "127.0.0.1",
+            "spark.driver.bindAddress": "127.0.0.1",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",

@@ -182,15 +182,15 @@ class OddTables:
         delivered = [due + timedelta(days) for days in (-1, 0, 0, 1, 2, 30)]
         return shipment(
             shipment_id,
-            order_date=mostly([ordered], [None]),
-            expected_delivery_date=mostly([due], [None]),
+            order_date=mostly([ordered], [None, None, date.min, date(1582, 10, 10)]),
+            expected_delivery_date=mostly([due], [None, None, date.max]),
             actual_delivery_date=mostly([*delivered, None, None], [date(1970, 1, 1), ordered]),
             origin_city=mostly(["Alder", "Alder", *self.CITIES], self.ODD_CITIES),
             destination_city=mostly(self.CITIES, self.ODD_CITIES),
             origin_state=mostly(["North", "South"], [None, "", "north"]),
             destination_state=mostly(["North", "South", "East"], [None, ""]),
             distance_km=mostly([100, 500, 900, 2200], [None, 0, -1, 9999]),
-            carrier=mostly(self.CARRIERS, [None, "", "swift", " Swift"]),
+            carrier=mostly(self.CARRIERS, [None, "", "swift", " Swift", "O'Hara {x}", "a\0b"]),
             shipping_mode=mostly(["Road", "Air"], [None, "", "road"]),
             shipment_weight_kg=mostly([1.0, 10.0, 25.5, 50.0], [None, NAN, -0.0, 0.0, 500.0, INF]),
             delivery_status=mostly(["Delivered", "Delivered", "Booked"], [None, "Cancelled", ""]),

@@ -70,8 +70,9 @@ def test_both_scans_give_running_sums_and_neighbours(spark, entries):
         so_far = sum(before) + value
         expected[at] = (so_far, so_far + sum(after), [None, *before][-1], [*after, None][0])
 
+    table = literal_rows(spark, "at int, k string, v int", rows)
     for walk in (scan, sliced_scan):
-        found = walk(literal_rows(spark, "at int, k string, v int", rows), ["k"], ["at"], "v", "v")
+        found = walk(table, ["k"], ["at"], sums=["v"], neighbours=["v"])
         assert by_key(found, "at", "v_so_far", "v_total", "v_previous", "v_next") == expected
 
 
@@ -101,9 +102,8 @@ def test_long_texts_count_towards_a_lookups_size(spark, set_conf, lopsided):
 def test_a_large_lookup_is_joined_with_hot_keys_dealt_out(spark, lopsided, how):
     entries = [("hot", -1), (None, -2), *((str(n), n) for n in range(150))]
     values = literal_rows(spark, "k string, v int", entries)
-    joined, plain = Lookup.derived(values, ["k"]).attach_to(lopsided, how), lopsided.join(
-        values, "k", how
-    )
+    joined = Lookup.derived(values, ["k"]).attach_to(lopsided, how)
+    plain = lopsided.join(values, "k", how)
     assert_same_rows(joined, plain)
     assert largest_share(joined) < 0.25 < 1 / 3 < largest_share(plain)
 
