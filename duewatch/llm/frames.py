@@ -20,6 +20,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """The value as a generator, which no later filter can inline and so compute again."""
+    return F.explode(F.array(value))
+
+
 def text_bytes() -> Column:
     """The ``text`` column as UTF-8 bytes, with null as empty."""
     return F.coalesce("text", F.lit("")).cast("binary").alias("text")
@@ -68,7 +73,8 @@ def revise(docs: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> DataF
     It sees only ``doc_id`` and ``text``, so what it adds replaces none of the caller's columns.
     """
     whole_row = spare_name()
-    revised = revision(docs.select("doc_id", "text", F.struct("*").alias(whole_row)))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    revised = revision(docs.select("doc_id", "text", without_text.alias(whole_row)))
     with_new_text = F.col(whole_row).withField("text", F.col("text"))
     return revised.select(with_new_text.alias(whole_row)).select(f"{whole_row}.*")
 

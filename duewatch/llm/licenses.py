@@ -93,10 +93,14 @@ def _template_vectors(spark: SparkSession, templates: Sequence[Template]) -> Dat
     )
 
 
+def _is_telling() -> Column:
+    """Stop words alone make no match, or the German "mit" would be taken for a licence."""
+    return ~F.col("term").isin(sorted(STOP_WORDS))
+
+
 def _cues(vectors: DataFrame, min_cosine: float) -> list[str]:
     """Terms of which a match must have one: the rest of any template is too light to match it."""
-    telling = ~F.col("term").isin(sorted(STOP_WORDS))
-    dullest_first = Window.partitionBy("template").orderBy(telling, "template_weight", "term")
+    dullest_first = Window.partitionBy("template").orderBy(_is_telling(), "template_weight", "term")
     reachable = F.sqrt(F.sum(F.col("template_weight") ** 2).over(dullest_first))
     cues = vectors.withColumn("needed", F.round(reachable, 6) >= min_cosine).where("needed")
     return sorted({row.term for row in cues.select("term").collect()})
@@ -128,8 +132,8 @@ def _best_matches(texts: DataFrame, templates: Sequence[Template], min_cosine: f
         .withColumn("weight", _unit_weight(len(templates), "content", "passage"))
         .join(F.broadcast(vectors.drop("n_templates")), "term")
         .groupBy("content", "passage", "template", "license")
-        .agg(cosine.alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
+        .agg(cosine.alias("cosine"), F.bool_or(_is_telling()).alias("telling"))
+        .where((F.col("cosine") >= min_cosine) & F.col("telling"))
         .groupBy("content")
         .agg(F.min(precedence).alias("best"))
         .select("content", "best.license", "best.cosine")

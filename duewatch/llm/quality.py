@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.frames import let, spare_name
+from duewatch.llm.frames import let, once, spare_name
 from duewatch.llm.stop_words import STOP_WORDS
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,12 +82,11 @@ def judge_quality(
         failed = F.array_compact(F.array(*broken).cast("array<string>"))
         return counts.withField("failed_rules", failed)
 
-    # A generator computes the struct once, however many of its fields a later filter reads.
     judged = spare_name()
-    once = F.explode(F.array(let(_counts(F.coalesce("text", F.lit("")), stop_words), verdict)))
+    judgement = once(let(_counts(F.coalesce("text", F.lit("")), stop_words), verdict))
     columns = {name: F.col(judged)[name] for name in (*COUNTS, "failed_rules")}
     columns["kept"] = F.size(columns["failed_rules"]) == 0
-    return docs.withColumn(judged, once).withColumns(columns).drop(judged)
+    return docs.withColumn(judged, judgement).withColumns(columns).drop(judged)
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:

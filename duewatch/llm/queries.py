@@ -43,7 +43,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its class of near duplicates by four-word shingles, and say if it stays."""
+    """Give each document its class of near duplicates by four-word shingles; one of each stays."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_classes(docs, Similarity(shingle_words=4))
 

@@ -90,8 +90,8 @@ class Windows:
 
     @property
     def row_bytes(self) -> int:
-        """Room for the longest bundle, and for reading a whole digit at its last byte."""
-        return self.depth + self.slack + 7
+        """Room for the longest bundle, a spare byte, and reading a whole digit at that byte."""
+        return self.depth + self.slack + 8
 
     def bundle(self, doc_ids: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> Bundles:
         """All windows of the texts, each of which begins at a start of its document."""

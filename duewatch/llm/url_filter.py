@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm.bloom import BLOCK_SHIFT, LANE_INDEX_BITS, LANES, MAX_BLOCKS, BloomFilter
-from duewatch.llm.frames import annotate, let, spare_name, stage
+from duewatch.llm.frames import annotate, let, once, spare_name, stage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -67,7 +67,9 @@ def judge_urls(
     bloom = BloomFilter.of(entries, F.xxhash64("key"), max_filter_blocks)
     url, passed = F.col("url"), spare_name()
     keys = _keys(url, entries)
-    probed = pages.withColumn(passed, _prober(bloom)(F.transform(keys, lambda k: F.xxhash64(k))))
+    # Spark cannot call a Python function on an expression that holds nested lambdas.
+    hashed = pages.withColumn(passed, once(F.transform(keys, lambda key: F.xxhash64(key))))
+    probed = hashed.withColumn(passed, once(_prober(bloom)(F.col(passed))))
     possible_hit = F.array_contains(passed, True)
     suspects = probed.where(possible_hit)
 
