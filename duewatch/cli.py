@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.jobs import JOBS, Job
+from duewatch.plans.dashboards.current import FOREST, LOGGED_SCORES
 from duewatch.plans.operations.actions import Tariff
 from duewatch.session import open_session
 from duewatch.sources.tables import ALL_TABLES
@@ -35,6 +36,7 @@ JOB_OPTIONS = {
     "baseline_year": {"type": int, "help": "year to compare with"},
     "seed": {"type": int, "help": "seed of the random split"},
     "split_seed": {"type": int, "help": "hold out a random draw and not the standing fifth"},
+    "decided_by": {"choices": (LOGGED_SCORES, FOREST), "help": "whose decisions to show"},
     "questions": {"nargs": "+", "help": "questions, each in quotes"},
     "tariff": {"type": tariff, "help": 'costs to change, such as {"late_fixed": 60}'},
 }

@@ -14,17 +14,16 @@ from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.models.examples import condense, with_vector
+from duewatch.models.examples import picked_examples, with_vector
 from duewatch.models.saved import load_saved_forest
 from duewatch.operators.auc import exact_auc
-from duewatch.operators.forest import Scorer
+from duewatch.operators.forest import Forest
 from duewatch.settings import FEATURES, FOREST, LABEL, SCORE, ForestSettings
 from duewatch.sources import storage
 from duewatch.sources.literals import literal_rows
 from duewatch.sources.scratch import shared_folder
 
 BASELINE_PARAMS = {"family": "binomial", "regParam": 0.0, "maxIter": 200, "tol": 1e-7}
-CONDENSE_ABOVE_ROWS = "spark.duewatch.condenseAboveRows"
 
 
 class OneClassError(ValueError):
@@ -58,7 +57,7 @@ class Classifier:
 
     model: LogisticRegressionModel | RandomForestClassificationModel
     log_loss: float | None = None
-    in_bulk: Scorer | None = None
+    in_bulk: Forest | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add delay_risk_score, the chance of being late."""
@@ -75,6 +74,11 @@ class Classifier:
         """Save the model, in place of any older one at the path."""
         self.model.write().overwrite().save(path)
 
+    def saved_and_loaded(self, spark: SparkSession, path: str) -> "Classifier":
+        """Save a forest, and return it as one that scores through the saved copy's node table."""
+        self.save(path)
+        return Classifier(self.model, in_bulk=load_saved_forest(spark, path))
+
 
 def fit_baseline(examples: DataFrame) -> Classifier:
     """Fit the logistic regression by maximum likelihood, with an intercept and no penalty."""
@@ -87,30 +91,29 @@ def fit_baseline(examples: DataFrame) -> Classifier:
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = FOREST) -> Classifier:
-    """Fit the random forest.
-
-    Spark keeps about a kilobyte per row while it grows the trees, so very many examples are first
-    condensed into weighted cells. Trees then differ by their features alone: at that size, one
-    bootstrap sample is as good as identical to the next. Such a forest has many rows to score too,
-    so it is also loaded as a node table.
-    """
-    spark, counts = examples.sparkSession, _require_both_classes(examples)
-    very_many = counts.rows > int(spark.conf.get(CONDENSE_ABOVE_ROWS, "200000000"))
+    """Fit the random forest, the same way at every size, to at most about ``max_examples`` rows."""
+    counts = _require_both_classes(examples)
     # Caching each row's place in each tree gives the same trees in a third less time.
-    estimator = RandomForestClassifier(labelCol=LABEL, cacheNodeIds=True, **forest_params(settings))
-    if very_many:
-        estimator.setWeightCol("weight").setBootstrap(False)
-    model = estimator.fit(with_vector(condense(examples) if very_many else examples))
-    _drop_summary(spark, model)
-    if not very_many:
-        return Classifier(model)
+    estimator = RandomForestClassifier(labelCol=LABEL, cacheNodeIds=True, **_ml_params(settings))
+    picked = picked_examples(examples, settings.max_examples, counts.rows)
+    model = estimator.fit(with_vector(picked))
+    _drop_summary(examples.sparkSession, model)
+    return Classifier(model)
+
+
+def fit_forest_to_score(examples: DataFrame, settings: ForestSettings = FOREST) -> Classifier:
+    """Fit a forest that is not kept, in the form that scores many rows fast."""
+    spark = examples.sparkSession
     path = f"{storage.new_temporary_folder(spark, shared_folder(spark))}/forest"
-    model.save(path)
-    return Classifier(model, in_bulk=load_saved_forest(spark, path))
+    return fit_forest(examples, settings).saved_and_loaded(spark, path)
 
 
 def forest_params(settings: ForestSettings) -> dict[str, object]:
-    """The settings under the names that Spark ML and the run log use."""
+    """The settings as the run log records them."""
+    return _ml_params(settings) | {"maxExamples": settings.max_examples}
+
+
+def _ml_params(settings: ForestSettings) -> dict[str, object]:
     return {
         "numTrees": settings.trees,
         "maxDepth": settings.max_depth,

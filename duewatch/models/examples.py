@@ -1,11 +1,11 @@
 """The rows that models learn from, and their feature vectors."""
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.values import all_of, is_finite
-from duewatch.settings import CONTINUOUS_FEATURES, FEATURES, LABEL
+from duewatch.settings import FEATURES, LABEL
 from duewatch.sources.scratch import materialize
 
 
@@ -20,44 +20,19 @@ def stable_examples(gold: DataFrame) -> DataFrame:
     Fitting reads its rows many times, and a forest draws its samples by position. Were the rows
     recomputed from a shuffle after an executor is lost, they could come back in another order.
     """
-    return _stored_in_order(usable_rows(gold), "shipment_id")
+    stored = materialize(usable_rows(gold).sortWithinPartitions("shipment_id"))
+    cores = gold.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() >= cores:
+        return stored
+    return materialize(stored.repartition(cores, "shipment_id").sortWithinPartitions("shipment_id"))
 
 
-def condense(examples: DataFrame, levels: int = 31) -> DataFrame:
-    """The examples counted per label and cell of a grid over the features, with that weight.
-
-    A forest tells only 32 ranges of a feature apart, so nothing that it could use is lost, every
-    example counts, and the result stops growing with the data. Each value moves to the nearest of
-    a few quantiles. Trees split halfway between those, so they can score unmoved values.
-    """
-    shares = [(level + 0.5) / levels for level in range(levels)]
-    quantiles = examples.approxQuantile(list(CONTINUOUS_FEATURES), shares, 0.001)
-    moved = {
-        name: _nearest(F.col(name), sorted(set(points)))
-        for name, points in zip(CONTINUOUS_FEATURES, quantiles)
-    }
-    cells = examples.withColumns(moved).groupBy(*FEATURES, LABEL).agg(F.count("*").alias("weight"))
-    return _stored_in_order(cells, *FEATURES, LABEL)
+def picked_examples(examples: DataFrame, wanted: int, available: int) -> DataFrame:
+    """All examples if no more are available than wanted, else about so many, by their ids alone."""
+    return examples.where(F.pmod(F.xxhash64("shipment_id"), F.lit(available)) < wanted)
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
     """Add the ML vector column features; rows with a null or NaN feature are left out."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
     return assembler.transform(rows)
-
-
-def _nearest(value: Column, points: list[float]) -> Column:
-    """The closest of the ascending points, by binary search."""
-    if len(points) == 1:
-        return F.lit(points[0])
-    lower, upper = points[: len(points) // 2], points[len(points) // 2 :]
-    is_lower = value <= (lower[-1] + upper[0]) / 2
-    return F.when(is_lower, _nearest(value, lower)).otherwise(_nearest(value, upper))
-
-
-def _stored_in_order(rows: DataFrame, *order: str) -> DataFrame:
-    stored = materialize(rows.sortWithinPartitions(*order))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() >= cores:
-        return stored
-    return materialize(stored.repartition(cores, *order).sortWithinPartitions(*order))

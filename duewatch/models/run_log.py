@@ -39,13 +39,21 @@ def log_runs(warehouse: Warehouse, run_id: str, runs: Sequence[ModelRun]) -> Dat
 
 
 def compare_runs(run_log: DataFrame, baseline: str) -> DataFrame:
-    """The latest run of each model with its gain over the baseline's, the best one first."""
+    """The latest run of each model with its gain over the baseline's, the best one first.
+
+    A run that was judged on other rows than the baseline has no gain, and comes after the rest.
+    """
     latest = latest_per_key(run_log, ["run_name"], ["logged_at", "run_id"])
-    baseline_area = latest.where(F.col("run_name") == baseline).select("roc_auc").scalar()
+    split = F.col("params")["split"].alias("split")
+    judged_on = F.struct(split, "train_rows", "test_rows")
+    of_baseline = latest.where(F.col("run_name") == baseline)
+    alike = judged_on == of_baseline.select(judged_on).scalar()
+    gain = F.when(alike, F.col("roc_auc") - of_baseline.select("roc_auc").scalar())
     return latest.select(
         "run_name",
+        split,
         "train_rows",
         "roc_auc",
-        (F.col("roc_auc") - baseline_area).alias("gain_over_baseline"),
+        gain.alias("gain_over_baseline"),
         F.to_json("params").alias("params"),
-    ).orderBy(F.desc_nulls_last("roc_auc"), "run_name")
+    ).orderBy(F.isnull("gain_over_baseline"), F.desc_nulls_last("roc_auc"), "run_name")

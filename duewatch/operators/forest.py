@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators import tree_walk
-from duewatch.operators.skew import Lookup, broadcast_limit
+from duewatch.operators.skew import Lookup
 from duewatch.settings import FEATURES, SCORE
 from duewatch.sources.scratch import materialize
 
+FOREST_BYTES = "spark.duewatch.forestBytes"
 BYTES_PER_NODE = 56
 
 # The walk travels with each task, so executors need not have this package installed.
@@ -36,9 +37,13 @@ class Scorer(Protocol):
 
 
 class Forest(Scorer, Protocol):
-    """A scorer that can also say what its scores are made of."""
+    """A scorer that can also say what its scores are made of.
+
+    Its fingerprint is a hash of its nodes, and names it in the run log and on what it has written.
+    """
 
     base_score: float | None
+    fingerprint: str
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add contributions: per feature, how far it moves the score from the base score."""
@@ -59,10 +64,13 @@ def load_forest(nodes: DataFrame) -> Forest:
     )
     spark = nodes.sparkSession
     root_share = F.when(F.col("depth") == 0, F.col("late_share"))
-    ((size, levels, base),) = nodes.agg(F.count("*"), F.max("depth"), F.avg(root_share)).collect()
-    if base is None or size * BYTES_PER_NODE > broadcast_limit(spark):
-        return JoinedForest(nodes, levels or 0, base)
-    return BroadcastForest(spark.sparkContext.broadcast(_as_arrays(nodes.toArrow())), base)
+    fingerprint = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*nodes.columns))))
+    size, levels, base, name = nodes.agg(
+        F.count("*"), F.max("depth"), F.avg(root_share), fingerprint
+    ).first()
+    if base is None or size * BYTES_PER_NODE > int(spark.conf.get(FOREST_BYTES, str(2**28))):
+        return JoinedForest(nodes, levels or 0, base, name)
+    return BroadcastForest(spark.sparkContext.broadcast(_as_arrays(nodes.toArrow())), base, name)
 
 
 def feature_array() -> Column:
@@ -80,6 +88,7 @@ class BroadcastForest:
 
     arrays: Broadcast
     base_score: float
+    fingerprint: str
 
     def score(self, rows: DataFrame) -> DataFrame:
         arrays, width = self.arrays, len(FEATURES)
@@ -111,6 +120,7 @@ class JoinedForest:
     nodes: DataFrame
     levels: int
     base_score: float | None
+    fingerprint: str
 
     def score(self, rows: DataFrame) -> DataFrame:
         return self._with_means(rows, {SCORE: F.col("share")})

@@ -9,11 +9,15 @@ from duewatch.functions.risk import decision_columns
 from duewatch.functions.shipment import late_label
 from duewatch.functions.values import nan_as_null
 from duewatch.operators.latest import latest_per_key
+from duewatch.plans.in_service import InService
+from duewatch.plans.layers.decisions import decisions_table
 from duewatch.settings import LABEL, SCORE
 from duewatch.sources import tables
 from duewatch.sources.inputs import SCORE_ORDER, Inputs
 from duewatch.sources.warehouse import Warehouse
 
+LOGGED_SCORES, FOREST = "logged_scores", "forest"
+
 
 def latest_scores(score_log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each shipment's latest score, or its latest ``per`` further columns. NaN becomes null."""
@@ -39,13 +43,17 @@ def decisions_with_outcomes(inputs: Inputs) -> DataFrame:
     return current_decisions(inputs.read("score_log")).join(outcomes, "shipment_id", "left")
 
 
-def logged_decisions(
-    inputs: Inputs, warehouse: Warehouse | None, needs_outcomes: bool = True
-) -> DataFrame:
-    """What a panel reads: the warehouse's written table, which spares each panel its shuffles.
+def shown_decisions(inputs: InService, decided_by: str, needs_outcomes: bool = True) -> DataFrame:
+    """What a panel reads: the decisions by ``LOGGED_SCORES``, or those that the ``FOREST`` wrote.
 
-    Without a warehouse the rows are computed from the inputs and nothing is written.
+    A warehouse's written table spares each panel its shuffles. Without a warehouse, decisions from
+    logged scores are computed from the inputs and nothing is written.
     """
+    if decided_by not in (LOGGED_SCORES, FOREST):
+        raise ValueError(f"decisions are made by {LOGGED_SCORES} or {FOREST}, not by {decided_by}")
+    warehouse = inputs.warehouse
+    if decided_by == FOREST:
+        return decisions_table(warehouse or Warehouse.scratch(inputs.spark), inputs)
     if warehouse:
         return warehouse.read_or_load(
             tables.LOGGED_DECISIONS, lambda: decisions_with_outcomes(inputs)
@@ -59,5 +67,6 @@ def decisions_from_logged_scores(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Write the table behind dashboards and questions from each shipment's latest score."""
-    decisions = decisions_with_outcomes(Inputs(spark, data_dir))
+    inputs = InService(spark, data_dir, warehouse)
+    decisions = decisions_with_outcomes(inputs)
     return (warehouse or Warehouse.scratch(spark)).overwrite(tables.LOGGED_DECISIONS, decisions)

@@ -3,18 +3,24 @@
 The functions on DataFrames take any decisions table, whether from logged scores or from a forest.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.risk import severity
 from duewatch.functions.values import is_share
 from duewatch.operators.totals import with_total
-from duewatch.plans.dashboards.current import logged_decisions
-from duewatch.plans.layers.decisions import decisions_table
+from duewatch.plans.dashboards.current import LOGGED_SCORES, shown_decisions
+from duewatch.plans.in_service import InService
+from duewatch.plans.layers.decisions import decisions_table, review_list
 from duewatch.settings import LABEL, SCORE
-from duewatch.sources.inputs import Inputs
+from duewatch.sources import tables
+from duewatch.sources.scratch import materialize
 from duewatch.sources.warehouse import Warehouse
 
+RISKIEST_SHOWN = 15
+
 
 def total_shipments(decisions: DataFrame) -> DataFrame:
     """The number of decisions."""
@@ -31,7 +37,7 @@ def delay_rate_by_risk(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy("risk_category").agg(F.avg(LABEL).alias("actual_delay_rate"))
 
 
-def riskiest_shipments(decisions: DataFrame, length: int = 15) -> DataFrame:
+def riskiest_shipments(decisions: DataFrame, length: int = RISKIEST_SHOWN) -> DataFrame:
     """The High shipments with the highest scores; those without a score come last."""
     return (
         decisions.where(F.col("risk_category") == "High")
@@ -71,57 +77,106 @@ def summarize_risk(decisions: DataFrame) -> DataFrame:
     )
 
 
+def all_panels(decisions: DataFrame) -> DataFrame:
+    """The rows of the four panels, numbered within each; a column of another panel is null."""
+    per_category = materialize(
+        decisions.groupBy("risk_category").agg(
+            F.count("*").alias("shipments"), F.avg(LABEL).alias("actual_delay_rate")
+        )
+    )
+    riskiest = review_list(decisions, RISKIEST_SHOWN)
+    panels = {
+        "risk_distribution": per_category.drop("actual_delay_rate"),
+        "delay_rate_by_risk": per_category.drop("shipments"),
+        "total_shipments": per_category.agg(F.zeroifnull(F.sum("shipments")).alias("shipments")),
+        "risky_shipments": riskiest.select("shipment_id", SCORE, "recommended_action"),
+    }
+    named = (rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    order = (severity().desc(), F.round(SCORE, 9).desc(), "shipment_id")
+    position = F.row_number().over(Window.partitionBy("panel").orderBy(*order))
+    return rows.select("panel", position.alias("position"), *rows.drop("panel").columns)
+
+
 def dashboard_total_shipments(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decided_by: str = LOGGED_SCORES,
 ) -> DataFrame:
     """Count the shipments that have a decision."""
-    decisions = logged_decisions(Inputs(spark, data_dir), warehouse, needs_outcomes=False)
+    inputs = InService(spark, data_dir, warehouse)
+    decisions = shown_decisions(inputs, decided_by, needs_outcomes=False)
     return total_shipments(decisions)
 
 
 def dashboard_risk_distribution(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decided_by: str = LOGGED_SCORES,
 ) -> DataFrame:
     """Count the shipments in each risk category."""
-    decisions = logged_decisions(Inputs(spark, data_dir), warehouse, needs_outcomes=False)
+    inputs = InService(spark, data_dir, warehouse)
+    decisions = shown_decisions(inputs, decided_by, needs_outcomes=False)
     return risk_distribution(decisions)
 
 
 def dashboard_delay_rate_by_risk(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decided_by: str = LOGGED_SCORES,
 ) -> DataFrame:
     """Show how often the shipments of each risk category really arrived late."""
-    return delay_rate_by_risk(logged_decisions(Inputs(spark, data_dir), warehouse))
+    inputs = InService(spark, data_dir, warehouse)
+    return delay_rate_by_risk(shown_decisions(inputs, decided_by))
 
 
 def dashboard_risky_shipments(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decided_by: str = LOGGED_SCORES,
 ) -> DataFrame:
     """List the 15 riskiest shipments and what to do about them."""
-    decisions = logged_decisions(Inputs(spark, data_dir), warehouse, needs_outcomes=False)
+    inputs = InService(spark, data_dir, warehouse)
+    decisions = shown_decisions(inputs, decided_by, needs_outcomes=False)
     return riskiest_shipments(decisions)
 
 
 def highest_delay_rate_category(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decided_by: str = LOGGED_SCORES,
 ) -> DataFrame:
     """Name the risk category with the highest actual delay rate."""
-    return most_delayed_category(logged_decisions(Inputs(spark, data_dir), warehouse))
+    inputs = InService(spark, data_dir, warehouse)
+    return most_delayed_category(shown_decisions(inputs, decided_by))
 
 
 def shipments_needing_action(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decided_by: str = LOGGED_SCORES,
 ) -> DataFrame:
     """List every Medium- and High-risk shipment with its recommended action."""
-    decisions = logged_decisions(Inputs(spark, data_dir), warehouse, needs_outcomes=False)
+    inputs = InService(spark, data_dir, warehouse)
+    decisions = shown_decisions(inputs, decided_by, needs_outcomes=False)
     return needing_action(decisions)
 
 
 def risk_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    decided_by: str = LOGGED_SCORES,
 ) -> DataFrame:
     """Sum up the current risk situation per category, for executives."""
-    return summarize_risk(logged_decisions(Inputs(spark, data_dir), warehouse))
+    inputs = InService(spark, data_dir, warehouse)
+    return summarize_risk(shown_decisions(inputs, decided_by))
 
 
 def forest_risk_summary(
@@ -129,4 +184,15 @@ def forest_risk_summary(
 ) -> DataFrame:
     """Sum up the risk situation by the forest's written decisions, not by logged scores."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return summarize_risk(decisions_table(warehouse, Inputs(spark, data_dir)))
+    inputs = InService(spark, data_dir, warehouse)
+    return summarize_risk(decisions_table(warehouse, inputs))
+
+
+def decision_dashboard_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish all four panels from one state of the decisions that the forest wrote."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = InService(spark, data_dir, warehouse)
+    decisions = decisions_table(warehouse, inputs)
+    return warehouse.overwrite(tables.DASHBOARD, all_panels(decisions))

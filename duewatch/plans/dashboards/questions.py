@@ -1,166 +1,164 @@
-"""Answers in prose to plain-language questions about the decisions.
+"""Answers to plain-language questions about the decisions.
 
-There is no language model here, and no question becomes a query. The decisions are reduced to a
-small table of true sentences, and a question's keywords pick among them. So an answer can miss the
-point but cannot be wrong, and its topic shows how the question was read.
+There is no language model here. Each question becomes one row of conditions, and all of these are
+joined to the decisions at once. Every answer repeats the conditions that it applied.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.risk import recommended_action, severity
-from duewatch.operators.skew import Lookup
-from duewatch.plans.dashboards.current import logged_decisions
-from duewatch.plans.dashboards.panels import riskiest_shipments, summarize_risk
-from duewatch.settings import SCORE
-from duewatch.sources.inputs import Inputs
+from duewatch.functions.values import is_share
+from duewatch.plans.dashboards.current import LOGGED_SCORES, shown_decisions
+from duewatch.plans.dashboards.readings import LATE, ON_TIME, UNKNOWN, Reading, read_question
+from duewatch.plans.in_service import InService
+from duewatch.settings import LABEL, SCORE
 from duewatch.sources.literals import literal_rows
-from duewatch.sources.scratch import materialize
 from duewatch.sources.warehouse import Warehouse
 
-STANDING_QUESTIONS = (
-    "How many shipments are in each risk category?",
-    "Which category is late most often?",
-    "What should we do about medium and high risk shipments?",
-    "Which shipments are the riskiest?",
-    "Give me an overview of the risk situation.",
-)
+# The questions are read in one place and broadcast, so more than these are refused as a whole.
+MAX_QUESTIONS = 10_000
 
-# The words that point to each topic. A question takes the first topic that it mentions.
-TOPIC_WORDS = {
-    "summary": ["summary", "summarize", "summarise", "overview", "situation"],
-    "riskiest": ["riskiest", "top"],
-    "action": ["action", "actions", "recommend", "recommended", "should", "reroute"],
-    "score": ["score", "scores", "predicted"],
-    "pending": ["pending", "unknown", "undelivered", "unlabelled"],
-    "delay_rate": ["late", "lateness", "delay", "delays", "delayed"],
-    "count": ["many", "count", "number", "share", "percent", "total", "largest", "smallest"],
-}
-WORDS_FOR_MOST = ["most", "highest", "worst", "largest"]
-WORDS_FOR_LEAST = ["least", "lowest", "best", "fewest", "smallest"]
-
-NO_ANSWER = (
-    "The decisions hold no answer to that. Ask about a shipment by its id, or about counts, "
-    "scores, delays, actions or the riskiest shipments, or for a summary."
+_ASKED = (
+    "question_no bigint, question string, figure string, scope string, categories array<string>, "
+    "outcomes array<string>, shipment_ids array<string>, least_score double, most_score double, "
+    "grouped boolean, extreme int, top int"
 )
 
 
-def answer_questions(questions: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Add topic and answer to rows of a unique question_no and a question.
+def answer_questions(questions: Mapping[int, str | None], decisions: DataFrame) -> DataFrame:
+    """One row per figure or listed shipment of each numbered question, or one that says why not.
 
-    The decisions are scanned three times, so they should be a written or stored table.
+    ``value`` is the figure or the shipment's score, and ``answer`` the same in prose. ``figure`` is
+    null for a refusal. ``position`` orders categories and top lists; other lists have no order.
+    The decisions are scanned several times, so they should be a written table.
     """
-    named = materialize(_about_named_shipments(questions, decisions))
-    general = questions.join(named, "question_no", "left_anti")
-    sentences = _matching_facts(general, _facts(decisions)).unionByName(named)
-    in_order = F.sort_array(F.collect_list(F.struct("weight", "sentence")), asc=False)
-    answers = sentences.groupBy("question_no", "topic").agg(
-        F.array_join(in_order["sentence"], " ").alias("answer")
-    )
-    return questions.join(answers, "question_no", "left").fillna({"answer": NO_ANSWER})
-
-
-def _facts(decisions: DataFrame) -> DataFrame:
-    """Per topic and category: a sentence, the value that it states, and a weight to order by."""
-    category, shipments = F.col("risk_category"), F.col("shipments")
-    score, rate = F.col("avg_risk_score"), F.col("actual_delay_rate")
-    pending, action = F.col("unlabelled_shipments"), recommended_action(category)
-
-    def phrase(value: Column, template: str, *more: Column, unknown: str = "") -> Column:
-        return F.when(value.isNull(), unknown).otherwise(F.format_string(template, value, *more))
-
-    def counted(number: Column) -> Column:
-        return F.when(number == 1, "1 shipment").otherwise(phrase(number, "%,d shipments"))
-
-    size = phrase(counted(shipments), "%s (%.1f%% of all)", 100 * F.col("share"))
-    mean = phrase(score, "mean score %.3f", unknown="no valid score")
-    late = phrase(100 * rate, "%.1f%% of those delivered were late", unknown="no outcome yet")
-    advice = phrase(action, 'recommended action "%s"')
-    stated = {
-        "summary": (shipments, [size, mean, late, advice]),
-        "action": (shipments, [size, advice]),
-        "score": (score, [mean]),
-        "pending": (pending, [phrase(counted(pending), "%s without a known outcome")]),
-        "delay_rate": (rate, [late]),
-        "count": (shipments, [size]),
-    }
-    entries = (
-        F.struct(
-            F.lit(topic).alias("topic"),
-            value.cast("double").alias("value"),
-            F.format_string("%s risk: %s.", category, F.concat_ws(", ", *parts)).alias("sentence"),
-        )
-        for topic, (value, parts) in stated.items()
-    )
-    per_category = summarize_risk(decisions).select(
-        category, severity().cast("double").alias("weight"), F.inline(F.array(*entries))
+    readings = {number: read_question(question) for number, question in questions.items()}
+    rows = [(number, questions[number], *reading) for number, reading in readings.items()]
+    asked = literal_rows(decisions.sparkSession, _ASKED, rows)
+    parts = [_figures(asked, decisions), *_lists(asked, readings, decisions)]
+    answers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    unanswered = F.when(F.isnull("figure"), F.col("scope")).otherwise(_sentence(F.lit("none")))
+    return asked.join(answers, "question_no", "left").select(
+        "question_no",
+        "question",
+        "figure",
+        "position",
+        "risk_category",
+        "shipment_id",
+        "value",
+        F.coalesce("answer", unanswered).alias("answer"),
     )
-    riskiest = riskiest_shipments(decisions.where(F.isnotnull(SCORE)), length=5).select(
-        F.lit("High").alias("risk_category"),
-        F.col(SCORE).alias("weight"),
-        F.lit("riskiest").alias("topic"),
-        F.lit(0.0).alias("value"),
-        F.format_string("%s has a score of %.3f.", "shipment_id", SCORE).alias("sentence"),
+
+
+def _qualifying(asked: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each decision with every question whose conditions it meets."""
+    cells = asked.withColumn("risk_category", F.explode("categories"))
+    cells = F.broadcast(cells.withColumn("outcome", F.explode("outcomes")))
+    outcome = F.when(F.col(LABEL) == 1, LATE).when(F.col(LABEL) == 0, ON_TIME).otherwise(UNKNOWN)
+    is_named = F.array_contains("shipment_ids", F.upper("shipment_id"))
+    return (
+        decisions.withColumn("outcome", outcome)
+        .join(cells, ["risk_category", "outcome"])
+        .where(F.isnull("least_score") | (F.col(SCORE) >= F.col("least_score")))
+        .where(F.isnull("most_score") | (F.col(SCORE) <= F.col("most_score")))
+        .where((F.size("shipment_ids") == 0) | is_named)
     )
-    return per_category.unionByName(riskiest)
 
 
-def _matching_facts(questions: DataFrame, facts: DataFrame) -> DataFrame:
-    """The facts on each question's topic, narrowed to the categories or the extreme it asks for."""
-    words = F.col("words")
+def _sentence(statement: Column, *subject: Column) -> Column:
+    scope = F.concat_ws(", ", *subject, F.nullif("scope", F.lit("")))
+    about = F.when(scope == "", "All shipments").otherwise(scope)
+    return F.format_string("%s: %s.", about, statement)
 
-    def mentions(cues: Sequence[str]) -> Column:
-        return F.arrays_overlap(words, F.lit(cues))
 
-    topic = F.coalesce(*(F.when(mentions(cues), name) for name, cues in TOPIC_WORDS.items()))
-    question, value = Window.partitionBy("question_no"), F.col("value")
-    is_named = F.array_contains(words, F.lower("risk_category"))
-    is_extreme = (
-        F.when(mentions(WORDS_FOR_MOST), value == F.max(value).over(question))
-        .when(mentions(WORDS_FOR_LEAST), value == F.min(value).over(question))
-        .otherwise(True)
+def _figures(asked: DataFrame, decisions: DataFrame) -> DataFrame:
+    def worded(template: str, value: Column, unknown: str = "unknown") -> Column:
+        return F.when(value.isNull(), unknown).otherwise(F.format_string(template, value))
+
+    asked = asked.where(F.col("figure") != "list")
+    group = F.when(F.col("grouped"), F.col("risk_category")).otherwise("").alias("group")
+    measured = (
+        _qualifying(asked, decisions)
+        .groupBy("question_no", group)
+        .agg(
+            F.count("*").alias("count"),
+            F.avg(F.when(is_share(SCORE), F.col(SCORE))).alias("score"),
+            F.avg(LABEL).alias("rate"),
+        )
     )
-    read = questions.withColumn("words", F.split(F.lower("question"), r"\P{L}+"))
+    category, count = F.nullif("group", F.lit("")), F.zeroifnull("count")
+    share = F.try_divide(count, F.lit(decisions.count()))
+    score, rate = F.col("score"), F.col("rate")
+    counted = F.when(count == 1, "1 shipment").otherwise(worded("%,d shipments", count))
+    figures = {
+        "count": (count, counted),
+        "share": (share, worded("%.1f%% of all shipments", 100 * share)),
+        "score": (score, worded("mean score %.3f", score, "no valid score")),
+        "rate": (rate, worded("%.1f%% of those delivered were late", 100 * rate, "no outcome yet")),
+    }
+    advice = worded('recommended action "%s"', recommended_action(category))
+    figures["summary"] = (count, F.concat_ws(", ", *(text for _, text in figures.values()), advice))
+    value, statement = (
+        F.coalesce(*(F.when(F.col("figure") == name, pair[side]) for name, pair in figures.items()))
+        for side in (0, 1)
+    )
+    question, merit = Window.partitionBy("question_no"), F.col("extreme") * value
+    groups = F.when(F.col("grouped"), F.col("categories")).otherwise(F.lit([""]))
     return (
-        materialize(read.withColumn("topic", topic))
-        .join(facts, "topic")
-        .withColumn("is_meant", is_named | ~F.bool_or(is_named).over(question))
+        asked.withColumn("group", F.explode(groups))
+        .join(measured, ["question_no", "group"], "left")
+        .withColumn("is_meant", (F.col("extreme") == 0) | (merit == F.max(merit).over(question)))
         .where("is_meant")
-        .withColumn("is_extreme", is_extreme)
-        .where("is_extreme")
-        .select("question_no", "topic", "weight", "sentence")
+        .select(
+            "question_no",
+            F.row_number().over(question.orderBy(severity("group").desc())).alias("position"),
+            category.alias("risk_category"),
+            value.alias("value"),
+            _sentence(statement, F.concat(category, F.lit(" risk"))).alias("answer"),
+        )
     )
 
 
-def _about_named_shipments(questions: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The decision on every shipment whose id stands in a question."""
-    tokens = F.explode(F.array_distinct(F.split("question", r"[^\p{L}\p{N}_-]+")))
-    asked = questions.select("question_no", tokens.alias("shipment_id"))
+def _lists(
+    asked: DataFrame, readings: Mapping[int, Reading], decisions: DataFrame
+) -> list[DataFrame]:
+    """The whole lists, unsorted so that they can be of any length, and each top list."""
     score = F.when(F.isnotnull(SCORE), F.format_string("score %.3f", SCORE)).otherwise("no score")
     sentence = F.format_string(
         "%s is at %s risk (%s): %s.", "shipment_id", "risk_category", score, "recommended_action"
     )
-    return (
-        Lookup.derived(asked, ["shipment_id"])
-        .attach_to(decisions, "inner")
-        .select(
-            "question_no",
-            F.lit("shipment").alias("topic"),
-            F.col(SCORE).alias("weight"),
-            sentence.alias("sentence"),
-        )
+    stated = (F.col(SCORE).alias("value"), sentence.alias("answer"))
+
+    def listed(which: Column) -> DataFrame:
+        qualifying = _qualifying(asked.where(which), decisions)
+        return qualifying.select("question_no", "risk_category", "shipment_id", *stated)
+
+    order = (F.desc_nulls_last("value"), "shipment_id")
+    position = F.row_number().over(Window.partitionBy("question_no").orderBy(*order))
+    top_lists = (
+        listed(F.col("question_no") == number).orderBy(*order).limit(reading.top)
+        for number, reading in readings.items()
+        if reading.top
     )
+    whole = listed((F.col("figure") == "list") & F.isnull("top"))
+    return [whole, *(rows.withColumn("position", position) for rows in top_lists)]
 
 
 def free_text_questions(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    questions: Sequence[str] = STANDING_QUESTIONS,
+    questions: Sequence[str] = (),
+    decided_by: str = LOGGED_SCORES,
 ) -> DataFrame:
-    """Answer plain-language questions about the current decisions in prose."""
-    asked = literal_rows(spark, "question_no int, question string", list(enumerate(questions, 1)))
-    decisions = logged_decisions(Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark))
-    return answer_questions(asked, decisions)
+    """Answer or refuse plain-language questions, by default those in stakeholder_questions."""
+    inputs = InService(spark, data_dir, warehouse or Warehouse.scratch(spark))
+    stored = inputs.read("stakeholder_questions") if not questions else None
+    if (len(questions) or stored.count()) > MAX_QUESTIONS:
+        raise ValueError(f"Ask at most {MAX_QUESTIONS} questions at a time.")
+    numbered = dict(enumerate(questions, 1) if questions else map(tuple, stored.collect()))
+    return answer_questions(numbered, shown_decisions(inputs, decided_by))

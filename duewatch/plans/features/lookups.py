@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.values import is_share
-from duewatch.operators.ordered import sliced_scan
 from duewatch.operators.totals import with_total
 from duewatch.plans.deliveries import (
     avg_delay_days,
@@ -15,12 +14,22 @@ from duewatch.plans.deliveries import (
     deliveries,
     route_volumes,
 )
+from duewatch.plans.in_service import InService
+from duewatch.plans.layers.bronze import load_shipments, written_bronze
+from duewatch.plans.layers.gold import TableCheckError
+from duewatch.plans.layers.silver import Lookups, write_silver
+from duewatch.session import side_by_side
 from duewatch.settings import TRAFFIC_RANGE, WEATHER_TYPES
 from duewatch.sources import tables
-from duewatch.sources.inputs import ROUTE, Inputs
+from duewatch.sources.inputs import ROUTE, SCHEMAS
 from duewatch.sources.warehouse import Warehouse
 
 HISTORY_CUTOFF = date(2024, 7, 1)
+MAX_CITIES = 3000
+
+
+class TooManyCitiesError(ValueError):
+    """The cities are too many for a lookup of all routes between them."""
 
 
 def carrier_lookup(shipments: DataFrame, cutoff: date) -> DataFrame:
@@ -39,23 +48,18 @@ def carrier_lookup(shipments: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def possible_routes(cities: DataFrame) -> DataFrame:
+def possible_routes(cities: DataFrame, max_cities: int = MAX_CITIES) -> DataFrame:
     """Every route between two different cities; the lookup owes a row to the unused ones too.
 
-    The cities are numbered in a ring, and each is joined to those one, two and more places on. So
-    this is an equi-join that makes exactly the routes and holds no list of cities anywhere.
+    This makes all pairs of the cities, so it refuses a list that is too long for that.
     """
-    numbered = sliced_scan(cities.select("city", F.lit(1).alias("n")), [], ["city"], sums=["n"])
-    place, size = F.col("n_so_far"), F.col("n_total")
-    onward = F.explode(F.sequence(place + 1, place + size - 1))
-    origins = numbered.where(size > 1).select("city", size, onward.alias("onward"))
+    if (n_cities := cities.count()) > max_cities:
+        raise TooManyCitiesError(f"all pairs of {n_cities} cities; the limit is {max_cities}")
     return (
-        origins.select(F.col("city").alias("origin_city"), (F.col("onward") % size).alias("place"))
-        .join(
-            numbered.select(F.col("city").alias("destination_city"), (place % size).alias("place")),
-            "place",
-        )
-        .drop("place")
+        cities.agg(F.collect_list("city").alias("cities"))
+        .select(F.explode("cities").alias("origin_city"), "cities")
+        .select("origin_city", F.explode("cities").alias("destination_city"))
+        .where(F.col("origin_city") != F.col("destination_city"))
     )
 
 
@@ -99,7 +103,8 @@ def carrier_reliability_from_history(
     cutoff: date = HISTORY_CUTOFF,
 ) -> DataFrame:
     """Write a carrier lookup computed from the deliveries before a cutoff."""
-    lookup = carrier_lookup(Inputs(spark, data_dir).read("shipments_raw"), cutoff)
+    inputs = InService(spark, data_dir, warehouse)
+    lookup = carrier_lookup(inputs.read("shipments_raw"), cutoff)
     return (warehouse or Warehouse.scratch(spark)).overwrite(tables.COMPUTED_CARRIERS, lookup)
 
 
@@ -107,7 +112,7 @@ def route_traffic_from_volume(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Write a traffic lookup for all routes between known cities, from their shipment volumes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     lookup = traffic_lookup(inputs.read("shipments_raw"), inputs.read("weather_risk"))
     return (warehouse or Warehouse.scratch(spark)).overwrite(tables.COMPUTED_TRAFFIC, lookup)
 
@@ -116,5 +121,32 @@ def weather_risk_from_reports(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Write a weather lookup computed from raw station reports."""
-    lookup = weather_lookup(Inputs(spark, data_dir).read("weather_reports"))
+    inputs = InService(spark, data_dir, warehouse)
+    lookup = weather_lookup(inputs.read("weather_reports"))
     return (warehouse or Warehouse.scratch(spark)).overwrite(tables.COMPUTED_WEATHER, lookup)
+
+
+def silver_from_computed_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = HISTORY_CUTOFF,
+) -> DataFrame:
+    """Write all three lookups from reports and history, and enrich every shipment from them."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = InService(spark, data_dir, warehouse)
+    if written_bronze(warehouse) is None:
+        load_shipments(warehouse, inputs.read_verified("shipments_raw"))
+    job = (spark, data_dir, warehouse)
+    builders = {
+        tables.WEATHER.name: lambda: weather_risk_from_reports(*job),
+        tables.TRAFFIC.name: lambda: route_traffic_from_volume(*job),
+        tables.CARRIERS.name: lambda: carrier_reliability_from_history(*job, cutoff),
+    }
+    written = dict(zip(builders, side_by_side(spark, builders.values())))
+    lookups = Lookups.checked(spark, lambda name: written[name].select(*SCHEMAS[name]))
+    bronze = inputs.read("shipments_raw")
+    silver = write_silver(warehouse, bronze, lookups)
+    if (found := silver.count()) != (expected := bronze.count()):
+        raise TableCheckError(f"Silver has {found} rows, but Bronze has {expected}")
+    return silver

@@ -8,8 +8,10 @@ from duewatch.functions.values import all_known
 from duewatch.operators.as_of import attach_known_before
 from duewatch.plans.deliveries import avg_delay_days, delay_rate, delay_totals, deliveries
 from duewatch.plans.features.lookups import sound_reports
+from duewatch.plans.in_service import InService
 from duewatch.settings import LOOKUP_DEFAULTS
-from duewatch.sources.inputs import ROUTE, Inputs
+from duewatch.sources.inputs import ROUTE
+from duewatch.sources.warehouse import Warehouse
 
 
 def carrier_record_at_order(shipments: DataFrame) -> DataFrame:
@@ -72,17 +74,25 @@ def trailing_route_delays(shipments: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
-def carrier_reliability_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_reliability_point_in_time(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each shipment its carrier's delay record as it was known on the order date."""
-    return carrier_record_at_order(Inputs(spark, data_dir).read("shipments_raw"))
+    inputs = InService(spark, data_dir, warehouse)
+    return carrier_record_at_order(inputs.read("shipments_raw"))
 
 
-def weather_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_at_order_time(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each shipment the newest weather report that its origin had before the order day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     return weather_before_order(inputs.read("shipments_raw"), inputs.read("weather_reports"))
 
 
-def route_trailing_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_trailing_delay_rate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Track each route's delay rate over the last 28 days, as a measure of congestion."""
-    return trailing_route_delays(Inputs(spark, data_dir).read("shipments_raw"))
+    inputs = InService(spark, data_dir, warehouse)
+    return trailing_route_delays(inputs.read("shipments_raw"))

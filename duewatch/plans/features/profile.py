@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from duewatch.functions.values import nan_as_null
 from duewatch.models.examples import usable_rows
 from duewatch.operators.totals import aggregate_rows
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.gold import gold_from_inputs
 from duewatch.plans.layers.silver import silver_from_inputs
 from duewatch.settings import CONTINUOUS_FEATURES, FEATURES, LABEL
-from duewatch.sources.inputs import Inputs
+from duewatch.sources.warehouse import Warehouse
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 HEAVY_TRAFFIC_FROM = 0.6
@@ -87,16 +88,25 @@ def lateness_by_conditions(silver: DataFrame) -> DataFrame:
     )
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Describe each training feature and how strongly it moves with lateness."""
-    return describe_features(usable_rows(gold_from_inputs(Inputs(spark, data_dir))))
+    inputs = InService(spark, data_dir, warehouse)
+    return describe_features(usable_rows(gold_from_inputs(inputs)))
 
 
-def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_quantiles_approx(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimate the features' percentiles for late and on-time shipments, to spot outliers."""
-    return class_percentiles(usable_rows(gold_from_inputs(Inputs(spark, data_dir))))
+    inputs = InService(spark, data_dir, warehouse)
+    return class_percentiles(usable_rows(gold_from_inputs(inputs)))
 
 
-def late_rate_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rate_by_conditions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show how weather, traffic, weekend and season go with lateness, alone and together."""
-    return lateness_by_conditions(silver_from_inputs(Inputs(spark, data_dir)))
+    inputs = InService(spark, data_dir, warehouse)
+    return lateness_by_conditions(silver_from_inputs(inputs))

@@ -1,10 +1,13 @@
 """Bronze: landed text lines become typed shipments, and broken lines go to a quarantine."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.shipment import is_late
 from duewatch.functions.values import any_of
+from duewatch.operators.latest import latest_per_key
 from duewatch.plans.layers.report import report_split
 from duewatch.session import side_by_side
 from duewatch.sources import tables
@@ -12,6 +15,7 @@ from duewatch.sources.inputs import SHIPMENT_COLUMNS, Inputs
 from duewatch.sources.warehouse import Warehouse
 
 HEADER_START = "shipment_id|"
+LINE_ORDER = ("received_at", "line_id")
 
 # Per column type: how a value must be written, and the reason given if it is not. Spark's casts
 # alone are too lenient: they take "2024-9-8", "nan" and surrounding spaces.
@@ -54,9 +58,9 @@ def is_rejected() -> Column:
     return ~F.col("is_header") & F.isnotnull("reason")
 
 
-def accepted_shipments(parsed: DataFrame) -> DataFrame:
-    """The shipments among the parsed lines, each with its line_id."""
-    return parsed.where(is_accepted()).select("line_id", *SHIPMENT_COLUMNS)
+def accepted_shipments(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The shipments among the parsed lines, each with its line_id and any columns to ``keep``."""
+    return parsed.where(is_accepted()).select("line_id", *SHIPMENT_COLUMNS, *keep)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -92,19 +96,47 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return shipments
 
 
-def bronze_table(warehouse: Warehouse) -> tables.Table:
-    """The table that feeds Silver: the loaded one, unless the warehouse has only a streamed one."""
-    streamed = tables.STREAMED_SHIPMENTS
-    only_streamed = not warehouse.exists(tables.SHIPMENTS) and warehouse.exists(streamed)
-    return streamed if only_streamed else tables.SHIPMENTS
+def latest_streamed(warehouse: Warehouse) -> DataFrame | None:
+    """Each shipment's latest line among those that the stream has accepted, if it has run."""
+    if not warehouse.exists(tables.STREAMED_SHIPMENTS):
+        return None
+    lines = warehouse.read(tables.STREAMED_SHIPMENTS)
+    return latest_per_key(lines, ["shipment_id"], LINE_ORDER).select(*SHIPMENT_COLUMNS)
+
+
+def written_bronze(warehouse: Warehouse) -> DataFrame | None:
+    """All that was loaded, streamed or merged into Bronze, with source and last_update_id.
+
+    Until the change feed is merged, every row stays, and a line that came both ways counts once.
+    From then on a shipment has one row: from the feed, else from its latest line, else as loaded.
+    """
+    parts = []
+    if warehouse.exists(tables.SHIPMENTS):
+        stored = warehouse.read(tables.SHIPMENTS)
+        from_files = "line_id" in stored.columns
+        parts.append(stored.withColumn("source", F.lit("files" if from_files else "export")))
+    if warehouse.exists(tables.STREAMED_SHIPMENTS):
+        lines = warehouse.read(tables.STREAMED_SHIPMENTS)
+        if (in_feed := warehouse.merged_keys(tables.SHIPMENTS)) is not None:
+            lines = latest_streamed(warehouse).join(in_feed, "shipment_id", "left_anti")
+            parts[0] = parts[0].join(lines, "shipment_id", "left_anti")
+        elif parts and from_files:
+            lines = lines.join(stored, "line_id", "left_anti")
+        parts.append(lines.withColumn("source", F.lit("files")))
+    if not parts:
+        return None
+
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    if "last_update_id" not in rows.columns:
+        rows = rows.withColumn("last_update_id", F.lit(None).cast("bigint"))
+    source = F.when(F.isnotnull("last_update_id"), "feed").otherwise(F.col("source"))
+    return rows.select(*SHIPMENT_COLUMNS, source.alias("source"), "last_update_id")
 
 
 def bronze_shipments(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """The warehouse's Bronze shipments, or the exported ones if it has none."""
-    table = bronze_table(warehouse)
-    if warehouse.exists(table):
-        return warehouse.read(table).select(*SHIPMENT_COLUMNS)
-    return inputs.read("shipments_raw")
+    written = written_bronze(warehouse)
+    return inputs.read("shipments_raw") if written is None else written.select(*SHIPMENT_COLUMNS)
 
 
 def bronze_ingestion(

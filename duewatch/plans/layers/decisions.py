@@ -9,7 +9,7 @@ from duewatch.models.saved import ModelFolder, load_saved_forest
 from duewatch.operators.forest import Forest, Scorer, load_forest
 from duewatch.operators.skew import spread
 from duewatch.operators.totals import with_total
-from duewatch.plans.layers.bronze import bronze_shipments
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.gold import training_rows, training_table
 from duewatch.plans.layers.report import report_split
 from duewatch.plans.layers.silver import Lookups, enrich
@@ -52,10 +52,10 @@ def review_list(decisions: DataFrame, length: int = REVIEW_LIST_LENGTH) -> DataF
     return high.orderBy(F.round(SCORE, 9).desc(), "shipment_id").limit(length)
 
 
-def build_decisions(warehouse: Warehouse, model: Scorer) -> DataFrame:
+def build_decisions(warehouse: Warehouse, forest: Forest) -> DataFrame:
     """Overwrite the decisions from the training table, and report each category's delay rate."""
     gold = spread(warehouse.read(tables.TRAINING_SET))
-    written = warehouse.overwrite(tables.DECISIONS, decide(gold, model))
+    written = warehouse.overwrite(tables.DECISIONS, decide(gold, forest), forest.fingerprint)
     report_split("Decisions", written, "risk_category", F.avg(LABEL).alias("actual_delay_rate"))
     return written
 
@@ -73,6 +73,11 @@ def validate_decisions(warehouse: Warehouse) -> DataFrame:
     return outcomes
 
 
+def forest_in_service(warehouse: Warehouse, inputs: Inputs) -> Forest:
+    """The forest that was last trained in the warehouse, or else the supplied one."""
+    return load_forest(InService(inputs.spark, inputs.folder, warehouse).read("forest_nodes"))
+
+
 def lookups_and_forest(inputs: Inputs) -> tuple[Lookups, Forest]:
     """All that scoring needs besides the shipments."""
     loads = [lambda: Lookups.of(inputs), lambda: load_forest(inputs.read("forest_nodes"))]
@@ -85,11 +90,13 @@ def decide_shipments(shipments: DataFrame, lookups: Lookups, model: Scorer) -> D
 
 
 def decisions_table(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """The written decisions. If they are absent, the saved forest makes them first."""
-    return warehouse.read_or_load(
-        tables.DECISIONS,
-        lambda: decide_shipments(bronze_shipments(warehouse, inputs), *lookups_and_forest(inputs)),
-    )
+    """The written decisions. If they are absent, the forest in service makes them first."""
+    if warehouse.exists(tables.DECISIONS):
+        return warehouse.read(tables.DECISIONS)
+    inputs = InService(inputs.spark, inputs.folder, warehouse)
+    lookups, forest = lookups_and_forest(inputs)
+    decisions = decide_shipments(inputs.read("shipments_raw"), lookups, forest)
+    return warehouse.overwrite(tables.DECISIONS, decisions, forest.fingerprint)
 
 
 def delivery_risk_decisions(
@@ -100,14 +107,14 @@ def delivery_risk_decisions(
 ) -> DataFrame:
     """Score the Gold training table with the saved forest, and write the decisions.
 
-    The forest is the input table forest_nodes, or the one that training left in ``model_dir``.
+    That is the forest in service, unless ``model_dir`` names where another training left one.
     """
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
 
     def saved_forest() -> Forest:
         if model_dir:
             return load_saved_forest(spark, ModelFolder(model_dir).serving_forest)
-        return load_forest(inputs.read("forest_nodes"))
+        return forest_in_service(warehouse, inputs)
 
     _, forest = side_by_side(spark, [lambda: training_table(warehouse, inputs), saved_forest])
     return build_decisions(warehouse, forest)
@@ -122,7 +129,9 @@ def decision_validation(
     return validate_decisions(warehouse)
 
 
-def top_high_risk_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_high_risk_shipments(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List the saved forest's 20 riskiest decisions for review."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     return review_list(decide_shipments(inputs.read("shipments_raw"), *lookups_and_forest(inputs)))

@@ -8,10 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.models.saved import ModelFolder, load_saved_forest
-from duewatch.operators.forest import Scorer, load_forest
-from duewatch.plans.layers.bronze import ingest_lines, load_shipments
-from duewatch.plans.layers.decisions import build_decisions, validate_decisions
+from duewatch.models.saved import ModelFolder
+from duewatch.plans.layers.bronze import bronze_shipments, ingest_lines, load_shipments
+from duewatch.plans.layers.decisions import build_decisions, forest_in_service, validate_decisions
 from duewatch.plans.layers.gold import build_gold
 from duewatch.plans.layers.silver import build_silver
 from duewatch.plans.training.train import train_models
@@ -36,9 +35,9 @@ def run_tasks(
 ) -> list[str]:
     """Run the tasks in order from the first one that this run has not finished; name those run.
 
-    A finished task leaves the run's marker inside its table, where the next overwrite removes it.
-    So a table that another run has replaced, or only half replaced, counts as not finished. An
-    error ends the run, and no later task starts.
+    A finished task leaves the run's marker inside the version of the table that it wrote. So a
+    table that another run has replaced counts as not finished. An error ends the run, and no later
+    task starts.
     """
 
     def marker(task: Task) -> str:
@@ -68,7 +67,7 @@ def training_run_tasks(inputs: Inputs, warehouse: Warehouse, models: ModelFolder
         Task("bronze", tables.SHIPMENTS, load),
         *_feature_tasks(inputs, warehouse),
         Task("training", tables.FEATURE_IMPORTANCE, lambda: train_models(warehouse, models)),
-        _decision_task(warehouse, lambda: load_saved_forest(inputs.spark, models.serving_forest)),
+        _decision_task(inputs, warehouse),
         Task("validation", tables.REVIEW_LIST, validate),
     ]
 
@@ -82,13 +81,13 @@ def scoring_run_tasks(inputs: Inputs, warehouse: Warehouse) -> list[Task]:
     return [
         Task("bronze", tables.SHIPMENTS, ingest),
         *_feature_tasks(inputs, warehouse),
-        _decision_task(warehouse, lambda: load_forest(inputs.read_verified("forest_nodes"))),
+        _decision_task(inputs, warehouse),
     ]
 
 
 def _feature_tasks(inputs: Inputs, warehouse: Warehouse) -> list[Task]:
     def silver() -> None:
-        build_silver(warehouse, warehouse.read(tables.SHIPMENTS), inputs)
+        build_silver(warehouse, bronze_shipments(warehouse, inputs), inputs)
 
     return [
         Task("silver", tables.SHIPMENT_FEATURES, silver),
@@ -96,8 +95,11 @@ def _feature_tasks(inputs: Inputs, warehouse: Warehouse) -> list[Task]:
     ]
 
 
-def _decision_task(warehouse: Warehouse, load_model: Callable[[], Scorer]) -> Task:
-    return Task("decisions", tables.DECISIONS, lambda: build_decisions(warehouse, load_model()))
+def _decision_task(inputs: Inputs, warehouse: Warehouse) -> Task:
+    def decide() -> None:
+        build_decisions(warehouse, forest_in_service(warehouse, inputs))
+
+    return Task("decisions", tables.DECISIONS, decide)
 
 
 def end_to_end_run(

@@ -106,8 +106,13 @@ def build_silver(warehouse: Warehouse, shipments: DataFrame, inputs: Inputs) ->
 
     The lookups are checked first, so a faulty one leaves all earlier tables in place.
     """
-    lookups = Lookups.checked(inputs.spark, inputs.read_verified).stored_in(warehouse)
-    written = warehouse.overwrite(tables.SHIPMENT_FEATURES, feature_table_rows(shipments, lookups))
+    return write_silver(warehouse, shipments, Lookups.checked(inputs.spark, inputs.read_verified))
+
+
+def write_silver(warehouse: Warehouse, shipments: DataFrame, lookups: Lookups) -> DataFrame:
+    """Put the lookups into service, and overwrite the feature table with their help."""
+    rows = feature_table_rows(shipments, lookups.stored_in(warehouse))
+    written = warehouse.overwrite(tables.SHIPMENT_FEATURES, rows)
     report_split("Silver features", written, "is_weekend")
     return written.drop("order_month")
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from duewatch.functions.shipment import is_delete
 from duewatch.functions.values import is_missing
 from duewatch.operators.latest import latest_per_key
-from duewatch.operators.skew import Lookup
+from duewatch.plans.in_service import InService
+from duewatch.plans.layers.bronze import latest_streamed, written_bronze
 from duewatch.plans.layers.gold import GOLD_COLUMNS, training_rows
 from duewatch.plans.layers.silver import Lookups, enrich, feature_table_rows
 from duewatch.sources import tables
@@ -60,9 +61,7 @@ def gold_changes(gold: DataFrame, updates: DataFrame, lookups: Lookups) -> DataF
     renewed = training_rows(enrich(latest_updates(updates), lookups), keep=[DELETED])
     row = F.struct(*GOLD_COLUMNS)
     new = renewed.select("shipment_id", F.when(~F.col(DELETED), row).alias("new"))
-    # Narrowing the table to the updated ids first spares shuffling it for a small feed.
-    updated = Lookup.derived(updates.select("shipment_id").distinct(), ["shipment_id"])
-    old = updated.attach_to(gold, "inner").dropDuplicates(["shipment_id"])
+    old = gold.dropDuplicates(["shipment_id"])
     kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
         new.join(old.select("shipment_id", row.alias("old")), "shipment_id", "left")
@@ -103,26 +102,48 @@ def describe_months(silver: DataFrame) -> DataFrame:
     )
 
 
+def _start_bronze_with_one_row_each(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Before the first merge, drop the loaded table's repeats; of several lines the last stays."""
+    if not warehouse.exists(tables.SHIPMENTS):
+        warehouse.overwrite(tables.SHIPMENTS, inputs.read("shipments_raw").distinct())
+    elif warehouse.merged_keys(tables.SHIPMENTS) is None:
+        loaded = warehouse.read(tables.SHIPMENTS)
+        if "line_id" in loaded.columns:
+            loaded = latest_per_key(loaded, ["shipment_id"], ["line_id"])
+        warehouse.overwrite(tables.SHIPMENTS, loaded.distinct())
+
+
 def bronze_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 2
 ) -> DataFrame:
     """Merge the change feed into Bronze batch by batch: insert, replace and delete shipments."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    warehouse.read_or_load(tables.SHIPMENTS, inputs.read("shipments_raw").distinct)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = InService(spark, data_dir, warehouse)
+    _start_bronze_with_one_row_each(warehouse, Inputs(spark, data_dir))
     for batch in arrival_batches(inputs.read("shipment_updates"), batches):
         merge_updates(warehouse, batch)
-    return warehouse.read(tables.SHIPMENTS).select(*SHIPMENT_COLUMNS, "last_update_id")
+    return written_bronze(warehouse).drop("source")
 
 
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Bring the Gold training table up to date with the change feed, and report what changed."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = InService(spark, data_dir, warehouse)
     lookups = Lookups.of(inputs)
-    gold = training_rows(enrich(inputs.read("shipments_raw"), lookups))
-    warehouse.read_or_load(tables.TRAINING_SET, gold.distinct)
-    return refresh_gold(warehouse, inputs.read("shipment_updates"), lookups)
+    if not warehouse.exists(tables.TRAINING_SET):
+        gold = training_rows(enrich(inputs.read("shipments_raw"), lookups))
+        warehouse.overwrite(tables.TRAINING_SET, gold.distinct())
+    elif warehouse.merged_keys(tables.TRAINING_SET) is None:
+        warehouse.overwrite(tables.TRAINING_SET, warehouse.read(tables.TRAINING_SET).distinct())
+
+    updates = inputs.read("shipment_updates")
+    if (lines := latest_streamed(warehouse)) is not None:
+        # Having no time of change, a streamed line yields to any update of its shipment.
+        upserts = lines.withColumn("change_type", F.lit("upsert"))
+        updates = updates.unionByName(upserts, allowMissingColumns=True)
+    return refresh_gold(warehouse, updates, lookups)
 
 
 def silver_month_backfill(
@@ -132,8 +153,9 @@ def silver_month_backfill(
     month: date = BACKFILL_MONTH,
 ) -> DataFrame:
     """Rebuild one order month of Silver from corrected shipments, and describe all months."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    lookups, exported = Lookups.of(inputs), inputs.read("shipments_raw")
-    warehouse.read_or_load(tables.SHIPMENT_FEATURES, lambda: feature_table_rows(exported, lookups))
-    corrected = updated_shipments(exported.distinct(), inputs.read("shipment_updates"))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = InService(spark, data_dir, warehouse)
+    lookups, bronze = Lookups.of(inputs), inputs.read("shipments_raw")
+    warehouse.read_or_load(tables.SHIPMENT_FEATURES, lambda: feature_table_rows(bronze, lookups))
+    corrected = updated_shipments(bronze.distinct(), inputs.read("shipment_updates"))
     return describe_months(backfill_month(warehouse, corrected, lookups, month))

@@ -8,7 +8,7 @@ from duewatch.operators.forest import Scorer
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.skew import Lookup
 from duewatch.plans.features.lookups import sound_reports
-from duewatch.plans.layers.bronze import bronze_shipments
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.decisions import (
     DECISION_COLUMNS,
     decide,
@@ -19,7 +19,6 @@ from duewatch.plans.layers.gold import training_rows
 from duewatch.plans.layers.silver import Lookups, enrich
 from duewatch.settings import SCORE
 from duewatch.sources import tables
-from duewatch.sources.inputs import Inputs
 from duewatch.sources.scratch import materialize
 from duewatch.sources.warehouse import Warehouse
 
@@ -42,11 +41,11 @@ def rescore_open_shipments(
     """
     fresh = enrich(shipments.where(is_open()), lookups._replace(weather=newest_weather(reports)))
     features = training_rows(fresh.where(F.isnotnull("city"))).distinct()
-    rescored = Lookup.derived(decide(features, model), ["shipment_id"])
     before = warehouse.read(tables.DECISIONS).select(
         "shipment_id", F.col(SCORE).alias("old_score"), F.col("risk_category").alias("old_category")
     )
-    compared = materialize(rescored.attach_to(before, "inner").distinct())
+    once_each = before.dropDuplicates(["shipment_id"])
+    compared = materialize(decide(features, model).join(once_each, "shipment_id"))
     warehouse.merge(tables.DECISIONS, compared.select(*DECISION_COLUMNS))
     return compared.where(F.col("risk_category") != F.col("old_category")).select(
         *before.columns,
@@ -59,9 +58,16 @@ def rescore_open_shipments(
 def weather_refresh_rescoring(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rescore open shipments with the newest weather, and report those that change category."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    """Rescore open shipments with the newest weather, and report those that change category.
+
+    Only the weather may explain a change. So if the forest in service did not write the decisions,
+    it writes them anew first.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = InService(spark, data_dir, warehouse)
     lookups, forest = lookups_and_forest(inputs)
-    shipments, reports = bronze_shipments(warehouse, inputs), inputs.read("weather_reports")
-    warehouse.read_or_load(tables.DECISIONS, lambda: decide_shipments(shipments, lookups, forest))
+    shipments, reports = inputs.read("shipments_raw"), inputs.read("weather_reports")
+    if warehouse.written_by(tables.DECISIONS) != forest.fingerprint:
+        decisions = decide_shipments(shipments, lookups, forest)
+        warehouse.overwrite(tables.DECISIONS, decisions, forest.fingerprint)
     return rescore_open_shipments(warehouse, shipments, reports, lookups, forest)

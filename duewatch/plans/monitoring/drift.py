@@ -7,9 +7,11 @@ from duewatch.functions.values import edges_reached, is_finite, is_share, month_
 from duewatch.operators.forest import feature_array
 from duewatch.operators.ordered import sliced_scan
 from duewatch.operators.totals import aggregate_rows
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.gold import gold_from_inputs
 from duewatch.settings import FEATURES, SCORE
 from duewatch.sources.inputs import Inputs
+from duewatch.sources.warehouse import Warehouse
 
 BASELINE_YEAR = 2023
 
@@ -92,10 +94,14 @@ def score_drift_monthly(
 
 
 def feature_drift(
-    spark: SparkSession, data_dir: str, baseline_year: int = BASELINE_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    baseline_year: int = BASELINE_YEAR,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Measure how each feature's distribution changed from the baseline year to the next."""
-    gold = gold_from_inputs(Inputs(spark, data_dir), keep=[F.year("order_date").alias("year")])
+    inputs = InService(spark, data_dir, warehouse)
+    gold = gold_from_inputs(inputs, keep=[F.year("order_date").alias("year")])
     two_years = gold.where(F.col("year").isin(baseline_year, baseline_year + 1)).distinct()
     return distribution_shift(two_years, F.col("year") > baseline_year)
 

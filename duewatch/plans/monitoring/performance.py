@@ -9,9 +9,11 @@ from duewatch.functions.values import edges_reached, is_share, month_start
 from duewatch.operators.auc import binned_auc, exact_auc, ranked_outcomes, roc_auc
 from duewatch.operators.ordered import sliced_scan
 from duewatch.plans.dashboards.current import known_outcomes, latest_scores
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.decisions import decide_shipments, lookups_and_forest
 from duewatch.settings import LABEL, SCORE
-from duewatch.sources.inputs import SCORE_ORDER, Inputs
+from duewatch.sources.inputs import SCORE_ORDER
+from duewatch.sources.warehouse import Warehouse
 
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 
@@ -117,40 +119,52 @@ def category_migration(
     )
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+def _judged(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    inputs = InService(spark, data_dir, warehouse)
     return judged_scores(inputs.read("score_log"), inputs.read("shipments_raw"))
 
 
-def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc_exact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Compare model versions by their exact area under the ROC curve."""
-    return version_auc(_judged(spark, data_dir))
+    return version_auc(_judged(spark, data_dir, warehouse))
 
 
-def model_quality_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_quality_monthly(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Watch each version's ranking and calibration by month, to see when it needs retraining."""
-    return monthly_quality(_judged(spark, data_dir))
+    return monthly_quality(_judged(spark, data_dir, warehouse))
 
 
-def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_tradeoff(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show alerts, misses, precision and recall per threshold, to judge the category cut points."""
-    return threshold_outcomes(_judged(spark, data_dir))
+    return threshold_outcomes(_judged(spark, data_dir, warehouse))
 
 
-def score_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_decile_gains(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Compare predicted and actual lateness per tenth of each version's ranking."""
-    return decile_gains(_judged(spark, data_dir))
+    return decile_gains(_judged(spark, data_dir, warehouse))
 
 
-def risk_category_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_category_migration(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show how shipments would change category if the newer model replaced the older one."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     return category_migration(inputs.read("score_log"), inputs.read("shipments_raw"))
 
 
-def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc_approx(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimate the saved forest's area under the ROC curve, cheaply enough for every refresh."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     finished = inputs.read("shipments_raw").where(is_labelled())
     area = binned_auc(decide_shipments(finished, *lookups_and_forest(inputs)))
     return area.withColumnsRenamed({"late": "late_rows", "on_time": "on_time_rows"})

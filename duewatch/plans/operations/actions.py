@@ -10,8 +10,10 @@ from duewatch.functions.values import all_known, is_finite, is_share
 from duewatch.operators.skew import Lookup
 from duewatch.plans.dashboards.current import current_decisions
 from duewatch.plans.deliveries import delay_rate, delay_totals, deliveries
+from duewatch.plans.in_service import InService
 from duewatch.settings import SCORE
-from duewatch.sources.inputs import LANE, Inputs
+from duewatch.sources.inputs import LANE
+from duewatch.sources.warehouse import Warehouse
 
 # A carrier needs this many finished shipments on a lane before it is suggested for it.
 MIN_LANE_SHIPMENTS = 5
@@ -150,19 +152,25 @@ def cheapest_plan(shipments: DataFrame, score_log: DataFrame, tariff: Tariff = T
     )
 
 
-def open_shipment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_shipment_worklist(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each origin depot its ten riskiest undelivered shipments and the action to take."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     return depot_worklists(inputs.read("shipments_raw"), inputs.read("score_log"))
 
 
-def reroute_carrier_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def reroute_carrier_suggestion(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Name the most punctual other carrier for each undelivered High-risk shipment."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     return carrier_suggestions(inputs.read("shipments_raw"), inputs.read("score_log"))
 
 
-def reroute_cost_plan(spark: SparkSession, data_dir: str, tariff: Tariff = TARIFF) -> DataFrame:
+def reroute_cost_plan(
+    spark: SparkSession, data_dir: str, tariff: Tariff = TARIFF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Choose which risky shipments to reroute so that delays and rerouting cost least."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     return cheapest_plan(inputs.read("shipments_raw"), inputs.read("score_log"), tariff)

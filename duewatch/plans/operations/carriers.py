@@ -9,8 +9,10 @@ from duewatch.functions.shipment import is_cancelled
 from duewatch.functions.values import all_known, month_start
 from duewatch.operators.effects import ridge_effects
 from duewatch.plans.deliveries import delay_rate, delay_totals, deliveries
-from duewatch.sources.inputs import ROUTE, Inputs
+from duewatch.plans.in_service import InService
+from duewatch.sources.inputs import ROUTE
 from duewatch.sources.scratch import materialize
+from duewatch.sources.warehouse import Warehouse
 
 BACKLOG_FROM = date(2023, 1, 1)
 BACKLOG_TO = date(2024, 12, 31)
@@ -124,18 +126,29 @@ def route_adjusted_rates(shipments: DataFrame, penalty: float = 10.0) -> DataFra
     )
 
 
-def carrier_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_monthly_scorecard(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rank carriers each month by kept promises, with their worst delays and their trend."""
-    return monthly_scorecard(Inputs(spark, data_dir).read("shipments_raw"))
+    inputs = InService(spark, data_dir, warehouse)
+    return monthly_scorecard(inputs.read("shipments_raw"))
 
 
 def overdue_backlog_daily(
-    spark: SparkSession, data_dir: str, first_day: date = BACKLOG_FROM, last_day: date = BACKLOG_TO
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = BACKLOG_FROM,
+    last_day: date = BACKLOG_TO,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Count each carrier's overdue shipments on every day."""
-    return overdue_backlog(Inputs(spark, data_dir).read("shipments_raw"), first_day, last_day)
+    inputs = InService(spark, data_dir, warehouse)
+    return overdue_backlog(inputs.read("shipments_raw"), first_day, last_day)
 
 
-def carrier_route_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_route_delay_effects(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rate carriers fairly, by parting their own lateness from that of the routes they serve."""
-    return route_adjusted_rates(Inputs(spark, data_dir).read("shipments_raw"))
+    inputs = InService(spark, data_dir, warehouse)
+    return route_adjusted_rates(inputs.read("shipments_raw"))

@@ -14,9 +14,11 @@ from duewatch.plans.deliveries import (
     deliveries,
     route_volumes,
 )
+from duewatch.plans.in_service import InService
 from duewatch.settings import TRAFFIC_RANGE
-from duewatch.sources.inputs import LANE, ROUTE, Inputs
+from duewatch.sources.inputs import LANE, ROUTE
 from duewatch.sources.scratch import materialize
+from duewatch.sources.warehouse import Warehouse
 
 
 def lane_rollup(shipments: DataFrame) -> DataFrame:
@@ -69,17 +71,25 @@ def least_traffic(shipments: DataFrame, traffic: DataFrame) -> DataFrame:
     return direct.join(cheapest.toDF(*ROUTE, "least_traffic"), list(ROUTE), "left")
 
 
-def lane_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_delay_rollup(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Report volume and delays per state-to-state lane, per origin state and in total."""
-    return lane_rollup(Inputs(spark, data_dir).read("shipments_raw"))
+    inputs = InService(spark, data_dir, warehouse)
+    return lane_rollup(inputs.read("shipments_raw"))
 
 
-def frequent_late_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_late_routes_approx(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Find the routes that cause a notable share of all late deliveries."""
-    return notable_late_routes(Inputs(spark, data_dir).read("shipments_raw"))
+    inputs = InService(spark, data_dir, warehouse)
+    return notable_late_routes(inputs.read("shipments_raw"))
 
 
-def reroute_least_traffic_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def reroute_least_traffic_paths(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Find how little traffic each route's shipments could meet by way of other cities."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     return least_traffic(inputs.read("shipments_raw"), inputs.read("traffic_risk"))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from duewatch.operators.forest import Forest
 from duewatch.operators.skew import spread
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.decisions import lookups_and_forest, with_decisions
 from duewatch.plans.layers.gold import training_rows
 from duewatch.plans.layers.silver import enrich
 from duewatch.settings import FEATURES, SCORE
-from duewatch.sources.inputs import Inputs
+from duewatch.sources.warehouse import Warehouse
 
 
 def main_reasons(gold: DataFrame, forest: Forest) -> DataFrame:
@@ -39,9 +40,11 @@ def main_reasons(gold: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def high_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_reasons(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Tell operations which feature drives each High-risk decision of the saved forest."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     lookups, forest = lookups_and_forest(inputs)
     gold = training_rows(enrich(spread(inputs.read("shipments_raw")), lookups))
     return main_reasons(gold, forest)

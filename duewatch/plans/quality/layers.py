@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.shipment import is_late
 from duewatch.functions.values import is_missing, is_share
-from duewatch.operators.forest import load_forest
-from duewatch.operators.skew import spread
 from duewatch.operators.totals import aggregate_rows
-from duewatch.plans.layers.bronze import bronze_shipments, bronze_table
-from duewatch.plans.layers.decisions import decide
+from duewatch.plans.in_service import InService
+from duewatch.plans.layers.bronze import bronze_shipments, written_bronze
+from duewatch.plans.layers.decisions import build_decisions, forest_in_service
 from duewatch.plans.layers.gold import lacks_lookup_value, training_rows, training_table
 from duewatch.plans.layers.silver import feature_table, silver_from_inputs
 from duewatch.session import side_by_side
@@ -32,18 +31,22 @@ EXPECTED_FIGURES = {
 }
 
 
+def _layer(warehouse: Warehouse, table: tables.Table) -> DataFrame:
+    return written_bronze(warehouse) if table == tables.SHIPMENTS else warehouse.read(table)
+
+
 def flag_distributions(warehouse: Warehouse) -> DataFrame:
     """The rows of each written layer per value of its telltale flag."""
 
     def flags(table: tables.Table, flag: str, value: Column) -> DataFrame:
-        return warehouse.read(table).select(
+        return _layer(warehouse, table).select(
             F.lit(table.layer).alias("layer"),
             F.lit(flag).alias("flag"),
             value.cast("int").alias("flag_value"),
         )
 
     return (
-        flags(bronze_table(warehouse), "is_late", is_late())
+        flags(tables.SHIPMENTS, "is_late", is_late())
         .union(flags(tables.SHIPMENT_FEATURES, "is_weekend", F.col("is_weekend")))
         .union(flags(tables.TRAINING_SET, LABEL, F.col(LABEL)))
         .groupBy("layer", "flag", "flag_value")
@@ -70,7 +73,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     """Compare the written tables, each scanned once. A failed check is a row, not an error."""
     rows = F.count("*")
     figures = {
-        bronze_table(warehouse): {"bronze_rows": rows, "bronze_late_rows": F.count_if(is_late())},
+        tables.SHIPMENTS: {"bronze_rows": rows, "bronze_late_rows": F.count_if(is_late())},
         tables.SHIPMENT_FEATURES: {"silver_rows": rows},
         tables.TRAINING_SET: {
             "gold_rows": rows,
@@ -85,7 +88,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
         },
     }
     per_table = (
-        warehouse.read(table).agg(*(value.alias(name) for name, value in wanted.items()))
+        _layer(warehouse, table).agg(*(value.alias(name) for name, value in wanted.items()))
         for table, wanted in figures.items()
     )
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), per_table)
@@ -97,16 +100,18 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return compared.withColumn("passed", F.col("observed") == F.col("expected"))
 
 
-def _complete_layers(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Write whichever of Bronze, Silver and Gold is absent, and return the Gold table."""
-    bronze, shipments = bronze_table(warehouse), bronze_shipments(warehouse, inputs)
+def _complete_layers(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Write whichever of Bronze, Silver and Gold is absent."""
+    shipments = bronze_shipments(warehouse, inputs)
 
     def refine() -> DataFrame:
         feature_table(warehouse, shipments, inputs)
         return training_table(warehouse, inputs)
 
-    writes = [refine, lambda: warehouse.read_or_load(bronze, lambda: shipments)]
-    return side_by_side(warehouse.spark, writes)[0]
+    writes = [refine]
+    if written_bronze(warehouse) is None:
+        writes.append(lambda: warehouse.overwrite(tables.SHIPMENTS, shipments))
+    side_by_side(warehouse.spark, writes)
 
 
 def layer_distributions(
@@ -118,9 +123,12 @@ def layer_distributions(
     return flag_distributions(warehouse)
 
 
-def gold_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_null_check(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count each training column's missing values before and after the defaults are filled in."""
-    return missing_values(silver_from_inputs(Inputs(spark, data_dir)))
+    inputs = InService(spark, data_dir, warehouse)
+    return missing_values(silver_from_inputs(inputs))
 
 
 def layer_reconciliation(
@@ -128,8 +136,7 @@ def layer_reconciliation(
 ) -> DataFrame:
     """Report which checks between the written layers and the decisions pass, and which fail."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    gold = _complete_layers(warehouse, inputs)
-    warehouse.read_or_load(
-        tables.DECISIONS, lambda: decide(spread(gold), load_forest(inputs.read("forest_nodes")))
-    )
+    _complete_layers(warehouse, inputs)
+    if not warehouse.exists(tables.DECISIONS):
+        build_decisions(warehouse, forest_in_service(warehouse, inputs))
     return reconcile(warehouse)

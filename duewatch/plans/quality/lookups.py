@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.values import all_known, is_missing
 from duewatch.operators.totals import with_total
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.silver import LOOKUP_KEYS
 from duewatch.settings import TRAFFIC_RANGE, WEATHER_TYPES
 from duewatch.sources import tables
 from duewatch.sources.inputs import ROUTE, Inputs
+from duewatch.sources.warehouse import Warehouse
 
 # The possible values of each looked-up number, bounds included.
 VALUE_RANGES = {
@@ -102,7 +104,9 @@ def lookup_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_faults(_read_lookups(Inputs(spark, data_dir)))
 
 
-def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_coverage(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show which cities, routes and carriers fall back to a default, and for how many shipments."""
-    inputs = Inputs(spark, data_dir)
+    inputs = InService(spark, data_dir, warehouse)
     return lookup_gaps(inputs.read("shipments_raw"), _read_lookups(inputs))

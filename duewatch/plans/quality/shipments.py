@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from duewatch.functions.shipment import delivered_before_order, is_peak_season, is_weekend
 from duewatch.functions.values import all_known, any_of, is_missing
 from duewatch.operators.totals import aggregate_rows
+from duewatch.plans.in_service import InService
 from duewatch.settings import FEATURES, LOOKUP_DEFAULTS
-from duewatch.sources.inputs import SHIPMENT_COLUMNS, Inputs
+from duewatch.sources.inputs import SHIPMENT_COLUMNS
+from duewatch.sources.warehouse import Warehouse
 
 # What a sound shipment looks like; the bounds themselves are allowed.
 LEAD_DAYS = (2, 6)
@@ -60,11 +62,17 @@ def unscorable_shipments(shipments: DataFrame) -> DataFrame:
     )
 
 
-def shipment_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_rule_violations(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count the shipments that break each data rule, with an example to look at."""
-    return rule_violations(Inputs(spark, data_dir).read("shipments_raw"))
+    inputs = InService(spark, data_dir, warehouse)
+    return rule_violations(inputs.read("shipments_raw"))
 
 
-def skipped_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_shipments(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List the shipments that get no decision because a feature is missing, and say which."""
-    return unscorable_shipments(Inputs(spark, data_dir).read("shipments_raw"))
+    inputs = InService(spark, data_dir, warehouse)
+    return unscorable_shipments(inputs.read("shipments_raw"))

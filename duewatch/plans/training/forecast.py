@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.shipment import delay_days, delivered_before_order
 from duewatch.models.examples import with_vector
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.gold import training_rows
 from duewatch.plans.layers.silver import silver_from_inputs
 from duewatch.plans.training.split import split_examples
 from duewatch.settings import CONTINUOUS_FEATURES
-from duewatch.sources.inputs import Inputs
+from duewatch.sources.warehouse import Warehouse
 
 USUAL_RANGE = (0.01, 0.99)
 
@@ -46,9 +47,12 @@ def forecast_delays(train: DataFrame, rows: DataFrame) -> DataFrame:
     return model.transform(kept).select("_row.*", "predicted_delay_days")
 
 
-def delivery_date_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_date_forecast(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Predict the delay and arrival date of each held-out shipment, beside its true delay."""
-    plausible = silver_from_inputs(Inputs(spark, data_dir)).where(~delivered_before_order())
+    inputs = InService(spark, data_dir, warehouse)
+    plausible = silver_from_inputs(inputs).where(~delivered_before_order())
     gold = training_rows(plausible, ["expected_delivery_date", delay_days().alias("delay_days")])
     whole_days = F.floor(F.col("predicted_delay_days") + 0.5).cast("int")
     return forecast_delays(*split_examples(gold)).select(

@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.models.classifiers import feature_importances, fit_baseline, fit_forest
+from duewatch.models.classifiers import (
+    feature_importances,
+    fit_baseline,
+    fit_forest,
+    fit_forest_to_score,
+)
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.decisions import decide
 from duewatch.plans.layers.gold import gold_from_inputs
 from duewatch.plans.training.split import split_examples
 from duewatch.settings import FEATURES, LABEL, SCORE
-from duewatch.sources.inputs import Inputs
 from duewatch.sources.literals import literal_rows
+from duewatch.sources.warehouse import Warehouse
 
 
 def baseline_terms(train: DataFrame) -> DataFrame:
@@ -23,25 +29,37 @@ def baseline_terms(train: DataFrame) -> DataFrame:
     )
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show how each feature changes the odds of a late delivery in the baseline regression."""
-    train, _ = split_examples(gold_from_inputs(Inputs(spark, data_dir)))
+    inputs = InService(spark, data_dir, warehouse)
+    train, _ = split_examples(gold_from_inputs(inputs))
     return baseline_terms(train)
 
 
-def logistic_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_baseline_scores(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Score the held-out shipments with the baseline regression, the forest's yardstick."""
-    train, test = split_examples(gold_from_inputs(Inputs(spark, data_dir)))
+    inputs = InService(spark, data_dir, warehouse)
+    train, test = split_examples(gold_from_inputs(inputs))
     return fit_baseline(train).score(test).select("shipment_id", SCORE, LABEL)
 
 
-def forest_holdout_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_holdout_decisions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Decide only on shipments that the forest never saw, so its hit rates are not flattered."""
-    train, test = split_examples(gold_from_inputs(Inputs(spark, data_dir)))
-    return decide(test, fit_forest(train))
+    inputs = InService(spark, data_dir, warehouse)
+    train, test = split_examples(gold_from_inputs(inputs))
+    return decide(test, fit_forest_to_score(train))
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rank the features by how much the trained forest relies on them."""
-    train, _ = split_examples(gold_from_inputs(Inputs(spark, data_dir)))
+    inputs = InService(spark, data_dir, warehouse)
+    train, _ = split_examples(gold_from_inputs(inputs))
     return feature_importances(spark, fit_forest(train))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.functions.splits import drawn_for_training, in_training_set, split_name
 from duewatch.models.examples import stable_examples, usable_rows
 from duewatch.operators.forest import feature_array
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.gold import gold_from_inputs
 from duewatch.settings import LABEL, SEED
-from duewatch.sources.inputs import Inputs
+from duewatch.sources.warehouse import Warehouse
 
 
 def split_examples(gold: DataFrame, seed: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -20,15 +21,21 @@ def split_examples(gold: DataFrame, seed: int | None = None) -> tuple[DataFrame,
     return examples.where("_trains").drop("_trains"), examples.where("NOT _trains").drop("_trains")
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each usable shipment its feature vector and its side, the same in every run."""
-    return usable_rows(gold_from_inputs(Inputs(spark, data_dir))).select(
+    inputs = InService(spark, data_dir, warehouse)
+    return usable_rows(gold_from_inputs(inputs)).select(
         "shipment_id", feature_array().alias("features"), LABEL, split_name(in_training_set())
     )
 
 
-def random_train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def random_train_test_split(
+    spark: SparkSession, data_dir: str, seed: int = SEED, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Draw a random 80 to 20 split of the usable shipments; another seed draws another."""
-    return usable_rows(gold_from_inputs(Inputs(spark, data_dir))).select(
+    inputs = InService(spark, data_dir, warehouse)
+    return usable_rows(gold_from_inputs(inputs)).select(
         "shipment_id", LABEL, split_name(drawn_for_training(seed))
     )

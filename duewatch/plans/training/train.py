@@ -13,11 +13,11 @@ from duewatch.models.classifiers import (
     fit_baseline,
     fit_forest,
     forest_params,
-    load_classifier,
 )
 from duewatch.models.examples import stable_examples
 from duewatch.models.run_log import ModelRun, compare_runs, log_runs
-from duewatch.models.saved import ModelFolder, forest_as_nodes
+from duewatch.models.saved import ModelFolder, forest_as_nodes, load_saved_forest
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.decisions import DECISION_COLUMNS, is_scorable, with_decisions
 from duewatch.plans.layers.gold import GOLD_COLUMNS, gold_from_inputs, training_table
 from duewatch.plans.training.split import split_examples
@@ -45,36 +45,39 @@ def train_models(
 ) -> DataFrame:
     """Fit both models to the Gold table, judge them on held-out shipments, save and log them.
 
-    The forest goes into service, and its importances become the feature_importance table.
+    The forest's importances become the feature_importance table. It goes into service last, as the
+    forest_nodes table, so a failed training leaves the old one there.
     """
     spark, run_id = warehouse.spark, uuid4().hex
     train, test = split_examples(warehouse.read(tables.TRAINING_SET), split_seed)
     sizes = side_by_side(spark, [train.count, test.count])
     split = "standing" if split_seed is None else f"random, seed {split_seed}"
 
-    def judge_and_save(name: str, fitted: Classifier, params: dict[str, object]) -> ModelRun:
+    def judged(name: str, fitted: Classifier, params: dict[str, object]) -> ModelRun:
         path = models.of_run(run_id, name)
-        fitted.save(path)
         return ModelRun(name, *sizes, fitted.roc_auc(test), params | {"split": split}, path)
 
+    def baseline() -> ModelRun:
+        fitted = fit_baseline(train)
+        fitted.save(models.of_run(run_id, BASELINE_RUN))
+        return judged(BASELINE_RUN, fitted, BASELINE_PARAMS)
+
+    forest_path = models.of_run(run_id, FOREST_RUN)
     baseline_run, forest = side_by_side(
-        spark,
-        [
-            lambda: judge_and_save(BASELINE_RUN, fit_baseline(train), BASELINE_PARAMS),
-            lambda: fit_forest(train, settings),
-        ],
+        spark, [baseline, lambda: fit_forest(train, settings).saved_and_loaded(spark, forest_path)]
     )
-    forest_run = judge_and_save(FOREST_RUN, forest, forest_params(settings))
-    logged, *_ = side_by_side(
+    params = forest_params(settings) | {"fingerprint": forest.in_bulk.fingerprint}
+    logged, _ = side_by_side(
         spark,
         [
-            lambda: log_runs(warehouse, run_id, [baseline_run, forest_run]),
-            lambda: forest.save(models.serving_forest),
+            lambda: log_runs(warehouse, run_id, [baseline_run, judged(FOREST_RUN, forest, params)]),
             lambda: warehouse.overwrite(
                 tables.FEATURE_IMPORTANCE, feature_importances(spark, forest)
             ),
         ],
     )
+    forest.save(models.serving_forest)
+    warehouse.overwrite(tables.FOREST_NODES, forest_as_nodes(spark, forest_path))
     return logged.select("run_name", "train_rows", "test_rows", "roc_auc")
 
 
@@ -82,7 +85,7 @@ def decide_with_saved_copy(rows: DataFrame, forest: Classifier, path: str) -> Da
     """Save the forest, and decide with the copy loaded back, provided that both agree."""
     forest.save(path)
     expected = forest.score(rows).withColumnRenamed(SCORE, "_fitted_score")
-    decided = materialize(with_decisions(expected, load_classifier(path)))
+    decided = materialize(with_decisions(expected, load_saved_forest(rows.sparkSession, path)))
     if not decided.where(F.abs(F.col(SCORE) - F.col("_fitted_score")) > 1e-12).isEmpty():
         raise ModelMismatchError(f"the model at {path} scores unlike the one that was saved")
     return decided.drop("_fitted_score")
@@ -117,11 +120,14 @@ def forest_node_export(
     warehouse: Warehouse | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Write the forest in service as a node table, which streams and explanations score with."""
+    """Return the trained forest in service as a node table; put that of model_dir in, if given."""
     warehouse = warehouse or Warehouse.scratch(spark)
+    if not model_dir and warehouse.exists(tables.FOREST_NODES):
+        return warehouse.read(tables.FOREST_NODES)
     path = ModelFolder.of(warehouse, model_dir).serving_forest
     if not storage.exists(spark, path):
         model_training(spark, data_dir, warehouse, model_dir)
+        return warehouse.read(tables.FOREST_NODES)
     return warehouse.overwrite(tables.FOREST_NODES, forest_as_nodes(spark, path))
 
 
@@ -133,7 +139,8 @@ def open_shipment_scoring(
 ) -> DataFrame:
     """Train on all finished shipments, and decide with the saved model on those under way."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    gold = gold_from_inputs(Inputs(spark, data_dir), keep=[is_open().alias("is_open")])
+    inputs = InService(spark, data_dir, warehouse)
+    gold = gold_from_inputs(inputs, keep=[is_open().alias("is_open")])
     forest = fit_forest(stable_examples(gold.select(*GOLD_COLUMNS)))
     under_way = gold.where(F.col("is_open") & is_scorable()).distinct()
     path = ModelFolder.of(warehouse, model_dir).open_shipments_forest

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.risk import risk_category
 from duewatch.functions.splits import fold_of, in_training_set
-from duewatch.models.classifiers import ClassCounts, fit_forest, forest_params
+from duewatch.models.classifiers import ClassCounts, fit_forest_to_score, forest_params
 from duewatch.models.examples import stable_examples
 from duewatch.models.run_log import ModelRun, log_runs
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.gold import gold_from_inputs
 from duewatch.session import side_by_side
 from duewatch.settings import FOREST, LABEL, SCORE, ForestSettings
-from duewatch.sources.inputs import Inputs
 from duewatch.sources.literals import literal_rows
 from duewatch.sources.scratch import materialize
 from duewatch.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ def tune_depth(
 
     def area_on(depth: int, fold: int) -> float | None:
         left_out = F.col("fold") == fold
-        forest = fit_forest(examples.where(~left_out), candidates[depth])
+        forest = fit_forest_to_score(examples.where(~left_out), candidates[depth])
         return forest.roc_auc(examples.where(left_out))
 
     trials = [(depth, fold) for depth in reversed(candidates) for fold in range(folds)]
@@ -60,8 +60,9 @@ def tune_depth(
         return None if None in found else fmean(found)
 
     means, rows = {depth: mean_area(depth) for depth in candidates}, examples.count()
+    sizes_per_fit, split = (rows - rows // folds, rows // folds), f"{folds} folds of training rows"
     runs = [
-        ModelRun(f"Forest_Depth_{depth}", rows, rows, means[depth], params | {"folds": folds})
+        ModelRun(f"Forest_Depth_{depth}", *sizes_per_fit, means[depth], params | {"split": split})
         for depth, params in zip(candidates, map(forest_params, candidates.values()))
     ]
     log_runs(warehouse, uuid4().hex, runs)
@@ -81,7 +82,8 @@ def score_out_of_fold(
 
     def scores_of(fold: int) -> DataFrame:
         left_out = F.col("fold") == fold
-        scored = fit_forest(examples.where(~left_out), settings).score(examples.where(left_out))
+        forest = fit_forest_to_score(examples.where(~left_out), settings)
+        scored = forest.score(examples.where(left_out))
         # Stored per fold, or every task of the union would have to load all the forests.
         return materialize(scored.select("shipment_id", "fold", SCORE, LABEL))
 
@@ -108,7 +110,7 @@ def backtest(gold: DataFrame, year: int, settings: ForestSettings = FOREST) -> D
             learned.rows,
             judged.rows,
             judged.late / judged.rows if judged.rows else None,
-            fit_forest(train, settings).roc_auc(test) if can_judge else None,
+            fit_forest_to_score(train, settings).roc_auc(test) if can_judge else None,
         )
 
     quarters = (partial(replay, date(year, month, 1)) for month in (1, 4, 7, 10))
@@ -124,16 +126,23 @@ def forest_depth_tuning(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Choose the forest's depth by cross-validation, leaving the held-out shipments untouched."""
-    gold = gold_from_inputs(Inputs(spark, data_dir))
+    inputs = InService(spark, data_dir, warehouse)
+    gold = gold_from_inputs(inputs)
     return tune_depth(warehouse or Warehouse.scratch(spark), gold)
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Score all labelled history, each shipment by a forest that never saw it."""
-    return score_out_of_fold(gold_from_inputs(Inputs(spark, data_dir)))
+    inputs = InService(spark, data_dir, warehouse)
+    return score_out_of_fold(gold_from_inputs(inputs))
 
 
-def quarterly_backtest(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+def quarterly_backtest(
+    spark: SparkSession, data_dir: str, year: int = 2024, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replay a year of quarterly retraining, each time without knowledge of the future."""
-    gold = gold_from_inputs(Inputs(spark, data_dir), keep=["order_date", "actual_delivery_date"])
+    inputs = InService(spark, data_dir, warehouse)
+    gold = gold_from_inputs(inputs, keep=["order_date", "actual_delivery_date"])
     return backtest(gold, year)

@@ -46,12 +46,17 @@ SEED = 42
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the random forest is grown."""
+    """How the random forest is grown.
+
+    Spark keeps about a kilobyte per example while it grows the trees. ``max_examples`` bounds
+    that: of more labelled rows, about so many are picked by a hash of their ids.
+    """
 
     trees: int = 100
     max_depth: int = 8
     features_per_split: str = "sqrt"
     seed: int = SEED
+    max_examples: int = 50_000_000
 
 
 FOREST = ForestSettings()

@@ -83,6 +83,7 @@ SCHEMAS = {
         "right_id": "bigint",
         "late_share": "double",
     },
+    "stakeholder_questions": {"question_no": "bigint", "question": "string"},
 }
 
 # A micro-batch takes this much input per core, so a backlog is worked off in bounded steps.

@@ -1,7 +1,10 @@
-"""The SQL of the view that shows a table with its merged changes."""
+"""Which merged changes count, and the SQL of the view that shows a table with them."""
 
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from duewatch.sources.tables import BATCH, DELETED, MergeRule
 
 
@@ -12,6 +15,21 @@ class Relation(NamedTuple):
     columns: list[str]
 
 
+def latest_sequences(rule: MergeRule, changes: DataFrame) -> DataFrame:
+    """Each key with the sequence values of its change that counts."""
+    pick = F.min if rule.keep_first else F.max
+    winner = pick(F.struct(*rule.key, *rule.sequence)).alias("won")
+    return changes.groupBy(*rule.key).agg(winner).select("won.*")
+
+
+def outranking(rule: MergeRule, changes: DataFrame, folded: DataFrame) -> DataFrame:
+    """The changes that do not lose against one that was folded into the table before."""
+    key, rank = F.struct(*rule.key), F.struct(*rule.sequence)
+    earlier = folded.select(key.alias("_key"), rank.alias("_rank"))
+    loses = rank >= F.col("_rank") if rule.keep_first else rank < F.col("_rank")
+    return changes.join(earlier, (key == F.col("_key")) & loses, "left_anti")
+
+
 def winners_sql(rule: MergeRule, changes: str) -> str:
     """The change that counts for each key, as the struct column won."""
     pick = "min_by" if rule.keep_first else "max_by"

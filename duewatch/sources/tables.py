@@ -25,23 +25,29 @@ class MergeRule:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the warehouse and the way it is laid out."""
+    """A table's place in the warehouse and the way it is laid out; a part lies in its owner."""
 
     layer: str
     name: str
     partition_by: str | None = None
     merge_rule: MergeRule | None = None
-    folder: str | None = None
+    owner: str | None = None
+    subfolder: str = ""
 
     @property
     def loaded(self) -> "Table":
         """The rows of the last full load, before any merge."""
-        return Table(self.layer, f"{self.name}_loaded", self.partition_by, folder=self.name)
+        return Table(self.layer, f"{self.name}_loaded", self.partition_by, owner=self.name)
 
     @property
     def changes(self) -> "Table":
         """The changes merged since. They lie inside the table, so a new full load ends them."""
-        return Table(self.layer, f"{self.name}_changes", BATCH, folder=f"{self.name}/_merged/rows")
+        return Table(self.layer, f"{self.name}_changes", BATCH, None, self.name, "/_merged/rows")
+
+    @property
+    def folded(self) -> "Table":
+        """The keys and sequence values of the changes that compaction made part of the load."""
+        return Table(self.layer, f"{self.name}_folded", None, None, self.name, "/_merged/folded")
 
 
 SHIPMENT = ("shipment_id",)
@@ -61,6 +67,7 @@ COMPUTED_WEATHER = Table("silver", "computed_weather_risk")
 COMPUTED_TRAFFIC = Table("silver", "computed_traffic_risk")
 COMPUTED_CARRIERS = Table("silver", "computed_carrier_reliability")
 SHIPMENT_FEATURES = Table("silver", "shipment_features", partition_by="order_month")
+REPAIRED_SHIPMENTS = Table("silver", "repaired_shipments")
 STATUS_HISTORY = Table("silver", "shipment_status_history")
 SHIPMENT_STATE = Table("silver", "shipment_state", merge_rule=MergeRule(SHIPMENT, UPDATE_ORDER))
 CURRENT_RISK = Table("silver", "current_risk", merge_rule=MergeRule(SHIPMENT, SCORE_ORDER))
@@ -72,6 +79,8 @@ SEEN_DELIVERIES = Table("silver", "seen_deliveries", BATCH)
 
 TRAINING_SET = Table("gold", "ml_delay_dataset", merge_rule=MergeRule(SHIPMENT))
 DECISIONS = Table("gold", "delivery_risk_decisions", merge_rule=MergeRule(SHIPMENT, in_place=True))
+SOURCED_DECISIONS = Table("gold", "decisions_with_source")
+DASHBOARD = Table("gold", "dashboard_panels")
 LOGGED_DECISIONS = Table("gold", "logged_score_decisions")
 OPEN_DECISIONS = Table("gold", "open_shipment_decisions")
 REVIEW_LIST = Table("gold", "top_high_risk_decisions")

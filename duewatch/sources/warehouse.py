@@ -1,14 +1,16 @@
 """The Bronze, Silver and Gold tables under one folder, published in the Spark catalog.
 
-Plain files have no transactions, so safety rests on two habits. Nothing is read unless Spark left
-its ``_SUCCESS`` marker beside it. And a merge never rewrites a table: it adds a partition of
-changed rows, and the table's name becomes a view that lays the changes over the last full load.
+Plain files have no transactions, so safety rests on three habits. Nothing is read unless Spark left
+its ``_SUCCESS`` marker beside it. Full loads alternate between two folders, so the last good one
+stays in service until the next is complete. And a merge never rewrites a table: it adds a partition
+of changed rows, and the table's name becomes a view that lays the changes over the last full load.
 A merge therefore costs as much as its changes, however large the table is.
 """
 
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,13 @@ from pyspark.sql.types import StructType
 
 from duewatch.sources import storage
 from duewatch.sources.catalog import Entry, claim_schema
-from duewatch.sources.merged_view import Relation, merged_rows_sql, winners_sql
+from duewatch.sources.merged_view import (
+    Relation,
+    latest_sequences,
+    merged_rows_sql,
+    outranking,
+    winners_sql,
+)
 from duewatch.sources.scratch import materialize, shared_folder
 from duewatch.sources.tables import ALL_TABLES, BATCH, Table
 
@@ -61,8 +69,12 @@ class Warehouse:
         return f"{self.schema_prefix}_{table.layer}.{table.name}"
 
     def path(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.root}/{table.layer}/{table.folder or table.name}"
+        """The folder of the table's version in service."""
+        return self._folder(table, self._version(table)[0])
+
+    def written_by(self, table: Table) -> str:
+        """The name that the table's last full load was signed with, if any."""
+        return self._version(table)[1]
 
     def batches(self, table: Table) -> list[int]:
         """The numbers of the complete batches in use; -n stands for all up to n, compacted."""
@@ -93,17 +105,21 @@ class Warehouse:
             self._register(table)
         return self.spark.sql(query)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows and schema, and return what was written."""
-        for part in (table, table.loaded, table.changes) if table.merge_rule else (table,):
-            self._entry(part).forget()
-        return self._save(table, rows, "overwrite")
+    def overwrite(self, table: Table, rows: DataFrame, written_by: str = "") -> DataFrame:
+        """Replace the table's rows and schema, and return what was written.
+
+        The old rows stay readable meanwhile and after a failure, so the new ones may come from
+        them.
+        """
+        return self._load(table, rows, written_by)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if need be, and return the whole table."""
         if self.exists(table):
             self._register(table)
-        return self._save(table, rows, "append")
+        writer = rows.write.options(**_WRITE_OPTIONS, path=self.path(table))
+        writer.saveAsTable(self._entry(table).name, self.file_format, "append", table.partition_by)
+        return self.read(table)
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> DataFrame:
         """Replace one partition, also by no rows at all, and leave the others' files alone.
@@ -139,15 +155,30 @@ class Warehouse:
         """
         if batch_no is None:
             batch_no = max(self.batches(table.changes), default=-1) + 1
+        if (rule := table.merge_rule).sequence and self.exists(table.folded):
+            changes = outranking(rule, changes, self.read(table.folded))
         self.write_batch(table.changes, changes, batch_no)
         self._register(table)
 
+    def merged_keys(self, table: Table) -> DataFrame | None:
+        """Key and sequence of the changes merged since the last overwrite; None if none were."""
+        rule, parts = table.merge_rule, filter(self.exists, (table.changes, table.folded))
+        found = [self.read(part).select(*rule.key, *rule.sequence) for part in parts]
+        return reduce(DataFrame.union, found) if found else None
+
     def compact(self, table: Table) -> None:
-        """Fold a merged table's changes into one batch, so that reading it stays cheap.
+        """Fold a merged table's changes, so that reading it stays cheap.
 
-        The newest batch is left out, because a stream may still replay it. The folded batches are
-        no longer read, and their files are left to the storage's own retention rules.
+        A table with a full load gets a new one, and is then read without a join. A record of the
+        folded keys, deleted ones too, keeps older changes from undoing newer ones afterwards.
+
+        A stream's table has its changes folded into one batch. The newest batch is left out,
+        because the stream may still replay it. The files of the folded batches are left to the
+        storage's own retention rules.
         """
+        if self._is_merged(table) and self._is_loaded(table):
+            record = latest_sequences(table.merge_rule, self.merged_keys(table))
+            self._load(table, self.read(table), self.written_by(table), record)
         folded = self.batches(table.changes)[:-1]
         if len(folded) < 2:
             return
@@ -157,10 +188,32 @@ class Warehouse:
         self.write_batch(table.changes, winners, -folded[-1])
         self._entry(table.changes).hide_partitions(folded)
 
-    def _save(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
-        writer = rows.write.options(**_WRITE_OPTIONS, path=self.path(table))
-        writer.saveAsTable(self._entry(table).name, self.file_format, mode, table.partition_by)
-        return self.read(table)
+    def _load(
+        self, table: Table, rows: DataFrame, written_by: str, folded: DataFrame | None = None
+    ) -> DataFrame:
+        """Write the next version, and put it into service by creating one marker file."""
+        version = self._version(table)[0] + 1
+        for part, content in ((table, rows), (table.folded, folded)):
+            if content is not None:
+                writer = content.write.options(**_WRITE_OPTIONS).mode("overwrite")
+                writer.save(self._folder(part, version), self.file_format, None, part.partition_by)
+        storage.touch(self.spark, f"{self._folder(table, version)}/_version/{version}-{written_by}")
+        parts = (table.loaded, table.changes, table.folded) if table.merge_rule else ()
+        for part in (table, *parts):
+            self._entry(part).forget()
+        self._register_files(table, rows.schema)
+        return self.spark.table(self.name(table))
+
+    def _version(self, table: Table) -> tuple[int, str]:
+        """The number and signature of the last complete load; 0 before the first."""
+        pattern = f"{self.root}/{table.layer}/{table.owner or table.name}/*/_version/*"
+        markers = (path.rpartition("/")[2] for path in storage.matching(self.spark, pattern))
+        versions = (marker.split("-", 1) for marker in markers)
+        return max(((int(number), signature) for number, signature in versions), default=(0, ""))
+
+    def _folder(self, table: Table, version: int) -> str:
+        slot = "odd" if version % 2 else "even"
+        return f"{self.root}/{table.layer}/{table.owner or table.name}/{slot}{table.subfolder}"
 
     def _is_loaded(self, table: Table) -> bool:
         return storage.exists(self.spark, f"{self.path(table)}/_SUCCESS")

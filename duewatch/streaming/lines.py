@@ -22,7 +22,8 @@ def ingestion_stream(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter
     """Append shipments to Bronze and broken lines to the quarantine, and count both per file."""
 
     def apply(parsed: DataFrame, batch_no: int) -> None:
-        accepted, rejected = accepted_shipments(parsed), rejected_lines(parsed).hint("rebalance")
+        accepted = accepted_shipments(parsed, "received_at")
+        rejected = rejected_lines(parsed).hint("rebalance")
         per_file = parsed.groupBy("file_name").agg(
             F.count_if("is_header").alias("header_lines"),
             F.count_if(is_accepted()).alias("accepted_lines"),

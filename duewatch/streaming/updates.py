@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from duewatch.functions.shipment import is_delete, is_late, late_label, reports_delivery
 from duewatch.operators.forest import Scorer
 from duewatch.operators.latest import latest_per_key
+from duewatch.plans.in_service import InService
 from duewatch.plans.layers.decisions import lookups_and_forest, with_decisions
 from duewatch.plans.layers.gold import training_rows
 from duewatch.plans.layers.silver import Lookups, enrich
@@ -122,7 +123,8 @@ def stream_risk_decisions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Score the newly arrived updates of undelivered shipments with the saved forest."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = InService(spark, data_dir, warehouse)
     lookups, forest = lookups_and_forest(inputs)
     catch_up(decision_stream(warehouse, inputs.stream("shipment_updates"), lookups, forest))
     return warehouse.read(STREAMED_DECISIONS).drop(BATCH)

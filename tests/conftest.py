@@ -8,6 +8,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
+from duewatch.operators.forest import FOREST_BYTES
 from duewatch.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from duewatch.session import open_session
 from duewatch.sources.warehouse import Warehouse
@@ -88,6 +89,7 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def as_if_huge(set_conf: Callable[[str, object], None]) -> None:
     """Send small tables down the paths for large ones: no broadcast, hot keys and many slices."""
     set_conf(BROADCAST_BYTES, 0)
+    set_conf(FOREST_BYTES, 0)
     set_conf(HOT_KEY_ROWS, 20)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -37,7 +37,7 @@ def test_compaction_folds_the_merges_of_a_job(warehouse, odd_dir):
     where = ["--warehouse", warehouse.root, "--schema-prefix", warehouse.schema_prefix]
     main(["bronze_upsert", "--data", odd_dir, "--batches", "4", *where])
     main(["compact", *where])
-    assert warehouse.batches(SHIPMENTS.changes) == [-2, 3]
+    assert warehouse.batches(SHIPMENTS.changes) == []
     merged = warehouse.read(SHIPMENTS).drop("last_updated_at")
     assert_same_rows(merged, expected_rows(odd_dir, "bronze_upsert"))
 

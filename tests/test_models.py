@@ -1,6 +1,8 @@
 """The models are judged by how they behave: accuracy on held-out rows, and no leaks."""
 
 from datetime import date, timedelta
+from functools import partial
+from hashlib import md5
 from math import floor
 
 import numpy as np
@@ -12,7 +14,6 @@ from pyspark.sql import functions as F
 from duewatch.crosscheck import crosscheck_sql
 from duewatch.functions.splits import drawn_for_training, fold_of, in_training_set
 from duewatch.models.classifiers import (
-    CONDENSE_ABOVE_ROWS,
     Classifier,
     OneClassError,
     feature_importances,
@@ -20,7 +21,8 @@ from duewatch.models.classifiers import (
     fit_forest,
     load_classifier,
 )
-from duewatch.models.examples import condense
+from duewatch.models.examples import picked_examples
+from duewatch.models.run_log import ModelRun, compare_runs, log_runs
 from duewatch.models.saved import ModelFolder
 from duewatch.operators.forest import load_forest
 from duewatch.plans.training import train
@@ -32,7 +34,15 @@ from duewatch.plans.training.holdout import (
     logistic_coefficients,
 )
 from duewatch.plans.training.split import random_train_test_split, split_examples
-from duewatch.plans.training.validation import backtest, score_out_of_fold, tune_depth
+from duewatch.plans.training.validation import (
+    backtest,
+    forest_depth_tuning,
+    out_of_fold_scores,
+    quarterly_backtest,
+    score_out_of_fold,
+    tune_depth,
+)
+from duewatch.session import side_by_side
 from duewatch.settings import FEATURES, ForestSettings
 from duewatch.sources import tables
 from duewatch.sources.warehouse import Warehouse
@@ -148,25 +158,64 @@ def test_the_exported_node_table_scores_like_the_trained_forest(spark, trained,
     assert np.allclose(exported, expected, 0, 1e-12)
 
 
-def test_a_forest_grown_on_condensed_examples_is_as_good(spark, set_conf, trained):
+def test_another_forest_agrees_on_importances_and_open_scores(spark, medium_dir, trained):
     warehouse, _ = trained
-    plain = load_classifier(ModelFolder.of(warehouse).serving_forest)
-    training, test = split_examples(warehouse.read(tables.TRAINING_SET))
-    set_conf(CONDENSE_ABOVE_ROWS, 0)
-    condensed = fit_forest(training)
-
-    scores = [as_table(model.score(test)).delay_risk_score for model in (plain, condensed)]
-    assert 0 < np.mean(abs(scores[0] - scores[1])) <= 0.04
-    assert condensed.roc_auc(test) >= plain.roc_auc(test) - 0.005
-    shares = [model.model.featureImportances.toArray() for model in (plain, condensed)]
-    assert np.allclose(*shares, 0, 0.05)
-
-
-def test_condensing_counts_every_example_and_stops_growing(planted):
-    cells = condense(planted.union(planted), levels=4)
-    assert cells.count() <= 4 * 4 * 2
-    weights = by_key(cells.groupBy("is_late").sum("weight"), "is_late", "sum(weight)")
-    assert weights == {label: 2 * planted.where(f"is_late = {label}").count() for label in (0, 1)}
+    gold = warehouse.read(tables.TRAINING_SET)
+    other = fit_forest(split_examples(gold)[0], ForestSettings(seed=7))
+    shares = by_key(forest_feature_importance(spark, medium_dir), "feature", "importance")
+    others = by_key(feature_importances(spark, other), "feature", "importance")
+    assert shares == pytest.approx(others, abs=0.05)
+
+    decided = train.open_shipment_scoring(spark, medium_dir)
+    expected = other.score(gold.join(decided, "shipment_id", "left_semi").distinct())
+    difference = as_table(decided).delay_risk_score - as_table(expected).delay_risk_score
+    assert 0 < np.mean(abs(difference.to_numpy())) <= 0.04
+
+
+def test_the_bound_on_examples_picks_the_same_rows_in_any_partitioning(planted):
+    picked = as_table(picked_examples(planted, 300, 1098))
+    assert 250 < len(picked) < 350
+    assert picked.equals(as_table(picked_examples(planted.repartition(7), 300, 1098)))
+    assert as_table(picked_examples(planted, 1098, 1098)).equals(as_table(planted))
+
+
+def test_the_validation_jobs_reach_their_floors_on_the_right_rows(spark, medium_dir, examples):
+    jobs = (forest_depth_tuning, out_of_fold_scores, quarterly_backtest)
+    tuned, scored, quarters = side_by_side(spark, (partial(job, spark, medium_dir) for job in jobs))
+
+    depths = by_key(tuned, "max_depth", "mean_roc_auc", "is_best", "train_rows")
+    best = max(area for area, *_ in depths.values())
+    assert set(depths) == {4, 8, 10}
+    for area, is_best, rows in depths.values():
+        assert (area >= 0.70, is_best, rows) == (True, area == best, sum(examples.split == "train"))
+
+    scored = as_table(scored)
+    assert scored.is_late.equals(examples.is_late)
+    assert list(scored.fold) == [int(md5(n.encode()).hexdigest()[:8], 16) % 5 for n in scored.index]
+    assert pairwise_auc(scored.delay_risk_score, scored.is_late) >= 0.72
+
+    assert quarters.count() == 4
+    for start, train_rows, test_rows, _, area in quarters.collect():
+        end = (start + timedelta(95)).replace(day=1)
+        known = (examples.order_date < start) & (examples.actual_delivery_date < start)
+        ordered = (examples.order_date >= start) & (examples.order_date < end)
+        assert (train_rows, test_rows, area >= 0.68) == (sum(known), sum(ordered), True)
+
+
+def test_only_runs_judged_on_the_same_rows_are_compared(warehouse):
+    runs = [
+        ModelRun("base", 80, 20, 0.5, {"split": "standing"}),
+        ModelRun("alike", 80, 20, 0.75, {"split": "standing"}),
+        ModelRun("tuned", 80, 20, 0.9, {"split": "3 folds of training rows"}),
+        ModelRun("older", 40, 10, 0.8, {"split": "standing"}),
+    ]
+    compared = compare_runs(log_runs(warehouse, "monday", runs), "base").collect()
+    assert [(row.run_name, row.gain_over_baseline) for row in compared] == [
+        ("alike", 0.25),
+        ("base", 0),
+        ("tuned", None),
+        ("older", None),
+    ]
 
 
 def test_the_regression_reaches_the_least_log_loss(spark, medium_dir, sides):
@@ -246,6 +295,7 @@ def test_training_on_one_class_saves_and_logs_nothing(warehouse, planted):
     with pytest.raises(OneClassError):
         train.train_models(warehouse, ModelFolder.of(warehouse))
     assert not warehouse.exists(tables.MODEL_RUNS)
+    assert not warehouse.exists(tables.FOREST_NODES)
     assert not on_disk(ModelFolder.of(warehouse).root).exists()
 
 
@@ -340,7 +390,7 @@ def test_every_scorable_open_shipment_gets_one_decision(spark, warehouse, odd_di
 
 def test_a_saved_model_that_scores_differently_is_refused(planted, tmp_path, monkeypatch):
     other = fit_forest(with_labels_flipped(planted, F.lit(True)), SMALL_FOREST)
-    monkeypatch.setattr(train, "load_classifier", lambda path: other)
+    monkeypatch.setattr(train, "load_saved_forest", lambda spark, path: other)
     forest = fit_forest(planted, SMALL_FOREST)
     with pytest.raises(train.ModelMismatchError):
         train.decide_with_saved_copy(planted, forest, f"{tmp_path}/model")

@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from duewatch.plans.features.lookups import carrier_lookup, possible_routes
+from duewatch.plans.features.lookups import TooManyCitiesError, carrier_lookup, possible_routes
 from duewatch.plans.features.over_time import trailing_route_delays
 from duewatch.plans.operations.actions import (
     Tariff,
@@ -102,6 +102,11 @@ def test_every_route_between_two_cities_is_made_once(spark, cities):
     assert sorted(map(tuple, routes)) == [(a, b) for a in cities for b in cities if a != b]
 
 
+def test_too_many_cities_for_all_pairs_are_refused(spark):
+    with pytest.raises(TooManyCitiesError):
+        possible_routes(literal_rows(spark, "city string", "abc"), max_cities=2)
+
+
 def test_the_trailing_window_counts_calendar_days(spark):
     days = (date(2024, 3, 7), date(2024, 4, 3), date(2024, 4, 4))
     rows = [shipment(str(day), actual_delivery_date=day) for day in days]

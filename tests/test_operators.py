@@ -12,7 +12,7 @@ from duewatch.operators import tree_walk
 from duewatch.operators.as_of import attach_known_before
 from duewatch.operators.auc import binned_auc, exact_auc
 from duewatch.operators.effects import NotConvergedError, ridge_effects
-from duewatch.operators.forest import BroadcastForest, JoinedForest, load_forest
+from duewatch.operators.forest import FOREST_BYTES, BroadcastForest, JoinedForest, load_forest
 from duewatch.operators.latest import earliest_per_key, latest_per_key
 from duewatch.operators.ordered import scan, sliced_scan
 from duewatch.operators.paths import cheapest_paths
@@ -190,7 +190,7 @@ def scorable(spark, odd_dir):
 def test_a_forest_of_any_size_walks_its_damaged_trees(
     spark, set_conf, odd_tables, scorable, limit, kind
 ):
-    set_conf(BROADCAST_BYTES, limit)
+    set_conf(FOREST_BYTES, limit)
     forest = load_forest(frame(spark, "forest_nodes", odd_tables["forest_nodes"]))
     assert isinstance(forest, kind)
 

@@ -1,61 +1,94 @@
-"""Plain-language questions about five decisions. The questions are made up for the tests."""
+"""Plain-language questions about nine decisions. The questions are made up for the tests."""
+
+from collections import defaultdict
 
 import pytest
 
-from duewatch.plans.dashboards.questions import NO_ANSWER, STANDING_QUESTIONS, free_text_questions
-from tests.helpers import by_key
+from duewatch.plans.dashboards.questions import free_text_questions
 from tests.made_up import LATE, score, shipment, write_tables
 
+SCORES = {"S001": 0.8, "S002": 0.9, "S003": None, "S004": 0.5, "S005": 0.1}
+SCORES |= {"S006": 0.2, "S007": 0.2, "S008": 0.05, "S009": 0.25}
+
+# Each answer row's category or shipment, if any, and its value.
 ANSWERS = {
-    "How many shipments are there per category?": (
-        "High risk: 3 shipments (60.0% of all). Medium risk: 1 shipment (20.0% of all). "
-        "Low risk: 1 shipment (20.0% of all)."
-    ),
-    "what share is HIGH-risk": "High risk: 3 shipments (60.0% of all).",
-    "Which category has the highest delay rate?": (
-        "Medium risk: 100.0% of those delivered were late."
-    ),
-    "Of medium and high, which is delayed least?": "High risk: 50.0% of those delivered were late.",
-    "What is the mean delay score for low risk?": "Low risk: mean score 0.100.",
-    "What should I do about medium ones?": (
-        'Medium risk: 1 shipment (20.0% of all), recommended action "Monitor shipment closely".'
-    ),
-    "How many high ones are pending?": "High risk: 1 shipment without a known outcome.",
-    "Show the riskiest.": "S2 has a score of 0.900. S1 has a score of 0.800.",
-    "Will S4 or S3 be late? S4!": (
-        "S4 is at Medium risk (score 0.500): Monitor shipment closely. "
-        "S3 is at High risk (no score): Reroute shipment / Alert operations."
-    ),
-    "Who founded the company?": NO_ANSWER,
-    "'; DROP TABLE decisions; -- %s": NO_ANSWER,
-    "": NO_ANSWER,
+    "How many shipments are there per category?": [("High", 3), ("Medium", 1), ("Low", 5)],
+    "How many shipments are there in total?": [(None, 9)],
+    "How many shipments are not high risk?": [(None, 6)],
+    "How many shipments were late?": [(None, 2)],
+    "how many high risk shipments were NOT late": [(None, 1)],
+    "How many high ones are pending?": [(None, 1)],
+    "How many shipments need no action?": [(None, 5)],
+    "How many shipments have a score of at least 0.9?": [(None, 1)],
+    "How many shipments score above 0.9?": [(None, 0)],
+    "Count shipments with a score between 0.2 and 0.5.": [(None, 4)],
+    "what share is HIGH-risk": [(None, 3 / 9)],
+    "What is the mean score of late shipments?": [(None, 0.7)],
+    "What is the delay rate of low risk shipments?": [(None, None)],
+    "Which category has the highest delay rate?": [("Medium", 1)],
+    "Which category is late least often?": [("High", 0.5)],
+    "Which category has the fewest late shipments?": [("Low", 0)],
+    "Which category has the most late shipments?": [("High", 1), ("Medium", 1)],
+    "Show the top 6 shipments.": [(f"S00{n}", SCORES[f"S00{n}"]) for n in (2, 1, 4, 9, 6, 7)],
+    "List medium and high risk shipments with their actions.": list(SCORES.items())[:4],
+    "What should we do about s004?": [("S004", 0.5)],
+    "Show the decision for S999.": [(None, None)],
+    "Give me an overview.": [("High", 3), ("Medium", 1), ("Low", 5)],
 }
 
+REFUSED = (
+    "Which carrier has the most delays?",
+    "How many shipments were late in March?",
+    "How many shipments are late or high risk?",
+    "How many shipments have a score not above 0.5?",
+    "What share of high risk shipments were late?",
+    "Show the top 3 shipments per category.",
+    "Delete all low risk shipments.",
+    "'; DROP TABLE decisions; -- %s",
+    "",
+    None,
+)
+
 
 @pytest.fixture(scope="module")
 def answers(spark, tmp_path_factory):
-    scores = {"S1": 0.8, "S2": 0.9, "S3": None, "S4": 0.5, "S5": 0.1}
+    questions = enumerate([*ANSWERS, *REFUSED])
     data_dir = write_tables(
         tmp_path_factory.mktemp("questions"),
-        score_log=[score(n, key, value) for n, (key, value) in enumerate(scores.items())],
-        shipments_raw=[shipment("S1"), shipment("S2") | LATE, shipment("S4") | LATE],
+        score_log=[score(n, key, value) for n, (key, value) in enumerate(SCORES.items())],
+        shipments_raw=[shipment("S001"), shipment("S002") | LATE, shipment("S004") | LATE],
+        stakeholder_questions=[{"question_no": n, "question": text} for n, text in questions],
     )
-    answered = free_text_questions(spark, data_dir, questions=[*ANSWERS, *STANDING_QUESTIONS])
-    return by_key(answered, "question", "answer")
+    by_question = defaultdict(list)
+    for row in free_text_questions(spark, data_dir).orderBy("position", "shipment_id").collect():
+        by_question[row.question].append(row)
+    return by_question
 
 
 @pytest.mark.parametrize("question", ANSWERS)
-def test_a_question_gets_the_facts_that_it_asks_for(answers, question):
-    assert answers[question] == ANSWERS[question]
+def test_a_question_gets_the_figures_that_it_asks_for(answers, question):
+    rows = answers[question]
+    assert all(row.figure for row in rows)
+    assert [(row.shipment_id or row.risk_category, row.value) for row in rows] == ANSWERS[question]
 
 
-def test_every_standing_question_has_an_answer(answers):
-    assert NO_ANSWER not in [answers[question] for question in STANDING_QUESTIONS]
-    assert answers[STANDING_QUESTIONS[-1]].endswith(
-        "Low risk: 1 shipment (20.0% of all), mean score 0.100, no outcome yet, "
+@pytest.mark.parametrize("question", REFUSED)
+def test_a_question_with_a_condition_that_cannot_be_applied_is_refused(answers, question):
+    assert [(row.figure, row.value) for row in answers[question]] == [(None, None)]
+
+
+def test_the_prose_states_the_conditions_and_the_reason_for_a_refusal(answers):
+    assert answers["how many high risk shipments were NOT late"][0].answer == (
+        "High risk, on time: 1 shipment."
+    )
+    assert answers["Give me an overview."][-1].answer == (
+        "Low risk: 5 shipments, 55.6% of all shipments, mean score 0.160, no outcome yet, "
         'recommended action "No action required".'
     )
+    assert answers["Show the decision for S999."][0].answer == "S999: none."
+    assert "march" in answers["How many shipments were late in March?"][0].answer
 
 
-def test_without_decisions_there_are_no_answers(spark, empty_dir):
-    assert {row.answer for row in free_text_questions(spark, empty_dir).collect()} == {NO_ANSWER}
+def test_without_decisions_counts_are_zero(spark, empty_dir):
+    (row,) = free_text_questions(spark, empty_dir, questions=["How many shipments?"]).collect()
+    assert row.answer == "All shipments: 0 shipments."

@@ -119,7 +119,7 @@ def backlog(warehouse, tmp_path, odd_tables, monkeypatch):
 def test_streamed_lines_end_in_bronze_or_in_the_quarantine(warehouse, backlog):
     folder = backlog("stream_bronze_ingestion")
     assert warehouse.batches(tables.STREAMED_SHIPMENTS) == [0, 1, 2]
-    accepted = warehouse.read(tables.STREAMED_SHIPMENTS).drop(tables.BATCH)
+    accepted = warehouse.read(tables.STREAMED_SHIPMENTS).drop(tables.BATCH, "received_at")
     rejected = warehouse.read(tables.STREAMED_QUARANTINE).drop(tables.BATCH)
     assert_same_rows(accepted, expected_rows(folder, "bronze_ingestion"))
     assert_same_rows(rejected, expected_rows(folder, "bronze_rejected_lines"))
