@@ -25,7 +25,7 @@ from duewatch.llm.batches import runs, values
 from duewatch.llm.frames import annotate, encoded_texts, stage, text_bytes, total
 from duewatch.llm.suffix_sort import COLUMN_TYPES, Bundles, Windows, scrambled
 
-CELL_BYTES = 6 * 2**20
+CELL_BYTES = 3 * 2**20
 MAX_FAN_OUT = 512
 
 # Crowded anchors are found in a sample that sees each about this often. It only guides the
@@ -143,7 +143,7 @@ class _Dealer:
         digits = (routes // place % self.fan_out).astype(np.int32)
         cells = origin + (digits.astype(np.int64) - origin // place % self.fan_out) * place
         order = np.argsort(digits, kind="stable")
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=3).compress
         parcels = [order[first:end] for first, end in runs(digits[order])]
         packed = [
             [compress(column.tobytes()) for column in bundles.take(rows).columns()]
