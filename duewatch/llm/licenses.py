@@ -67,10 +67,13 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(one_spelling, F.lit(TERM), 0)
 
 
+def _idf(n_templates: int, having_term: Column) -> Column:
+    return 1 + F.ln((1 + n_templates) / (1 + having_term))
+
+
 def _unit_weight(n_templates: int, *vector: str) -> Column:
     """Sublinear term frequency times smoothed IDF among the templates, scaled to unit length."""
-    idf = 1 + F.ln((1 + n_templates) / (1 + F.zeroifnull("n_templates")))
-    weight = (1 + F.ln("count")) * idf
+    weight = (1 + F.ln("count")) * _idf(n_templates, F.zeroifnull("n_templates"))
     return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*vector)))
 
 
@@ -106,18 +109,39 @@ def _cues(vectors: DataFrame, min_cosine: float) -> list[str]:
     return sorted({row.term for row in cues.select("term").collect()})
 
 
+def _cosine_bound(terms: Column, vocabulary: Sequence[str], n_templates: int) -> Column:
+    """What no cosine of a passage can exceed, since terms outside all templates only add length.
+
+    The known terms weigh most if they are equally frequent and each is in just one template. The
+    others weigh least if each occurs once.
+    """
+
+    def bound(known: Column) -> Column:
+        distinct = F.size(F.array_distinct(known))
+        heaviest = (1 + F.ln(F.try_divide(F.size(known), distinct))) * _idf(n_templates, F.lit(1))
+        others = (F.size(F.array_distinct(terms)) - distinct) * _idf(n_templates, F.lit(0)) ** 2
+        return 1 / F.sqrt(1 + others / (distinct * heaviest**2))
+
+    return let(F.filter(terms, lambda term: term.isin(vocabulary)), bound)
+
+
 def _best_matches(texts: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each ``content`` that has a matching passage."""
     vectors = stage(_template_vectors(texts.sparkSession, templates))
     cues = _cues(vectors, min_cosine)
+    vocabulary = sorted({row.term for row in vectors.select("term").collect()})
 
     def has_cue(terms: Column) -> Column:
         return F.exists(terms, lambda term: term.isin(cues))
 
+    def may_match(terms: Column) -> Column:
+        bound = _cosine_bound(terms, vocabulary, len(templates))
+        return has_cue(terms) & (bound >= min_cosine - 1e-6)
+
     text = F.col("text")
     whole = F.when(F.col("whole"), F.array(text)).otherwise(F.array())
     passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, BLANK_LINE), whole))
-    candidates = F.posexplode(F.filter(F.transform(passages, _terms), has_cue))
+    candidates = F.posexplode(F.filter(F.transform(passages, _terms), may_match))
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
     precedence = F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license", "cosine")
     return (
