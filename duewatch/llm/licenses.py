@@ -187,7 +187,8 @@ def _nearest_licenses(files: DataFrame, license_files: DataFrame) -> DataFrame:
         files.select(_directory().alias("directory"))
         .distinct()
         .withColumn("ancestor", F.explode(ancestors))
-        .join(declared, "ancestor")
+        # Straight after an aggregate, Spark could not split an ancestor that many directories have.
+        .join(stage(declared), "ancestor")
         .groupBy("directory")
         .agg(F.max_by("evidence", F.size("ancestor")).alias("evidence"))
         .select("directory", "evidence.*")
