@@ -64,6 +64,16 @@ def lane_records(shipments: DataFrame) -> DataFrame:
     return deliveries(shipments.where(all_known(*key)), *key).groupBy(*key).agg(*delay_totals())
 
 
+def overall_rate(records: DataFrame) -> float:
+    """The late share over all records; 0 if there are none."""
+    return records.agg(F.sum("late") / F.sum("shipments")).first()[0] or 0.0
+
+
+def cautious_rate(late: Column, total: Column, overall: float) -> Column:
+    """A few shipments prove little, so ten at the overall rate are added to every record."""
+    return (F.zeroifnull(late) + 10 * overall) / (F.zeroifnull(total) + 10)
+
+
 def with_best_other_carrier(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Add the most punctual carrier on each row's lane other than its own, with its record.
 
@@ -112,18 +122,15 @@ def cheapest_plan(shipments: DataFrame, score_log: DataFrame, tariff: Tariff = T
         shipments, score_log, "carrier", *LANE, "distance_km", "shipment_weight_kg"
     ).where(F.col("risk_category") != "Low")
     options = records.attach_to(with_best_other_carrier(at_risk, records.rows))
-    ((overall,),) = records.rows.agg(F.sum("late") / F.sum("shipments")).collect()
-
-    def cautious_rate(late: Column, total: Column) -> Column:
-        """A few shipments prove little, so ten at the overall rate are added to every record."""
-        return (F.zeroifnull(late) + 10 * (overall or 0.0)) / (F.zeroifnull(total) + 10)
+    overall = overall_rate(records.rows)
 
     def or_usual(name: str, usual: float) -> Column:
         return F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).otherwise(usual)
 
     others = F.col("suggested_shipments")
-    own = cautious_rate(F.col("late"), F.col("shipments"))
-    other = F.when(others > 0, cautious_rate(F.col("suggested_delay_rate") * others, others))
+    own = cautious_rate(F.col("late"), F.col("shipments"), overall)
+    others_late = F.col("suggested_delay_rate") * others
+    other = F.when(others > 0, cautious_rate(others_late, others, overall))
     weight = or_usual("shipment_weight_kg", tariff.usual_weight_kg)
     tonne_km = weight / 1000 * or_usual("distance_km", tariff.usual_distance_km)
     priced = options.withColumns(

@@ -83,6 +83,19 @@ SCHEMAS = {
         "right_id": "bigint",
         "late_share": "double",
     },
+    "spare_capacity": {
+        "offer_id": "bigint",
+        "carrier": "string",
+        "origin_state": "string",
+        "destination_state": "string",
+        "spare_slots": "int",
+    },
+    "tariffs": {
+        "origin_state": "string",
+        "destination_state": "string",
+        "late_cost": "bigint",
+        "change_fee": "bigint",
+    },
     "stakeholder_questions": {"question_no": "bigint", "question": "string"},
 }
 
