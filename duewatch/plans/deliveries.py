@@ -11,15 +11,19 @@ def deliveries(shipments: DataFrame, *columns: str | Column) -> DataFrame:
 
     Repeats are dropped after the projection, so only these columns pass through the shuffle.
     """
-    delay = F.col("delay")
     return (
         shipments.where(is_labelled())
         .select("shipment_id", *columns, delay_days().alias("delay"))
         .distinct()
-        .withColumns({"late": (delay > 0).cast("int"), "days_late": F.greatest(delay, F.lit(0))})
+        .withColumns(lateness(F.col("delay")))
     )
 
 
+def lateness(delay: Column) -> dict[str, Column]:
+    """The columns late (0 or 1) and days_late of a delay in days."""
+    return {"late": (delay > 0).cast("int"), "days_late": F.greatest(delay, F.lit(0))}
+
+
 def delay_totals() -> list[Column]:
     """The aggregates shipments, late and days_late over deliveries; they can be summed again."""
     return [

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duewatch.functions.shipment import delivered_before_order
+from duewatch.functions.shipment import delay_days, delivered_before_order, is_labelled
 from duewatch.functions.values import all_known
 from duewatch.operators.as_of import attach_known_before
-from duewatch.plans.deliveries import avg_delay_days, delay_rate, delay_totals, deliveries
+from duewatch.plans.deliveries import avg_delay_days, delay_rate, delay_totals, deliveries, lateness
 from duewatch.plans.features.lookups import sound_reports
 from duewatch.plans.in_service import InService
 from duewatch.settings import LOOKUP_DEFAULTS
 from duewatch.sources.inputs import ROUTE
+from duewatch.sources.scratch import materialize
 from duewatch.sources.warehouse import Warehouse
 
 
@@ -19,10 +20,15 @@ def carrier_record_at_order(shipments: DataFrame) -> DataFrame:
 
     A delivery dated before its own order is in no record, or a shipment could see its own outcome.
     """
-    delivered_on = F.col("actual_delivery_date").alias("day")
-    history = deliveries(shipments.where(~delivered_before_order()), "carrier", delivered_on)
-    events = history.select("carrier", "day", F.lit(1).alias("shipments"), "late", "days_late")
-    orders = shipments.select("shipment_id", "carrier", F.col("order_date").alias("day")).distinct()
+    dates = ("order_date", "expected_delivery_date", "actual_delivery_date")
+    each_once = materialize(shipments.select("shipment_id", "carrier", *dates).distinct())
+    events = each_once.where(is_labelled() & ~delivered_before_order()).select(
+        "carrier",
+        F.col("actual_delivery_date").alias("day"),
+        F.lit(1).alias("shipments"),
+        *(value.alias(name) for name, value in lateness(delay_days()).items()),
+    )
+    orders = each_once.select("shipment_id", "carrier", F.col("order_date").alias("day"))
     record = {"historical_delay_rate": delay_rate(), "avg_delay_days": avg_delay_days()}
     return attach_known_before(orders, events, "carrier", "day", F.sum).select(
         "shipment_id",
