@@ -52,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_warehouse_options(sql, required=True)
     _add_output_options(sql)
 
-    compact = commands.add_parser("compact", help="Fold the merged changes of every table.")
+    compact = commands.add_parser("compact", help="Fold merges, batches and small files.")
     _add_warehouse_options(compact, required=True)
 
     for name, job in JOBS.items():

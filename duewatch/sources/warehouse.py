@@ -35,6 +35,9 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
+# A partitioned table whose files are smaller than this on average is worth writing anew.
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 class IncompleteTableError(LookupError):
     """A table was never written, or its last write did not finish."""
@@ -167,26 +170,49 @@ class Warehouse:
         return reduce(DataFrame.union, found) if found else None
 
     def compact(self, table: Table) -> None:
-        """Fold a merged table's changes, so that reading it stays cheap.
+        """Fold a table's changes, batches or small files, so that reading it stays cheap.
 
         A table with a full load gets a new one, and is then read without a join. A record of the
         folded keys, deleted ones too, keeps older changes from undoing newer ones afterwards.
 
-        A stream's table has its changes folded into one batch. The newest batch is left out,
-        because the stream may still replay it. The files of the folded batches are left to the
-        storage's own retention rules.
+        A stream's table has its changes or appended rows folded into one batch. The newest batch is
+        left out, because the stream may still replay it. The files of the folded batches are left
+        to the storage's own retention rules.
+
+        A table whose partitions lie scattered over small files is loaded anew in large ones.
         """
+        if not self.exists(table):
+            return
         if self._is_merged(table) and self._is_loaded(table):
             record = latest_sequences(table.merge_rule, self.merged_keys(table))
             self._load(table, self.read(table), self.written_by(table), record)
-        folded = self.batches(table.changes)[:-1]
+        elif table.merge_rule or table.partition_by == BATCH:
+            self._fold_batches(table)
+        elif table.partition_by and self._is_scattered(table):
+            gathered = self.read(table).hint("rebalance", F.col(table.partition_by))
+            self._load(table, gathered, self.written_by(table))
+
+    def _fold_batches(self, table: Table) -> None:
+        batched = table.changes if table.merge_rule else table
+        folded = self.batches(batched)[:-1]
         if len(folded) < 2:
             return
         self._register(table)
-        older = f"(SELECT * FROM {self.name(table.changes)} WHERE {BATCH} <= {folded[-1]})"
-        winners = self.spark.sql(winners_sql(table.merge_rule, older)).select("won.*").drop(BATCH)
-        self.write_batch(table.changes, winners, -folded[-1])
-        self._entry(table.changes).hide_partitions(folded)
+        older = f"(SELECT * FROM {self.name(batched)} WHERE {BATCH} <= {folded[-1]})"
+        if table.merge_rule:
+            rows = self.spark.sql(winners_sql(table.merge_rule, older)).select("won.*")
+        else:
+            # Streams look rows up by their leading id, and skip files by its range.
+            rows = self.spark.sql(f"SELECT * FROM {older} ORDER BY 1")
+        self.write_batch(batched, rows.drop(BATCH), -folded[-1])
+        self._entry(batched).hide_partitions(folded)
+
+    def _is_scattered(self, table: Table) -> bool:
+        column = table.partition_by
+        files = self.read(table).select(column, "_metadata.file_path", "_metadata.file_size")
+        surplus = F.count("*") - F.ceil(F.sum("file_size") / SMALL_FILE_BYTES)
+        per_partition = files.distinct().groupBy(column).agg(surplus.alias("surplus"))
+        return (per_partition.agg(F.sum("surplus")).first()[0] or 0) > 0
 
     def _load(
         self, table: Table, rows: DataFrame, written_by: str, folded: DataFrame | None = None

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duewatch.functions.values import all_of
+from duewatch.functions.values import all_of, any_of
 from duewatch.operators.latest import earliest_per_key, latest_per_key
 from duewatch.operators.skew import Lookup
 from duewatch.sources.scratch import materialize
@@ -70,6 +70,18 @@ def within_range_of(earlier: DataFrame, batch: DataFrame, columns: Sequence[str]
     )
 
 
+def near_serials_of(earlier: DataFrame, batch: DataFrame, serial: str) -> DataFrame:
+    """The earlier rows that could share a serial number with the batch.
+
+    The batch's numbers are grouped by the power of two that they lag behind its newest. That makes
+    65 ranges at most, and a straggler adds a narrow one instead of widening one over all history.
+    """
+    number, newest = F.col(serial), batch.agg(F.max(serial)).first()[0]
+    lag = F.floor(F.log2(F.lit(newest).cast("double") - number + 1))
+    ranges = batch.groupBy(lag).agg(F.min(serial), F.max(serial)).collect()
+    return earlier.where(any_of([F.lit(False), *(number.between(*ends) for _, *ends in ranges)]))
+
+
 def first_arrivals(
     warehouse: Warehouse, table: Table, rows: DataFrame, batch_no: int, serial: str
 ) -> DataFrame:
@@ -77,7 +89,7 @@ def first_arrivals(
     seen = earlier_rows(warehouse, table, batch_no)
     if seen is None:
         return rows.distinct()
-    nearby = within_range_of(seen.select(serial), rows, [serial])
+    nearby = near_serials_of(seen.select(serial), rows, serial)
     return rows.distinct().join(nearby, serial, "left_anti").select(*rows.columns)
 
 

@@ -13,6 +13,7 @@ from duewatch.crosscheck import crosscheck_sql
 from duewatch.jobs import JOBS
 from duewatch.sources import inputs, tables
 from duewatch.sources.warehouse import Warehouse
+from duewatch.streaming.batches import near_serials_of
 from duewatch.streaming.outcomes import stream_score_outcomes
 from duewatch.streaming.scores import (
     alert_stream,
@@ -192,3 +193,11 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
         assert by_key(warehouse.read(tables.ALERTS), "shipment_id", "score_id") == {"a": 1, "b": 2}
     finally:
         query.stop()
+
+
+def test_one_old_serial_number_does_not_bring_back_all_history(spark):
+    history = spark.range(100_000)
+    batch = spark.range(99_990, 100_500).union(spark.range(3, 4))
+    nearby = near_serials_of(history, batch, "id").collect()
+    assert sorted(row.id for row in nearby) == [3, *range(99_990, 100_000)]
+    assert near_serials_of(history, batch.limit(0), "id").isEmpty()
