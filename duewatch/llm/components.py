@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
     if len(steps) > STEPS_IN_ID_ORDER:
         labels = stage(labels)
-        smallest = labels.groupBy("leader").agg(F.min("node").alias("smallest"))
+        smallest = stage(labels.groupBy("leader").agg(F.min("node").alias("smallest")))
         labels = labels.join(smallest, "leader").select("node", "smallest")
     return labels.toDF("doc_id", "component_id")
 

@@ -8,7 +8,8 @@ member at most. A large group is linked in two steps:
 2. The blocks of the other members, the strays, meet every block.
 
 So no connection is lost, and a huge group of near copies costs time in proportion to its size.
-Only strays cost more.
+A group with many blocks of strays is a crowd. Step 2 would take quadratic time for it, so the
+caller can name another way to link crowds.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -28,18 +29,26 @@ from duewatch.llm.frames import stage
 Linked = Callable[[int, np.ndarray], np.ndarray]
 Linker = Callable[[Sequence[bytes]], Linked]
 
+# Up to this many blocks of strays, step 2 costs a small multiple of the group's size.
+MAX_STRAY_BLOCKS = 16
+
 _OUTCOMES = pa.schema(
     [(name, pa.int64()) for name in ("group", "doc_id", "weight", "root")] + [("stray", pa.bool_())]
 )
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, linker: Linker, block_weight: int
+    members: DataFrame,
+    payloads: DataFrame,
+    linker: Linker,
+    block_weight: int,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (``doc_id``, ``root``) that connect what all linked pairs within groups would connect.
 
     Members have a ``group``, a ``doc_id`` and a ``weight``, and a block weighs about
     ``block_weight``. The linker is given the binary ``payload`` of each ``doc_id`` in a tile.
+    ``link_crowds`` is given all members of the crowds, if there are any, and returns their links.
     """
 
     def blocks_for(chosen: Column) -> Column:
@@ -67,20 +76,28 @@ def spanning_links(
     sizes = members.groupBy("group").agg(
         F.count("*").alias("members"), blocks_for(F.lit(True)).alias("blocks")
     )
-    placed = members.join(sizes.where("members > 1"), "group").withColumn("block", one_of("blocks"))
+    sizes = stage(sizes.where("members > 1"))
+    placed = members.join(sizes, "group").withColumn("block", one_of("blocks"))
     outcomes = meet(placed, F.when(F.col("block") == 0, F.col("blocks")).otherwise(1), True)
 
-    stray = F.col("stray")
+    stray, links = F.col("stray"), outcomes.select("doc_id", "root")
     if not outcomes.where(stray).isEmpty():
         divided = outcomes.where(stray.isNotNull())
-        sizes = divided.groupBy("group").agg(
-            blocks_for(stray).alias("strays"), blocks_for(~stray).alias("settled")
+        sizes = stage(
+            divided.groupBy("group").agg(
+                blocks_for(stray).alias("strays"), blocks_for(~stray).alias("settled")
+            )
         )
+        is_crowd = F.col("strays") > MAX_STRAY_BLOCKS
+        if link_crowds and not sizes.where(is_crowd).isEmpty():
+            crowds = divided.join(sizes.where(is_crowd), "group", "left_semi")
+            links = links.union(link_crowds(crowds.select("group", "doc_id", "weight")))
+            sizes = sizes.where(~is_crowd)
         block = F.when(stray, one_of("strays")).otherwise(F.col("strays") + one_of("settled"))
         placed = divided.join(sizes.where("strays > 0"), "group").withColumn("block", block)
         partners = F.col("strays") + F.when(stray, F.col("settled")).otherwise(0)
-        outcomes = outcomes.union(meet(placed, partners, False))
-    return stage(outcomes.where("doc_id != root").select("doc_id", "root").distinct())
+        links = links.union(meet(placed, partners, False).select("doc_id", "root"))
+    return stage(links.where("doc_id != root").distinct())
 
 
 def _link_tiles(linker: Linker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0.5 <= self.threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be from 0.5 to 1.")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold's numerator and denominator, for comparisons without rounding."""
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     @property
     def n_bands(self) -> int:
         one_band_misses = max(1 - self.threshold**ROWS_PER_BAND, BAND_MISS_CHANCE)
@@ -107,7 +112,7 @@ class Similarity:
         bit = np.cumsum(uses > 1, dtype=np.uint64)[shingle[shared]]
         bitmaps = np.zeros((len(sets), int(bit.max(initial=0)) // 64 + 1), np.uint64)
         np.add.at(bitmaps, (owner, bit // 64), 1 << (bit % 64))
-        parts, whole = Fraction(str(self.threshold)).as_integer_ratio()
+        parts, whole = self.ratio
 
         def linked(one: int, others: np.ndarray) -> np.ndarray:
             common = _ones(bitmaps[others] & bitmaps[one])

@@ -4,6 +4,9 @@
 2. Sets that share a band are compared by their 64-byte odd sketches. What these connect is a
    family: it holds every true link, and leaves out texts that merely share some boilerplate.
 3. Only the texts in families are shuffled again, to find the true links on their full sets.
+
+Very many texts that are mostly one passage, and yet no near duplicates, form a crowd. Its members
+are not compared with each other: they become one family, which their rarest shingles take apart.
 """
 
 from collections.abc import Iterator
@@ -18,6 +21,7 @@ from duewatch.llm.components import connected_components
 from duewatch.llm.frames import annotate, encoded_texts, spare_name, stage, total
 from duewatch.llm.linking import spanning_links
 from duewatch.llm.minhash import Similarity
+from duewatch.llm.rare_shingles import possible_links
 
 # A block of a family holds one partition's share of all families' text, within these bounds.
 MIN_BLOCK_BYTES = 2**18
@@ -87,10 +91,16 @@ def _families(sets: DataFrame, similarity: Similarity, block_bytes: int) -> Data
     weight = F.lit(MEMBER_BYTES).alias("weight")
     buckets = sets.select(F.explode("bands").alias("group"), "doc_id", weight)
     payloads = sets.select("doc_id", F.col("sketch").alias("payload"))
-    links = spanning_links(buckets, payloads, similarity.by_sketches, block_bytes)
+    links = spanning_links(buckets, payloads, similarity.by_sketches, block_bytes, _linked_whole)
     return connected_components(links)
 
 
+def _linked_whole(members: DataFrame) -> DataFrame:
+    """A link from every member to the first of its group."""
+    firsts = stage(members.groupBy("group").agg(F.min("doc_id").alias("root")))
+    return members.join(firsts, "group").select("doc_id", "root")
+
+
 def _confirmed(
     families: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
@@ -105,10 +115,18 @@ def _confirmed(
     )
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(total(members, F.col("weight")) // partitions, MIN_BLOCK_BYTES)
-    links = spanning_links(
-        members.drop("payload").distinct(),
-        members.select("doc_id", "payload"),
-        similarity.by_full_sets,
-        min(share, block_bytes),
+    payloads = members.select("doc_id", "payload")
+    true_links = partial(
+        spanning_links,
+        payloads=payloads,
+        linker=similarity.by_full_sets,
+        block_weight=min(share, block_bytes),
     )
+
+    def linked_in_parts(crowds: DataFrame) -> DataFrame:
+        crowded = payloads.join(crowds, "doc_id", "left_semi").toDF("doc_id", "text")
+        parts = connected_components(possible_links(crowded, similarity)).toDF("doc_id", "group")
+        return true_links(stage(crowds.drop("group").join(parts, "doc_id").distinct()))
+
+    links = true_links(members.drop("payload").distinct(), link_crowds=linked_in_parts)
     return connected_components(links)
