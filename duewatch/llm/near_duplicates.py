@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.batches import slices, values
 from duewatch.llm.components import connected_components
-from duewatch.llm.frames import annotate, encoded_texts, spare_name, stage, total
+from duewatch.llm.frames import encoded_texts, spare_name, stage, total
 from duewatch.llm.linking import spanning_links
 from duewatch.llm.minhash import Similarity
 from duewatch.llm.rare_shingles import possible_links
@@ -45,6 +45,26 @@ def near_duplicate_classes(
     length count whole. Rows without an id cannot be linked and are left out. Rows that share an id
     give one row, with the largest set and the smallest component among them.
     """
+    return _classes(docs, similarity, block_bytes).drop("n_rows")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The documents with one of each class left, the one with the smallest id.
+
+    Rows without an id or without words belong to no class and stay. Of rows that are equal in id
+    and text, one stays; only the texts of repeated or missing ids are shuffled to find those.
+    """
+    listed = spare_name()
+    classes = _classes(docs, similarity, MAX_BLOCK_BYTES).withColumnRenamed("doc_id", listed)
+    affected = stage(classes.where(~F.col("kept") | (F.col("n_rows") > 1)).select(listed, "kept"))
+    same_id, has_id = F.col("doc_id") == F.col(listed), F.col("doc_id").isNotNull()
+    untouched = docs.where(has_id).join(affected, same_id, "left_anti")
+    repeated = docs.join(stage(affected.where("kept")), same_id, "left_semi")
+    return untouched.union(repeated.union(docs.where(~has_id)).dropDuplicates(["doc_id", "text"]))
+
+
+def _classes(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """The classes, with the ``n_rows`` that have each id."""
     texts = encoded_texts(docs).where(F.col("doc_id").isNotNull())
     sketches = stage(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
     originals = stage(
@@ -61,23 +81,12 @@ def near_duplicate_classes(
         .agg(
             F.max("n_shingles").alias("n_shingles"),
             F.min(F.coalesce("component_id", "original")).alias("component_id"),
+            F.count("*").alias("n_rows"),
         )
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents with one of each class left, the one with the smallest id.
-
-    Rows without an id or without words belong to no class and stay. Of rows that are equal in id
-    and text, one stays.
-    """
-    classes, dropped = near_duplicate_classes(docs, similarity), spare_name()
-    copies = stage(classes.where(~F.col("kept")).select("doc_id", "component_id"))
-    marked = annotate(docs, F.col("doc_id"), copies, lambda copy: {dropped: copy.isNotNull()})
-    return marked.where(~F.col(dropped)).drop(dropped).dropDuplicates(["doc_id", "text"])
-
-
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sketch = similarity.sketcher()
     names = ["doc_id", "n_shingles", "digest", "sketch", "bands"]
