@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.llm.decontamination import flag_contamination
-from duewatch.llm.frames import revise, stage
+from duewatch.llm.frames import revise, spare_name, stage
 from duewatch.llm.line_dedup import remove_repeated_runs
 from duewatch.llm.near_duplicates import drop_near_duplicates
 from duewatch.llm.packing import pack_documents
@@ -27,9 +27,17 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Cut runs of lines that have occurred before, and drop a text that this leaves wordless.
 
     Null and empty texts and rows without an id pass as they are. Repeated rows are cut alike.
+    If there is an ``n_chars`` column, a text that was cut gets its new length there.
     """
     emptied = (F.size("removed_lines") > 0) & ~F.coalesce(F.col("text").rlike(WORD), F.lit(True))
-    return revise(docs, lambda texts: remove_repeated_runs(texts).where(~emptied))
+    size_before, size = spare_name(), F.octet_length("text")
+    measured = docs.withColumn(size_before, size)
+    cut = revise(measured, lambda texts: remove_repeated_runs(texts).where(~emptied))
+    if "n_chars" in docs.columns:
+        new_length = F.when(size < F.col(size_before), F.length("text"))
+        n_chars = F.coalesce(new_length.cast(docs.schema["n_chars"].dataType), "n_chars")
+        cut = cut.withColumn("n_chars", n_chars)
+    return cut.drop(size_before)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

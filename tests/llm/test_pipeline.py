@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, and what is left gets packed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from duewatch.llm.frames import stage
@@ -60,6 +61,13 @@ def test_a_stage_drops_just_its_own_cases_and_keeps_all_columns(spark, data_dir,
     assert {tuple(row[2:]) for row in found} == {tuple(CLASHING_NAMES)}
 
 
+def test_only_a_text_that_was_cut_gets_a_new_length(spark, data_dir):
+    docs = documents(spark, [*ROWS[:3], (9, None)]).withColumn("n_chars", F.lit(-1).cast("bigint"))
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, data_dir)
+    assert cut.dtypes == docs.dtypes
+    assert by_key(cut, "doc_id", "n_chars") == {1: -1, 2: -1, 3: len(prose(3, 48)), 9: -1}
+
+
 def test_the_last_stage_packs_odd_rows(spark, data_dir):
     docs = with_clashing_columns(documents(spark, [(None, "a"), (1, None), (1, None), (2, "")]))
     pieces = corpus_pipeline.pack_sequences(spark, docs, data_dir).orderBy("offset").collect()
