@@ -54,10 +54,10 @@ def annotate(
     """Add ``columns(found)`` to the rows, where ``found`` is the row's finding or null.
 
     The first column of the findings is unique and is matched with ``key``. It is a plain left
-    join, so adaptive execution splits a key that many rows share.
+    join, so adaptive execution splits a key that many rows share, if the findings are staged.
     """
-    own_key, found_key, found = spare_name(), spare_name(), spare_name()
     first, *others = findings.columns
+    own_key, found_key, found = first + spare_name(), spare_name(), spare_name()
     findings = findings.select(F.col(first).alias(found_key), F.struct(*others).alias(found))
     return (
         rows.withColumn(own_key, key)
@@ -82,7 +82,8 @@ def revise(docs: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> DataF
 def stage(rows: DataFrame) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back.
 
-    The result outlives any executor, and the shuffle files behind it are freed at once.
+    The result outlives any executor, and the shuffle files behind it are freed at once. Stage an
+    aggregate before joining it on its own key: otherwise Spark cannot split that join's hot keys.
     """
     spark = rows.sparkSession
     path = f"{new_temporary_folder(spark, shared_folder(spark))}/rows"

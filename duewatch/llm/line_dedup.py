@@ -28,11 +28,14 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
     positions = stage(_fingerprints(docs.where(F.col("doc_id").isNotNull()), min_lines))
-    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1)
+    shared = stage(positions.groupBy("fingerprint").count().where(F.col("count") > 1))
     runs = stage(_extend(positions.join(shared, "fingerprint", "left_semi"), min_lines))
 
     # Each run meets only the first of its kind, so that copies never pair up with each other.
-    firsts = runs.groupBy("hashes").agg(F.min(F.struct("doc_id", "last_line")).alias("first"))
+    kinds = runs.groupBy("hashes").agg(
+        F.min(F.struct("doc_id", "last_line")).alias("first"), F.count("*").alias("count")
+    )
+    firsts = stage(kinds.where(F.col("count") > 1).drop("count"))
     start = F.struct("doc_id", F.col("first_line").alias("last_line"))
     later = runs.join(firsts, "hashes").where(start > F.col("first"))
     lines = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
