@@ -75,7 +75,7 @@ def judge_urls(
 
     rule = F.col("rule")
     precedence = F.struct(F.length(rule), F.col("verdict") == BLOCK, rule, "verdict")
-    matches = (
+    matches = stage(
         suspects.select("url", passed)
         .distinct()
         .select("url", F.explode(F.filter(keys, lambda _, at: F.col(passed)[at])).alias("key"))
