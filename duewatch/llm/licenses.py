@@ -58,7 +58,7 @@ def scan_licenses(
         }
 
     license_files = files.where(is_license_file).select("path", "text")
-    nearest = _nearest_licenses(files, annotate(license_files, content, matches, own))
+    nearest = stage(_nearest_licenses(files, annotate(license_files, content, matches, own)))
     return annotate(annotate(files, content, matches, own), _directory(), nearest, own_or_inherited)
 
 
