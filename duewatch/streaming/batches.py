@@ -14,6 +14,9 @@ from duewatch.sources.scratch import materialize
 from duewatch.sources.tables import BATCH, Table
 from duewatch.sources.warehouse import Warehouse
 
+# Text keys that agree in this many leading characters are looked up as one range.
+TELLING_CHARACTERS = 64
+
 
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]
@@ -82,6 +85,20 @@ def near_serials_of(earlier: DataFrame, batch: DataFrame, serial: str) -> DataFr
     return earlier.where(any_of([F.lit(False), *(number.between(*ends) for _, *ends in ranges)]))
 
 
+def near_keys_of(earlier: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """The earlier rows that could share a text key with the batch, and those without a key.
+
+    The batch's keys are grouped by how far they agree with its greatest. That makes one range per
+    character at most, so an old id adds a narrow one instead of widening one over all history.
+    """
+    key, greatest = F.col(name), batch.agg(F.max(name)).first()[0] or ""
+    lengths = range(min(len(greatest), TELLING_CHARACTERS) + 1)
+    beginnings = F.lit([greatest[:length] for length in lengths])
+    agreement = F.size(F.filter(beginnings, lambda beginning: key.startswith(beginning)))
+    ranges = batch.where(key.isNotNull()).groupBy(agreement).agg(F.min(name), F.max(name)).collect()
+    return earlier.where(any_of([key.isNull(), *(key.between(*ends) for _, *ends in ranges)]))
+
+
 def first_arrivals(
     warehouse: Warehouse, table: Table, rows: DataFrame, batch_no: int, serial: str
 ) -> DataFrame:
@@ -104,12 +121,18 @@ def record_arrivals(
 def state_before(
     warehouse: Warehouse, table: Table, batch_no: int, touched: DataFrame
 ) -> DataFrame:
-    """The rows that a merged table held before this batch, for the keys in ``touched``."""
+    """The rows that a merged table held before this batch, for the keys in ``touched``.
+
+    The first column of the table's key is text.
+    """
     changes = earlier_rows(warehouse, table.changes, batch_no)
     if changes is None:
         return touched.limit(0)
     rule = table.merge_rule
-    nearby = within_range_of(changes, touched, rule.key)
+    leading, *others = rule.key
+    nearby = near_keys_of(changes, touched, leading)
+    if others:
+        nearby = within_range_of(nearby, touched, others)
     # A hash is short and matches null keys too. A collision only adds a row that stays unchanged.
     hashed = F.xxhash64(*rule.key).alias("_hash")
     keys = Lookup.derived(touched.select(hashed).distinct(), ["_hash"])

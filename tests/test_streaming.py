@@ -13,7 +13,7 @@ from duewatch.crosscheck import crosscheck_sql
 from duewatch.jobs import JOBS
 from duewatch.sources import inputs, tables
 from duewatch.sources.warehouse import Warehouse
-from duewatch.streaming.batches import near_serials_of
+from duewatch.streaming.batches import near_keys_of, near_serials_of
 from duewatch.streaming.outcomes import stream_score_outcomes
 from duewatch.streaming.scores import (
     alert_stream,
@@ -201,3 +201,18 @@ def test_one_old_serial_number_does_not_bring_back_all_history(spark):
     nearby = near_serials_of(history, batch, "id").collect()
     assert sorted(row.id for row in nearby) == [3, *range(99_990, 100_000)]
     assert near_serials_of(history, batch.limit(0), "id").isEmpty()
+
+
+def test_one_old_shipment_id_does_not_bring_back_all_state(spark):
+    def shipments(first, end):
+        return spark.range(first, end).selectExpr("format_string('SHP%010d', id) AS shipment_id")
+
+    without_id = spark.sql("SELECT CAST(NULL AS STRING) AS shipment_id")
+    history = shipments(0, 52_000).union(without_id)
+
+    def nearby(batch):
+        return {row.shipment_id for row in near_keys_of(history, batch, "shipment_id").collect()}
+
+    known = {f"SHP{number:010d}" for number in (3, *range(51_990, 52_000))}
+    assert nearby(shipments(51_990, 52_500).union(shipments(3, 4))) == known | {None}
+    assert nearby(without_id) == nearby(history.limit(0)) == {None}
