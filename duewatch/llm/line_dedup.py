@@ -3,6 +3,9 @@
 Of every window of consecutive line hashes, the smallest is a fingerprint (Schleimer, Wilkerson and
 Aiken, 2003). Two equal runs of a window's length are sure to select the same line, so it is enough
 to join the selected positions, about half of all, and to extend those that match both ways.
+
+A line can be a whole paragraph, so a run that is shorter than a window but has enough words is
+always a fingerprint, and so is a whole text that is shorter than a window.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +16,11 @@ from duewatch.llm.frames import annotate, let, stage
 WHITE_SPACE = " \t\v\f\r"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete from ``text`` every run of ``min_lines`` or more lines that has occurred before.
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 8) -> DataFrame:
+    """Delete from ``text`` every run of lines that has occurred before.
+
+    A run has at least ``min_lines`` lines or at least ``min_words`` words, which white space parts.
+    A text with less than both goes if it has occurred before as a whole text.
 
     Before means in a document with a smaller ``doc_id``, or wholly earlier in the same text, and
     is judged on the input. Lines are compared without the white space around them. Blank lines do
@@ -25,11 +31,20 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     searched whole. Rows without an id stay as they are and remove nothing elsewhere. Rows that
     share an id count as one document: none is before another, and all lose the same line numbers.
     """
-    if min_lines < 1:
-        raise ValueError("A run has at least one line.")
-    positions = stage(_fingerprints(docs.where(F.col("doc_id").isNotNull()), min_lines))
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("A run has at least one line and one word.")
+    texts = stage(_hashed_lines(docs.where(F.col("doc_id").isNotNull()), min_words))
+    positions = stage(_fingerprints(texts, min_lines))
     shared = stage(positions.groupBy("fingerprint").count().where(F.col("count") > 1))
-    runs = stage(_extend(positions.join(shared, "fingerprint", "left_semi"), min_lines))
+    windows = _extend(positions.join(shared, "fingerprint", "left_semi"), min_lines)
+    runs = stage(
+        windows.unionByName(_short_runs(texts, min_lines, min_words)).select(
+            "doc_id",
+            F.col("run.hash").alias("hashes"),
+            F.array_min("run.number").alias("first_line"),
+            F.array_max("run.number").alias("last_line"),
+        )
+    )
 
     # Each run meets only the first of its kind, so that copies never pair up with each other.
     kinds = runs.groupBy("hashes").agg(
@@ -43,12 +58,23 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return annotate(docs, F.col("doc_id"), removed, lambda found: _without(found["lines"]))
 
 
-def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """Each selected line's ``fingerprint``, with the lines ``around`` it that a window reaches."""
+def _hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each text's non-blank ``lines``: their hash, number, and words counted to ``min_words``."""
 
     def hashed(line: Column, number: Column) -> Column:
-        line_hash = F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
-        return F.struct(line_hash.alias("hash"), number.alias("number"))
+        n_words = F.size(F.split(line, f"[{WHITE_SPACE}]+", min_words))
+        return F.struct(
+            F.xxhash64(line).alias("hash"), number.alias("number"), n_words.alias("n_words")
+        )
+
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    numbered = F.transform(trimmed, hashed)
+    filled = F.filter(numbered, lambda line: line["hash"] != F.xxhash64(F.lit("")))
+    return docs.select("doc_id", filled.alias("lines"))
+
+
+def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
+    """Each selected line's ``fingerprint``, with the lines ``around`` it that a window reaches."""
 
     def winnow(lines: Column) -> Column:
         def smallest(start: Column) -> Column:
@@ -65,9 +91,7 @@ def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
         minima = F.transform(F.sequence(F.lit(1), F.size(lines) - window + 1), smallest)
         return F.when(F.size(lines) >= window, F.transform(F.array_distinct(minima), selected))
 
-    numbered = F.transform(F.split("text", "\n"), hashed)
-    filled = F.filter(numbered, lambda line: line["hash"] != F.xxhash64(F.lit("")))
-    return docs.select("doc_id", F.inline(let(filled, winnow)))
+    return texts.select("doc_id", F.inline(winnow(F.col("lines"))))
 
 
 def _extend(positions: DataFrame, window: int) -> DataFrame:
@@ -80,15 +104,27 @@ def _extend(positions: DataFrame, window: int) -> DataFrame:
     return (
         positions.select("doc_id", "fingerprint", run.alias("run"))
         .where(F.array_min("run.hash") == F.col("fingerprint"))
-        .select(
-            "doc_id",
-            F.col("run.hash").alias("hashes"),
-            F.array_min("run.number").alias("first_line"),
-            F.array_max("run.number").alias("last_line"),
-        )
+        .drop("fingerprint")
     )
 
 
+def _short_runs(texts: DataFrame, window: int, min_words: int) -> DataFrame:
+    """Every ``run`` shorter than a window that has ``min_words`` words or is a whole text."""
+    n_lines = F.size("lines")
+
+    def counts(run: Column) -> Column:
+        n_words = F.aggregate(run["n_words"], F.lit(0), lambda a, b: a + b)
+        return (n_words >= min_words) | (F.size(run) == n_lines)
+
+    def of_width(width: Column) -> Column:
+        starts = F.sequence(F.lit(1), n_lines - width + 1)
+        return F.filter(F.transform(starts, lambda start: F.slice("lines", start, width)), counts)
+
+    widest = F.least(n_lines, F.lit(window - 1))
+    runs = F.when(widest > 0, F.flatten(F.transform(F.sequence(F.lit(1), widest), of_width)))
+    return texts.select("doc_id", F.explode(runs).alias("run"))
+
+
 def _without(removed: Column) -> dict[str, Column]:
     def rest(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

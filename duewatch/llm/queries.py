@@ -69,7 +69,7 @@ def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each text without the runs of three or more lines that have occurred before."""
+    """Return each text without the repeated runs of lines: three lines, eight words or all."""
     cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents"))
     n_removed = F.size("removed_lines").cast("bigint").alias("n_removed_lines")
     return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")

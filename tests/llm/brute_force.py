@@ -47,12 +47,19 @@ def quality_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats)
 
 
-def removed_lines(rows: Sequence[Row], min_lines: int) -> dict[int, list[int]]:
+def removed_lines(rows: Sequence[Row], min_lines: int, min_words: int = 8) -> dict[int, list[int]]:
     first_end, removed = {}, {}
     for doc_id, text in sorted(rows):
         lines = [line.strip(" \t\v\f\r") for line in (text or "").split("\n")]
+        filled = [at for at, line in enumerate(lines) if line]
+        short_runs = [
+            run
+            for width in range(1, min_lines)
+            for run in windows(filled, width)
+            if width == len(filled) or sum(len(words_of(lines[at])) for at in run) >= min_words
+        ]
         gone = set()
-        for run in windows([at for at, line in enumerate(lines) if line], min_lines):
+        for run in [*windows(filled, min_lines), *short_runs]:
             content = tuple(lines[at] for at in run)
             if first_end.setdefault(content, (doc_id, run[-1])) < (doc_id, run[0]):
                 gone.update(range(run[0], run[-1] + 1))

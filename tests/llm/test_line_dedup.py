@@ -42,6 +42,27 @@ def test_the_first_run_stays_and_a_match_is_extended_both_ways(spark):
     }
 
 
+def test_a_shared_paragraph_goes_from_texts_of_any_number_of_lines(spark):
+    line = prose(1, 60, words_per_line=60)
+    rows = [(1, line), (2, f"a\nb\n{line}\nc"), (3, f"d\n {line}\r"), (4, line)]
+    cleaned = remove_repeated_runs(documents(spark, rows))
+    assert by_key(cleaned, "doc_id", "text") == {1: line, 2: "a\nb\nc", 3: "d", 4: ""}
+
+
+def test_a_copied_text_of_two_lines_goes_however_few_its_words(spark):
+    text = prose(1, 24)
+    rows = [(1, text), (2, text), (3, "a\nb"), (4, "a\n\nb"), (5, "a")]
+    cleaned = remove_repeated_runs(documents(spark, rows))
+    assert by_key(cleaned, "doc_id", "text") == {1: text, 2: "", 3: "a\nb", 4: "", 5: "a"}
+
+
+def test_the_words_of_a_short_run_are_added_up(spark):
+    eight, seven = "a b c d\n\ne f\tg h", "i  j k l\nm n o"
+    rows = [(1, f"{eight}\nx\n{eight}"), (2, f"{seven}\ny\n{seven}")]
+    cleaned = remove_repeated_runs(documents(spark, rows))
+    assert by_key(cleaned, "doc_id", "removed_lines") == {1: [4, 5, 6], 2: []}
+
+
 def test_repeated_rows_are_cut_alike_and_rows_without_an_id_not_at_all(spark):
     text = "a\nb\nc"
     rows = [(None, text), (1, text), (1, text), (2, text), (2, text)]
