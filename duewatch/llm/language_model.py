@@ -1,15 +1,15 @@
 """Scoring texts with a probabilistic suffix tree that Spark counts from a whole corpus.
 
-The root knows every word of the corpus and stays a table. Longer contexts are grown level by level
-from the grams whose share of all tokens is at least ``min_share``. A level can hold no more than
-1 / ``min_share`` of those, so that part of the tree is sent to the executors, and only the rare
-words of a text are joined to the root.
+The root knows every word of the corpus. Longer contexts are grown level by level from all grams
+that occur ``min_count`` times. Both stay tables. Only their head is sent to the executors: the
+words and grams with ``head_share`` of all tokens, of which a level has 1 / ``head_share`` at most.
+The other words and grams of a text are joined to the tables.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import repeat
 from math import ceil, log
 
@@ -19,9 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.batches import slices, values
+from duewatch.llm.batches import counting_up, slices, values
 from duewatch.llm.frames import encoded_texts, stage, text_bytes
-from duewatch.llm.suffix_tree import Level, grow_levels, walk
+from duewatch.llm.suffix_tree import (
+    KeyFilter,
+    gram_gains,
+    gram_keys,
+    next_level,
+    retained_contexts,
+    root_level,
+    walk,
+    word_keys,
+)
 
 # The token after the last word of a text. No word is empty.
 END = b""
@@ -33,35 +42,43 @@ MAX_COUNTED_WORDS = 600_000
 
 _SCORED = (
     "doc_id bigint, n_tokens bigint, frequent_score double, context_gain double, "
-    "rare_words array<binary>"
+    "rare_words array<binary>, rare_grams array<bigint>"
 )
+_COUNTED = "context bigint, suffix bigint, count bigint"
 
 
 @dataclass(frozen=True)
 class Growth:
     """How far the tree may grow.
 
-    A context has up to ``depth`` words. A gram needs ``min_share`` of all tokens and ``min_count``
-    occurrences. ``penalty`` times the logarithm of the number of tokens is the divergence that a
-    context must show per estimate; a half is the Bayesian information criterion.
+    A context has up to ``depth`` words. A gram needs ``min_count`` occurrences. ``penalty`` times
+    the logarithm of the number of tokens is the divergence that a context must show per estimate;
+    a half is the Bayesian information criterion. ``head_share`` only decides what is looked up in
+    memory and what by a join, and changes no score.
     """
 
     depth: int = 3
-    min_share: float = 1e-6
+    head_share: float = 1e-6
     min_count: int = 5
     penalty: float = 0.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The root's ``vocabulary`` (``word``, ``count``), its frequent words and the levels above."""
+    """The root's ``vocabulary`` (``word``, ``count``), the ``contexts`` and their ``gains``.
+
+    Words and grams with ``head_count`` occurrences are frequent, and are held in memory too.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     root_mass: float
     frequent_words: list[bytes]
     frequent_probabilities: np.ndarray
-    levels: list[Level]
+    contexts: DataFrame
+    gains: DataFrame
+    head_count: int
+    depth: int
 
     @classmethod
     def fit(cls, docs: DataFrame, growth: Growth = Growth()) -> "LanguageModel":
@@ -75,23 +92,27 @@ class LanguageModel:
         counted = texts.mapInArrow(_count_words, "word binary, count bigint")
         vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
         n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        frequent = F.col("count") >= max(growth.min_count, ceil(growth.min_share * n_tokens))
-
-        root = vocabulary.where(frequent).toArrow().sort_by("word")
-        words, counts = values(root["word"]), root["count"].to_numpy()
-        encoded = stage(texts.mapInArrow(partial(_encode, words), "symbols binary"))
-        grams: list[tuple[np.ndarray, np.ndarray]] = []
-        for _ in range(growth.depth):
-            count_next = partial(_count_grams, _end_symbol(words), [keys for keys, _ in grams])
-            counted = encoded.mapInArrow(count_next, "key bigint, count bigint")
-            summed = counted.groupBy("key").agg(F.sum("count").alias("count"))
-            level = stage(summed.where(frequent)).toArrow().sort_by("key")
-            grams.append((level["key"].to_numpy(), level["count"].to_numpy()))
-
         root_mass = n_tokens + ROOT_SMOOTHING * (n_words + 1)
-        probabilities = (counts + ROOT_SMOOTHING) / root_mass
-        levels = grow_levels(counts, probabilities, grams, growth.penalty * log(max(n_tokens, 1)))
-        return cls(vocabulary, n_tokens, root_mass, words, probabilities, levels)
+        enough = F.col("count") >= growth.min_count
+
+        probability = (F.col("count") + ROOT_SMOOTHING) / root_mass
+        levels = [root_level(vocabulary.where(enough), probability)]
+        for depth in range(1, growth.depth + 1):
+            count_next = partial(_count_grams, depth, KeyFilter.of(levels[-1]))
+            counted = texts.mapInArrow(count_next, _COUNTED)
+            summed = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+            keyed = stage(summed.where(enough).mapInArrow(_add_keys, f"{_COUNTED}, key bigint"))
+            levels.append(stage(next_level(levels[-1], keyed)))
+        grams = reduce(DataFrame.unionByName, levels)
+        contexts = stage(retained_contexts(grams, growth.penalty * log(max(n_tokens, 1))))
+        gains = stage(gram_gains(grams, contexts))
+
+        head_count = max(growth.min_count, ceil(growth.head_share * n_tokens))
+        head = vocabulary.where(F.col("count") >= head_count)
+        head = head.select("word", probability.alias("probability")).toArrow()
+        words, shares = values(head["word"]), head["probability"].to_numpy()
+        tree = (contexts, gains, head_count, growth.depth)
+        return cls(vocabulary, n_tokens, root_mass, words, shares, *tree)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and log10 probabilities.
@@ -100,7 +121,10 @@ class LanguageModel:
         of the words before it that the tree has retained. Every row gets a result from its whole
         text alone, also if it is repeated or has no id. A null or empty text is just the end.
         """
-        score = partial(_score, self.frequent_words, self.frequent_probabilities, self.levels)
+        frequent = F.col("count") >= self.head_count
+        head, tail = (self.gains.where(part).drop("count") for part in (frequent, ~frequent))
+        root = (self.frequent_words, self.frequent_probabilities)
+        score = partial(_score, *root, head.toArrow(), KeyFilter.of(tail), self.depth)
         scored = encoded_texts(docs).mapInArrow(score, _SCORED)
         scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
 
@@ -114,13 +138,20 @@ class LanguageModel:
                 F.count_if(F.col("count").isNull()).alias("n_unknown"),
             )
         )
+        rare_gains = (
+            scored.select("row", F.explode("rare_grams").alias("key"))
+            .join(tail, "key")
+            .groupBy("row")
+            .agg(F.sum("gain").alias("rare_gain"))
+        )
+        joined = scored.join(rare, "row", "left").join(rare_gains, "row", "left")
         base_score = F.col("frequent_score") + F.zeroifnull("rare_score")
-        return scored.join(rare, "row", "left").select(
+        return joined.select(
             "doc_id",
             "n_tokens",
             (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("context_gain")).alias("score"),
+            (base_score + F.col("context_gain") + F.zeroifnull("rare_gain")).alias("score"),
         )
 
 
@@ -130,11 +161,6 @@ def _tokens(text: bytes) -> list[bytes]:
     return tokens
 
 
-def _end_symbol(words: Sequence[bytes]) -> int:
-    """The words are sorted, so the end is the first if it is frequent."""
-    return 0 if words[:1] == [END] else -1
-
-
 def _symbols(tokens: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(numbers.get, tokens, repeat(-1)), np.int32, len(tokens))
 
@@ -157,42 +183,67 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
 
 
-def _encode(words: Sequence[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = {word: number for number, word in enumerate(words)}
-    for batch in slices(batches, "text"):
-        encoded = (_symbols(_tokens(text), numbers) for text in values(batch["text"]))
-        yield pa.record_batch({"symbols": [symbols.tobytes() for symbols in encoded]})
+def _keyed(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The word keys of all texts in one array, and each one's place in its text, from 1.
+
+    A text follows the end of another, the first that of the last. No gram reaches further back, so
+    the place is also the longest context there.
+    """
+    return np.concatenate(texts), counting_up(np.array([len(keys) for keys in texts])) + 1
 
 
 def _count_grams(
-    end_symbol: int, known_keys: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
+    depth: int, shorter: KeyFilter, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count the next level's candidates: a gram is frequent only if its context and suffix are."""
-    levels = [*map(pd.Index, known_keys), pd.Index([])]
-    for batch in slices(batches, "symbols", 8 * 2**20):
-        texts = [np.frombuffer(packed, np.int32) for packed in values(batch["symbols"])]
-        *_, last = walk(*_joined(texts), end_symbol, levels)
-        keys, counts = np.unique(last.keys[last.keys >= 0], return_counts=True)
-        yield pa.record_batch({"key": keys, "count": counts})
+    """Count the next level's candidates: no gram occurs more often than its context or suffix."""
+    for batch in slices(batches, "text"):
+        words, places = _keyed([word_keys(_tokens(text)) for text in values(batch["text"])])
+        *_, suffixes = walk(words, depth)
+        contexts, likely = np.roll(suffixes, 1), np.zeros(len(words), bool)
+        likely[shorter.screen(suffixes, np.arange(len(words)))] = True
+        at = np.flatnonzero(likely & np.roll(likely, 1) & (places >= depth))
+        numbers, keys = pd.factorize(gram_keys(contexts[at], suffixes[at]))
+        examples = np.empty(len(keys), np.intp)
+        examples[numbers] = at
+        yield pa.record_batch(
+            [contexts[examples], suffixes[examples], np.bincount(numbers)],
+            ["context", "suffix", "count"],
+        )
+
+
+def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = gram_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())
+        yield pa.record_batch([*batch.columns, keys], [*batch.schema.names, "key"])
 
 
 def _score(
     words: Sequence[bytes],
     probabilities: np.ndarray,
-    levels: Sequence[Level],
+    head: pa.Table,
+    tail: KeyFilter,
+    depth: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     numbers = {word: number for number, word in enumerate(words)}
     root_scores = np.append(np.log10(probabilities), 0.0)
-    indexes = [pd.Index(level.keys) for level in levels]
+    head_keys, head_gains = pd.Index(head["key"].to_numpy()), np.append(head["gain"], 0.0)
     for batch in slices(batches, "text"):
-        texts, rare_words = [], []
+        texts, hashed, rare_words = [], [], []
         for tokens in map(_tokens, values(batch["text"])):
             texts.append(_symbols(tokens, numbers))
+            hashed.append(word_keys(tokens))
             rare_words.append([tokens[at] for at in np.flatnonzero(texts[-1] < 0).tolist()])
         symbols, starts = _joined(texts)
-        steps = walk(symbols, starts, _end_symbol(words), indexes)
-        gains = sum(map(Level.gains, levels, steps), np.zeros(len(symbols)))
+        hashes, places = _keyed(hashed)
+        grams = np.stack(list(walk(hashes, depth + 1)))
+        gains, rare = np.zeros(len(symbols)), np.zeros(grams.shape, bool)
+        for context_length, keys in enumerate(grams):
+            at = np.flatnonzero(places >= context_length)
+            found = head_keys.get_indexer(keys[at])
+            gains[at] += head_gains[found]
+            rare[context_length, tail.screen(keys, at[found < 0])] = True
+        offsets = np.append(0, np.add.reduceat(rare.sum(axis=0), starts).cumsum())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -200,5 +251,6 @@ def _score(
                 "frequent_score": np.add.reduceat(root_scores[symbols], starts),
                 "context_gain": np.add.reduceat(gains, starts),
                 "rare_words": pa.array(rare_words, pa.list_(pa.binary())),
+                "rare_grams": pa.ListArray.from_arrays(offsets.astype(np.int32), grams.T[rare.T]),
             }
         )

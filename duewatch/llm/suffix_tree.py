@@ -1,103 +1,148 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as tables.
 
-Level n holds the frequent grams of n symbols, numbered by their position. A gram's key packs two
-numbers from the level below: that of its context, which is the gram without its last symbol, and
-that of its suffix, the gram without its first. Rare symbols and grams have the number -1.
+A word's key is its 64-bit hash. A longer gram's key is mixed from two others: that of its context,
+which is the gram without its last word, and that of its suffix, the gram without its first.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
+
+from duewatch.llm.bloom import BLOCK_SHIFT, LANE_INDEX_BITS, LANES, BloomFilter
+from duewatch.llm.frames import stage
 
 # A context's distribution is smoothed with this many draws from that of its suffix.
 PRIOR_WEIGHT = 10.0
 
 _LEAST_MASS = 1e-15
 
+# With this seed, a word has the same key in Python as by Spark's xxhash64.
+_SPARK_SEED = 42
 
-class Step(NamedTuple):
-    """The number of the context, and the key and number of the gram, at each position.
 
-    The key is negative if the context or the suffix is rare.
-    """
+def word_keys(words: Sequence[bytes]) -> np.ndarray:
+    hashes = map(xxh64_intdigest, words, repeat(_SPARK_SEED))
+    return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
-    contexts: np.ndarray
-    keys: np.ndarray
-    numbers: np.ndarray
 
+def gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    mixed = contexts.view(np.uint64) * 0x9E3779B97F4A7C15 + suffixes.view(np.uint64)
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return (mixed ^ mixed >> 31).view(np.int64)
 
-def walk(
-    symbols: np.ndarray, starts: np.ndarray, end_symbol: int, levels: Sequence[pd.Index]
-) -> Iterator[Step]:
-    """Look up the grams that end at each position of the texts, in each level's keys from level 2.
 
-    A text is preceded by one end symbol, and no gram reaches further back.
-    """
-    numbers, before_start = symbols, end_symbol
-    for level in levels:
-        contexts = np.roll(numbers, 1)
-        contexts[starts] = before_start
-        keys = contexts.astype(np.int64) << 32 | numbers
-        numbers, before_start = np.full(len(keys), -1, np.int32), -1
-        if len(level):
-            numbers[keys >= 0] = level.get_indexer(keys[keys >= 0])
-        yield Step(contexts, keys, numbers)
+def walk(keys: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """From the keys of words, those of the grams of 1 to ``longest`` words that end with each."""
+    yield keys
+    for _ in range(longest - 1):
+        keys = gram_keys(np.roll(keys, 1), keys)
+        yield keys
 
 
 @dataclass(frozen=True)
-class Level:
-    """What the contexts of one length change, as log10 factors on the shorter contexts' answer.
-
-    ``gram_gain`` is for each frequent gram, ``escape_gain`` for any other symbol after a context.
-    Both are 0 unless the context is ``retained``. The suffixes of a retained context are retained,
-    so the factors of all levels multiply up to the answer of the longest one.
+class KeyFilter:
+    """The Bloom filter of a table's ``key`` column as an array, for tasks in Python."""
+
+    lanes: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "KeyFilter":
+        bloom = BloomFilter.of(rows, F.col("key"))
+        blocks = bloom.blocks.toArrow()
+        lanes = np.zeros((len(LANES), bloom.n_blocks), np.int32)
+        lanes[:, blocks["block"].to_numpy()] = [blocks[lane].to_numpy() for lane in LANES]
+        return cls(lanes)
+
+    def screen(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Those of the positions whose key may be in the table."""
+        hashes = keys[positions].view(np.uint64)
+        blocks = ((hashes >> BLOCK_SHIFT) % self.lanes.shape[1]).astype(np.intp)
+        held = np.ones(len(positions), np.int32)
+        for number, lane in enumerate(self.lanes):
+            bits = (hashes >> number * LANE_INDEX_BITS).astype(np.int32) & 2**LANE_INDEX_BITS - 1
+            held &= lane[blocks] >> bits
+        return positions[held == 1]
+
+
+def root_level(words: DataFrame, probability: Column) -> DataFrame:
+    """The counted words as a level of grams that have no context."""
+    return words.select(
+        F.xxhash64("word").alias("key"),
+        "count",
+        probability.alias("own"),
+        F.array(F.xxhash64("word")).alias("suffixes"),
+        F.lit(None).cast("bigint").alias("context"),
+        F.lit(None).cast("bigint").alias("context_count"),
+        F.lit(None).cast("double").alias("inherited"),
+    )
+
+
+def next_level(shorter: DataFrame, grams: DataFrame) -> DataFrame:
+    """Smooth the grams (``key``, ``context``, ``suffix``, ``count``) with the level below.
+
+    ``own`` is the probability of a gram's last word after its context, and ``inherited`` is that
+    after the context's suffix. ``suffixes`` has the keys of the gram and of all its suffixes.
     """
-
-    keys: np.ndarray
-    gram_gain: np.ndarray
-    escape_gain: np.ndarray
-    retained: np.ndarray
-
-    def gains(self, step: Step) -> np.ndarray:
-        gains, frequent = np.append(self.escape_gain, 0.0)[step.contexts], step.numbers >= 0
-        gains[frequent] = self.gram_gain[step.numbers[frequent]]
-        return gains
+    contexts = shorter.select(F.col("key").alias("context"), F.col("count").alias("context_count"))
+    suffixes = shorter.select(
+        F.col("key").alias("suffix"), F.col("own").alias("inherited"), "suffixes"
+    )
+    drawn = F.col("count") + PRIOR_WEIGHT * F.col("inherited")
+    return (
+        grams.join(contexts, "context")
+        .join(suffixes, "suffix")
+        .select(
+            "key",
+            "count",
+            (drawn / (F.col("context_count") + PRIOR_WEIGHT)).alias("own"),
+            F.array_append("suffixes", F.col("key")).alias("suffixes"),
+            "context",
+            "context_count",
+            "inherited",
+        )
+    )
 
 
-def grow_levels(
-    root_counts: np.ndarray,
-    root_probabilities: np.ndarray,
-    grams: Sequence[tuple[np.ndarray, np.ndarray]],
-    min_divergence: float,
-) -> list[Level]:
-    """Smooth and test the contexts, given the keys and counts of each level's frequent grams.
+def retained_contexts(grams: DataFrame, min_divergence: float) -> DataFrame:
+    """Each retained ``context`` of all levels, with its ``context_count`` and ``escape_gain``.
 
-    What a context's frequent symbols leave goes to all others in the proportions of its suffix. It
+    What a context's frequent words leave goes to all others in the proportions of its suffix. It
     is retained if its count times its Kullback-Leibler divergence from its suffix exceeds
-    ``min_divergence`` for each frequent symbol, or if it is the suffix of a retained context.
+    ``min_divergence`` for each frequent word, or if it is the suffix of a retained context.
     """
-    estimates = []
-    context_counts, shorter_probabilities = root_counts, root_probabilities
-    for keys, counts in grams:
-        context, inherited = keys >> 32, shorter_probabilities[keys % 2**32]
-        own = (counts + PRIOR_WEIGHT * inherited) / (context_counts[context] + PRIOR_WEIGHT)
-        own_mass, inherited_mass, divergence, symbols = (
-            np.bincount(context, weights, len(context_counts))
-            for weights in (own, inherited, own * np.log(own / inherited), None)
-        )
-        rest = np.maximum(1 - own_mass, _LEAST_MASS)
-        escape = rest / np.maximum(1 - inherited_mass, _LEAST_MASS)
-        passed = context_counts * (divergence + rest * np.log(escape)) > min_divergence * symbols
-        estimates.append((keys, np.log10(own / inherited), np.log10(escape), passed))
-        context_counts, shorter_probabilities = counts, own
-
-    levels: list[Level] = []
-    for keys, gram_gain, escape_gain, retained in reversed(estimates):
-        if levels:
-            retained[keys[levels[0].retained] % 2**32] = True
-        gains = (gram_gain * retained[keys >> 32], escape_gain * retained)
-        levels.insert(0, Level(keys, *gains, retained))
-    return levels
+    own, inherited = F.col("own"), F.col("inherited")
+    rest = F.greatest(1 - F.sum(own), F.lit(_LEAST_MASS))
+    escape = rest / F.greatest(1 - F.sum(inherited), F.lit(_LEAST_MASS))
+    divergence = F.sum(own * F.log(own / inherited)) + rest * F.log(escape)
+    passes = F.col("context_count") * divergence > min_divergence * F.count("*")
+    tested = stage(
+        grams.where(F.isnotnull("context"))
+        .groupBy("context", "context_count")
+        .agg(F.log10(escape).alias("escape_gain"), passes.alias("passed"))
+    )
+    passed = tested.where("passed").select(F.col("context").alias("key"))
+    needed = grams.join(passed, "key", "left_semi").select(F.explode("suffixes").alias("context"))
+    return tested.join(stage(needed.distinct()), "context", "left_semi").drop("passed")
+
+
+def gram_gains(grams: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The ``key``, ``count`` and ``gain`` of the grams whose occurrence changes a log10 score.
+
+    A retained context adds its escape gain, and a frequent word after it replaces that by its own.
+    The suffixes of a retained context are retained, so the gains of all lengths add up to the
+    answer of the longest one.
+    """
+    own_gain = F.log10(F.col("own") / F.col("inherited")) - F.col("escape_gain")
+    return (
+        grams.join(contexts, "context")
+        .select("key", "count", own_gain.alias("gain"))
+        .union(contexts.select("context", "context_count", "escape_gain"))
+        .groupBy("key", "count")
+        .agg(F.sum("gain").alias("gain"))
+    )

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cache
 from itertools import combinations
-from math import ceil, log, log10
+from math import log, log10
 
 from tokenizers import Tokenizer
 
@@ -130,10 +130,9 @@ class SuffixTree:
         self.counts = Counter(gram for text in texts for own in self._grams(text) for gram in own)
         unigrams = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.n_tokens, self.n_words = sum(unigrams), len(unigrams)
-        least = max(growth.min_count, ceil(growth.min_share * self.n_tokens))
         self.followers = defaultdict(set)
         for gram, count in self.counts.items():
-            if len(gram) > 1 and count >= least:
+            if len(gram) > 1 and count >= growth.min_count:
                 self.followers[gram[:-1]].add(gram[-1])
         self.probability, self._rest = cache(self.probability), cache(self._rest)
         passed = [context for context in self.followers if self._diverges(context)]

@@ -33,7 +33,18 @@ def test_scores_match_brute_force(spark, model):
     rows = numbered([*AWKWARD_TEXTS, *map(phrased, range(190, 220)), prose(1, 50_000), "fish red"])
     found = by_key(model.score(documents(spark, rows)), "doc_id", *SCORES)
     assert found == {doc_id: pytest.approx(plain.score(text), rel=1e-7) for doc_id, text in rows}
-    assert sum(level.retained.sum() for level in model.levels) == len(plain.retained)
+    assert model.contexts.count() == len(plain.retained)
+
+
+def test_contexts_too_rare_for_the_head_are_retained_and_scored(spark):
+    head_share, training = 0.02, [*TRAINING, *["seldom seen words"] * 8]
+    plain = SuffixTree(training, Growth())
+    assert ("seldom",) in plain.retained
+    assert plain.counts["seldom",] < head_share * plain.n_tokens < plain.counts["fish", "in"]
+    model = LanguageModel.fit(documents(spark, numbered(training)), Growth(3, head_share))
+    rows = numbered([*AWKWARD_TEXTS, *training[-20:], "a dog seldom runs far"])
+    found = by_key(model.score(documents(spark, rows)), "doc_id", *SCORES)
+    assert found == {doc_id: pytest.approx(plain.score(text), rel=1e-7) for doc_id, text in rows}
 
 
 def test_contexts_are_as_long_as_they_need_to_be_and_their_distributions_sum_to_one():
