@@ -2,7 +2,8 @@
 
 A seed is the hash of the words that a fixed mask picks from a span, so it survives a substitution
 at a position that the mask ignores (Ma, Tromp and Li, 2002). Training and test seeds are joined,
-and the words around each hit are compared one by one.
+and the words around each hit are compared one by one. An item that is shorter than a mask has one
+seed, the hash of all its words.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm.bloom import BloomFilter
-from duewatch.llm.frames import annotate, let, stage
+from duewatch.llm.frames import annotate, let, once, stage
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -62,9 +63,9 @@ def flag_contamination(
 
     The benchmark has an ``item_id`` and a ``text``. Words are runs of letters and digits in lower
     case, so that case, punctuation and layout hide nothing. An item that is shorter than an
-    overlap must occur whole and unchanged; one that is shorter than a mask is no evidence and is
-    ignored. Where several items tie by having the very same passage, the smallest id stands for
-    them. An item without an id contaminates but is not listed.
+    overlap must occur whole and unchanged, however few its words. Where several items tie by
+    having the very same passage, the smallest id stands for them. An item without an id
+    contaminates but is not listed.
 
     Null and empty texts match nothing, and with an empty benchmark every document is clean. Texts
     of any length are searched whole. A row's result depends on its text alone, so repeated rows
@@ -78,14 +79,20 @@ def flag_contamination(
     row_key = F.struct("doc_id", F.xxhash64("text").alias("version"))
     doc_seeds = _seeds(docs, row_key, overlap).drop("width")
     likely = BloomFilter.of(item_seeds, F.col("seed")).screen(doc_seeds, F.col("seed"))
-    leaks = (
-        likely.join(item_seeds, "seed")
-        .select("owner", "item_id", F.explode(_verified_words(overlap)).alias("word"))
-        .groupBy("owner")
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.size(F.collect_set("word")).cast("bigint").alias("n_words"),
-        )
+    leaked = likely.join(item_seeds, "seed").select(
+        "owner", "item_id", F.explode(_verified_words(overlap)).alias("word")
+    )
+    short_items = stage(
+        benchmark.select("item_id", once(_word_hashes()).alias("passage"))
+        .where(F.size("passage").between(1, overlap.span - 1))
+        .groupBy("passage")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    if widths := short_items.agg(F.collect_set(F.size("passage"))).first()[0]:
+        leaked = leaked.unionByName(_quoted_words(docs, row_key, short_items, widths))
+    leaks = leaked.groupBy("owner").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.size(F.collect_set("word")).cast("bigint").alias("n_words"),
     )
     return annotate(
         docs,
@@ -99,14 +106,33 @@ def flag_contamination(
     )
 
 
+def _word_hashes() -> Column:
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _quoted_words(docs: DataFrame, owner: Column, items: DataFrame, widths: list[int]) -> DataFrame:
+    """The position of each ``word`` in a copy of an item's ``passage``, of one of the widths."""
+    position, width, seed = F.col("position"), F.col("width"), F.xxhash64("passage")
+    last = F.size("hashes") - width
+    passages = (
+        docs.select(owner.alias("owner"), once(_word_hashes()).alias("hashes"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("owner", position, width, F.slice("hashes", position + 1, width).alias("passage"))
+    )
+    likely = BloomFilter.of(items, seed).screen(passages, seed)
+    words = F.explode(F.sequence(position, position + width - 1))
+    return likely.join(items, "passage").select("owner", "item_id", words.alias("word"))
+
+
 def _seeds(texts: DataFrame, owner: Column, overlap: Overlap) -> DataFrame:
     """Each mask's ``seed`` at each ``position``, with the word hashes ``around`` it.
 
     Beyond the ends of the text these are null. ``width`` is the longest overlap that fits the text.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
     margin = F.array_repeat(F.lit(None).cast("bigint"), overlap.reach)
-    padded = F.concat(margin, F.transform(words, lambda word: F.xxhash64(word)), margin)
+    padded = F.concat(margin, _word_hashes(), margin)
 
     hashes, position = F.col("hashes"), F.col("position")
     n_words = F.size(hashes) - 2 * overlap.reach

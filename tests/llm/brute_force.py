@@ -114,7 +114,7 @@ def leaks(text: str | None, items: Sequence[Row]) -> tuple[list[int], int]:
     for item_id, item in items:
         item_words = re.findall(r"\w+", (item or "").lower())
         width = min(len(item_words), 13)
-        for passage in windows(item_words, width) if width >= 8 else ():
+        for passage in windows(item_words, width) if width else ():
             for at, window in enumerate(windows(words, width)):
                 if sum(map(str.__ne__, window, passage)) <= (2 if width == 13 else 0):
                     found.add(item_id)

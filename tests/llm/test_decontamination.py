@@ -36,7 +36,16 @@ def test_overlaps_match_brute_force(spark):
     found = by_key(flagged(spark, rows), "doc_id", "item_ids", "n_leaked_words", "contaminated")
     expected = {doc_id: leaks(text, ITEMS) for doc_id, text in rows}
     assert found == {doc_id: (*leak, leak[1] > 0) for doc_id, leak in expected.items()}
-    assert sum(contaminated for *_, contaminated in found.values()) == 78 + 3
+    assert sum(contaminated for *_, contaminated in found.values()) == 78 + 4
+
+
+def test_an_item_shorter_than_a_mask_is_found_where_it_is_quoted_whole(spark):
+    seven = prose("e", 7)
+    # Made-up benchmark items.
+    items = [(1, seven), (2, "Quokka?"), (3, "..."), (4, seven)]
+    texts = [seven, f"a {seven.upper()}, quokka", substituted(seven, [3]), "quokkas ...", None]
+    found = flagged(spark, list(enumerate(texts)), items).where("contaminated")
+    assert by_key(found, "doc_id", "item_ids", "n_leaked_words") == {0: ([1], 7), 1: ([1, 2], 8)}
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
