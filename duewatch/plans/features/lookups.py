@@ -55,9 +55,11 @@ def possible_routes(cities: DataFrame, max_cities: int = MAX_CITIES) -> DataFram
     """
     if (n_cities := cities.count()) > max_cities:
         raise TooManyCitiesError(f"all pairs of {n_cities} cities; the limit is {max_cities}")
+    partitions = cities.sparkSession.sparkContext.defaultParallelism
     return (
-        cities.agg(F.collect_list("city").alias("cities"))
-        .select(F.explode("cities").alias("origin_city"), "cities")
+        cities.select(F.col("city").alias("origin_city"))
+        .repartition(partitions, "origin_city")
+        .withColumn("cities", cities.agg(F.collect_list("city")).scalar())
         .select("origin_city", F.explode("cities").alias("destination_city"))
         .where(F.col("origin_city") != F.col("destination_city"))
     )

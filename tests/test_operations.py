@@ -102,6 +102,13 @@ def test_every_route_between_two_cities_is_made_once(spark, cities):
     assert sorted(map(tuple, routes)) == [(a, b) for a in cities for b in cities if a != b]
 
 
+def test_the_routes_are_made_by_several_tasks(spark):
+    cities = literal_rows(spark, "city string", [(f"city {n}",) for n in range(40)]).coalesce(1)
+    per_task = possible_routes(cities).rdd.glom().map(len).collect()
+    assert sum(per_task) == 40 * 39
+    assert max(per_task) <= sum(per_task) / 2
+
+
 def test_too_many_cities_for_all_pairs_are_refused(spark):
     with pytest.raises(TooManyCitiesError):
         possible_routes(literal_rows(spark, "city string", "abc"), max_cities=2)
