@@ -1,13 +1,12 @@
 """The two models of lateness: a logistic regression as the baseline, and a random forest."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.wrapper import JavaModel
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.models.examples import picked_examples, with_vector
-from duewatch.models.saved import load_saved_forest
+from duewatch.models.growing import grow_forest
+from duewatch.models.saved import load_saved_forest, save_grown_forest
 from duewatch.operators.auc import exact_auc
 from duewatch.operators.forest import Forest
 from duewatch.settings import FEATURES, FOREST, LABEL, SCORE, ForestSettings
@@ -92,20 +92,23 @@ def fit_baseline(examples: DataFrame) -> Classifier:
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = FOREST) -> Classifier:
     """Fit the random forest, the same way at every size, to at most about ``max_examples`` rows."""
-    counts = _require_both_classes(examples)
-    # Caching each row's place in each tree gives the same trees in a third less time.
-    estimator = RandomForestClassifier(labelCol=LABEL, cacheNodeIds=True, **_ml_params(settings))
-    picked = picked_examples(examples, settings.max_examples, counts.rows)
-    model = estimator.fit(with_vector(picked))
-    _drop_summary(examples.sparkSession, model)
-    return Classifier(model)
+    return load_classifier(_grown_and_saved(examples, settings))
 
 
 def fit_forest_to_score(examples: DataFrame, settings: ForestSettings = FOREST) -> Classifier:
     """Fit a forest that is not kept, in the form that scores many rows fast."""
-    spark = examples.sparkSession
+    path = _grown_and_saved(examples, settings)
+    return replace(load_classifier(path), in_bulk=load_saved_forest(examples.sparkSession, path))
+
+
+def _grown_and_saved(examples: DataFrame, settings: ForestSettings) -> str:
+    """Grow the forest, and return the temporary path at which it lies as a Spark ML model."""
+    spark, counts = examples.sparkSession, _require_both_classes(examples)
+    picked = picked_examples(examples, settings.max_examples, counts.rows)
+    nodes = grow_forest(picked, min(counts.rows, settings.max_examples), settings)
     path = f"{storage.new_temporary_folder(spark, shared_folder(spark))}/forest"
-    return fit_forest(examples, settings).saved_and_loaded(spark, path)
+    save_grown_forest(spark, nodes, {"labelCol": LABEL, **_ml_params(settings)}, path)
+    return path
 
 
 def forest_params(settings: ForestSettings) -> dict[str, object]:

@@ -17,7 +17,7 @@ def usable_rows(gold: DataFrame) -> DataFrame:
 def stable_examples(gold: DataFrame) -> DataFrame:
     """The usable rows, stored once in a fixed order and in at least one partition per core.
 
-    Fitting reads its rows many times, and a forest draws its samples by position. Were the rows
+    Fitting reads its rows many times, and a regression sums them by position. Were the rows
     recomputed from a shuffle after an executor is lost, they could come back in another order.
     """
     stored = materialize(usable_rows(gold).sortWithinPartitions("shipment_id"))

@@ -1,7 +1,12 @@
-"""Where saved models lie, and how a saved Spark ML forest becomes a node table."""
+"""Where saved models lie, and how nodes become a saved Spark ML forest and a node table."""
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
+from time import time
+from uuid import uuid4
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +14,7 @@ from pyspark.sql import functions as F
 from duewatch.operators.forest import Forest, load_forest
 from duewatch.settings import FEATURES
 from duewatch.sources.inputs import SCHEMAS
+from duewatch.sources.literals import literal_rows
 from duewatch.sources.scratch import materialize
 from duewatch.sources.warehouse import Warehouse
 
@@ -42,6 +48,54 @@ class ModelFolder:
         return f"{self.root}/runs/{run_id}/{run_name}"
 
 
+def save_grown_forest(
+    spark: SparkSession, nodes: pd.DataFrame, params: Mapping[str, object], path: str
+) -> None:
+    """Write the nodes of ``grow_forest`` to a new folder, as a model that Spark ML can load."""
+
+    def metadata(kind: str, own_params: Mapping[str, object], **more: object) -> str:
+        described = {
+            "class": f"org.apache.spark.ml.classification.{kind}ClassificationModel",
+            "timestamp": int(1000 * time()),
+            "sparkVersion": spark.version,
+            "uid": f"{kind}Classifier_{uuid4().hex[:12]}",
+            "paramMap": {"impurity": "gini", **own_params},
+            "defaultParamMap": {},
+            "numFeatures": len(FEATURES),
+            "numClasses": 2,
+        }
+        return json.dumps(described | more)
+
+    on_time, late = F.col("on_time"), F.col("late")
+    impurity = F.zeroifnull(F.try_divide(2 * on_time * late, (on_time + late) ** 2))
+    threshold = F.array_compact(F.array(F.when(F.col("left") >= 0, F.col("threshold"))))
+    node = F.struct(
+        F.col("number").cast("int").alias("id"),
+        (late > on_time).cast("double").alias("prediction"),
+        impurity.alias("impurity"),
+        F.array(on_time, late).alias("impurityStats"),
+        (on_time + late).cast("bigint").alias("rawCount"),
+        "gain",
+        F.col("left").cast("int").alias("leftChild"),
+        F.col("right").cast("int").alias("rightChild"),
+        F.struct(
+            F.col("feature").cast("int").alias("featureIndex"),
+            threshold.alias("leftCategoriesOrThreshold"),
+            F.lit(-1).alias("numCategories"),
+        ).alias("split"),
+    )
+    rows = spark.createDataFrame(pa.Table.from_pandas(nodes))
+    rows = rows.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData"))
+    rows.write.parquet(f"{path}/data")
+
+    n_trees, tree_params = params["numTrees"], {"maxDepth": params["maxDepth"]}
+    trees = [(tree, metadata("DecisionTree", tree_params), 1.0) for tree in range(n_trees)]
+    trees = literal_rows(spark, "treeID int, metadata string, weights double", trees)
+    trees.write.parquet(f"{path}/treesMetadata")
+    forest = metadata("RandomForest", params, numTrees=n_trees)
+    literal_rows(spark, "value string", [(forest,)]).write.text(f"{path}/metadata")
+
+
 def forest_as_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """One row per node, read from the Parquet files of the saved model."""
     node, tree = F.col("nodeData"), F.col("treeID")

@@ -48,8 +48,8 @@ SEED = 42
 class ForestSettings:
     """How the random forest is grown.
 
-    Spark keeps about a kilobyte per example while it grows the trees. ``max_examples`` bounds
-    that: of more labelled rows, about so many are picked by a hash of their ids.
+    Spark keeps twelve bytes per example while it grows the trees. Of more labelled rows than
+    ``max_examples``, about so many are picked by a hash of their ids.
     """
 
     trees: int = 100
