@@ -39,10 +39,17 @@ def answer_questions(questions: Mapping[int, str | None], decisions: DataFrame)
     readings = {number: read_question(question) for number, question in questions.items()}
     rows = [(number, questions[number], *reading) for number, reading in readings.items()]
     asked = literal_rows(decisions.sparkSession, _ASKED, rows)
-    parts = [_figures(asked, decisions), *_lists(asked, readings, decisions)]
-    answers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    whole_lists, *top_lists = _lists(asked, readings, decisions)
+    together = partial(DataFrame.unionByName, allowMissingColumns=True)
+    short = reduce(together, [_figures(asked, decisions), *top_lists])
+    others = asked.join(whole_lists.select("question_no").distinct(), "question_no", "left_anti")
+    # A whole list grows with the decisions. An outer join would gather each in a single task.
+    answers = together(
+        others.join(short, "question_no", "left"),
+        whole_lists.join(F.broadcast(asked), "question_no"),
+    )
     unanswered = F.when(F.isnull("figure"), F.col("scope")).otherwise(_sentence(F.lit("none")))
-    return asked.join(answers, "question_no", "left").select(
+    return answers.select(
         "question_no",
         "question",
         "figure",

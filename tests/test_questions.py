@@ -3,8 +3,10 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from duewatch.plans.dashboards.questions import free_text_questions
+from duewatch.functions.risk import decision_columns
+from duewatch.plans.dashboards.questions import answer_questions, free_text_questions
 from tests.made_up import LATE, score, shipment, write_tables
 
 SCORES = {"S001": 0.8, "S002": 0.9, "S003": None, "S004": 0.5, "S005": 0.1}
@@ -92,3 +94,15 @@ def test_the_prose_states_the_conditions_and_the_reason_for_a_refusal(answers):
 def test_without_decisions_counts_are_zero(spark, empty_dir):
     (row,) = free_text_questions(spark, empty_dir, questions=["How many shipments?"]).collect()
     assert row.answer == "All shipments: 0 shipments."
+
+
+def test_a_long_list_stays_spread_over_the_tasks_that_read_the_decisions(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    scored = spark.range(0, 4000, 1, 4).selectExpr(
+        "string(id) AS shipment_id", "0.9d AS delay_risk_score", "1 AS is_late"
+    )
+    questions = {1: "List high risk shipments.", 2: "List low risk shipments."}
+    listed = answer_questions(questions, scored.withColumns(decision_columns()))
+    found = listed.withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(found[found.question_no == 1].task.value_counts()) == [1000] * 4
+    assert list(found[found.question_no == 2].answer) == ["Low risk: none."]
