@@ -6,7 +6,6 @@ words and grams with ``head_share`` of all tokens, of which a level has 1 / ``he
 The other words and grams of a text are joined to the tables.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -16,10 +15,11 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.batches import counting_up, slices, values
+from duewatch.llm.batches import counting_up, runs, slices, values
 from duewatch.llm.frames import encoded_texts, stage, text_bytes
 from duewatch.llm.suffix_tree import (
     KeyFilter,
@@ -40,11 +40,18 @@ ROOT_SMOOTHING = 0.1
 
 MAX_COUNTED_WORDS = 600_000
 
+# Grams are summed in buckets, by their keys. A bucket gets those of about this many tokens.
+TOKENS_PER_BUCKET = 500_000
+
+# Rare grams can outweigh the texts. They are joined in this many parts, one on disk at a time.
+JOINED_PARTS = 3
+
 _SCORED = (
     "doc_id bigint, n_tokens bigint, frequent_score double, context_gain double, "
     "rare_words array<binary>, rare_grams array<bigint>"
 )
-_COUNTED = "context bigint, suffix bigint, count bigint"
+_PACKED = "bucket bigint, contexts binary, suffixes binary, counts binary"
+_COUNTED = "context bigint, suffix bigint, count bigint, key bigint"
 
 
 @dataclass(frozen=True)
@@ -97,11 +104,11 @@ class LanguageModel:
 
         probability = (F.col("count") + ROOT_SMOOTHING) / root_mass
         levels = [root_level(vocabulary.where(enough), probability)]
+        n_buckets = n_tokens // TOKENS_PER_BUCKET + 1
         for depth in range(1, growth.depth + 1):
-            count_next = partial(_count_grams, depth, KeyFilter.of(levels[-1]))
-            counted = texts.mapInArrow(count_next, _COUNTED)
-            summed = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
-            keyed = stage(summed.where(enough).mapInArrow(_add_keys, f"{_COUNTED}, key bigint"))
+            count_next = partial(_count_grams, depth, KeyFilter.of(levels[-1]), n_buckets)
+            buckets = texts.mapInArrow(count_next, _PACKED).groupBy("bucket")
+            keyed = stage(buckets.applyInArrow(lambda b: _sum_grams(growth.min_count, b), _COUNTED))
             levels.append(stage(next_level(levels[-1], keyed)))
         grams = reduce(DataFrame.unionByName, levels)
         contexts = stage(retained_contexts(grams, growth.penalty * log(max(n_tokens, 1))))
@@ -129,7 +136,8 @@ class LanguageModel:
         scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
 
         probability = (F.zeroifnull("count") + ROOT_SMOOTHING) / self.root_mass
-        rare = (
+        # Staged one by one, so that each join's shuffle files are gone before the next begins.
+        rare = stage(
             scored.select("row", F.explode("rare_words").alias("word"))
             .join(self.vocabulary, "word", "left")
             .groupBy("row")
@@ -138,12 +146,17 @@ class LanguageModel:
                 F.count_if(F.col("count").isNull()).alias("n_unknown"),
             )
         )
-        rare_gains = (
-            scored.select("row", F.explode("rare_grams").alias("key"))
-            .join(tail, "key")
-            .groupBy("row")
-            .agg(F.sum("gain").alias("rare_gain"))
-        )
+
+        def gains_of(part: int) -> DataFrame:
+            return stage(
+                scored.where(F.pmod(F.hash("row"), F.lit(JOINED_PARTS)) == part)
+                .select("row", F.explode("rare_grams").alias("key"))
+                .join(tail, "key")
+                .groupBy("row")
+                .agg(F.sum("gain").alias("rare_gain"))
+            )
+
+        rare_gains = reduce(DataFrame.union, map(gains_of, range(JOINED_PARTS)))
         joined = scored.join(rare, "row", "left").join(rare_gains, "row", "left")
         base_score = F.col("frequent_score") + F.zeroifnull("rare_score")
         return joined.select(
@@ -155,102 +168,133 @@ class LanguageModel:
         )
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    tokens = text.lower().split()
-    tokens.append(END)
-    return tokens
-
-
-def _symbols(tokens: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter(map(numbers.get, tokens, repeat(-1)), np.int32, len(tokens))
-
-
-def _joined(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts in one array, and where each text starts."""
-    lengths = np.array([len(symbols) for symbols in texts])
-    return np.concatenate(texts), np.cumsum(lengths) - lengths
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens, each token's number among them, and how many tokens each text has."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    # One space after the last word splits off the end; a text without words is the end already.
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, END.decode(), " "))
+    split = pc.ascii_split_whitespace(ended)
+    coded = split.flatten().cast(pa.binary()).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), split.value_lengths().to_numpy()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"word": pa.binary(), "count": pa.int64()})
-    counts: Counter[bytes] = Counter()
+    def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
+        totals = by_word.aggregate([("count", "sum")])
+        return pa.table({"word": totals["word"], "count": totals["count_sum"]}).to_batches()
+
+    held = []
     for batch in slices(batches, "text"):
-        for text in values(batch["text"]):
-            counts.update(_tokens(text))
-        if len(counts) > MAX_COUNTED_WORDS:
-            yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
-            counts.clear()
-    yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
+        words, numbers, _ = _tokens(batch["text"])
+        held.append(pa.table({"word": words, "count": np.bincount(numbers)}))
+        if sum(map(len, held)) > MAX_COUNTED_WORDS:
+            yield from summed(held)
+            held.clear()
+    if held:
+        yield from summed(held)
 
 
-def _keyed(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The word keys of all texts in one array, and each one's place in its text, from 1.
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """Each token's place in its text, from 1.
 
     A text follows the end of another, the first that of the last. No gram reaches further back, so
     the place is also the longest context there.
     """
-    return np.concatenate(texts), counting_up(np.array([len(keys) for keys in texts])) + 1
+    return counting_up(lengths) + 1
 
 
 def _count_grams(
-    depth: int, shorter: KeyFilter, batches: Iterator[pa.RecordBatch]
+    depth: int, shorter: KeyFilter, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count the next level's candidates: no gram occurs more often than its context or suffix."""
+    """Count the next level's candidates: no gram occurs more often than its context or suffix.
+
+    Most occur once. They travel packed by bucket, because a row for each costs more than counting.
+    """
     for batch in slices(batches, "text"):
-        words, places = _keyed([word_keys(_tokens(text)) for text in values(batch["text"])])
-        *_, suffixes = walk(words, depth)
-        contexts, likely = np.roll(suffixes, 1), np.zeros(len(words), bool)
-        likely[shorter.screen(suffixes, np.arange(len(words)))] = True
-        at = np.flatnonzero(likely & np.roll(likely, 1) & (places >= depth))
-        numbers, keys = pd.factorize(gram_keys(contexts[at], suffixes[at]))
-        examples = np.empty(len(keys), np.intp)
-        examples[numbers] = at
-        yield pa.record_batch(
-            [contexts[examples], suffixes[examples], np.bincount(numbers)],
-            ["context", "suffix", "count"],
-        )
+        words, numbers, lengths = _tokens(batch["text"])
+        *_, suffixes = walk(word_keys(values(words))[numbers], depth)
+        contexts, likely = np.roll(suffixes, 1), np.zeros(len(numbers), bool)
+        likely[shorter.screen(suffixes, np.arange(len(numbers)))] = True
+        at = np.flatnonzero(likely & np.roll(likely, 1) & (_places(lengths) >= depth))
+        keys, examples, counts = _distinct_grams(contexts[at], suffixes[at])
+        buckets = (keys.view(np.uint64) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        at, buckets = at[examples[order]], buckets[order]
+        if spans := list(runs(buckets)):
+            columns = (contexts[at], suffixes[at], counts[order].astype(np.int32))
+            packed = ([column[first:end].tobytes() for first, end in spans] for column in columns)
+            yield pa.record_batch(
+                [[int(buckets[first]) for first, _ in spans], *packed],
+                ["bucket", "contexts", "suffixes", "counts"],
+            )
+
+
+def _sum_grams(min_count: int, bucket: pa.Table) -> pa.Table:
+    """The bucket's grams that occur often enough in the whole corpus."""
+
+    def unpacked(column: str, kind: type = np.int64) -> np.ndarray:
+        return np.frombuffer(b"".join(values(bucket[column])), kind)
+
+    contexts, suffixes = unpacked("contexts"), unpacked("suffixes")
+    keys, examples, counts = _distinct_grams(contexts, suffixes, unpacked("counts", np.int32))
+    kept = counts >= min_count
+    at = examples[kept]
+    return pa.table(
+        {"context": contexts[at], "suffix": suffixes[at], "count": counts[kept], "key": keys[kept]}
+    )
+
+
+def _distinct_grams(
+    contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct gram's key, a position at which it stands, and its total count."""
+    numbers, keys = pd.factorize(gram_keys(contexts, suffixes))
+    examples = np.empty(len(keys), np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    return keys, examples, np.bincount(numbers, counts).astype(np.int64)
 
 
-def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = gram_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())
-        yield pa.record_batch([*batch.columns, keys], [*batch.schema.names, "key"])
+def _lists(items: pa.Array | np.ndarray, owners: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """The items as one list per text, given the ascending positions of their tokens."""
+    offsets = np.append(np.searchsorted(owners, starts), len(owners))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
 
 
 def _score(
-    words: Sequence[bytes],
+    frequent_words: Sequence[bytes],
     probabilities: np.ndarray,
     head: pa.Table,
     tail: KeyFilter,
     depth: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    numbers = {word: number for number, word in enumerate(words)}
+    symbol_of = {word: symbol for symbol, word in enumerate(frequent_words)}
     root_scores = np.append(np.log10(probabilities), 0.0)
     head_keys, head_gains = pd.Index(head["key"].to_numpy()), np.append(head["gain"], 0.0)
     for batch in slices(batches, "text"):
-        texts, hashed, rare_words = [], [], []
-        for tokens in map(_tokens, values(batch["text"])):
-            texts.append(_symbols(tokens, numbers))
-            hashed.append(word_keys(tokens))
-            rare_words.append([tokens[at] for at in np.flatnonzero(texts[-1] < 0).tolist()])
-        symbols, starts = _joined(texts)
-        hashes, places = _keyed(hashed)
-        grams = np.stack(list(walk(hashes, depth + 1)))
-        gains, rare = np.zeros(len(symbols)), np.zeros(grams.shape, bool)
+        words, numbers, lengths = _tokens(batch["text"])
+        listed, starts, places = values(words), np.cumsum(lengths) - lengths, _places(lengths)
+        symbols = np.fromiter(map(symbol_of.get, listed, repeat(-1)), np.intp, len(listed))[numbers]
+        grams = np.stack(list(walk(word_keys(listed)[numbers], depth + 1)))
+        gains, rare = np.zeros(len(symbols)), np.zeros((len(symbols), depth + 1), bool)
+        likely = np.ones(len(symbols), bool)
         for context_length, keys in enumerate(grams):
-            at = np.flatnonzero(places >= context_length)
+            # A gram has a gain only if its context or its suffix is retained, and so has one too.
+            at = np.flatnonzero((likely | np.roll(likely, 1)) & (places >= context_length))
             found = head_keys.get_indexer(keys[at])
+            in_tail = tail.screen(keys, at[found < 0])
             gains[at] += head_gains[found]
-            rare[context_length, tail.screen(keys, at[found < 0])] = True
-        offsets = np.append(0, np.add.reduceat(rare.sum(axis=0), starts).cumsum())
+            likely = np.zeros(len(symbols), bool)
+            rare[in_tail, context_length] = likely[in_tail] = likely[at[found >= 0]] = True
+        word_at, (gram_at, gram_length) = np.flatnonzero(symbols < 0), np.nonzero(rare)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(starts, append=len(symbols)),
+                "n_tokens": lengths.astype(np.int64),
                 "frequent_score": np.add.reduceat(root_scores[symbols], starts),
                 "context_gain": np.add.reduceat(gains, starts),
-                "rare_words": pa.array(rare_words, pa.list_(pa.binary())),
-                "rare_grams": pa.ListArray.from_arrays(offsets.astype(np.int32), grams.T[rare.T]),
+                "rare_words": _lists(words.take(numbers[word_at]), word_at, starts),
+                "rare_grams": _lists(grams[gram_length, gram_at], gram_at, starts),
             }
         )

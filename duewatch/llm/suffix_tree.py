@@ -66,7 +66,10 @@ class KeyFilter:
         held = np.ones(len(positions), np.int32)
         for number, lane in enumerate(self.lanes):
             bits = (hashes >> number * LANE_INDEX_BITS).astype(np.int32) & 2**LANE_INDEX_BITS - 1
-            held &= lane[blocks] >> bits
+            held &= lane.take(blocks) >> bits
+            if 2 * np.count_nonzero(held) < len(held):
+                at = np.flatnonzero(held == 1)
+                positions, hashes, blocks, held = positions[at], hashes[at], blocks[at], held[at]
         return positions[held == 1]
 
 

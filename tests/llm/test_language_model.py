@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from duewatch.llm import language_model
 from duewatch.llm.language_model import Growth, LanguageModel
-from tests.helpers import by_key
+from tests.helpers import by_key, plan_of
 from tests.llm.brute_force import SuffixTree
 from tests.llm.corpus import AWKWARD_TEXTS, documents, numbered, prose
 
@@ -74,3 +75,15 @@ def test_every_row_is_scored_on_its_own(spark, model):
 def test_a_model_of_nothing_knows_no_token(spark):
     scores = LanguageModel.fit(documents(spark, [])).score(documents(spark, [(1, "a dog")]))
     assert by_key(scores, "doc_id", *SCORES) == {1: (3, 0, 0, 0)}
+
+
+def test_grams_are_summed_over_many_tasks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_BUCKET", 30)
+    plain, rows = SuffixTree(TRAINING, Growth()), numbered(TRAINING)
+    model = LanguageModel.fit(documents(spark, rows).repartition(5))
+    found = by_key(model.score(documents(spark, rows)), "doc_id", *SCORES)
+    assert found == {doc_id: pytest.approx(plain.score(text), rel=1e-7) for doc_id, text in rows}
+
+
+def test_the_shuffles_of_rare_words_and_grams_are_over_before_scores_are_read(spark, model):
+    assert "explode" not in plan_of(model.score(documents(spark, [(1, "a seldom seen dog")])))
