@@ -1,28 +1,33 @@
 """The rows that models learn from, and their feature vectors."""
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.values import all_of, is_finite
+from duewatch.operators.repeats import without_repeats
 from duewatch.settings import FEATURES, LABEL
-from duewatch.sources.scratch import materialize
+from duewatch.sources.scratch import materialize, store
+
+
+def _is_usable() -> Column:
+    return F.isnotnull(LABEL) & all_of(is_finite(name) for name in FEATURES)
 
 
 def usable_rows(gold: DataFrame) -> DataFrame:
     """The labelled rows with eight finite features; a repeat would only weigh twice."""
-    return gold.where(F.isnotnull(LABEL) & all_of(is_finite(name) for name in FEATURES)).distinct()
+    return gold.where(_is_usable()).distinct()
 
 
 def stable_examples(gold: DataFrame) -> DataFrame:
-    """The usable rows, stored once in a fixed order and in at least one partition per core.
+    """The usable rows, stored once in a fixed order and in parts enough for all cores.
 
     Fitting reads its rows many times, and a regression sums them by position. Were the rows
     recomputed from a shuffle after an executor is lost, they could come back in another order.
     """
-    stored = materialize(usable_rows(gold).sortWithinPartitions("shipment_id"))
+    stored = store(without_repeats(gold.where(_is_usable()), ["shipment_id"]))
     cores = gold.sparkSession.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() >= cores:
+    if len(stored.inputFiles()) > cores:
         return stored
     return materialize(stored.repartition(cores, "shipment_id").sortWithinPartitions("shipment_id"))
 

@@ -23,7 +23,7 @@ from duewatch.plans.layers.gold import gold_from_inputs
 from duewatch.session import side_by_side
 from duewatch.settings import FOREST, LABEL, SCORE, ForestSettings
 from duewatch.sources.literals import literal_rows
-from duewatch.sources.scratch import materialize
+from duewatch.sources.scratch import store
 from duewatch.sources.warehouse import Warehouse
 
 CANDIDATE_DEPTHS = (4, 8, 10)
@@ -85,7 +85,7 @@ def score_out_of_fold(
         forest = fit_forest_to_score(examples.where(~left_out), settings)
         scored = forest.score(examples.where(left_out))
         # Stored per fold, or every task of the union would have to load all the forests.
-        return materialize(scored.select("shipment_id", "fold", SCORE, LABEL))
+        return store(scored.select("shipment_id", "fold", SCORE, LABEL))
 
     fits = (partial(scores_of, fold) for fold in range(folds))
     scored = reduce(DataFrame.union, side_by_side(gold.sparkSession, fits, FITS_AT_ONCE))

@@ -4,6 +4,11 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duewatch.sources.storage import new_temporary_folder
+
+# Files of this many rows are small enough to be dealt out evenly to the tasks that read them.
+ROWS_PER_FILE = 2**18
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -24,3 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into Parquet files, which last until the application ends.
+
+    They take a fraction of a checkpoint's room, and a reader pays only for the columns it needs.
+    """
+    spark = rows.sparkSession
+    path = f"{new_temporary_folder(spark, shared_folder(spark))}/rows"
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
