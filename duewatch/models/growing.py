@@ -29,8 +29,9 @@ EDGE_EXAMPLES = 10_000
 # A task holds at most this many counts, or 128 MB. A level that has more takes several passes.
 MAX_COUNTS = 2**24
 
-# Every task hands on a full set of counts, so very many small partitions are merged.
-LEAST_TASK_ROWS = 2**18
+# Every task hands on a full set of counts, some megabytes per fit, however few examples it has.
+# Small partitions are merged, or the counts on disk would outweigh the examples.
+LEAST_TASK_ROWS = 2**21
 
 # The counting travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tree_counts)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from duewatch.models import growing
 from duewatch.operators.repeats import without_repeats
 from duewatch.operators.skew import BROADCAST_BYTES
 from duewatch.plans.training.validation import score_out_of_fold
@@ -35,3 +36,15 @@ def test_examples_and_their_scores_take_few_bytes_per_shipment(spark, gold):
     scored = score_out_of_fold(gold, 2, ForestSettings(trees=2, max_depth=1))
     assert scored.count() == ROWS
     assert sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before) < 20 * ROWS
+
+
+def test_the_sets_of_counts_are_few_however_many_partitions_the_examples_have(gold, monkeypatch):
+    tasks, best_splits = [], growing._best_splits
+
+    def watched(blocks, level):
+        tasks.append(blocks.rdd.getNumPartitions())
+        return best_splits(blocks, level)
+
+    monkeypatch.setattr(growing, "_best_splits", watched)
+    growing.grow_forest(gold.repartition(40), 20_000_000, ForestSettings(trees=2, max_depth=1))
+    assert 0 < max(tasks) <= 10
