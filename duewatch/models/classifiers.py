@@ -91,7 +91,7 @@ def fit_baseline(examples: DataFrame) -> Classifier:
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = FOREST) -> Classifier:
-    """Fit the random forest, the same way at every size, to at most about ``max_examples`` rows."""
+    """Fit the random forest, the same way at every size, to all rows unless told otherwise."""
     return load_classifier(_grown_and_saved(examples, settings))
 
 
@@ -104,8 +104,11 @@ def fit_forest_to_score(examples: DataFrame, settings: ForestSettings = FOREST)
 def _grown_and_saved(examples: DataFrame, settings: ForestSettings) -> str:
     """Grow the forest, and return the temporary path at which it lies as a Spark ML model."""
     spark, counts = examples.sparkSession, _require_both_classes(examples)
-    picked = picked_examples(examples, settings.max_examples, counts.rows)
-    nodes = grow_forest(picked, min(counts.rows, settings.max_examples), settings)
+    wanted = counts.rows
+    if settings.max_examples is not None and settings.max_examples < wanted:
+        wanted = settings.max_examples
+        examples = picked_examples(examples, wanted, counts.rows)
+    nodes = grow_forest(examples, wanted, settings)
     path = f"{storage.new_temporary_folder(spark, shared_folder(spark))}/forest"
     save_grown_forest(spark, nodes, {"labelCol": LABEL, **_ml_params(settings)}, path)
     return path

@@ -48,15 +48,15 @@ SEED = 42
 class ForestSettings:
     """How the random forest is grown.
 
-    Spark keeps twelve bytes per example while it grows the trees. Of more labelled rows than
-    ``max_examples``, about so many are picked by a hash of their ids.
+    Spark keeps twelve bytes per example while it grows the trees. All labelled rows are learned
+    from, unless ``max_examples`` is set: then about so many are picked by a hash of their ids.
     """
 
     trees: int = 100
     max_depth: int = 8
     features_per_split: str = "sqrt"
     seed: int = SEED
-    max_examples: int = 50_000_000
+    max_examples: int | None = None
 
 
 FOREST = ForestSettings()

@@ -8,8 +8,8 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from duewatch.models import growing
-from duewatch.models.classifiers import Classifier, fit_forest
+from duewatch.models import classifiers, growing
+from duewatch.models.classifiers import ClassCounts, Classifier, fit_forest
 from duewatch.models.examples import with_vector
 from duewatch.settings import FEATURES, LABEL, SCORE, ForestSettings
 
@@ -77,3 +77,17 @@ def test_scores_and_importances_agree_with_those_of_spark_ml(examples):
     assert np.mean(abs(ours - expected)) < 0.03
     shares = (forest.model.featureImportances.toArray() for forest in (grown, theirs))
     assert np.allclose(*shares, rtol=0, atol=0.02)
+
+
+def test_no_example_is_left_out_of_a_huge_table_unless_a_bound_is_set(examples, nodes, monkeypatch):
+    learned_from = []
+
+    def grow(rows, n_rows, settings):
+        learned_from.append(rows.count())
+        return nodes
+
+    monkeypatch.setattr(ClassCounts, "of", lambda rows: ClassCounts(10**9, 10**8))
+    monkeypatch.setattr(classifiers, "grow_forest", grow)
+    fit_forest(examples, SHALLOW)
+    fit_forest(examples, replace(SHALLOW, max_examples=10**8))
+    assert learned_from == [ROWS, pytest.approx(ROWS / 10, rel=0.1)]
