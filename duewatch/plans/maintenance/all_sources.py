@@ -16,33 +16,37 @@ from duewatch.plans.maintenance.change_feed import bronze_upsert, latest_updates
 from duewatch.plans.quality.layers import reconcile
 from duewatch.sources import tables
 from duewatch.sources.inputs import Inputs
+from duewatch.sources.scratch import store
 from duewatch.sources.warehouse import Warehouse
 from duewatch.streaming.lines import stream_bronze_ingestion
 
+SOURCES = ("feed", "files", "export")
+
 
 def owed_sources(inputs: Inputs) -> DataFrame:
     """Each shipment that Bronze must hold, with the first of the three sources that has it."""
     in_feed = latest_updates(inputs.read("shipment_updates"))
+    in_files = accepted_shipments(parse_lines(inputs.read("shipment_lines")))
+    # A source is its place in SOURCES, from 1, and a delete is 0: numbers are grouped unsorted.
     claims = (
-        (in_feed, F.when(~F.col(tables.DELETED), "feed")),
-        (accepted_shipments(parse_lines(inputs.read("shipment_lines"))), F.lit("files")),
-        (inputs.read("shipments_raw"), F.lit("export")),
-    )
-    feed, files, export = (
-        rows.select("shipment_id", F.lit(rank).alias("rank"), source.alias("source"))
-        for rank, (rows, source) in enumerate(claims)
+        (in_feed, F.when(~F.col(tables.DELETED), 1).otherwise(0)),
+        (in_files, F.lit(2)),
+        (inputs.read("shipments_raw"), F.lit(3)),
     )
-    by_shipment = feed.union(files).union(export).groupBy("shipment_id")
-    return by_shipment.agg(F.min_by("source", "rank").alias("source")).dropna()
+    feed, files, export = (rows.select("shipment_id", rank.alias("rank")) for rows, rank in claims)
+    first = feed.union(files).union(export).groupBy("shipment_id").agg(F.min("rank").alias("rank"))
+    source = F.get(F.lit(list(SOURCES)), F.col("rank") - 1).alias("source")
+    return first.select("shipment_id", source).dropna()
 
 
-def require_reconciled(warehouse: Warehouse, inputs: Inputs) -> None:
+def require_reconciled(warehouse: Warehouse, inputs: Inputs, bronze: DataFrame) -> None:
     """Fail unless Bronze has each source's shipments, and no later layer lost or doubled one."""
     held, owed = (
         dict(map(tuple, rows.groupBy("source").count().collect()))
-        for rows in (written_bronze(warehouse), owed_sources(inputs))
+        for rows in (bronze, owed_sources(inputs))
     )
-    checks = {name: (found, wanted) for name, found, wanted, _ in reconcile(warehouse).collect()}
+    compared = reconcile(warehouse, bronze).collect()
+    checks = {name: (found, wanted) for name, found, wanted, _ in compared}
     scorable = warehouse.read(tables.TRAINING_SET).where(is_scorable()).count()
     checks |= {"sources": (held, owed), "decision_rows": (checks["decision_rows"][0], scorable)}
     if failed := {name: pair for name, pair in checks.items() if pair[0] != pair[1]}:
@@ -65,6 +69,11 @@ def all_sources_to_decisions(
     stream_bronze_ingestion(spark, data_dir, warehouse)
     bronze_upsert(spark, data_dir, warehouse)
     bronze = written_bronze(warehouse)
-    sourced = bronze.select("shipment_id", "source").join(carry_through(bronze), "shipment_id")
-    require_reconciled(warehouse, inputs)
+    decisions = carry_through(bronze)
+    # Every read of Bronze combines its three sources, so the checks and the result share one read.
+    held = store(
+        bronze.select("shipment_id", "source", "expected_delivery_date", "actual_delivery_date")
+    )
+    require_reconciled(warehouse, inputs, held)
+    sourced = held.select("shipment_id", "source").join(decisions, "shipment_id")
     return warehouse.overwrite(tables.SOURCED_DECISIONS, sourced, forest.fingerprint)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.shipment import is_delete
 from duewatch.functions.values import is_missing
 from duewatch.operators.latest import latest_per_key
+from duewatch.operators.repeats import without_repeats
 from duewatch.plans.in_service import InService
 from duewatch.plans.layers.bronze import latest_streamed, written_bronze
 from duewatch.plans.layers.gold import GOLD_COLUMNS, training_rows
@@ -110,7 +111,9 @@ def _start_bronze_with_one_row_each(warehouse: Warehouse, inputs: Inputs) -> Non
         loaded = warehouse.read(tables.SHIPMENTS)
         if "line_id" in loaded.columns:
             loaded = latest_per_key(loaded, ["shipment_id"], ["line_id"])
-        warehouse.overwrite(tables.SHIPMENTS, loaded.distinct())
+        else:
+            loaded = without_repeats(loaded, ["shipment_id"])
+        warehouse.overwrite(tables.SHIPMENTS, loaded)
 
 
 def bronze_upsert(

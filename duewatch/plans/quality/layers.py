@@ -69,8 +69,16 @@ def missing_values(silver: DataFrame) -> DataFrame:
     return aggregate_rows(gold, "column_name", measures)
 
 
-def reconcile(warehouse: Warehouse) -> DataFrame:
-    """Compare the written tables, each scanned once. A failed check is a row, not an error."""
+def reconcile(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
+    """Compare the written tables, each scanned once. A failed check is a row, not an error.
+
+    A caller that has already read the written Bronze may pass its rows, with the delivery dates.
+    """
+
+    def written(table: tables.Table) -> DataFrame:
+        is_given = table == tables.SHIPMENTS and bronze is not None
+        return bronze if is_given else _layer(warehouse, table)
+
     rows = F.count("*")
     figures = {
         tables.SHIPMENTS: {"bronze_rows": rows, "bronze_late_rows": F.count_if(is_late())},
@@ -88,7 +96,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
         },
     }
     per_table = (
-        _layer(warehouse, table).agg(*(value.alias(name) for name, value in wanted.items()))
+        written(table).agg(*(value.alias(name) for name, value in wanted.items()))
         for table, wanted in figures.items()
     )
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), per_table)
