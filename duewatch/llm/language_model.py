@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.batches import counting_up, runs, slices, values
 from duewatch.llm.frames import encoded_texts, stage, text_bytes
+from duewatch.llm.gram_lookup import summed_gains
 from duewatch.llm.suffix_tree import (
     KeyFilter,
     gram_gains,
@@ -43,6 +44,9 @@ MAX_COUNTED_WORDS = 600_000
 # Grams are summed in buckets, by their keys. A bucket gets those of about this many tokens.
 TOKENS_PER_BUCKET = 500_000
 
+# This much text is scored at once; its tokens and grams take about forty times the room.
+SCORED_BYTES = 2**20
+
 # Rare grams can outweigh the texts. They are joined in this many parts, one on disk at a time.
 JOINED_PARTS = 3
 
@@ -148,13 +152,9 @@ class LanguageModel:
         )
 
         def gains_of(part: int) -> DataFrame:
-            return stage(
-                scored.where(F.pmod(F.hash("row"), F.lit(JOINED_PARTS)) == part)
-                .select("row", F.explode("rare_grams").alias("key"))
-                .join(tail, "key")
-                .groupBy("row")
-                .agg(F.sum("gain").alias("rare_gain"))
-            )
+            texts = scored.where(F.pmod(F.hash("row"), F.lit(JOINED_PARTS)) == part)
+            summed = summed_gains(texts.select("row", F.col("rare_grams").alias("keys")), tail)
+            return stage(summed.withColumnRenamed("gain", "rare_gain"))
 
         rare_gains = reduce(DataFrame.union, map(gains_of, range(JOINED_PARTS)))
         joined = scored.join(rare, "row", "left").join(rare_gains, "row", "left")
@@ -272,7 +272,7 @@ def _score(
     symbol_of = {word: symbol for symbol, word in enumerate(frequent_words)}
     root_scores = np.append(np.log10(probabilities), 0.0)
     head_keys, head_gains = pd.Index(head["key"].to_numpy()), np.append(head["gain"], 0.0)
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SCORED_BYTES):
         words, numbers, lengths = _tokens(batch["text"])
         listed, starts, places = values(words), np.cumsum(lengths) - lengths, _places(lengths)
         symbols = np.fromiter(map(symbol_of.get, listed, repeat(-1)), np.intp, len(listed))[numbers]

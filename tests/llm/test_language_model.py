@@ -1,10 +1,11 @@
 """The suffix tree scores like its plain version, and predicts held-out text."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
-from duewatch.llm import language_model
+from duewatch.llm import gram_lookup, language_model
 from duewatch.llm.language_model import Growth, LanguageModel
 from tests.helpers import by_key, plan_of
 from tests.llm.brute_force import SuffixTree
@@ -87,3 +88,27 @@ def test_grams_are_summed_over_many_tasks_and_buckets(spark, monkeypatch):
 
 def test_the_shuffles_of_rare_words_and_grams_are_over_before_scores_are_read(spark, model):
     assert "explode" not in plan_of(model.score(documents(spark, [(1, "a seldom seen dog")])))
+
+
+def test_rare_grams_are_looked_up_without_a_row_for_each_occurrence(spark, model, monkeypatch):
+    plans, stage = [], language_model.stage
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(language_model, "stage", watched)
+    monkeypatch.setattr(gram_lookup, "KEYS_PER_BUCKET", 200)
+    plain, rows = SuffixTree(TRAINING, Growth()), numbered([*TRAINING[:60], *["red fish in"] * 300])
+    all_rare = replace(model, head_count=model.n_tokens + 1)
+    found = by_key(all_rare.score(documents(spark, rows)), "doc_id", *SCORES)
+    assert found == {doc_id: pytest.approx(plain.score(text), rel=1e-7) for doc_id, text in rows}
+    assert plans and not any("explode(rare_grams" in plan for plan in plans)
+
+
+def test_unknown_keys_add_nothing_also_in_an_empty_bucket(spark, monkeypatch):
+    monkeypatch.setattr(gram_lookup, "KEYS_PER_BUCKET", 1)
+    texts = [(1, [5, -1, 5, 6]), (2, [2**62]), (3, [])]
+    texts = spark.createDataFrame(texts, "row bigint, keys array<bigint>")
+    gains = spark.createDataFrame([(5, 0.5), (-1, 2.0), (-(2**63), 9.0)], "key bigint, gain double")
+    assert by_key(gram_lookup.summed_gains(texts, gains), "row", "gain") == {1: 3.0, 2: 0.0}
