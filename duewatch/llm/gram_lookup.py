@@ -1,7 +1,7 @@
 """Summing the gains of each text's grams from a table that is too large to send to every task.
 
 Both sides are dealt into buckets by key. The keys of a batch of texts travel as one array per
-bucket, because a row for each costs more than looking it up, and only a sum per text comes back.
+bucket, because a row for each costs more than looking it up, and their sums return likewise.
 The table is meant to hold rare grams: all occurrences of a key meet in one bucket.
 """
 
@@ -20,7 +20,9 @@ from duewatch.llm.frames import total
 # A bucket has about this many keys, from the texts and the table together.
 KEYS_PER_BUCKET = 1_000_000
 
-_ASKED = "bucket bigint, rows binary, lengths binary, keys binary"
+# A batch is named by its first row.
+_ASKED = "batch bigint, bucket bigint, rows binary, lengths binary, keys binary"
+_ANSWERED = "batch bigint, rows binary, sums binary"
 
 
 def summed_gains(texts: DataFrame, gains: DataFrame) -> DataFrame:
@@ -31,14 +33,14 @@ def summed_gains(texts: DataFrame, gains: DataFrame) -> DataFrame:
     n_buckets = (total(texts, F.size("keys")) + gains.count()) // KEYS_PER_BUCKET + 1
     asked = texts.mapInArrow(partial(_ask, n_buckets), _ASKED).groupBy("bucket")
     known = gains.withColumn("bucket", F.pmod("key", F.lit(n_buckets))).groupBy("bucket")
-    answered = asked.cogroup(known).applyInArrow(_answer, "row bigint, gain double")
-    return answered.groupBy("row").agg(F.sum("gain").alias("gain"))
+    answered = asked.cogroup(known).applyInArrow(_answer, _ANSWERED)
+    return answered.groupBy("batch").applyInArrow(_sum, "row bigint, gain double")
 
 
 def _ask(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and bucket: the rows that have keys there, how many each has, and the keys."""
     for batch in batches:
-        keys = batch["keys"].flatten().to_numpy()
+        name, keys = batch["row"][0].as_py(), batch["keys"].flatten().to_numpy()
         owners = np.repeat(batch["row"].to_numpy(), batch["keys"].value_lengths().to_numpy())
         buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
         order, packed = np.argsort(buckets, kind="stable"), []
@@ -46,9 +48,10 @@ def _ask(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             at = order[first:end]
             rows, lengths = np.unique(owners[at], return_counts=True)
             arrays = (rows, lengths.astype(np.int32), keys[at[owners[at].argsort(kind="stable")]])
-            packed.append((int(buckets[at[0]]), *(array.tobytes() for array in arrays)))
+            packed.append((name, int(buckets[at[0]]), *(array.tobytes() for array in arrays)))
         if packed:
-            yield pa.record_batch(list(zip(*packed)), ["bucket", "rows", "lengths", "keys"])
+            columns = list(zip(*packed))
+            yield pa.record_batch(columns, ["batch", "bucket", "rows", "lengths", "keys"])
 
 
 def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -58,4 +61,12 @@ def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
     places = pd.Index(known["key"].to_numpy()).get_indexer(unpacked("keys"))
     gains, lengths = np.append(known["gain"].to_numpy(), 0.0)[places], unpacked("lengths", np.int32)
     sums = np.add.reduceat(gains, np.cumsum(lengths) - lengths)
-    return pa.table({"row": unpacked("rows"), "gain": sums})
+    ends = np.cumsum([len(rows) // 8 for rows in values(asked["rows"])], dtype=np.intp)
+    packed = pa.array([part.tobytes() for part in np.split(sums, ends)[:-1]], pa.binary())
+    return pa.table({"batch": asked["batch"], "rows": asked["rows"], "sums": packed})
+
+
+def _sum(answered: pa.Table) -> pa.Table:
+    places, rows = pd.factorize(np.frombuffer(b"".join(values(answered["rows"])), np.int64))
+    sums = np.frombuffer(b"".join(values(answered["sums"])), np.float64)
+    return pa.table({"row": rows, "gain": np.bincount(places, sums)})
