@@ -1,19 +1,44 @@
 """Replacing the forest in service, and seeing what that does to each decision."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duewatch.functions.risk import recommended_action, risk_category
 from duewatch.plans.layers.decisions import delivery_risk_decisions
 from duewatch.plans.training.train import model_training
 from duewatch.settings import LABEL, SCORE
-from duewatch.sources.scratch import materialize
+from duewatch.sources.scratch import store
 from duewatch.sources.warehouse import Warehouse
 
 
-def riskiest_per_shipment(decisions: DataFrame, name: str) -> DataFrame:
-    """Each shipment's decision as one struct column; of several, that with the highest score."""
-    decision = F.struct(SCORE, "risk_category", "recommended_action", LABEL)
-    return decisions.groupBy("shipment_id").agg(F.max(decision).alias(name))
+def compare_decisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each shipment's old and new decision; of several, that with the highest score.
+
+    Both tables decide on the same shipments. Category and action follow from the score, so only
+    numbers are shuffled beside the id, once, and Spark groups them without sorting.
+    """
+    old = before.select("shipment_id", F.col(SCORE).alias("old"), LABEL)
+    new = after.select("shipment_id", F.col(SCORE).alias("new"))
+    both = old.unionByName(new, allowMissingColumns=True).where(F.isnotnull("shipment_id"))
+
+    def is_riskiest(label: int) -> Column:
+        return F.max(F.when(F.col(LABEL) == label, F.col("old"))) == F.max("old")
+
+    label = F.when(is_riskiest(1), 1).when(is_riskiest(0), 0)
+    scores = both.groupBy("shipment_id").agg(
+        label.when(F.isnull(F.max("old")), F.max(LABEL)).alias(LABEL),
+        F.max("old").alias("old_score"),
+        F.max("new").alias("new_score"),
+    )
+    return scores.select(
+        "shipment_id",
+        LABEL,
+        "old_score",
+        risk_category("old_score").alias("old_category"),
+        "new_score",
+        risk_category("new_score").alias("new_category"),
+        recommended_action(risk_category("new_score")).alias("recommended_action"),
+    )
 
 
 def forest_rollout(
@@ -24,13 +49,6 @@ def forest_rollout(
 ) -> DataFrame:
     """Put a newly trained forest into service, and show each decision before and after."""
     job = (spark, data_dir, warehouse or Warehouse.scratch(spark))
-    before = materialize(riskiest_per_shipment(delivery_risk_decisions(*job), "old"))
+    before = store(delivery_risk_decisions(*job).select("shipment_id", SCORE, LABEL))
     model_training(*job, model_dir)
-    after = riskiest_per_shipment(delivery_risk_decisions(*job), "new")
-    compared = (
-        F.col(f"{side}.{column}").alias(f"{side}_{name}")
-        for side in ("old", "new")
-        for column, name in ((SCORE, "score"), ("risk_category", "category"))
-    )
-    both = before.join(after, "shipment_id")
-    return both.select("shipment_id", f"old.{LABEL}", *compared, "new.recommended_action")
+    return compare_decisions(before, delivery_risk_decisions(*job))
