@@ -102,6 +102,8 @@ def _grow(blocks: DataFrame, settings: ForestSettings) -> pd.DataFrame:
             by_tree = nodes.iloc[first:end].groupby("tree").groups
             level = SimpleNamespace(
                 left=nodes["left"].to_numpy(copy=True),
+                feature=nodes["feature"].to_numpy(np.uint8),
+                bin=nodes["bin"].to_numpy(np.uint8),
                 test=nodes["test"].to_numpy(copy=True),
                 depth=depth,
                 first=first,

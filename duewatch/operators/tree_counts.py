@@ -4,10 +4,11 @@ An example takes twelve bytes, whatever the number of trees. Eight are its cells
 twice the bin, plus the label. Four are a hash, from which every tree works out how often it draws
 the example. Neither the draws nor the nodes reached are stored; each pass finds them again.
 
-A level is a namespace. ``left`` and ``test`` have an entry for each node so far; the right child
-follows the left, and a node without a split is its own child. The nodes to count lie at ``depth``
-and are numbered from ``first``. ``spans`` has each tree's range of them, ``candidates`` the
-features that each may split on, and ``multipliers`` an odd number for each tree's draws.
+A level is a namespace. ``left``, ``feature``, ``bin`` and ``test`` have an entry for each node so
+far; the right child follows the left, and a node without a split is its own child. The nodes to
+count lie at ``depth`` and are numbered from ``first``. ``spans`` has each tree's range of them,
+``candidates`` the features that each may split on, and ``multipliers`` an odd number for each
+tree's draws.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +21,7 @@ import pyarrow as pa
 
 BINS = 32
 CELLS = 2 * BINS
+CELL_BITS = BINS.bit_length()
 
 BLOCKS = "cells binary, hashes binary"
 COUNTS = "tree bigint, counts binary"
@@ -31,6 +33,10 @@ SPLITS = (
 # This many Arrow batches make a block, which still fits in the processor's cache.
 BATCHES_PER_BLOCK = 5
 
+# This many levels are walked with a bit per example and node. Below them the nodes are so many that
+# it is cheaper to look each example's node up.
+TOP_LEVELS = 5
+
 # Sampling with replacement: how often 16 random bits draw an example, by Poisson's law with mean 1.
 _STEPS = np.round(2**16 * np.cumsum([1 / (e * factorial(times)) for times in range(9)]))
 _TIMES_DRAWN = np.searchsorted(_STEPS, np.arange(2**16), "right").astype(np.uint8)
@@ -59,15 +65,20 @@ def count_cells(
     level: SimpleNamespace, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row per tree, with the draws from all the task's blocks per candidate, node and cell."""
-    totals = {}
+    totals, tops = {}, {tree: _top_of(level, tree) for tree in level.spans}
     for batch in batches:
         for cells, hashes in zip(batch["cells"], batch["hashes"]):
             cells = np.frombuffer(cells.as_py(), "<i8")
             hashes = np.frombuffer(hashes.as_py(), np.uint32)
-            for tree in level.spans:
-                totals[tree] = totals.get(tree, 0) + _count_tree(level, tree, cells, hashes)
+            beyond = _beyond_bins(cells)
+            for tree, top in tops.items():
+                if tree not in totals:
+                    totals[tree] = np.zeros((*top.shifts.shape, CELLS), np.int64)
+                draws = hashes * level.multipliers[tree]
+                turns = _top_turns(top.splits, beyond, len(cells))
+                _add_draws(totals[tree], level, top, cells, draws, turns)
     for tree, counts in totals.items():
-        packed = pa.compress(counts.astype(np.int64).tobytes(), "zstd", asbytes=True)
+        packed = pa.compress(counts[:, 1:-1].tobytes(), "zstd", asbytes=True)
         yield pa.record_batch({"tree": [tree], "counts": [packed]})
 
 
@@ -101,30 +112,83 @@ def best_splits(level: SimpleNamespace, parts: pa.Table) -> pa.Table:
     )
 
 
-def _count_tree(
-    level: SimpleNamespace, tree: int, cells: np.ndarray, hashes: np.ndarray
-) -> np.ndarray:
-    draws = hashes * level.multipliers[tree]
-    drawn = np.flatnonzero(draws >= _LEAST_DRAWN)
-    cells, times = cells.take(drawn), _TIMES_DRAWN.take(draws.take(drawn) >> 16).astype(float)
-    nodes = np.full(len(cells), tree)
-    for _ in range(level.depth):
-        tested = level.test.take(nodes, mode="clip")
-        tested += cells
-        tested &= _TOP_BITS
-        nodes = level.left.take(nodes, mode="clip")
-        nodes += tested != 0
-
-    # A spare place at either end takes the examples that ended at other nodes.
+def _top_of(level: SimpleNamespace, tree: int) -> SimpleNamespace:
+    """What counting needs of one tree, worked out once per task.
+
+    ``splits`` has for each top level the comparison that follows each series of turns, and ``ends``
+    the node that each whole series leads to. ``shifts`` has per candidate and place where the
+    feature's cell lies in an example.
+    """
+    nodes, splits = np.array([tree]), []
+    for _ in range(min(level.depth, TOP_LEVELS)):
+        left = level.left[nodes]
+        has_split = left != nodes
+        splits.append(level.feature[nodes] * BINS + np.where(has_split, level.bin[nodes], BINS - 1))
+        nodes = np.concatenate([left, left + has_split])
     first, end = level.spans[tree]
-    places = np.clip(nodes - (first - 1), 0, end - first + 1)
-    starts = places * CELLS
     shifts = np.zeros((level.candidates.shape[1], end - first + 2), np.int64)
     shifts[:, 1:-1] = 8 * level.candidates[first - level.first : end - level.first].T
-    counts = []
-    for shift in shifts:
-        found = cells >> shift.take(places, mode="clip")
+    return SimpleNamespace(splits=splits, ends=nodes, span=(first, end), shifts=shifts)
+
+
+def _beyond_bins(cells: np.ndarray) -> np.ndarray:
+    """A row per feature and bin, with one bit per example: whether it lies beyond that bin."""
+    columns = np.ascontiguousarray(cells.view(np.uint8).reshape(-1, 8).T) >> 1
+    bins = np.arange(BINS, dtype=np.uint8)[:, None]
+    return np.concatenate([np.packbits(column > bins, axis=1) for column in columns])
+
+
+def _top_turns(splits: Sequence[np.ndarray], beyond: np.ndarray, n_examples: int) -> np.ndarray:
+    """Each example's turns through the top levels, the first turn in the lowest bit.
+
+    The examples of a node are a row of bits, so one operation moves many of them to its children.
+    """
+    reaching = np.empty((2 ** len(splits), beyond.shape[1]), np.uint8)
+    reaching[0], turns = 255, np.zeros(n_examples, np.uint8)
+    for tested in splits:
+        left, right = reaching[: len(tested)], reaching[len(tested) : 2 * len(tested)]
+        beyond.take(tested, axis=0, out=right, mode="clip")
+        right &= left
+        left ^= right
+        turns += np.unpackbits(np.bitwise_or.reduce(right), count=n_examples) * len(tested)
+    return turns
+
+
+def _step(level: SimpleNamespace, cells: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Move each example from its node to the next."""
+    tested = level.test.take(nodes, mode="clip")
+    tested += cells
+    tested &= _TOP_BITS
+    return level.left.take(nodes, mode="clip") + (tested != 0)
+
+
+def _places(nodes: np.ndarray, first: int, end: int) -> np.ndarray:
+    """A spare place at either end of the span takes the examples that ended at other nodes."""
+    return np.clip(nodes - (first - 1), 0, end - first + 1)
+
+
+def _add_draws(
+    totals: np.ndarray,
+    level: SimpleNamespace,
+    top: SimpleNamespace,
+    cells: np.ndarray,
+    draws: np.ndarray,
+    turns: np.ndarray,
+) -> None:
+    drawn = np.flatnonzero(draws >= _LEAST_DRAWN)
+    cells, draws, turns = (part.take(drawn, mode="clip") for part in (cells, draws, turns))
+    times = _TIMES_DRAWN.take(draws >> 16, mode="clip").astype(np.int64)
+    if level.depth <= TOP_LEVELS:
+        places = _places(top.ends, *top.span).take(turns, mode="clip")
+    else:
+        nodes = top.ends.take(turns, mode="clip")
+        for _ in range(level.depth - TOP_LEVELS):
+            nodes = _step(level, cells, nodes)
+        places = _places(nodes, *top.span)
+
+    starts, found = places << CELL_BITS, np.empty_like(cells)
+    for counts, shift in zip(totals, top.shifts):
+        np.right_shift(cells, shift.take(places, out=found, mode="clip"), out=found)
         found &= CELLS - 1
         found += starts
-        counts.append(np.bincount(found, times, len(shift) * CELLS)[CELLS:-CELLS])
-    return np.concatenate(counts)
+        np.add.at(counts.reshape(-1), found, times)
