@@ -1,31 +1,51 @@
 """Dropping repeated rows from a table in which most rows occur once."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.skew import broadcast_limit
 from duewatch.sources.scratch import materialize
 
-# What one number takes in a broadcast hash table.
-BYTES_PER_HASH = 48
+# What one numbered word of 64 bits takes in a broadcast hash table.
+BYTES_PER_WORD = 64
+
+# With so many marks in a word, about one unmarked hash in a hundred looks marked.
+HASHES_PER_WORD = 4
+BITS_PER_HASH = 3
 
 
 def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The same rows as ``rows.distinct()``; rows that share a key but differ all stay.
 
-    Only hashes of the key are shuffled, and then the rows whose hash occurs twice. The others stay
-    where they are, at the price of reading the input three times. If too many keys repeat to
-    broadcast their hashes, all rows are shuffled.
+    Only hashes of the key are shuffled, and then the rows that pass a Bloom filter of the hashes
+    that occur twice. The others stay where they are, at the price of reading the input three times.
+    The filter stops growing at the broadcast limit. It then passes more rows as it fills, but never
+    misses a repeat.
     """
+    most_words = broadcast_limit(rows.sparkSession) // BYTES_PER_WORD
+    if most_words < 1:
+        return rows.distinct()
     hashed = F.xxhash64(*key)
     counts = rows.groupBy(hashed.alias("_repeated")).count()
     repeated = materialize(counts.where(F.col("count") > 1).select("_repeated"))
-    if repeated.count() * BYTES_PER_HASH > broadcast_limit(rows.sparkSession):
-        return rows.distinct()
+    n_words = F.lit(min(repeated.count() // HASHES_PER_WORD + 1, most_words))
+    by_word = repeated.groupBy(F.pmod("_repeated", n_words).alias("_word"))
+    words = materialize(by_word.agg(F.bit_or(_mark(F.col("_repeated"))).alias("_marks")))
+
+    unmarked = _mark(hashed).bitwiseAND(F.bitwise_not("_marks"))
+    passes = (F.pmod(hashed, n_words) == F.col("_word")) & (unmarked == 0)
     single, doubtful = (
-        rows.join(F.broadcast(repeated), hashed == F.col("_repeated"), how)
-        for how in ("left_anti", "left_semi")
+        rows.join(F.broadcast(words), passes, how) for how in ("left_anti", "left_semi")
     )
     return single.union(doubtful.distinct())
+
+
+def _mark(hashed: Column) -> Column:
+    """The bits that a hash sets in its word. Each is chosen by six of the hash's highest bits."""
+    places = (F.shiftright(hashed, 58 - 6 * at).bitwiseAND(63) for at in range(BITS_PER_HASH))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return reduce(lambda mark, bit: mark.bitwiseOR(bit), bits)

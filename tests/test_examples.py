@@ -48,3 +48,26 @@ def test_the_sets_of_counts_are_few_however_many_partitions_the_examples_have(go
     monkeypatch.setattr(growing, "_best_splits", watched)
     growing.grow_forest(gold.repartition(40), 20_000_000, ForestSettings(trees=2, max_depth=1))
     assert 0 < max(tasks) <= 10
+
+
+def test_few_rows_are_shuffled_though_the_repeated_keys_are_too_many_to_broadcast(
+    gold, set_conf, monkeypatch
+):
+    shuffled, distinct = [], type(gold).distinct
+
+    def watched(rows):
+        shuffled.append(rows.count())
+        return distinct(rows)
+
+    monkeypatch.setattr(type(gold), "distinct", watched)
+    set_conf(BROADCAST_BYTES, 2**14)
+    copies = gold.where(F.col("shipment_id").endswith("07"))
+    assert without_repeats(gold.union(copies), ["shipment_id"]).count() == ROWS
+    assert 2 * copies.count() <= sum(shuffled) < ROWS / 20
+
+
+def test_a_full_filter_of_repeated_keys_loses_no_row_and_keeps_no_copy(gold, set_conf):
+    set_conf(BROADCAST_BYTES, 2**12)
+    copies = gold.where(F.col("shipment_id").endswith("7"))
+    found = without_repeats(gold.union(copies), ["shipment_id"])
+    assert found.count() == found.distinct().count() == ROWS
