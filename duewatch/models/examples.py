@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.values import all_of, is_finite
-from duewatch.operators.repeats import without_repeats
+from duewatch.operators.repeats import RowStep, unchanged, without_repeats
 from duewatch.settings import FEATURES, LABEL
 from duewatch.sources.scratch import materialize, store
 
@@ -19,14 +19,18 @@ def usable_rows(gold: DataFrame) -> DataFrame:
     return gold.where(_is_usable()).distinct()
 
 
-def stable_examples(gold: DataFrame) -> DataFrame:
-    """The usable rows, stored once in a fixed order and in parts enough for all cores.
+def stable_examples(rows: DataFrame, as_gold: RowStep = unchanged) -> DataFrame:
+    """The usable Gold rows, stored once in a fixed order and in parts enough for all cores.
 
     Fitting reads its rows many times, and a regression sums them by position. Were the rows
     recomputed from a shuffle after an executor is lost, they could come back in another order.
     """
-    stored = store(without_repeats(gold.where(_is_usable()), ["shipment_id"]))
-    cores = gold.sparkSession.sparkContext.defaultParallelism
+
+    def usable(part: DataFrame) -> DataFrame:
+        return as_gold(part).where(_is_usable())
+
+    stored = store(without_repeats(rows, ["shipment_id"], usable))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if len(stored.inputFiles()) > cores:
         return stored
     return materialize(stored.repartition(cores, "shipment_id").sortWithinPartitions("shipment_id"))

@@ -1,6 +1,6 @@
 """Dropping repeated rows from a table in which most rows occur once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +16,26 @@ BYTES_PER_WORD = 64
 HASHES_PER_WORD = 4
 BITS_PER_HASH = 3
 
+# A step that makes at most one row of each row, and keeps its key.
+RowStep = Callable[[DataFrame], DataFrame]
 
-def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same rows as ``rows.distinct()``; rows that share a key but differ all stay.
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The step that does nothing."""
+    return rows
+
+
+def without_repeats(rows: DataFrame, key: Sequence[str], step: RowStep = unchanged) -> DataFrame:
+    """The same rows as ``step(rows).distinct()``; rows that share a key but differ all stay.
 
     Only hashes of the key are shuffled, and then the rows that pass a Bloom filter of the hashes
     that occur twice. The others stay where they are, at the price of reading the input three times.
-    The filter stops growing at the broadcast limit. It then passes more rows as it fills, but never
-    misses a repeat.
+    The step sees each row only once, so costly work belongs there. The filter stops growing at the
+    broadcast limit. It then passes more rows as it fills, but never misses a repeat.
     """
     most_words = broadcast_limit(rows.sparkSession) // BYTES_PER_WORD
     if most_words < 1:
-        return rows.distinct()
+        return step(rows).distinct()
     hashed = F.xxhash64(*key)
     counts = rows.groupBy(hashed.alias("_repeated")).count()
     repeated = materialize(counts.where(F.col("count") > 1).select("_repeated"))
@@ -38,7 +46,7 @@ def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     unmarked = _mark(hashed).bitwiseAND(F.bitwise_not("_marks"))
     passes = (F.pmod(hashed, n_words) == F.col("_word")) & (unmarked == 0)
     single, doubtful = (
-        rows.join(F.broadcast(words), passes, how) for how in ("left_anti", "left_semi")
+        step(rows.join(F.broadcast(words), passes, how)) for how in ("left_anti", "left_semi")
     )
     return single.union(doubtful.distinct())
 

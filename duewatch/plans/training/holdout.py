@@ -10,8 +10,7 @@ from duewatch.models.classifiers import (
 )
 from duewatch.plans.in_service import InService
 from duewatch.plans.layers.decisions import decide
-from duewatch.plans.layers.gold import gold_from_inputs
-from duewatch.plans.training.split import split_examples
+from duewatch.plans.training.split import split_inputs
 from duewatch.settings import FEATURES, LABEL, SCORE
 from duewatch.sources.literals import literal_rows
 from duewatch.sources.warehouse import Warehouse
@@ -34,7 +33,7 @@ def logistic_coefficients(
 ) -> DataFrame:
     """Show how each feature changes the odds of a late delivery in the baseline regression."""
     inputs = InService(spark, data_dir, warehouse)
-    train, _ = split_examples(gold_from_inputs(inputs))
+    train, _ = split_inputs(inputs)
     return baseline_terms(train)
 
 
@@ -43,7 +42,7 @@ def logistic_baseline_scores(
 ) -> DataFrame:
     """Score the held-out shipments with the baseline regression, the forest's yardstick."""
     inputs = InService(spark, data_dir, warehouse)
-    train, test = split_examples(gold_from_inputs(inputs))
+    train, test = split_inputs(inputs)
     return fit_baseline(train).score(test).select("shipment_id", SCORE, LABEL)
 
 
@@ -52,7 +51,7 @@ def forest_holdout_decisions(
 ) -> DataFrame:
     """Decide only on shipments that the forest never saw, so its hit rates are not flattered."""
     inputs = InService(spark, data_dir, warehouse)
-    train, test = split_examples(gold_from_inputs(inputs))
+    train, test = split_inputs(inputs)
     return decide(test, fit_forest_to_score(train))
 
 
@@ -61,5 +60,5 @@ def forest_feature_importance(
 ) -> DataFrame:
     """Rank the features by how much the trained forest relies on them."""
     inputs = InService(spark, data_dir, warehouse)
-    train, _ = split_examples(gold_from_inputs(inputs))
+    train, _ = split_inputs(inputs)
     return feature_importances(spark, fit_forest(train))

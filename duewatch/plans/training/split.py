@@ -5,22 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.functions.splits import drawn_for_training, in_training_set, split_name
 from duewatch.models.examples import stable_examples, usable_rows
 from duewatch.operators.forest import feature_array
+from duewatch.operators.repeats import RowStep, unchanged
 from duewatch.plans.in_service import InService
-from duewatch.plans.layers.gold import gold_from_inputs
+from duewatch.plans.layers.gold import gold_from_inputs, training_rows
+from duewatch.plans.layers.silver import Lookups, enrich
 from duewatch.settings import LABEL, SEED
+from duewatch.sources.inputs import Inputs
 from duewatch.sources.warehouse import Warehouse
 
 
-def split_examples(gold: DataFrame, seed: int | None = None) -> tuple[DataFrame, DataFrame]:
+def split_examples(
+    rows: DataFrame, seed: int | None = None, as_gold: RowStep = unchanged
+) -> tuple[DataFrame, DataFrame]:
     """The training examples and the held-out ones, ready to be read many times.
 
     Without a seed this is the standing split, and with one a random draw.
     """
     trains = in_training_set() if seed is None else drawn_for_training(seed)
-    examples = stable_examples(gold.withColumn("_trains", trains))
+    examples = stable_examples(rows, lambda part: as_gold(part).withColumn("_trains", trains))
     return examples.where("_trains").drop("_trains"), examples.where("NOT _trains").drop("_trains")
 
 
+def split_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The standing split straight from the input tables, with each shipment enriched only once."""
+    lookups = Lookups.of(inputs)
+    return split_examples(
+        inputs.read("shipments_raw"), as_gold=lambda part: training_rows(enrich(part, lookups))
+    )
+
+
 def train_test_split(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

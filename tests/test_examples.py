@@ -1,11 +1,15 @@
 """Examples and their scores are kept whole, in little room."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from duewatch.models import growing
 from duewatch.operators.repeats import without_repeats
-from duewatch.operators.skew import BROADCAST_BYTES
+from duewatch.operators.skew import BROADCAST_BYTES, Lookup
+from duewatch.plans.layers.silver import LOOKUP_KEYS
+from duewatch.plans.training import holdout
 from duewatch.plans.training.validation import score_out_of_fold
 from duewatch.settings import FEATURES, LABEL, ForestSettings
 from duewatch.sources.scratch import shared_folder
@@ -71,3 +75,23 @@ def test_a_full_filter_of_repeated_keys_loses_no_row_and_keeps_no_copy(gold, set
     copies = gold.where(F.col("shipment_id").endswith("7"))
     found = without_repeats(gold.union(copies), ["shipment_id"])
     assert found.count() == found.distinct().count() == ROWS
+
+
+def test_deciding_on_held_out_shipments_looks_each_shipment_up_once(
+    spark, odd_dir, odd_tables, monkeypatch
+):
+    looked_up, attach_to = spark.sparkContext.accumulator(0), Lookup.attach_to
+
+    @F.udf("boolean")
+    def counted(shipment_id):
+        looked_up.add(1)
+        return True
+
+    def watched(lookup, facts):
+        return attach_to(lookup, facts.where(counted.asNondeterministic()("shipment_id")))
+
+    small_fit = partial(holdout.fit_forest_to_score, settings=ForestSettings(trees=2, max_depth=1))
+    monkeypatch.setattr(holdout, "fit_forest_to_score", small_fit)
+    monkeypatch.setattr(Lookup, "attach_to", watched)
+    assert holdout.forest_holdout_decisions(spark, odd_dir).collect()
+    assert looked_up.value == len(LOOKUP_KEYS) * len(odd_tables["shipments_raw"])
